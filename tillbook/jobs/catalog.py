@@ -34,7 +34,7 @@ def apply_changes(source: Source, warehouse: Warehouse, rules: Rules = DEFAULT_R
 def apply_changes_and_reprice(
     source: Source, warehouse: Warehouse, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store all that :func:`put_feed_results` does, and return the receipt lines."""
+    """Apply the feed under both rules, store the results, and return the receipt lines."""
     with warehouse.commit() as commit:
         put_feed_results(commit, source, as_of, rules)
     return warehouse.read("receipt_lines")
@@ -50,7 +50,7 @@ def put_feed_results(commit: Commit, source: Source, as_of: date, rules: Rules)
     guarded, outcome = repricing.judge_feed(tables, as_of, rules)
     _put_catalog(commit, tables.products, guarded)
     commit.replace("receipt_lines", outcome.reprice_lines(tables.receipt_lines))
-    commit.replace("repricings", outcome.qualifying)
+    commit.replace("repricings", outcome.qualifying.rows)
 
 
 def revise_prices(

@@ -28,7 +28,7 @@ def export_tables(source: Source, folder: str, tables: Sequence[str] = EXPORTED_
 def import_tables(
     folder: str, warehouse: Warehouse, tables: Sequence[str] = EXPORTED_TABLES
 ) -> DataFrame:
-    """Store the exports in ``folder`` as typed tables, all or none; return their control counts."""
+    """Store the exports in ``folder`` as typed tables, all or none; return control counts."""
     spark = warehouse.spark
     reads = [partial(read_export, spark, f"{folder}/{table}", table) for table in tables]
     with warehouse.commit() as commit:
@@ -51,6 +51,11 @@ def control_counts(rows: DataFrame, table: str) -> DataFrame:
     ).selectExpr(f"'{table}' AS table_name", "*")
 
 
+def stored_table(warehouse: Warehouse, table: str, version: int | None = None) -> DataFrame:
+    """Return a stored table, as it is now or as it was at an earlier version."""
+    return warehouse.snapshot(version).read(table)
+
+
 def purge_receipts(source: Source, warehouse: Warehouse, before: date) -> DataFrame:
     """Store and return ``receipts`` without those issued before the date. Undated ones stay."""
     too_old = F.expr(f"issued_at < TIMESTAMP_NTZ '{before}'")

@@ -69,7 +69,7 @@ def _examples(
     """Per employee and year, the ``features`` known at the end of June and the outcome."""
     quarters = materialize(
         sales.sales_by(
-            sales.receipt_amounts(sales.receipts_of_years(receipts, years), lines),
+            sales.period_amounts(sales.receipts_of_years(receipts, years), lines),
             "employee_id",
             "year(issued_at) AS sales_year",
             "quarter(issued_at) AS quarter",

@@ -105,7 +105,7 @@ def _examples(receipts: DataFrame, lines: DataFrame, sellers: DataFrame, year: i
 def _history(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame:
     attributed = receipts.where("employee_id IS NOT NULL")
     amounts = materialize(
-        sales.receipt_amounts(
+        sales.period_amounts(
             sales.receipts_of_years(attributed, range(year - 2, year + 1)), lines
         ).selectExpr("employee_id", "issued_at", "amount")
     )

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tillbook.plans.payroll import sales_eligibility
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently, materialize
 
-_COORDINATES = ("ln(receipt_count)", "ln(line_count / receipt_count)")
+_COORDINATES = {"volume": "ln(receipt_count)", "length": "ln(line_count / receipt_count)"}
 _SEEDS = (1, 2, 3)
 
 
@@ -32,18 +32,14 @@ def segment_sellers(
     number of receipts.
     """
     sellers = materialize(_seller_counts(receipts, lines, employees, year, rules))
-    placed = sellers.withColumn("features", _standardized(sellers))
-    points = materialize(placed.groupBy("features").agg(F.expr("double(count(*)) AS sellers")))
-    if points.isEmpty():
-        return sellers.withColumn("segment", F.lit(1))
-
-    model = _best_clustering(points, segments)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = [sorted(centres).index(centre) + 1 for centre in centres]
-    return (
-        model.transform(placed)
-        .withColumn("segment", F.lit(numbers)[F.col("prediction")])
-        .drop("features", "prediction")
+    placed = sellers.withColumns(_standardized(sellers))
+    points = materialize(placed.groupBy(*_COORDINATES).agg(F.expr("double(count(*)) AS sellers")))
+    distances = ", ".join(
+        f"hypot(volume - {volume}D, length - {length}D)"
+        for volume, length in sorted(_centres(points, segments))
+    )
+    return placed.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        *sellers.columns, "int(array_position(distances, array_min(distances))) AS segment"
     )
 
 
@@ -51,7 +47,7 @@ def _seller_counts(
     receipts: DataFrame, lines: DataFrame, employees: DataFrame, year: int, rules: Rules
 ) -> DataFrame:
     per_employee = materialize(
-        sales.receipt_amounts(sales.receipts_of_years(receipts, [year]), lines)
+        sales.period_amounts(sales.receipts_of_years(receipts, [year]), lines)
         .groupBy("employee_id")
         .agg(
             F.expr("count(*) AS receipt_count"),
@@ -70,23 +66,33 @@ def _seller_counts(
     )
 
 
-def _standardized(sellers: DataFrame) -> Column:
-    """A seller's point, each coordinate scaled to mean 0 and deviation 1, or 0 if constant."""
+def _standardized(sellers: DataFrame) -> dict[str, Column]:
+    """A seller's coordinates, each scaled to mean 0 and deviation 1, or 0 if it is constant."""
     moments = sellers.selectExpr(
-        *(f"IF(min({x}) < max({x}), struct(avg({x}), stddev_pop({x})), NULL)" for x in _COORDINATES)
+        *(
+            f"IF(min({x}) < max({x}), struct(avg({x}) mean, stddev_pop({x}) spread), NULL) {name}"
+            for name, x in _COORDINATES.items()
+        )
     ).first()
-    scaled = [
-        (F.expr(x) - moment[0]) / moment[1] if moment else F.lit(0.0)
-        for x, moment in zip(_COORDINATES, moments, strict=True)
-    ]
-    return array_to_vector(F.array(*scaled))
+    return {
+        name: (F.expr(x) - moment.mean) / moment.spread if moment else F.lit(0.0)
+        for (name, x), moment in zip(_COORDINATES.items(), moments, strict=True)
+    }
+
 
+def _centres(points: DataFrame, segments: int) -> list[tuple[float, ...]]:
+    """The centres of the k-means start that fills the most segments, and then most tightly."""
+    few = points.select(*_COORDINATES).take(segments + 1)
+    if len(few) <= segments:
+        return few or [(0.0, 0.0)]
 
-def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
-    """Of several starts, the one that fills the most segments and then has the tightest ones."""
-    starts = [KMeans(k=segments, weightCol="sellers", maxIter=100, tol=5e-3, seed=s) for s in _SEEDS]
-    models = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
-    return min(
-        models,
+    vectors = points.withColumn("features", array_to_vector(F.array(*_COORDINATES)))
+    starts = [
+        partial(KMeans(k=segments, weightCol="sellers", maxIter=100, tol=5e-3, seed=n).fit, vectors)
+        for n in _SEEDS
+    ]
+    best = min(
+        concurrently(points.sparkSession, *starts),
         key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost),
     )
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]

@@ -1,25 +1,58 @@
-"""Joins that stay balanced when one key holds a large part of the rows.
+"""Joins and shuffles that stay balanced when one key holds a large part of the rows.
 
 The rows of a large key are spread over as many salts as the key has slices, and its partners
-are repeated once per salt. Other keys are left alone. No side is forced into a broadcast:
-Spark chooses one only where it has measured the side to be small.
+are repeated once per salt. Other keys are left alone. Whatever is salted is sampled first, so it
+should be a scan or already materialized.
 """
 
-from typing import Literal
+from dataclasses import dataclass
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.slicing import plan_slices
+from tillbook.settings import BROADCAST_ROWS
+
+
+@dataclass(frozen=True)
+class KeyRange:
+    """How many rows have a non-null ``key``, and its least and greatest value."""
+
+    key: str
+    rows: int
+    low: Any
+    high: Any
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str) -> "KeyRange":
+        """Measure ``df`` in one scan of its key."""
+        return cls(key, *df.selectExpr(f"count({key})", f"min({key})", f"max({key})").first())
+
+    def prune(self, other: DataFrame) -> DataFrame:
+        """The rows of ``other`` that could join. Its scan skips files outside the range."""
+        return other.where(other[self.key].between(self.low, self.high))
+
+
+def fits_broadcast(df: DataFrame, rows: int | None) -> bool:
+    """Whether a narrow frame, known to have at most ``rows`` rows, may go to every executor."""
+    return rows is not None and rows <= BROADCAST_ROWS.of(df.sparkSession)
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, how: Literal["inner", "left"] = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has few rows per key.
 
-    ``facts`` is sampled before it is joined, so it should be a scan or already materialized.
+    If the caller has counted at most ``lookup_rows`` rows and they are few enough, the lookup is
+    broadcast and the facts stay where they are. Otherwise the join is salted.
     """
+    if fits_broadcast(lookup, lookup_rows):
+        return facts.join(F.broadcast(lookup), key, how)
     facts, lookup, salts = _salt(facts, lookup, key, "_salt", like=facts)
     return facts.join(lookup, [key, *salts], how).drop(*salts)
 
@@ -34,6 +67,12 @@ def join_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return salted_left.join(salted_right, [key, *salts]).drop(*salts)
 
 
+def cluster_by(df: DataFrame, group: str) -> DataFrame:
+    """Bring together the rows of each value of a SQL expression, a large group in several tasks."""
+    salt = F.pmod(scatter(), plan_slices(df, [group]).slice_count())
+    return df.withColumn("_salt", salt).repartition(F.expr(group), "_salt").drop("_salt")
+
+
 def scatter() -> Column:
     """A number that spreads rows evenly, identical ones included.
 

@@ -22,8 +22,7 @@ from tillbook.operators.joins import join_lookup
 from tillbook.operators.running import running, sum_so_far
 from tillbook.schemas import RATE
 from tillbook.session import materialize
-
-MAX_INLINE_BANDS = 100
+from tillbook.settings import INLINE_RATE_ROWS
 
 
 @dataclass(frozen=True)
@@ -34,10 +33,10 @@ class InlineBands:
 
     @classmethod
     def of(cls, bands: DataFrame, low: str, high: str) -> "InlineBands | None":
-        """The table's usable bands, or None if there are more than ``MAX_INLINE_BANDS``."""
-        usable = bands.where(f"{low} <= {high}").selectExpr(low, high, "pct")
-        rows = usable.take(MAX_INLINE_BANDS + 1)
-        return cls(rows) if len(rows) <= MAX_INLINE_BANDS else None
+        """The table's usable bands, or None if there are too many."""
+        limit = INLINE_RATE_ROWS.of(bands.sparkSession)
+        rows = bands.where(f"{low} <= {high}").selectExpr(low, high, "pct").take(limit + 1)
+        return cls(rows) if len(rows) <= limit else None
 
     def match_count(self, value: str) -> str:
         """SQL for the number of bands that contain the value."""

@@ -11,7 +11,7 @@ from tillbook.schemas import SchemaError
 def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``rows`` by column name, in the table's types; omitted columns become null."""
     typed = _as_columns_of(table, {name: rows[name] for name in rows.columns})
-    return table.unionByName(rows.withColumns(typed), allowMissingColumns=True)
+    return union_padded(table, rows.withColumns(typed))
 
 
 def delete_where(table: DataFrame, condition: Column) -> DataFrame:
@@ -47,6 +47,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(latest).select("_latest.*")
 
 
+def union_padded(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
+
+
 def _as_columns_of(table: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
     types = dict(table.dtypes)
     unknown = [name for name in values if name not in types]

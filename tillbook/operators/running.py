@@ -115,7 +115,7 @@ def running(
 
 
 def _across_slices(grouped: DataFrame, slicing: Slicing, folds: Mapping[str, Fold]) -> DataFrame:
-    sliced = grouped.withColumn("_slice", slicing.slice_number())
+    sliced = slicing.number_slices(grouped, "_slice")
     local = sliced.selectExpr("*", *_windows(folds, "_group, _slice", slicing.order))
     # There is one carry row per slice, and plan_slices bounds the number of slices.
     carries = F.broadcast(_carries(sliced.where(slicing.is_cut()), slicing.order, folds))

@@ -14,8 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_ROWS_SETTING = "spark.tillbook.sliceRows"
-DEFAULT_SLICE_ROWS = 25_000
+from tillbook.settings import SLICE_ROWS, Setting
 
 MAX_SLICES = 65_536
 _SLICES_PER_PARTITION = 8
@@ -50,7 +49,7 @@ class Slicing:
         """Whether a row's group is cut."""
         if not self.cut_count:
             return F.lit(False)
-        return F.expr(f"{group_hash(self.key)} IN ({', '.join(map(str, self.cuts_per_group))})")
+        return F.expr(f"{_group_hash(self.key)} IN ({', '.join(map(str, self.cuts_per_group))})")
 
     def slice_count(self) -> Column:
         """The number of slices in a row's group."""
@@ -58,42 +57,43 @@ class Slicing:
             return F.lit(1)
         largest_first = self.cuts_per_group.most_common()
         counts = ", ".join(f"{group}L, {cuts + 1}" for group, cuts in largest_first)
-        return F.when(self.is_cut(), F.expr(f"map({counts})[{group_hash(self.key)}]")).otherwise(1)
+        return F.when(self.is_cut(), F.expr(f"map({counts})[{_group_hash(self.key)}]")).otherwise(1)
 
-    def slice_number(self) -> Column:
-        """A row's slice. Within a group, it never falls as ``order`` rises."""
+    def number_slices(self, df: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice. Within a group, it never falls as ``order`` rises."""
         if not self.cut_count:
-            return F.lit(0)
-        cuts = F.from_json(F.lit(self.cuts), self.cuts_type)
-        row = F.expr(position(self.key, self.order))
-        steps = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-
-        def bisect(passed: Column, step: Column) -> Column:
-            reach = passed + step
-            return F.when(F.try_element_at(cuts, reach) <= row, reach).otherwise(passed)
-
-        return F.when(self.is_cut(), F.aggregate(F.lit(steps), F.lit(0), bisect)).otherwise(0)
+            return df.withColumn(name, F.lit(0))
+        # A binary search for the number of cuts up to the row, unrolled so that it is compiled.
+        steps, passed = [f"{_position(self.key, self.order)} AS _row"], "0"
+        for bit in reversed(range(self.cut_count.bit_length())):
+            reach = f"{passed} + {1 << bit}"
+            steps.append(f"IF(try_element_at(_cuts, {reach}) <= _row, {reach}, {passed}) _bit{bit}")
+            passed = f"_bit{bit}"
+        return (
+            df.withColumn("_cuts", F.from_json(F.lit(self.cuts), self.cuts_type))
+            .selectExpr("*", *steps)
+            .selectExpr(*df.columns, f"{passed} AS {name}")
+        )
 
 
 def plan_slices(
-    df: DataFrame, key: Sequence[str], order: Sequence[str] = (), slice_rows: int | None = None
+    df: DataFrame, key: Sequence[str], order: Sequence[str] = (), slice_rows: Setting = SLICE_ROWS
 ) -> Slicing:
     """Find the cuts for ``df``, which is read twice. An empty ``key`` makes it one group.
 
     Slices hold about ``slice_rows`` rows. On large inputs they grow to a fraction of an even
     shuffle partition instead, so that their number is bounded whatever the data.
     """
-    conf = df.sparkSession.conf
-    slice_rows = slice_rows or int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.count()
-    slices = min(rows // slice_rows, partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    slices = min(rows // slice_rows.of(spark), partitions * _SLICES_PER_PARTITION, MAX_SLICES)
     if slices < 2:
         return Slicing(key, order)
 
     stride = min(_SAMPLES_PER_SLICE, rows // slices)
     sample = (
-        df.selectExpr(f"{position(key, order)} AS position")
+        df.selectExpr(f"{_position(key, order)} AS position")
         .sample(slices * stride / rows, _SEED)
         .limit(2 * slices * stride)
         .selectExpr("sort_array(collect_list(position)) AS sample")
@@ -105,12 +105,12 @@ def plan_slices(
     return Slicing(key, order, cuts, cuts_type)
 
 
-def group_hash(key: Sequence[str]) -> str:
+def _group_hash(key: Sequence[str]) -> str:
     """SQL for a number that stands for a row's group, whatever the key's types and nulls."""
     return f"xxhash64({', '.join(key)})" if key else "0L"
 
 
-def position(key: Sequence[str], order: Sequence[str]) -> str:
+def _position(key: Sequence[str], order: Sequence[str]) -> str:
     """SQL for a value that sorts rows by group and then by ``order``."""
-    fields = [f"{group_hash(key)} AS hash", *(f"{value} AS at{i}" for i, value in enumerate(order))]
-    return f"struct({', '.join(fields)})"
+    values = "".join(f", {value} AS at{i}" for i, value in enumerate(order))
+    return f"struct({_group_hash(key)} AS hash{values})"

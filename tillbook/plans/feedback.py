@@ -10,6 +10,7 @@ therefore those of a single walk from start to end. Every sweep settles at least
 and in practice many, since one update among many barely moves the average.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 from tillbook.operators.slicing import plan_slices
 from tillbook.schemas import TOTAL
 from tillbook.session import materialize
-
-BLOCK_ROWS_SETTING = "spark.tillbook.repricingBlockRows"
-DEFAULT_BLOCK_ROWS = 200_000
+from tillbook.settings import REPRICING_BLOCK_ROWS
 
 _UPDATE = ["block", "seq", "product_id", "unit_price", "line_count", "units", "sales"]
 _DECISION = f"qualifies boolean, average_before {TOTAL}, average_after {TOTAL}"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -44,34 +45,49 @@ class Totals:
     receipts: int
 
 
-def decide_in_order(
-    updates: DataFrame, opening: Totals, factor: Decimal
-) -> tuple[DataFrame, Decimal | None]:
-    """Return the updates that qualify, and the lowest average that any of them leaves.
+@dataclass(frozen=True)
+class Qualifying:
+    """The updates that qualify.
+
+    Attributes:
+        rows: The updates, with ``lines_repriced``, ``average_before`` and ``average_after``.
+        count: How many there are.
+        lowest_average: The lowest non-null average that any of them leaves.
+    """
+
+    rows: DataFrame
+    count: int
+    lowest_average: Decimal | None
+
+
+def decide_in_order(updates: DataFrame, opening: Totals, factor: Decimal) -> Qualifying:
+    """Find the updates whose price exceeds ``factor`` times the average that they meet.
 
     ``updates`` has a unique ``seq``, a ``product_id``, a non-null ``unit_price``, and the
     product's ``line_count``, ``units`` and ``sales`` before the first update.
     """
     updates = materialize(updates)
-    block_rows = int(updates.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    slicing = plan_slices(updates, key=[], order=["seq"], slice_rows=block_rows)
+    slicing = plan_slices(updates, key=[], order=["seq"], slice_rows=REPRICING_BLOCK_ROWS)
     last_block = slicing.cut_count
 
     # The first guess is that nothing qualifies, so every block starts in the opening state.
-    guess = updates.withColumn("block", slicing.slice_number()).selectExpr(
+    guess = slicing.number_slices(updates, "block").selectExpr(
         *_UPDATE, "false AS guessed", "sales AS held"
     )
     starts = dict.fromkeys(range(last_block + 1), opening)
     while True:
         decided = materialize(_sweep(guess, starts, factor))
-        changed, lowest = decided.selectExpr(
-            f"count_if(qualifies != guessed AND block < {last_block})", "min(average_after)"
+        changed, count, lowest = decided.selectExpr(
+            f"count_if(qualifies != guessed AND block < {last_block})",
+            "count_if(qualifies)",
+            "min(average_after)",
         ).first()
+        log.info("swept %d blocks: %d updates qualify, %d changed", len(starts), count, changed)
         if not changed:
             break
         guess, starts = _next_guess(decided, opening)
 
-    qualifying = decided.where("qualifies").selectExpr(
+    rows = decided.where("qualifies").selectExpr(
         "seq",
         "product_id",
         "unit_price",
@@ -79,7 +95,7 @@ def decide_in_order(
         "average_before",
         "average_after",
     )
-    return qualifying, lowest
+    return Qualifying(rows, count, lowest)
 
 
 def _next_guess(decided: DataFrame, opening: Totals) -> tuple[DataFrame, dict[int, Totals]]:
@@ -116,7 +132,7 @@ def _next_guess(decided: DataFrame, opening: Totals) -> tuple[DataFrame, dict[in
 
 def _sweep(guess: DataFrame, starts: Mapping[int, Totals], factor: Decimal) -> DataFrame:
     schema = ", ".join([*(f"{name} {kind}" for name, kind in guess.dtypes), _DECISION])
-    in_order = guess.repartition(len(starts), "block").sortWithinPartitions("block", "seq")
+    in_order = guess.repartitionById(len(starts), "block").sortWithinPartitions("block", "seq")
     return in_order.mapInArrow(_walker(starts, factor), schema)
 
 

@@ -1,9 +1,9 @@
 """The repricing rule: a high new price rewrites all receipt lines of its product.
 
 A price update *qualifies* if it is strictly above a multiple of last year's average receipt.
-The rewrite moves that average, so updates are decided in order. None of this rereads the lines:
-one pass reduces them to a :class:`SalesLedger`, the updates are decided against the ledger, and
-the lines are rewritten once, with each product's last qualifying price.
+The rewrite moves that average, so updates are decided in order. No decision rereads the lines:
+they are reduced to a :class:`SalesLedger`, the updates are decided against the ledger, and the
+lines are rewritten once, with each product's last qualifying price.
 """
 
 from dataclasses import dataclass
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import fits_broadcast, join_lookup
 from tillbook.operators.running import last_before, running
 from tillbook.plans import catalog, sales
-from tillbook.plans.feedback import Totals, decide_in_order
+from tillbook.plans.feedback import Qualifying, Totals, decide_in_order
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import MONEY, TOTAL
 from tillbook.session import concurrently, materialize
@@ -49,26 +49,36 @@ class SalesLedger:
         products: One row per ``product_id``, null included. ``line_count`` counts its lines of
             any year. ``units`` and ``sales`` sum its pairs of the sales year, and are null if
             there is nothing to add.
+        size: The number of those rows.
         totals: The figures behind the average receipt.
         average: The average receipt.
     """
 
     products: DataFrame
+    size: int
     totals: Totals
     average: Decimal | None
 
     @classmethod
     def build(cls, receipts: DataFrame, lines: DataFrame, as_of: date) -> "SalesLedger":
-        """Reduce the lines in one pass, with the year before ``as_of`` as the sales year."""
+        """Reduce the lines, with the year before ``as_of`` as the sales year.
+
+        Only the lines of that year are joined to receipts; the others are merely counted.
+        """
         of_year = sales.prior_year_receipts(receipts, as_of.year).select("receipt_id")
 
         def per_product() -> DataFrame:
-            weighted = join_lookup(lines, sales.fold_copies(of_year), "receipt_id", "left")
+            sold = sales.weighted_lines(of_year, lines).selectExpr(
+                "product_id", "quantity * copies AS units", "line_total * copies AS sales"
+            )
+            counted = lines.selectExpr("product_id", "true AS counted")
             return materialize(
-                weighted.groupBy("product_id").agg(
-                    F.expr("count(*) AS line_count"),
-                    F.expr("CAST(sum(quantity * copies) AS DECIMAL(22,0)) AS units"),
-                    money.total_or_null("line_total * copies").alias("sales"),
+                sold.unionByName(counted, allowMissingColumns=True)
+                .groupBy("product_id")
+                .agg(
+                    F.expr("count(counted) AS line_count"),
+                    F.expr("CAST(sum(units) AS DECIMAL(22,0)) AS units"),
+                    money.total_or_null("sales").alias("sales"),
                 )
             )
 
@@ -78,13 +88,14 @@ class SalesLedger:
     def of(cls, products: DataFrame, receipt_count: int) -> "SalesLedger":
         """The ledger with these stored ``products`` rows."""
         summary = products.selectExpr(
+            "count(*) AS size",
             "sum(sales) AS total_sales",
             "count(sales) AS selling",
             f"{receipt_count}L AS receipt_count",
         )
         row = sales.with_average(summary).first()
         totals = Totals(row.total_sales or Decimal(0), row.selling, receipt_count)
-        return cls(products, totals, row.average_receipt)
+        return cls(products, row.size, totals, row.average_receipt)
 
 
 @dataclass(frozen=True)
@@ -94,22 +105,27 @@ class Repricing:
     Attributes:
         updates: All updates, as ``seq``, ``product_id`` and ``unit_price``.
         ledger: The ledger before the first of them.
-        qualifying: The updates that rewrite lines, with ``lines_repriced``, ``average_before``
-            and ``average_after``.
+        qualifying: The updates that rewrite lines.
     """
 
     updates: DataFrame
     ledger: SalesLedger
-    qualifying: DataFrame
+    qualifying: Qualifying
+
+    @property
+    def keeps_lines_in_place(self) -> bool:
+        """Whether so few products are repriced that their lines are rewritten without a shuffle."""
+        return fits_broadcast(self.qualifying.rows, self.qualifying.count)
 
     def final_prices(self) -> DataFrame:
         """The ``new_price`` at which each repriced product's lines end up."""
         last = F.expr("max_by(unit_price, seq) AS new_price")
-        return self.qualifying.groupBy("product_id").agg(last)
+        return self.qualifying.rows.groupBy("product_id").agg(last)
 
     def with_new_totals(self, lines: DataFrame) -> DataFrame:
         """Add to each line whether it is ``repriced``, and its ``new_total`` either way."""
-        return join_lookup(lines, self.final_prices(), "product_id", "left").selectExpr(
+        prices = self.final_prices()
+        return join_lookup(lines, prices, "product_id", "left", self.qualifying.count).selectExpr(
             *lines.columns,
             "new_price IS NOT NULL AS repriced",
             f"IF(repriced, CAST(quantity * new_price AS {MONEY}), line_total) AS new_total",
@@ -129,7 +145,7 @@ class Repricing:
 
     def verdicts(self) -> DataFrame:
         """Every update, with the average that it met and left, and whether it ``qualifies``."""
-        effects = self.qualifying.selectExpr(
+        effects = self.qualifying.rows.selectExpr(
             "seq", "struct(lines_repriced, average_after) AS effect"
         )
         in_order = running(
@@ -158,16 +174,15 @@ def decide_updates(
     """
     priced = updates.selectExpr("seq", "product_id", "unit_price").where("unit_price IS NOT NULL")
 
-    def decide(candidates: DataFrame) -> tuple[Repricing, Decimal | None]:
-        staked = join_lookup(candidates, ledger.products, "product_id", "left")
-        qualifying, lowest = decide_in_order(staked, ledger.totals, rules.price_factor)
-        return Repricing(updates, ledger, qualifying), lowest
+    def decide(candidates: DataFrame) -> Qualifying:
+        staked = join_lookup(candidates, ledger.products, "product_id", "left", ledger.size)
+        return decide_in_order(staked, ledger.totals, rules.price_factor)
 
     floor = None if ledger.average is None else ledger.average - abs(ledger.average) / 2
-    repricing, lowest = decide(priced.where(_exceeds(_amount(floor), rules)))
-    if lowest is not None and lowest < floor:
-        repricing, _ = decide(priced)
-    return repricing
+    qualifying = decide(priced.where(_exceeds(_amount(floor), rules)))
+    if qualifying.lowest_average is not None and qualifying.lowest_average < floor:
+        qualifying = decide(priced)
+    return Repricing(updates, ledger, qualifying)
 
 
 def judge_feed(

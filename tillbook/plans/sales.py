@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import dates, money
-from tillbook.operators.joins import join_lookup, join_pairs
+from tillbook.operators.joins import KeyRange, join_lookup, join_pairs
 
 
 def receipts_of_years(receipts: DataFrame, years: Collection[int]) -> DataFrame:
@@ -42,13 +42,14 @@ def fold_copies(receipts: DataFrame) -> DataFrame:
 
 def sales_lines(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Every pair of a line and a receipt row, with the columns of both."""
-    pairs = join_pairs(lines.where("receipt_id IS NOT NULL"), receipts, "receipt_id")
-    return pairs.select(*receipts.columns, *lines.drop("receipt_id").columns)
+    pairs = join_pairs(KeyRange.of(receipts, "receipt_id").prune(lines), receipts, "receipt_id")
+    return pairs.selectExpr(*receipts.columns, *lines.drop("receipt_id").columns)
 
 
 def weighted_lines(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line that has a receipt, once, with the receipt's columns and ``copies``."""
-    return join_lookup(lines.where("receipt_id IS NOT NULL"), fold_copies(receipts), "receipt_id")
+    ids = KeyRange.of(receipts, "receipt_id")
+    return join_lookup(ids.prune(lines), fold_copies(receipts), "receipt_id", lookup_rows=ids.rows)
 
 
 def line_sums(lines: DataFrame) -> DataFrame:
@@ -71,6 +72,15 @@ def receipt_amounts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def period_amounts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
+    """:func:`receipt_amounts` for the receipts of a period.
+
+    Lines have no date to filter on. But to the extent that ids grow with time, the range of the
+    period's receipt ids lets the scan skip the lines of all other years.
+    """
+    return receipt_amounts(receipts, KeyRange.of(receipts, "receipt_id").prune(lines))
+
+
 def sales_by(amounts: DataFrame, *groups: str) -> DataFrame:
     """``receipt_count`` and ``total_sales`` of :func:`receipt_amounts` rows, by SQL expressions."""
     return amounts.groupBy(*map(F.expr, groups)).agg(
@@ -100,7 +110,7 @@ def collect_averages(sales: DataFrame, period: str) -> Mapping[Any, Decimal | No
 
 def average_receipt(receipts: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """One row with the sales, receipts and average receipt of the year before ``as_of``."""
-    amounts = receipt_amounts(prior_year_receipts(receipts, as_of.year).select("receipt_id"), lines)
+    amounts = period_amounts(prior_year_receipts(receipts, as_of.year).select("receipt_id"), lines)
     return with_average(sales_by(amounts)).selectExpr(
         f"{as_of.year - 1} AS sales_year", "total_sales", "receipt_count", "average_receipt"
     )
@@ -125,7 +135,7 @@ def yearly_employee_sales(
 
     Receipts of nobody are kept under a null id, so that the rows add up to each whole year.
     """
-    amounts = receipt_amounts(receipts_of_years(receipts, years), lines)
+    amounts = period_amounts(receipts_of_years(receipts, years), lines)
     return sales_by(amounts, "employee_id", "year(issued_at) AS sales_year")
 
 

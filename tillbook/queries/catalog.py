@@ -97,7 +97,7 @@ def repriced_line_counts(
 ) -> DataFrame:
     """The updates that do rewrite sales history: how many lines, and how the average moved."""
     _, outcome = _repriced(spark, location, run, rules)
-    return outcome.qualifying
+    return outcome.qualifying.rows
 
 
 def reprice_lines(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import dates, money
 from tillbook.operators.joins import join_lookup, scatter
+from tillbook.operators.mutations import union_padded
 from tillbook.operators.quantiles import lower_median
 from tillbook.operators.running import last_before, running, sum_so_far
 from tillbook.plans import catalog, sales
@@ -104,9 +105,7 @@ def list_price_audit(
     )
     listed = products.selectExpr("product_id", "struct(unit_price) AS price")
     timeline = running(
-        sales_events.unionByName(price_events, allowMissingColumns=True).unionByName(
-            listed, allowMissingColumns=True
-        ),
+        union_padded(sales_events, price_events, listed),
         key=["product_id"],
         order=["at", "price IS NULL", "turn"],
         in_force=last_before("price"),

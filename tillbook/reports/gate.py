@@ -27,7 +27,7 @@ def eligibility_crossing(
     Returns can undo it, so ``still_eligible`` tells how the employee ended the year.
     """
     amounts = materialize(
-        sales.receipt_amounts(sales.prior_year_receipts(receipts, as_of.year), lines).selectExpr(
+        sales.period_amounts(sales.prior_year_receipts(receipts, as_of.year), lines).selectExpr(
             "employee_id", "issued_at", "receipt_id", f"CAST(amount AS {TOTAL}) AS amount"
         )
     )
@@ -72,7 +72,7 @@ def trailing_year_eligibility(
     ]
     span = dates.during("issued_at", min(window["opens"] for window in windows), max(pay_months))
     monthly = sales.sales_by(
-        sales.receipt_amounts(receipts.where(span), lines).withColumn(
+        sales.period_amounts(receipts.where(span), lines).withColumn(
             "sales_month", dates.month_start("issued_at")
         ),
         "employee_id",
@@ -112,7 +112,7 @@ def gate_shortfall(
     """
     so_far = dates.during("issued_at", date(as_of.year, 1, 1), as_of + timedelta(days=1))
     per_employee = materialize(
-        sales.sales_by(sales.receipt_amounts(receipts.where(so_far), lines), "employee_id")
+        sales.sales_by(sales.period_amounts(receipts.where(so_far), lines), "employee_id")
     )
     needed = f"floor(try_divide(average_receipt, {rules.sales_share:f})) + 1"
     return (

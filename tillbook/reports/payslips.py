@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import dates, money
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.mutations import union_padded
 from tillbook.operators.running import last_before, row_number, running, sum_so_far
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import MONEY, PAYSLIP_AMOUNTS, PAYSLIP_KEY, TOTAL, columns
@@ -37,35 +38,41 @@ def seller_report(
 
 
 def cost_rollup(payroll: DataFrame, employees: DataFrame) -> DataFrame:
-    """Payroll totals by period and current employee type, by month, by year and in all."""
-    typed = join_lookup(
-        payroll.drop("employee_name"),
-        employees.select("employee_id", "employee_type"),
-        "employee_id",
-        "left",
+    """Payroll totals by period and current employee type, by month, by year and in all.
+
+    The coarser grains add up the finest. Within a month every payslip is another person, so
+    only the years and the grand total need distinct people counted.
+    """
+    types = employees.select("employee_id", "employee_type")
+    sums = [F.expr(f"sum({amount}) AS {amount}") for amount in PAYSLIP_AMOUNTS]
+    costs = (
+        join_lookup(payroll.drop("employee_name"), types, "employee_id", "left")
+        .groupBy("year", "month", "employee_type")
+        .agg(F.expr("count(*) AS payslips"), *sums)
+        .selectExpr(
+            """stack(4,
+                'TYPE', year, month, employee_type, payslips,
+                'MONTH', year, month, NULL, payslips,
+                'YEAR', year, NULL, NULL, NULL,
+                'ALL', NULL, NULL, NULL, NULL
+            ) AS (grain, year, month, employee_type, people)""",
+            "payslips",
+            *PAYSLIP_AMOUNTS,
+        )
     )
-    per_person = typed.groupingSets(
-        [["employee_id", *["year", "month", "employee_type"][:depth]] for depth in range(4)],
-        "employee_id",
-        "year",
-        "month",
-        "employee_type",
-    ).agg(
-        F.expr(
-            "elt(1 + grouping(year) + grouping(month) + grouping(employee_type),"
-            " 'TYPE', 'MONTH', 'YEAR', 'ALL') AS grain"
-        ),
-        F.expr("count(*) AS payslips"),
-        *(F.expr(f"sum({amount}) AS {amount}") for amount in PAYSLIP_AMOUNTS),
+    people = (
+        payroll.selectExpr("employee_id", "stack(2, 'YEAR', year, 'ALL', NULL) AS (grain, year)")
+        .distinct()
+        .selectExpr("grain", "year", "1L AS people")
     )
     # A blank row adds nothing, and makes the grand total appear even for an empty payroll.
-    blank = payroll.sparkSession.sql("SELECT 'ALL' AS grain, 0L AS payslips")
+    blank = payroll.sparkSession.sql("SELECT 'ALL' AS grain")
     return (
-        per_person.unionByName(blank, allowMissingColumns=True)
+        union_padded(costs, people, blank)
         .groupBy("grain", "year", "month", "employee_type")
         .agg(
-            F.expr("sum(payslips) AS payslips"),
-            F.expr("count(employee_id) AS people"),
+            F.expr("coalesce(sum(payslips), 0) AS payslips"),
+            F.expr("coalesce(sum(people), 0) AS people"),
             *(money.total(name).alias(f"{short}_total") for name, short in _SHORT_NAMES.items()),
         )
     )

@@ -12,6 +12,8 @@ ROWS_PER_FILE = 250_000
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left at its default, this would make the reader swallow NUL characters next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

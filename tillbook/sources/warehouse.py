@@ -13,6 +13,7 @@ together, which is what lets a restarted job tell exactly what is already done.
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,13 +23,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.operators.mutations import upsert
+from tillbook.schemas import SchemaError
 from tillbook.session import concurrently
 from tillbook.sources.files import Files
 
 _PART = "part"
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job published first. Nothing of this commit is visible; run the job again."""
@@ -64,7 +69,7 @@ class Snapshot:
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only the given partitions of it."""
         if not self.has(table):
-            raise LookupError(f"{self.location} has no table {table} at version {self.version}")
+            raise ValueError(f"{self.location} has no table {table} at version {self.version}")
         stored = self.tables[table]
         paths = [
             f"{self.location}/{folder}"
@@ -101,17 +106,26 @@ class Commit:
         self.create(table, rows.schema.toDDL(), partition_by)
         self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows without reading or rewriting any stored ones."""
+    def append(self, table: str, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Add rows without reading or rewriting any stored ones.
+
+        Rows are shuffled to their partitions first, unless they are ``clustered`` already, with
+        few partitions in any one task.
+        """
         if table in self._writes:
             raise ValueError(f"a commit can write {table} only once")
-        self._writes[table] = partial(self._write, table, rows)
-
-    def replace_partitions(self, table: str, rows: DataFrame, partitions: Collection[str]) -> None:
+        stored = StructType.fromDDL(self._tables[table].schema)
+        if {column.name: column.dataType.simpleString() for column in stored} != dict(rows.dtypes):
+            raise SchemaError(f"{table} has the columns {stored.toDDL()}, not {rows.dtypes}")
+        self._writes[table] = partial(self._write, table, rows, clustered)
+
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False
+    ) -> None:
         """Put ``rows`` in place of the given partitions, and leave the others untouched."""
         for partition in partitions:
             self._tables[table].folders.pop(partition, None)
-        self.append(table, rows)
+        self.append(table, rows, clustered=clustered or len(partitions) == 1)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Merge rows by key into a table partitioned by its key. ``rows`` is read three times."""
@@ -130,7 +144,7 @@ class Commit:
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
         return json.dumps({"tables": tables, "marks": self._marks}, indent=1)
 
-    def _write(self, table: str, rows: DataFrame) -> None:
+    def _write(self, table: str, rows: DataFrame, clustered: bool) -> None:
         stored = self._tables[table]
         folder = f"{table}/{uuid.uuid4().hex}"
         path = f"{self.base.location}/{folder}"
@@ -138,8 +152,11 @@ class Commit:
             rows.write.parquet(path)
             stored.folders.setdefault("", []).append(folder)
             return
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        stored.labelled(rows).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        rows = stored.labelled(rows)
+        if not clustered:
+            # Rebalancing gathers a small partition into one file and splits a large one.
+            rows = rows.hint("rebalance", _PART)
+        rows.write.partitionBy(_PART).parquet(path)
         for partition in self._files.partitions_in(folder, _PART):
             stored.folders.setdefault(partition, []).append(f"{folder}/{_PART}={partition}")
 
@@ -158,6 +175,8 @@ class Warehouse:
             version = self._latest_version()
         if version == 0:
             return Snapshot(self.spark, self.location, 0, {}, {})
+        if not self._files.exists(_manifest_path(version)):
+            raise ValueError(f"{self.location} has no version {version}")
         manifest = json.loads(self._files.read_text(_manifest_path(version)))
         tables = {name: StoredTable(**stored) for name, stored in manifest["tables"].items()}
         return Snapshot(self.spark, self.location, version, tables, manifest["marks"])
@@ -189,6 +208,7 @@ class Warehouse:
             self._files.publish_text(_manifest_path(version), manifest)
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} already has version {version}") from error
+        log.info("published version %d of %s", version, self.location)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""

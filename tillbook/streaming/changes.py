@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.joins import KeyRange, cluster_by
 from tillbook.operators.running import max_before, running
 from tillbook.plans import catalog
 from tillbook.plans.repricing import SalesLedger, decide_updates
@@ -73,9 +74,15 @@ def reprice_stream(
 
     def open_tables(commit: Commit) -> None:
         receipts, lines, products = load_tables(source, "receipts", "receipt_lines", "products")
-        ledger = SalesLedger.build(receipts, lines, as_of)
+        buckets = hash_buckets(source.spark, "product_id")
+        ledger, bucketed = concurrently(
+            source.spark,
+            lambda: SalesLedger.build(receipts, lines, as_of),
+            lambda: cluster_by(lines, buckets),
+        )
         _open_catalog(commit, products)
-        commit.replace("receipt_lines", lines, hash_buckets(warehouse.spark, "product_id"))
+        commit.create("receipt_lines", ddl("receipt_lines"), buckets)
+        commit.append("receipt_lines", bucketed, clustered=True)
         commit.replace("sales_ledger", ledger.products)
         commit.create("repricings", _REPRICINGS)
         commit.mark(_RECEIPT_COUNT, ledger.totals.receipts)
@@ -88,12 +95,14 @@ def reprice_stream(
             lambda: SalesLedger.of(base.read("sales_ledger"), base.marks[_RECEIPT_COUNT]),
         )
         repricing = decide_updates(catalog.price_updates(outcomes), ledger, rules)
-        touched = base.partitions_of("receipt_lines", repricing.qualifying)
+        touched = base.partitions_of("receipt_lines", repricing.qualifying.rows)
         if touched:
             lines = repricing.reprice_lines(base.read("receipt_lines", touched))
-            commit.replace_partitions("receipt_lines", lines, touched)
+            commit.replace_partitions(
+                "receipt_lines", lines, touched, clustered=repricing.keeps_lines_in_place
+            )
             commit.replace("sales_ledger", repricing.ledger_after())
-            commit.append("repricings", repricing.qualifying)
+            commit.append("repricings", repricing.qualifying.rows)
 
     return start_committing(changes, warehouse, "reprice", open_tables, apply_batch, every)
 
@@ -136,14 +145,14 @@ def _guard_batch(commit: Commit, batch: DataFrame, rules: Rules, by_delivery: bo
     """Judge and apply the changes that are new in the batch, and return their outcomes."""
     base = commit.base
     through = base.marks[THROUGH_SEQ]
-    (first, last), touched = concurrently(
+    seqs, touched = concurrently(
         base.spark,
-        batch.selectExpr("min(seq)", "max(seq)").first,
+        lambda: KeyRange.of(batch, "seq"),
         lambda: base.partitions_of("products", batch),
     )
 
     timely, late = batch, batch.limit(0)
-    if None not in (first, through) and first <= through:
+    if seqs.rows and through is not None and seqs.low <= through:
         timely = batch.where(f"seq > {through}")
         late = unseen(batch.where(f"seq <= {through}"), base.read("change_outcomes"), "seq")
     if by_delivery:
@@ -160,7 +169,7 @@ def _guard_batch(commit: Commit, batch: DataFrame, rules: Rules, by_delivery: bo
     commit.replace_partitions(
         "products", catalog.apply_product_changes(products, outcomes), touched
     )
-    commit.mark(THROUGH_SEQ, max({through, last} - {None}, default=None))
+    commit.mark(THROUGH_SEQ, max({through, seqs.high} - {None}, default=None))
     return outcomes
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions import money
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import KeyRange, join_lookup
 from tillbook.plans import sales
 from tillbook.schemas import TOTAL, ddl
 from tillbook.session import materialize
 from tillbook.sources.tables import Source, load_table
 from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
-from tillbook.streaming.sink import add_up, in_key_range, matching, start_committing, unseen
+from tillbook.streaming.sink import add_up, matching, start_committing, unseen
 
 _EMPLOYEE_YEAR = ["employee_id", "sales_year"]
 _EMPLOYEE_SALES = (
@@ -58,9 +58,10 @@ def employee_sales_stream(
         commit.create("employee_sales", _EMPLOYEE_SALES, buckets)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        nearby = in_key_range(receipts, batch, "receipt_id")
+        ids = KeyRange.of(batch, "receipt_id")
+        sums = sales.line_sums(batch)
         increments = materialize(
-            join_lookup(nearby, sales.line_sums(batch), "receipt_id")
+            join_lookup(ids.prune(receipts), sums, "receipt_id", lookup_rows=ids.rows)
             .groupBy("employee_id", F.expr("year(issued_at) AS sales_year"))
             .agg(
                 F.expr("sum(lines) AS line_count"), money.total("lines_total").alias("total_sales")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.joins import KeyRange, fits_broadcast
 from tillbook.sources.warehouse import Commit, Warehouse
 
 
@@ -57,15 +58,12 @@ def start_committing(
     )
 
 
-def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows within the batch's range of ``key``; the scan skips the other row groups."""
-    low, high = batch.selectExpr(f"min({key})", f"max({key})").first()
-    return stored.where(F.col(key).between(low, high))
-
-
 def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key is in the batch. A small batch spares them any shuffle."""
-    return in_key_range(stored, batch, key).join(batch.select(key).distinct(), key, "left_semi")
+    span = KeyRange.of(batch, key)
+    keys = batch.select(key).distinct()
+    wanted = F.broadcast(keys) if fits_broadcast(keys, span.rows) else keys
+    return span.prune(stored).join(wanted, key, "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
