@@ -103,7 +103,7 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
             ("c", "2023-12-28 09:00:00", 2023, 12),
             ("o'clock \"\\", "2024-05-30 18:00:00", 2024, 5),
             ("Z", "2024-05-30 18:00:00", 2024, 5),
-            ("é", "2031-01-01 00:00:00", 2024, 13),
+            ("\u00e9", "2031-01-01 00:00:00", 2024, 13),
         ],
     }
 

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import rows_of, run_sql
 from tillbook.queries import sales
+from tillbook.queries.defaults import read
 from tillbook.reports import estimates
 
 _PAIRS = "FROM receipts JOIN receipt_lines USING (receipt_id) WHERE issued_at IS NOT NULL"
@@ -39,7 +40,8 @@ def test_distinct_counts_are_within_five_percent(spark, location):
                   AS period {_PAIRS})
             GROUP BY period""",
     )
-    for estimate, truth in zip(rows_of(sales.approx_distinct_sales(spark, location)), exact, strict=True):
+    sketched = rows_of(sales.approx_distinct_sales(spark, location))
+    for estimate, truth in zip(sketched, exact, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
@@ -98,7 +100,7 @@ def test_the_sampled_average_is_repeatable_and_near_the_true_mean(spark, locatio
 
 
 def test_a_full_sample_gives_the_exact_mean_and_standard_error(spark, awkward_dir):
-    tables = (spark.read.parquet(f"{awkward_dir}/{t}.parquet") for t in ("receipts", "receipt_lines"))
+    tables = read(spark, awkward_dir, "receipts", "receipt_lines")
     amounts = amounts_by_year(awkward_dir, "receipts")
     for year, _, size, estimate, error in estimates.average_receipt_estimate(*tables, 1).collect():
         values = list(map(float, amounts[year]))

@@ -117,7 +117,8 @@ def test_the_close_checks_every_input_before_it_writes(shop_source, warehouse):
 
 def test_the_feed_job_records_rejections_and_rewrites(shop_source, warehouse):
     catalog.apply_changes_and_reprice(shop_source, warehouse, JUNE.as_of)
-    assert rows_of(warehouse.read("products")) == [(19, "nineteen", 900), (33, "thirty-three", 1000)]
+    products = rows_of(warehouse.read("products"))
+    assert products == [(19, "nineteen", 900), (33, "thirty-three", 1000)]
     assert rows_of(warehouse.read("rejected_changes"), "seq", "status", "error_code") == [
         (1, "BLOCKED", -20501),
         (2, "BLOCKED", -20500),
@@ -143,7 +144,8 @@ def test_invalid_entries_are_quarantined_as_they_were_keyed(spark, awkward_dir,
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(staff.merge_entries, "employees"), (catalog.add_unlisted_products, "products")]
+    ("job", "name"),
+    [(staff.merge_entries, "employees"), (catalog.add_unlisted_products, "products")],
 )
 def test_a_job_run_on_its_own_output_changes_nothing(spark, awkward_dir, warehouse, job, name):
     source = Folder(spark, awkward_dir)

@@ -16,7 +16,8 @@ RATES = [*shop.RATES, (None, 9)]
 
 @pytest.fixture(autouse=True, params=["expression", "join"])
 def strategy(request, spark):
-    with configured(spark, {settings.INLINE_RATE_ROWS.name: "2"} if request.param == "join" else {}):
+    limit = {"expression": "100", "join": "2"}[request.param]
+    with configured(spark, {settings.INLINE_RATE_ROWS.name: limit}):
         yield
 
 

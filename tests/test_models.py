@@ -23,7 +23,9 @@ GROUP BY employee_id
 """
 SELLER_COUNTS = f"""
 SELECT employee_id, count(DISTINCT receipt_id) AS receipt_count, count(*) AS line_count, eligible
-FROM ({SALES_LINES}) JOIN employees USING (employee_id) JOIN ({SALES_ELIGIBILITY}) USING (employee_id)
+FROM ({SALES_LINES})
+JOIN employees USING (employee_id)
+JOIN ({SALES_ELIGIBILITY}) USING (employee_id)
 WHERE employee_type = 5
 GROUP BY employee_id, eligible
 """
@@ -45,7 +47,8 @@ def test_eligibility_beats_a_constant_and_ignores_later_receipts(ordinary, wareh
     _, chance, passed = np.array(rows_of(held_out, "employee_id", "probability", "passed")).T
     brier = np.mean((chance - passed) ** 2)
     assert brier <= 0.7 * passed.var()
-    assert warehouse.read("eligibility_predictions_error").first().brier_score == pytest.approx(brier)
+    reported = warehouse.read("eligibility_predictions_error").first()
+    assert reported.brier_score == pytest.approx(brier)
 
     early = models.predict_eligibility(cut_off(ordinary, "2023-07-01"), warehouse, 2024)
     _, again = np.array(rows_of(early.where("sales_year = 2023"), "employee_id", "probability")).T
@@ -86,7 +89,8 @@ def test_segments_are_tight_and_settled(spark, data_dir, awkward_dir, scale):
     segmented = queries.seller_segments(spark, location)
     assert_matches_sql(segmented.drop("segment"), location, SELLER_COUNTS)
 
-    receipts, lines, segment = np.array(rows_of(segmented, "receipt_count", "line_count", "segment")).T
+    sellers = rows_of(segmented, "receipt_count", "line_count", "segment")
+    receipts, lines, segment = np.array(sellers).T
     points = np.log(np.column_stack([receipts, lines / receipts]))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segment) == {1, 2, 3, 4}
@@ -100,9 +104,10 @@ def test_segments_are_tight_and_settled(spark, data_dir, awkward_dir, scale):
 @pytest.mark.parametrize("lengths", [[3], [2, 2, 2], [1, 1, 5], [1] * 30 + [2, 3, 4]])
 def test_few_distinct_sellers_get_a_segment_each(spark, lengths):
     sellers = range(len(lengths))
+    lines = [(who, 1, 1, 1) for who in sellers for _ in range(lengths[who])]
     segmented = segment_sellers(
         table(spark, "receipts", [(who, who, "2023-05-05 00:00:00") for who in sellers]),
-        table(spark, "receipt_lines", [(who, 1, 1, 1) for who in sellers for _ in range(lengths[who])]),
+        table(spark, "receipt_lines", lines),
         table(spark, "employees", [(who, *[None] * 7, 5) for who in sellers]),
         2023,
     )

@@ -1,6 +1,7 @@
 """Insert, delete, update and upsert."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
@@ -46,6 +47,13 @@ def test_upsert_replaces_with_nulls_and_never_matches_a_null_key(spark, target):
     ]
 
 
+@pytest.mark.parametrize("stored_rows", [0, 3])
+def test_upsert_refuses_a_key_that_comes_twice(spark, target, stored_rows):
+    source = frame(spark, [(3, 1, 1), (3, 2, 2)], key="bigint", a="int", b="int")
+    with pytest.raises(PySparkException, match='duplicate key in upsert: {"key":3}'):
+        mutations.upsert(target.limit(stored_rows), source, ["key"]).count()
+
+
 def test_latest_row_wins_with_nulls_first_in_the_order(spark):
     rows = [("x", None, None), ("x", 1, 9), ("x", 2, 0), ("x", 2, 1), ("y", None, None)]
     df = frame(spark, rows, key="string", day="int", turn="int")

@@ -11,9 +11,9 @@ from tests.shop import JUNE
 from tests.support import assert_matches_sql, rows_of, table, write_tables
 from tillbook import Rules
 from tillbook.plans import errors, payroll, sales
+from tillbook.queries import books, payroll_sql
 from tillbook.queries import payroll as queries
-from tillbook.queries import payroll_sql
-from tillbook.reports import payslips, what_if
+from tillbook.reports import what_if
 
 
 @pytest.fixture
@@ -81,8 +81,8 @@ def test_quarantine_counts_code_points_and_survives_overflow(spark, tables):
         (4, "A", "B", "C", None, 10**16 - 1, 60, 1, 5),
         (5, "A", "B", "C", None, None, None, None, 5),
     ]
-    trace = payroll.payroll_trace(replace(tables, employees=table(spark, "employees", staff)), [JUNE])
-    valid, rejected = payroll.quarantine(trace)
+    tables = replace(tables, employees=table(spark, "employees", staff))
+    valid, rejected = payroll.quarantine(payroll.payroll_trace(tables, [JUNE]))
     assert rows_of(valid, "employee_id") == [(1,), (5,)]
     assert rows_of(rejected, "employee_id", "gross_pay", "reason") == [
         (2, 10**7, "NAME_TOO_LONG"),
@@ -106,8 +106,7 @@ def test_budget_shares_under_a_negative_average(spark, tmp_path):
 
 @pytest.mark.usefixtures("large_data_plans")
 def test_the_seller_report_is_delivered_in_order(spark, awkward_dir):
-    stored, staff = (spark.read.parquet(f"{awkward_dir}/{t}.parquet") for t in ("payroll", "employees"))
-    report = payslips.seller_report(stored, staff).collect()
+    report = books.seller_report(spark, awkward_dir).collect()
     keys = [(row.year, row.month, row.employee_id) for row in report]
     assert keys == sorted(keys)
     assert [row.row_no for row in report] == list(range(1, len(report) + 1))

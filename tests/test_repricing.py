@@ -9,7 +9,7 @@ from tillbook import Rules
 from tillbook.plans import catalog, repricing
 
 
-def judge(spark, rows):
+def apply_rules(spark, rows):
     tables = repricing.PricingTables(*(table(spark, name, rows[name]) for name in repricing.INPUTS))
     return tables, *repricing.judge_feed(tables, JUNE.as_of)
 
@@ -26,7 +26,7 @@ def shop_with(prices, **tables):
 def assert_equals_replay(spark, rows):
     """Check every result against the replay, and return which updates qualified."""
     expected = brute_force.replay(rows)
-    tables, guarded, outcome = judge(spark, rows)
+    tables, guarded, outcome = apply_rules(spark, rows)
     assert dict(rows_of(guarded, "seq", "status")) == expected.statuses
     products = catalog.apply_product_changes(tables.products, guarded)
     assert rows_of(products) == in_order(expected.products.values())
@@ -36,7 +36,7 @@ def assert_equals_replay(spark, rows):
 
 
 def test_a_repricing_raises_the_bar_and_a_low_price_undoes_nothing(spark):
-    _, _, outcome = judge(spark, shop.TABLES)
+    _, _, outcome = apply_rules(spark, shop.TABLES)
     assert rows_of(outcome.verdicts()) == [
         (3, 19, 1000, 1700, False, 0, 1700),
         (4, 19, 10000, 1700, True, 3, 2088),
@@ -81,9 +81,8 @@ def test_parallel_blocks_equal_the_replay_on_awkward_feeds(spark, seed):
 
 
 def test_the_protected_days_are_a_rule(shop_source):
-    guarded = catalog.guard_changes(
-        shop_source.read("products"), shop_source.read("product_changes"), Rules(protected_days=(5,))
-    )
+    products, changes = shop_source.read("products"), shop_source.read("product_changes")
+    guarded = catalog.guard_changes(products, changes, Rules(protected_days=(5,)))
     assert rows_of(catalog.rejected_changes(guarded), "seq", "status") == [
         (5, "NO_ROW"),
         (7, "NO_ROW"),

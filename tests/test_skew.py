@@ -107,7 +107,7 @@ def test_salting_spreads_a_hot_key_of_identical_rows(spark):
 
 @pytest.mark.usefixtures("fixed_partitions")
 def test_pairs_are_complete_when_both_sides_have_hot_keys(spark):
-    left = spark.range(600).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 2 ELSE id END k", "id")
+    left = spark.range(600).selectExpr("IF(id % 4 = 0, 1, IF(id % 4 = 1, 2, id)) k", "id")
     right = spark.range(300).selectExpr("IF(id % 3 = 0, 1, IF(id % 3 = 1, 3, id)) k", "id other")
     pairs = join_pairs(left, right, "k")
     assert rows_of(pairs) == rows_of(left.join(right, "k"))

@@ -57,7 +57,7 @@ def test_any_text_survives_an_export(spark, tmp_path, delimiter):
     [
         ("receipts", [(1, None, time) for time in [*awkward.EDGE_TIMES, "0001-01-01 00:00:00"]]),
         ("receipt_lines", [(None,) * 4, (None,) * 4, (-(2**63), 1, -3, "9999999999999999.99")]),
-        ("employees", [(1, "a", "b", "c", day, 0, 1, 1, 1) for day in ["1582-10-10", "9999-12-31"]]),
+        ("employees", [(1, *"abc", day, 0, 1, 1, 1) for day in ["1582-10-10", "9999-12-31"]]),
     ],
 )
 def test_times_amounts_and_blank_rows_survive_an_export(spark, tmp_path, name, rows):
@@ -77,7 +77,10 @@ def test_export_columns_are_found_by_name(spark, tmp_path):
         (["product_id,description\n7,tea\n"], SchemaError),
         (["product_id,description,unit_price\n7,tea,dear\n"], Py4JJavaError),
         (
-            ["product_id,description,unit_price\n7,a,1\n", "unit_price,description,product_id\n1,a,8\n"],
+            [
+                "product_id,description,unit_price\n7,a,1\n",
+                "unit_price,description,product_id\n1,a,8\n",
+            ],
             Py4JJavaError,
         ),
     ],

@@ -108,7 +108,8 @@ def test_a_late_insert_is_set_aside_and_strands_its_updates(shop_source, warehou
 
 
 def test_receipts_land_once_across_batches_and_crashes(awkward_dir, warehouse):
-    Inboxes(warehouse, sales.receipt_ingest_stream, "receipts").run_with_crashes(*thirds("receipts"))
+    inboxes = Inboxes(warehouse, sales.receipt_ingest_stream, "receipts")
+    inboxes.run_with_crashes(*thirds("receipts"))
     assert_matches_sql(warehouse.read("receipts"), awkward_dir, streams_sql.RECEIPT_INGEST_STREAM)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import frame, rows_of
+from tillbook.jobs.tables import compact_table
 from tillbook.sources.warehouse import ConcurrentCommitError
 
 
@@ -31,8 +32,9 @@ def test_a_table_can_be_rewritten_from_itself_under_a_reader(spark, warehouse):
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
+    rows = numbers(spark, (1, "a"), (2, "b"), (15, "c"), (None, "d"))
     with warehouse.commit() as commit:
-        commit.replace("a", numbers(spark, (1, "a"), (2, "b"), (15, "c"), (None, "d")), "key DIV 10")
+        commit.replace("a", rows, partition_by="key DIV 10")
     before = warehouse.snapshot().tables["a"].folders
     with warehouse.commit() as commit:
         commit.upsert("a", numbers(spark, (2, None), (31, "e")), ["key"])
@@ -41,6 +43,18 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse
     assert {part for part in after if after[part] != before.get(part)} == {"0", "3"}
 
 
+def test_compaction_gathers_appends_and_keeps_rows_and_marks(spark, warehouse):
+    for key in range(4):
+        with warehouse.commit() as commit:
+            commit.ensure("a", "key bigint, value string", "key % 2")
+            commit.append("a", numbers(spark, (key, "x")))
+            commit.mark("last", key)
+    assert rows_of(compact_table(warehouse, "a"), "key") == [(0,), (1,), (2,), (3,)]
+    stored = warehouse.snapshot()
+    assert [len(folders) for folders in stored.tables["a"].folders.values()] == [1, 1]
+    assert stored.marks == {"last": 3}
+
+
 def test_rows_of_other_columns_are_refused(spark, warehouse):
     warehouse.store("a", numbers(spark, (1, "x")))
     with pytest.raises(ValueError, match="columns"), warehouse.commit() as commit:

@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "export": tables.export_tables,
     "import": tables.import_tables,
     "show": tables.stored_table,
+    "compact": tables.compact_table,
     "predict-eligibility": models.predict_eligibility,
     "forecast-sales": models.forecast_sales,
     "stream-changes": change_streams.guard_change_stream,

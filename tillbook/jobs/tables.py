@@ -56,6 +56,13 @@ def stored_table(warehouse: Warehouse, table: str, version: int | None = None) -
     return warehouse.snapshot(version).read(table)
 
 
+def compact_table(warehouse: Warehouse, table: str) -> DataFrame:
+    """Rewrite a table that many appends have scattered into one folder per partition."""
+    with warehouse.commit() as commit:
+        commit.replace(table, commit.base.read(table), commit.base.tables[table].partition_by)
+    return warehouse.read(table)
+
+
 def purge_receipts(source: Source, warehouse: Warehouse, before: date) -> DataFrame:
     """Store and return ``receipts`` without those issued before the date. Undated ones stay."""
     too_old = F.expr(f"issued_at < TIMESTAMP_NTZ '{before}'")

@@ -49,7 +49,7 @@ def price_sensitivity(
         lines.where("product_id IS NOT NULL AND quantity > 0 AND line_total > 0")
         .withColumn("cents", money.sold_price_cents("line_total", "quantity"))
         .where("cents > 0")
-        .selectExpr("product_id", "cents", "ln(cents / 100) AS log_price", "ln(quantity) AS log_units")
+        .selectExpr("*", "ln(cents / 100) AS log_price", "ln(quantity) AS log_units")
     )
     return (
         sold.groupBy("product_id")

@@ -34,11 +34,14 @@ def update_where(
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the target rows whose key is in ``source`` and add the other source rows.
 
-    Nothing is deleted, and null keys match nothing. ``source`` must have one row per key;
-    :func:`latest_per_key` picks it where there are several.
+    Nothing is deleted, and null keys match nothing. A key that ``source`` has twice fails the
+    query, since either row could win; :func:`latest_per_key` settles that beforehand.
     """
+    clash = F.raise_error(F.concat(F.lit("duplicate key in upsert: "), F.to_json(F.struct(*keys))))
+    counted = source.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    never_any_rows = counted.where(F.when(F.col("_rows") > 1, clash).otherwise(False))
     kept = target.join(source.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(source).select(*target.columns)
+    return union_padded(kept.unionByName(source), never_any_rows).select(*target.columns)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

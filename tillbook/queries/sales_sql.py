@@ -104,7 +104,8 @@ WITH on_receipts AS (
     FROM receipts r
 ), on_lines AS (
     SELECT count(*) AS rows_checked,
-           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM receipt_lines)) AS line_repeated,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM receipt_lines))
+               AS line_repeated,
            count(*) FILTER (NOT EXISTS (
                FROM receipts r WHERE r.receipt_id = l.receipt_id)) AS line_no_receipt,
            count(*) FILTER (NOT EXISTS (

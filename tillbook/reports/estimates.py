@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tillbook.functions import dates
 from tillbook.plans import sales
 from tillbook.schemas import TOTAL
+from tillbook.session import materialize
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 _SAMPLE_TICKETS = 1_000_000
+_SHORTLISTS = 512
 
 _COUNTED = {"receipts": "receipt_id", "employees": "employee_id", "products": "product_id"}
 
@@ -73,17 +75,28 @@ def receipt_total_quantiles(
 
 
 def frequent_products(lines: DataFrame, support: Decimal = Decimal("0.002")) -> DataFrame:
-    """The products on at least ``support`` of all lines, from a frequent-items sketch.
+    """The products on at least ``support`` of all lines, from frequent-items sketches.
 
-    The sketch's counts are off by less than an eighth of ``support``, in any row order. Cutting
-    at three quarters of it therefore keeps every frequent product, and none below half of it.
+    The scan's sketches are merged into a bounded number of shortlists, which are then added up.
+    A sketch and a shortlist each cost a count less than an eighth of ``support``, in any row
+    order. Cutting at three quarters of it thus keeps every frequent product and none below half.
     """
-    most = int(2 / support)
-    sketched = lines.where("product_id IS NOT NULL").selectExpr(
-        f"approx_top_k(product_id, {most}, {12 * most}) AS top", "count(*) AS total_lines"
+    shortlist = int(8 / support)
+    shortlists = materialize(
+        lines.where("product_id IS NOT NULL")
+        .selectExpr("product_id", f"spark_partition_id() % {_SHORTLISTS} AS list_no")
+        .groupBy("list_no")
+        .agg(
+            F.expr(f"approx_top_k(product_id, {shortlist}, {3 * shortlist}) AS top"),
+            F.expr("count(*) AS lines"),
+        )
     )
-    return sketched.selectExpr("inline(top) AS (product_id, approx_lines)", "total_lines").where(
-        f"approx_lines >= 0.75 * {support:f} * total_lines"
+    return (
+        shortlists.selectExpr("inline(top) AS (product_id, lines)")
+        .groupBy("product_id")
+        .agg(F.expr("sum(lines) AS approx_lines"))
+        .withColumn("total_lines", shortlists.selectExpr("sum(lines)").scalar())
+        .where(f"approx_lines >= 0.75 * {support:f} * total_lines")
     )
 
 

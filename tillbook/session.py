@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Intermediate results are removed once nothing needs them, which long streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs hundreds of plans, and a stream repeats them: keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _checkpoint_setup = threading.Lock()
@@ -37,7 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _checkpoint_setup:
-        if context.getCheckpointDir() is None:
+        current = context.getCheckpointDir()
+        if current is None or (configured and urlparse(configured).path not in current):
             context.setCheckpointDir(configured or _temporary_folder(context.master))
     return (configured or context.getCheckpointDir()).rstrip("/")
 

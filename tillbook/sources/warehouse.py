@@ -97,14 +97,21 @@ class Commit:
         self._marks = dict(base.marks)
         self._writes: dict[str, Callable[[], None]] = {}
 
-    def create(self, table: str, schema: str, partition_by: str | None = None) -> None:
-        """Start the table afresh, with the columns of a DDL ``schema`` and no rows."""
-        self._tables[table] = StoredTable(schema, partition_by)
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def ensure(self, table: str, schema: str, partition_by: str | None = None) -> None:
+        """Create an empty table with the columns of a DDL ``schema``, unless it exists."""
+        self._tables.setdefault(table, StoredTable(schema, partition_by))
+
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        *,
+        clustered: bool = False,
+    ) -> None:
         """Start the table afresh with these rows."""
-        self.create(table, rows.schema.toDDL(), partition_by)
-        self.append(table, rows)
+        self._tables[table] = StoredTable(rows.schema.toNullable().toDDL(), partition_by)
+        self.append(table, rows, clustered=clustered)
 
     def append(self, table: str, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows without reading or rewriting any stored ones.
@@ -128,7 +135,7 @@ class Commit:
         self.append(table, rows, clustered=clustered or len(partitions) == 1)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Merge rows by key into a table partitioned by its key. ``rows`` is read three times."""
+        """Merge rows, which are read several times, into a table partitioned by its key."""
         touched = self.base.partitions_of(table, rows)
         if touched:
             merged = upsert(self.base.read(table, touched), rows, keys)

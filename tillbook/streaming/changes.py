@@ -81,10 +81,9 @@ def reprice_stream(
             lambda: cluster_by(lines, buckets),
         )
         _open_catalog(commit, products)
-        commit.create("receipt_lines", ddl("receipt_lines"), buckets)
-        commit.append("receipt_lines", bucketed, clustered=True)
+        commit.replace("receipt_lines", bucketed, buckets, clustered=True)
         commit.replace("sales_ledger", ledger.products)
-        commit.create("repricings", _REPRICINGS)
+        commit.ensure("repricings", _REPRICINGS)
         commit.mark(_RECEIPT_COUNT, ledger.totals.receipts)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
@@ -120,8 +119,8 @@ def change_activity_stream(
     """
 
     def open_tables(commit: Commit) -> None:
-        commit.create("counted_changes", "seq bigint")
-        commit.create("change_activity", _ACTIVITY)
+        commit.ensure("counted_changes", "seq bigint")
+        commit.ensure("change_activity", _ACTIVITY)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         attempts = batch.selectExpr("seq", "changed_at", "op", "sets_price")
@@ -137,7 +136,7 @@ def change_activity_stream(
 
 def _open_catalog(commit: Commit, products: DataFrame) -> None:
     commit.replace("products", products, hash_buckets(products.sparkSession, "product_id"))
-    commit.create("change_outcomes", _OUTCOMES)
+    commit.ensure("change_outcomes", _OUTCOMES)
     commit.mark(THROUGH_SEQ, None)
 
 

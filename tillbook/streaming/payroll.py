@@ -47,7 +47,7 @@ def payroll_refresh_stream(
         buckets = hash_buckets(warehouse.spark, "employee_id")
         commit.replace("draft_sales", yearly)
         commit.replace("payroll_draft", draft_rows(staff, yearly), buckets)
-        commit.create("quarantined_entries", entries.type_entries(keyed).schema.toDDL())
+        commit.ensure("quarantined_entries", entries.type_entries(keyed).schema.toDDL())
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         base = commit.base

@@ -33,8 +33,7 @@ def receipt_ingest_stream(
     """
 
     def open_tables(commit: Commit) -> None:
-        if not commit.base.has("receipts"):
-            commit.create("receipts", ddl("receipts"), "year(issued_at) * 10 + quarter(issued_at)")
+        commit.ensure("receipts", ddl("receipts"), "year(issued_at) * 10 + quarter(issued_at)")
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         nearby = commit.base.read("receipts", commit.base.partitions_of("receipts", batch))
@@ -55,7 +54,7 @@ def employee_sales_stream(
 
     def open_tables(commit: Commit) -> None:
         buckets = hash_buckets(warehouse.spark, "employee_id")
-        commit.create("employee_sales", _EMPLOYEE_SALES, buckets)
+        commit.ensure("employee_sales", _EMPLOYEE_SALES, buckets)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         ids = KeyRange.of(batch, "receipt_id")
@@ -91,8 +90,8 @@ def average_receipt_stream(
     )
 
     def open_tables(commit: Commit) -> None:
-        commit.create("receipt_parts", _RECEIPT_PARTS)
-        commit.create("yearly_sales", _YEARLY_SALES)
+        commit.ensure("receipt_parts", _RECEIPT_PARTS)
+        commit.ensure("yearly_sales", _YEARLY_SALES)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         parts = materialize(
