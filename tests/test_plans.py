@@ -32,8 +32,9 @@ def test_short_rate_tables_cost_no_join_or_shuffle(spark, shop_dir, capsys, quer
 
 def test_a_few_new_prices_rewrite_the_lines_without_shuffling_them(shop_source, capsys):
     tables = repricing.PricingTables.load(shop_source)
-    _, outcome = repricing.judge_feed(tables, JUNE.as_of)
-    assert "BroadcastHashJoin" in plan_of(outcome.reprice_lines(tables.receipt_lines), capsys)
+    _, outcome = repricing.decide_feed(tables, JUNE.as_of)
+    lines = repricing.reprice_lines(tables.receipt_lines, outcome.qualifying)
+    assert "BroadcastHashJoin" in plan_of(lines, capsys)
 
 
 def test_best_sellers_are_picked_before_the_shuffle(spark, shop_dir, capsys):

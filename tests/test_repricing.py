@@ -11,7 +11,7 @@ from tillbook.plans import catalog, repricing
 
 def apply_rules(spark, rows):
     tables = repricing.PricingTables(*(table(spark, name, rows[name]) for name in repricing.INPUTS))
-    return tables, *repricing.judge_feed(tables, JUNE.as_of)
+    return tables, *repricing.decide_feed(tables, JUNE.as_of)
 
 
 def shop_with(prices, **tables):
@@ -31,7 +31,8 @@ def assert_equals_replay(spark, rows):
     products = catalog.apply_product_changes(tables.products, guarded)
     assert rows_of(products) == in_order(expected.products.values())
     assert rows_of(outcome.verdicts()) == expected.verdicts
-    assert rows_of(outcome.reprice_lines(tables.receipt_lines)) == in_order(expected.lines)
+    lines = repricing.reprice_lines(tables.receipt_lines, outcome.qualifying)
+    assert rows_of(lines) == in_order(expected.lines)
     return [verdict[4] for verdict in expected.verdicts]
 
 

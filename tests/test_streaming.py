@@ -10,9 +10,10 @@ from tests import awkward, brute_force, shop
 from tests.shop import JUNE, MONDAY, SATURDAY
 from tests.support import assert_matches_sql, in_order, rows_of, write_table, write_tables
 from tillbook import Folder, Warehouse
+from tillbook.jobs.drill import PlannedStop, StoppingWarehouse
 from tillbook.queries import payroll_sql, streams, streams_sql
 from tillbook.schemas import columns
-from tillbook.streaming import changes, payroll, sales
+from tillbook.streaming import changes, payroll, repricing, sales
 from tillbook.streaming.feeds import read_feed
 
 
@@ -68,7 +69,7 @@ def source(spark, awkward_dir):
 
 def test_repricing_equals_the_replay_with_copies_in_later_batches(source, warehouse):
     def job(feed, warehouse):
-        return changes.reprice_stream(feed, source, warehouse, JUNE.as_of)
+        return repricing.reprice_stream(feed, source, warehouse, JUNE.as_of)
 
     feed = sorted(awkward.TABLES["product_changes"], key=lambda change: change[0])
     batches = [feed[:40], feed[40:200][::-1] + feed[:5], feed[200:] + feed[150:160], []]
@@ -83,6 +84,22 @@ def test_repricing_equals_the_replay_with_copies_in_later_batches(source, wareho
     assert recorded == [(verdict[0], verdict[5]) for verdict in expected.verdicts if verdict[4]]
 
 
+def test_deferred_rewrites_keep_the_lines_current_for_readers(shop_source, warehouse):
+    def job(feed, warehouse):
+        return repricing.reprice_stream(feed, shop_source, warehouse, JUNE.as_of, rewrite_every=2)
+
+    inboxes = Inboxes(warehouse, job, "product_changes")
+    feed, rewritten = [], []
+    for seq, (product, price) in enumerate([(19, 10_000), (1, 50_000), (19, 90_000), (1, 5)]):
+        feed.append((seq, MONDAY, "UPDATE", product, True, price, None, seq))
+        inboxes.deliver(feed[-1:])
+        inboxes.catch_up()
+        expected = in_order(brute_force.replay({**shop.TABLES, "product_changes": feed}).lines)
+        assert rows_of(repricing.current_lines(warehouse.snapshot())) == expected
+        rewritten.append(rows_of(warehouse.read("receipt_lines")) == expected)
+    assert rewritten == [False, True, False, False]
+
+
 @pytest.mark.parametrize("backlog", [False, True])
 def test_a_late_insert_is_set_aside_and_strands_its_updates(shop_source, warehouse, backlog):
     def job(feed, warehouse):
@@ -166,5 +183,26 @@ def test_payroll_during_repricing_sees_one_whole_state(spark, awkward_dir, tmp_p
     assert lines != brute_force.replay(awkward.TABLES).lines
 
     pinned = write_tables(tmp_path, **{**awkward.TABLES, "receipt_lines": lines})
-    june = f"FROM ({payroll_sql.RUN_PAYROLL}) WHERE year = 2024 AND month = 6"
-    assert_matches_sql(payslips.select(columns("payroll")), pinned, june)
+    storable = f"""FROM ({payroll_sql.COMPUTE_PAYROLL})
+                   ANTI JOIN ({payroll_sql.PAYROLL_QUARANTINE}) USING (employee_id)"""
+    assert_matches_sql(payslips.select(columns("payroll")), pinned, storable)
+
+
+def test_a_restarted_payroll_returns_to_the_lines_that_it_began_on(
+    spark, shop_source, warehouse, tmp_path
+):
+    def job(feed, warehouse):
+        return repricing.reprice_stream(feed, shop_source, warehouse, JUNE.as_of)
+
+    inboxes = Inboxes(warehouse, job, "product_changes")
+    inboxes.deliver(shop.CHANGES[:3])
+    inboxes.catch_up()
+    books = str(tmp_path / "books")
+    with pytest.raises(PlannedStop):
+        stopping = StoppingWarehouse(spark, books, JUNE, "payslips")
+        payroll.run_payroll_on_snapshot(warehouse, shop_source, stopping, JUNE)
+
+    inboxes.deliver([(4, MONDAY, "UPDATE", 1, True, 2000, None, 2)])
+    inboxes.catch_up()
+    paid = payroll.run_payroll_on_snapshot(warehouse, shop_source, Warehouse(spark, books), JUNE)
+    assert rows_of(paid) == [(*payslip, 2, 3) for payslip in shop.JUNE_PAYSLIPS]

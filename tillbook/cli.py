@@ -28,6 +28,7 @@ from tillbook.streaming import changes as change_streams
 from tillbook.streaming import payroll as payroll_streams
 from tillbook.streaming import sales as sales_streams
 from tillbook.streaming.feeds import read_feed
+from tillbook.streaming.repricing import reprice_stream
 
 JOBS: dict[str, Callable[..., Any]] = {
     "close": close.month_end_close,
@@ -50,7 +51,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "predict-eligibility": models.predict_eligibility,
     "forecast-sales": models.forecast_sales,
     "stream-changes": change_streams.guard_change_stream,
-    "stream-repricing": change_streams.reprice_stream,
+    "stream-repricing": reprice_stream,
     "stream-activity": change_streams.change_activity_stream,
     "stream-receipts": sales_streams.receipt_ingest_stream,
     "stream-employee-sales": sales_streams.employee_sales_stream,
@@ -108,7 +109,7 @@ def _arguments_for(
         "location": lambda: options.input,
         "source": lambda: _source(spark, options),
         "warehouse": lambda: Warehouse(spark, options.warehouse),
-        "repriced": lambda: Warehouse(spark, options.repriced).snapshot(),
+        "repriced": lambda: Warehouse(spark, options.repriced),
         "run": lambda: replace(RUN, **period),
         "rules": lambda: Rules(**dict(options.rule)),
     }

@@ -47,9 +47,10 @@ def put_feed_results(commit: Commit, source: Source, as_of: date, rules: Rules)
     per qualifying update, with the lines it rewrote.
     """
     tables = repricing.PricingTables.load(source)
-    guarded, outcome = repricing.judge_feed(tables, as_of, rules)
+    guarded, outcome = repricing.decide_feed(tables, as_of, rules)
+    lines = repricing.reprice_lines(tables.receipt_lines, outcome.qualifying)
     _put_catalog(commit, tables.products, guarded)
-    commit.replace("receipt_lines", outcome.reprice_lines(tables.receipt_lines))
+    commit.replace("receipt_lines", lines)
     commit.replace("repricings", outcome.qualifying.rows)
 
 
@@ -74,7 +75,7 @@ def revise_prices(
     )
     with warehouse.commit() as commit:
         commit.replace("products", outcome.updates.selectExpr(*columns("products")))
-        commit.replace("receipt_lines", outcome.reprice_lines(lines))
+        commit.replace("receipt_lines", repricing.reprice_lines(lines, outcome.qualifying))
         commit.replace("price_revision", verdicts)
     return warehouse.read("price_revision")
 

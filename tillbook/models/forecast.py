@@ -19,8 +19,8 @@ from tillbook.session import materialize
 
 # The mean of all sellers weighs as much as this many of a seller's own receipts.
 _PRIOR_RECEIPTS = 15
-# Receipts are capped at this multiple of the year's 99th percentile.
-_CAP_MULTIPLE = 10
+# Receipts are capped this many standard deviations above the mean, on a logarithmic scale.
+_CAP_DEVIATIONS = 4
 
 
 def forecast_seller_sales(
@@ -109,12 +109,12 @@ def _history(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame:
             sales.receipts_of_years(attributed, range(year - 2, year + 1)), lines
         ).selectExpr("employee_id", "issued_at", "amount")
     )
-    (large,) = (
-        amounts.where(f"year(issued_at) = {year - 1}")
-        .selectExpr("coalesce(percentile_approx(abs(double(amount)), 0.99, 1000), 0D)")
+    size = "ln(abs(amount))"
+    (cap,) = (
+        amounts.where(f"year(issued_at) = {year - 1} AND amount != 0")
+        .selectExpr(f"coalesce(exp(avg({size}) + {_CAP_DEVIATIONS} * stddev_pop({size})), 0D)")
         .first()
     )
-    cap = _CAP_MULTIPLE * large
     past, first_half = "year(issued_at) < target_year", "month(issued_at) <= 6"
     return (
         amounts.selectExpr("*", "explode(array(year(issued_at), year(issued_at) + 1)) target_year")

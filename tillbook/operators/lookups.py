@@ -38,30 +38,26 @@ class InlineBands:
         rows = bands.where(f"{low} <= {high}").selectExpr(low, high, "pct").take(limit + 1)
         return cls(rows) if len(rows) <= limit else None
 
-    def match_count(self, value: str) -> str:
-        """SQL for the number of bands that contain the value."""
-        hits = (f" + IF({self._contains(value, low, high)}, 1, 0)" for low, high, _ in self.bands)
-        return f"0L{''.join(hits)}"
+    def match(self, value: str) -> str:
+        """SQL for a struct with the ``count`` of bands that contain the value, and one's ``pct``.
 
-    def rate(self, value: str) -> str:
-        """SQL for the rate of a band that contains the value."""
-        cases = " ".join(
-            f"WHEN {self._contains(value, low, high)} THEN {pct:f}"
-            for low, high, pct in self.bands
-            if pct is not None
-        )
-        return f"CASE {cases} END" if cases else "NULL"
+        The answer changes only at a band's edge, so it is worked out here for each stretch
+        between two edges, and a row merely has to find its stretch.
+        """
+        edges = sorted({edge for low, high, _ in self.bands for edge in (low, high + 1)})
+        answers = ", ".join([_answer([]), *(_answer(self._rates_at(edge)) for edge in edges)])
+        stretches = "".join(f" WHEN {value} < {edge} THEN {n}" for n, edge in enumerate(edges))
+        return f"array({answers})[CASE WHEN {value} IS NULL THEN 0{stretches} ELSE 0 END]"
 
-    @staticmethod
-    def _contains(value: str, low: int, high: int) -> str:
-        return f"{value} >= {low:d} AND {value} <= {high:d}"
+    def _rates_at(self, value: int) -> list[Decimal | None]:
+        return [pct for low, high, pct in self.bands if low <= value <= high]
 
 
 def key_lookup(df: DataFrame, rates: DataFrame, key: str, prefix: str = "") -> DataFrame:
     """Look ``key`` up in the column of the same name in ``rates``, which also has ``pct``."""
     inline = InlineBands.of(rates, key, key)
     if inline:
-        return _with_outcome(df, inline.match_count(key), inline.rate(key), prefix)
+        return _with_outcome(df, inline.match(key), prefix)
     matches = rates.groupBy(key).agg(F.count("*").alias("_matches"), F.max("pct").alias("_rate"))
     return _join_matches(materialize(df), matches, key, prefix)
 
@@ -70,7 +66,7 @@ def band_lookup(df: DataFrame, bands: DataFrame, value: str, prefix: str = "") -
     """Look ``value`` up in ``bands`` of ``min_years`` to ``max_years``, both inclusive."""
     inline = InlineBands.of(bands, "min_years", "max_years")
     if inline:
-        return _with_outcome(df, inline.match_count(value), inline.rate(value), prefix)
+        return _with_outcome(df, inline.match(value), prefix)
     df = materialize(df)
     return _join_matches(df, _open_bands(df, bands, value), value, prefix)
 
@@ -100,16 +96,22 @@ def _open_bands(df: DataFrame, bands: DataFrame, value: str) -> DataFrame:
 
 def _join_matches(df: DataFrame, matches: DataFrame, value: str, prefix: str) -> DataFrame:
     joined = join_lookup(df, matches, value, "left").select(*df.columns, "_matches", "_rate")
-    return _with_outcome(joined, "coalesce(_matches, 0)", "_rate", prefix).drop("_matches", "_rate")
+    match = "struct(coalesce(_matches, 0) AS count, _rate AS pct)"
+    return _with_outcome(joined, match, prefix).drop("_matches", "_rate")
 
 
-def _with_outcome(df: DataFrame, match_count: str, rate: str, prefix: str) -> DataFrame:
-    count = f"{prefix}match_count"
-    matched = f"CAST(IF({count} = 1, {rate}, NULL) AS {RATE})"
-    return df.selectExpr("*", f"{match_count} AS {count}").selectExpr(
-        "*",
-        f"CASE {count} WHEN 0 THEN 'NO_MATCH' WHEN 1 THEN 'OK' ELSE 'AMBIGUOUS' END"
-        f" AS {prefix}status",
+def _answer(rates: Sequence[Decimal | None]) -> str:
+    pct = next((f"{rate:f}" for rate in rates if rate is not None), "NULL")
+    return f"struct({len(rates)}L AS count, CAST({pct} AS {RATE}) AS pct)"
+
+
+def _with_outcome(df: DataFrame, match: str, prefix: str) -> DataFrame:
+    status = "CASE _match.count WHEN 0 THEN 'NO_MATCH' WHEN 1 THEN 'OK' ELSE 'AMBIGUOUS' END"
+    matched = f"CAST(IF(_match.count = 1, _match.pct, NULL) AS {RATE})"
+    return df.selectExpr("*", f"{match} AS _match").selectExpr(
+        "* EXCEPT (_match)",
+        f"_match.count AS {prefix}match_count",
+        f"{status} AS {prefix}status",
         f"{matched} AS {prefix}matched_pct",
         f"coalesce({matched}, CAST(0 AS {RATE})) AS {prefix}pct",
     )

@@ -57,7 +57,7 @@ class Qualifying:
 
     rows: DataFrame
     count: int
-    lowest_average: Decimal | None
+    lowest_average: Decimal | None = None
 
 
 def decide_in_order(updates: DataFrame, opening: Totals, factor: Decimal) -> Qualifying:
@@ -132,7 +132,7 @@ def _next_guess(decided: DataFrame, opening: Totals) -> tuple[DataFrame, dict[in
 
 def _sweep(guess: DataFrame, starts: Mapping[int, Totals], factor: Decimal) -> DataFrame:
     schema = ", ".join([*(f"{name} {kind}" for name, kind in guess.dtypes), _DECISION])
-    in_order = guess.repartitionById(len(starts), "block").sortWithinPartitions("block", "seq")
+    in_order = guess.repartition("block").sortWithinPartitions("block", "seq")
     return in_order.mapInArrow(_walker(starts, factor), schema)
 
 

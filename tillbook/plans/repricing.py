@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.operators.joins import fits_broadcast, join_lookup
+from tillbook.operators.joins import join_lookup
 from tillbook.operators.running import last_before, running
 from tillbook.plans import catalog, sales
 from tillbook.plans.feedback import Qualifying, Totals, decide_in_order
@@ -112,34 +112,11 @@ class Repricing:
     ledger: SalesLedger
     qualifying: Qualifying
 
-    @property
-    def keeps_lines_in_place(self) -> bool:
-        """Whether so few products are repriced that their lines are rewritten without a shuffle."""
-        return fits_broadcast(self.qualifying.rows, self.qualifying.count)
-
-    def final_prices(self) -> DataFrame:
-        """The ``new_price`` at which each repriced product's lines end up."""
-        last = F.expr("max_by(unit_price, seq) AS new_price")
-        return self.qualifying.rows.groupBy("product_id").agg(last)
-
-    def with_new_totals(self, lines: DataFrame) -> DataFrame:
-        """Add to each line whether it is ``repriced``, and its ``new_total`` either way."""
-        prices = self.final_prices()
-        return join_lookup(lines, prices, "product_id", "left", self.qualifying.count).selectExpr(
-            *lines.columns,
-            "new_price IS NOT NULL AS repriced",
-            f"IF(repriced, CAST(quantity * new_price AS {MONEY}), line_total) AS new_total",
-        )
-
-    def reprice_lines(self, lines: DataFrame) -> DataFrame:
-        """The lines, of all years, after the last update. A null quantity gives a null total."""
-        rewritten = self.with_new_totals(lines).withColumn("line_total", F.col("new_total"))
-        return rewritten.drop("repriced", "new_total")
-
     def ledger_after(self) -> DataFrame:
         """The ledger's ``products`` rows after the last update."""
         restated = f"IF(new_price IS NULL, sales, CAST(units * new_price AS {TOTAL})) AS sales"
-        return self.ledger.products.join(self.final_prices(), "product_id", "left").selectExpr(
+        prices = _final_prices(self.qualifying)
+        return self.ledger.products.join(prices, "product_id", "left").selectExpr(
             "product_id", "line_count", "units", restated
         )
 
@@ -185,7 +162,7 @@ def decide_updates(
     return Repricing(updates, ledger, qualifying)
 
 
-def judge_feed(
+def decide_feed(
     tables: PricingTables, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> tuple[DataFrame, Repricing]:
     """Run both rules over a feed: the guarded changes, and the repricing that they cause."""
@@ -209,6 +186,22 @@ def revise_all_prices(
     return decide_updates(revised, ledger, rules)
 
 
+def with_new_totals(lines: DataFrame, qualifying: Qualifying) -> DataFrame:
+    """Add to each line whether it is ``repriced``, and its ``new_total`` either way."""
+    prices = _final_prices(qualifying)
+    return join_lookup(lines, prices, "product_id", "left", qualifying.count).selectExpr(
+        *lines.columns,
+        "new_price IS NOT NULL AS repriced",
+        f"IF(repriced, CAST(quantity * new_price AS {MONEY}), line_total) AS new_total",
+    )
+
+
+def reprice_lines(lines: DataFrame, qualifying: Qualifying) -> DataFrame:
+    """The lines, of all years, after the updates. A null quantity gives a null total."""
+    rewritten = with_new_totals(lines, qualifying).withColumn("line_total", F.col("new_total"))
+    return rewritten.drop("repriced", "new_total")
+
+
 def flag_price_changes(
     updates: DataFrame, average: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -230,6 +223,10 @@ def repriced_line_counts(lines: DataFrame, flagged: DataFrame) -> DataFrame:
     )
 
 
+def _final_prices(qualifying: Qualifying) -> DataFrame:
+    return qualifying.rows.groupBy("product_id").agg(F.expr("max_by(unit_price, seq) AS new_price"))
+
+
 def _exceeds(average: Column, rules: Rules) -> Column:
     return F.coalesce(F.col("unit_price") > average * rules.price_factor, F.lit(False))
 

@@ -38,7 +38,8 @@ def _rate_of(argument: str, table: DataFrame, low: str, high: str) -> str:
     """SQL for the one matching rate: an expression for a short table, else a subquery on it."""
     inline = InlineBands.of(table, low, high)
     if inline:
-        rate = f"IF({inline.match_count(argument)} = 1, {inline.rate(argument)}, NULL)"
+        match = inline.match(argument)
+        rate = f"IF({match}.count = 1, {match}.pct, NULL)"
     else:
         view = f"tillbook_rates_by_{argument}"
         table.createOrReplaceTempView(view)

@@ -113,7 +113,7 @@ def repricing_impact(
 ) -> DataFrame:
     """By how much the repricing rule restates each month's recorded sales."""
     tables, outcome = _repriced(spark, location, run, rules)
-    return reports.repricing_impact(tables.receipts, tables.receipt_lines, outcome)
+    return reports.repricing_impact(tables.receipts, tables.receipt_lines, outcome.qualifying)
 
 
 def bulk_price_revision(
@@ -133,9 +133,9 @@ def payroll_after_repricing(
 ) -> DataFrame:
     """Whose sales gate, and with it pay, would change if payroll were rerun after repricing."""
     source = checked(Folder(spark, location), *payroll.INPUTS, *_FEED)
-    _, outcome = repricing.judge_feed(repricing.PricingTables.load(source), run.as_of, rules)
+    _, outcome = repricing.decide_feed(repricing.PricingTables.load(source), run.as_of, rules)
     tables = payroll.PayrollTables.load(source)
-    new_lines = outcome.reprice_lines(tables.receipt_lines)
+    new_lines = repricing.reprice_lines(tables.receipt_lines, outcome.qualifying)
     return what_if.eligibility_changes(tables, new_lines, run, rules)
 
 
@@ -143,5 +143,5 @@ def _repriced(
     spark: SparkSession, location: str, run: PayRun, rules: Rules
 ) -> tuple[repricing.PricingTables, repricing.Repricing]:
     tables = repricing.PricingTables.load(Folder(spark, location))
-    _, outcome = repricing.judge_feed(tables, run.as_of, rules)
+    _, outcome = repricing.decide_feed(tables, run.as_of, rules)
     return tables, outcome

@@ -14,7 +14,7 @@ from tillbook.schemas import columns
 from tillbook.session import concurrently, scratch_location
 from tillbook.sources.tables import Folder
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming import changes, payroll, sales
+from tillbook.streaming import changes, payroll, repricing, sales
 from tillbook.streaming.feeds import Replay, by_range
 
 DELIVERIES = 3
@@ -56,7 +56,7 @@ def reprice_stream(
 def payroll_during_repricing(
     spark: SparkSession, location: str, run: PayRun = RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The period's payslips on the lines that the first delivery of changes left.
+    """The run's payslips on the lines that the first delivery of changes left.
 
     They are computed and stored while the stream reprices those lines for the later deliveries.
     """
@@ -64,10 +64,10 @@ def payroll_during_repricing(
     repricer = _repricer(source, repriced, run, rules)
     replay = _replay(spark, location, product_changes="seq")
     replay.step(repricer)
-    pinned = repriced.snapshot()
+    books, version = new_warehouse(spark), repriced.snapshot().version
     payslips, _ = concurrently(
         spark,
-        lambda: payroll.run_payroll_on_snapshot(pinned, source, new_warehouse(spark), run, rules),
+        lambda: payroll.run_payroll_on_snapshot(repriced, source, books, run, rules, version),
         lambda: replay.drain(repricer),
     )
     return payslips
@@ -132,4 +132,4 @@ def _replay(spark: SparkSession, location: str, **arrival_order: str) -> Replay:
 def _repricer(
     source: Folder, warehouse: Warehouse, run: PayRun, rules: Rules
 ) -> Callable[[DataFrame], StreamingQuery]:
-    return lambda feed: changes.reprice_stream(feed, source, warehouse, run.as_of, rules)
+    return lambda feed: repricing.reprice_stream(feed, source, warehouse, run.as_of, rules)

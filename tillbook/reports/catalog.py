@@ -13,7 +13,8 @@ from tillbook.operators.mutations import union_padded
 from tillbook.operators.quantiles import lower_median
 from tillbook.operators.running import last_before, running, sum_so_far
 from tillbook.plans import catalog, sales
-from tillbook.plans.repricing import Repricing, line_counts
+from tillbook.plans.feedback import Qualifying
+from tillbook.plans.repricing import line_counts, with_new_totals
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import MONEY, TOTAL
 
@@ -149,10 +150,10 @@ def suspect_price_changes(changes: DataFrame, lines: DataFrame, factor: int = 5)
     )
 
 
-def repricing_impact(receipts: DataFrame, lines: DataFrame, outcome: Repricing) -> DataFrame:
+def repricing_impact(receipts: DataFrame, lines: DataFrame, qualifying: Qualifying) -> DataFrame:
     """Per month, the lines that the repricing touches and changes, and sales before and after."""
     per_receipt = (
-        outcome.with_new_totals(lines)
+        with_new_totals(lines, qualifying)
         .groupBy("receipt_id")
         .agg(
             F.expr("count(*) AS lines"),

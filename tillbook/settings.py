@@ -27,4 +27,4 @@ REPRICING_BLOCK_ROWS = Setting("spark.tillbook.repricingBlockRows", 200_000)
 BROADCAST_ROWS = Setting("spark.tillbook.broadcastRows", 300_000)
 
 # The most rows of a rate table that become an expression instead of a join.
-INLINE_RATE_ROWS = Setting("spark.tillbook.inlineRateRows", 100)
+INLINE_RATE_ROWS = Setting("spark.tillbook.inlineRateRows", 50)

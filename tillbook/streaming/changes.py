@@ -1,31 +1,23 @@
 """Streams over the feed of product changes."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.joins import KeyRange, cluster_by
+from tillbook.operators.joins import KeyRange
 from tillbook.operators.running import max_before, running
 from tillbook.plans import catalog
-from tillbook.plans.repricing import SalesLedger, decide_updates
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.schemas import MONEY, TOTAL, ddl
+from tillbook.schemas import ddl
 from tillbook.session import concurrently, materialize
-from tillbook.sources.tables import Source, load_table, load_tables
+from tillbook.sources.tables import Source, load_table
 from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
 from tillbook.streaming.sink import add_up, start_committing, unseen
 
 # The mark that holds the greatest seq judged so far.
 THROUGH_SEQ = "changes/through_seq"
 
-_RECEIPT_COUNT = "repricing/receipt_count"
 _OUTCOMES = f"{ddl('product_changes')}, status string, error_code int"
-_REPRICINGS = (
-    f"seq bigint, product_id bigint, unit_price {MONEY}, lines_repriced bigint, "
-    f"average_before {TOTAL}, average_after {TOTAL}"
-)
 _ACTIVITY = (
     "window_start timestamp_ntz, change_count bigint, "
     "weekday_inserts bigint, weekday_deletes bigint, price_updates bigint"
@@ -51,61 +43,12 @@ def guard_change_stream(
         changes,
         warehouse,
         "guard_changes",
-        open_tables=lambda commit: _open_catalog(commit, load_table(source, "products")),
-        apply_batch=lambda commit, batch: _guard_batch(commit, batch, rules, by_delivery),
+        open_tables=lambda commit: open_catalog(commit, load_table(source, "products")),
+        apply_batch=lambda commit, batch: guard_batch(commit, batch, rules, by_delivery),
         every=every,
     )
 
 
-def reprice_stream(
-    changes: DataFrame,
-    source: Source,
-    warehouse: Warehouse,
-    as_of: date,
-    rules: Rules = DEFAULT_RULES,
-    *,
-    every: str | None = None,
-) -> StreamingQuery:
-    """As :func:`guard_change_stream`, also keeping ``receipt_lines`` and ``repricings`` current.
-
-    The average comes from a stored ``sales_ledger``, so no batch rescans the sales. Lines are
-    stored in buckets by product, and a batch rewrites only the buckets of what it reprices.
-    """
-
-    def open_tables(commit: Commit) -> None:
-        receipts, lines, products = load_tables(source, "receipts", "receipt_lines", "products")
-        buckets = hash_buckets(source.spark, "product_id")
-        ledger, bucketed = concurrently(
-            source.spark,
-            lambda: SalesLedger.build(receipts, lines, as_of),
-            lambda: cluster_by(lines, buckets),
-        )
-        _open_catalog(commit, products)
-        commit.replace("receipt_lines", bucketed, buckets, clustered=True)
-        commit.replace("sales_ledger", ledger.products)
-        commit.ensure("repricings", _REPRICINGS)
-        commit.mark(_RECEIPT_COUNT, ledger.totals.receipts)
-
-    def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        base = commit.base
-        outcomes, ledger = concurrently(
-            base.spark,
-            lambda: _guard_batch(commit, batch, rules, by_delivery=False),
-            lambda: SalesLedger.of(base.read("sales_ledger"), base.marks[_RECEIPT_COUNT]),
-        )
-        repricing = decide_updates(catalog.price_updates(outcomes), ledger, rules)
-        touched = base.partitions_of("receipt_lines", repricing.qualifying.rows)
-        if touched:
-            lines = repricing.reprice_lines(base.read("receipt_lines", touched))
-            commit.replace_partitions(
-                "receipt_lines", lines, touched, clustered=repricing.keeps_lines_in_place
-            )
-            commit.replace("sales_ledger", repricing.ledger_after())
-            commit.append("repricings", repricing.qualifying.rows)
-
-    return start_committing(changes, warehouse, "reprice", open_tables, apply_batch, every)
-
-
 def change_activity_stream(
     changes: DataFrame,
     warehouse: Warehouse,
@@ -134,13 +77,14 @@ def change_activity_stream(
     return start_committing(changes, warehouse, "change_activity", open_tables, apply_batch, every)
 
 
-def _open_catalog(commit: Commit, products: DataFrame) -> None:
+def open_catalog(commit: Commit, products: DataFrame) -> None:
+    """Put the starting state that :func:`guard_batch` works on into a commit."""
     commit.replace("products", products, hash_buckets(products.sparkSession, "product_id"))
     commit.ensure("change_outcomes", _OUTCOMES)
     commit.mark(THROUGH_SEQ, None)
 
 
-def _guard_batch(commit: Commit, batch: DataFrame, rules: Rules, by_delivery: bool) -> DataFrame:
+def guard_batch(commit: Commit, batch: DataFrame, rules: Rules, by_delivery: bool) -> DataFrame:
     """Judge and apply the changes that are new in the batch, and return their outcomes."""
     base = commit.base
     through = base.marks[THROUGH_SEQ]

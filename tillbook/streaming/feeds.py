@@ -1,8 +1,8 @@
 """Feeds: inbox folders read as streams, and the replay of stored tables through them."""
 
-from collections import deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +11,6 @@ from tillbook.schemas import ddl
 from tillbook.session import concurrently
 from tillbook.sources.files import Files
 
-_DELIVERY = "delivery"
-
 
 def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive under ``inbox``, in the table's declared schema.
@@ -22,49 +20,57 @@ def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(ddl(table)).option("recursiveFileLookup", "true").parquet(inbox)
 
 
-def by_range(rows: DataFrame, column: str, deliveries: int) -> DataFrame:
-    """Assign rows to deliveries of about equal size, in ascending ``column``, for :class:`Replay`.
+def by_range(rows: DataFrame, column: str, deliveries: int) -> list[DataFrame]:
+    """Cut rows into deliveries of about equal size, ascending by a whole-number column.
 
     Equal values share a delivery, and nulls go in the first.
     """
-    cuts = rows.approxQuantile(column, [n / deliveries for n in range(1, deliveries)], 0.01)
-    cuts_passed = "".join(f" + IF({column} > {cut!r}D, 1, 0)" for cut in cuts)
-    return rows.selectExpr("*", f"0{cuts_passed} AS {_DELIVERY}")
+    levels = ", ".join(f"{number} / {deliveries}" for number in range(1, deliveries))
+    (quantiles,) = rows.selectExpr(f"percentile_approx({column}, array({levels}), 100)").first()
+    if not quantiles:
+        return [rows]
+    cuts = sorted(set(quantiles))
+    return [
+        rows.where(f"{column} IS NULL OR {column} <= {cuts[0]}"),
+        *(rows.where(f"{column} > {low} AND {column} <= {high}") for low, high in pairwise(cuts)),
+        rows.where(f"{column} > {cuts[-1]}"),
+    ]
 
 
 class Replay:
     """Feeds stored tables to a streaming job in deliveries, as when rebuilding the job's tables.
 
-    ``tables`` maps a table's name to its rows with a whole-number ``delivery`` column. Each is
-    staged under ``location`` in one parallel write, and then moved piece by piece into its inbox.
-    A job is a function that starts a query, given one stream per table.
+    ``tables`` maps a table's name to its deliveries. They are staged under ``location``, and then
+    moved one by one into the table's inbox. A job is a function that starts a query, given one
+    stream per table.
     """
 
-    def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, tables: Mapping[str, Sequence[DataFrame]]
+    ) -> None:
         self._files = Files(spark, location)
-        staged = concurrently(spark, *(partial(self._stage, *table) for table in tables.items()))
-        self._waiting = deque(sorted(set().union(*staged)))
-        self._feeds = {name: read_feed(spark, f"{location}/inbox/{name}", name) for name in tables}
+        self._counts = {table: len(deliveries) for table, deliveries in tables.items()}
+        self._delivered = 0
+        writes = [
+            partial(rows.write.parquet, f"{location}/staged/{table}/{number}")
+            for table, deliveries in tables.items()
+            for number, rows in enumerate(deliveries)
+        ]
+        concurrently(spark, *writes)
+        for table in tables:
+            self._files.make_folder(f"inbox/{table}")
+        self._feeds = [read_feed(spark, f"{location}/inbox/{table}", table) for table in tables]
 
     def step(self, job: Callable[..., StreamingQuery]) -> None:
         """Make the next delivery, if one is left, then start the job and let it catch up."""
-        if self._waiting:
-            self._deliver(self._waiting.popleft())
-        job(*self._feeds.values()).awaitTermination()
+        for table, count in self._counts.items():
+            if self._delivered < count:
+                delivery = f"{table}/{self._delivered}"
+                self._files.publish(f"staged/{delivery}", f"inbox/{delivery}")
+        self._delivered += 1
+        job(*self._feeds).awaitTermination()
 
     def drain(self, job: Callable[..., StreamingQuery]) -> None:
-        """Step through all deliveries that are left, starting the job at least once."""
-        self.step(job)
-        while self._waiting:
+        """Step through all deliveries that are left."""
+        while self._delivered < max(self._counts.values()):
             self.step(job)
-
-    def _stage(self, table: str, rows: DataFrame) -> set[int]:
-        rows.write.partitionBy(_DELIVERY).parquet(f"{self._files.root}/staged/{table}")
-        self._files.make_folder(f"inbox/{table}")
-        return set(map(int, self._files.partitions_in(f"staged/{table}", _DELIVERY)))
-
-    def _deliver(self, number: int) -> None:
-        for table in self._feeds:
-            staged = f"staged/{table}/{_DELIVERY}={number}"
-            if self._files.exists(staged):
-                self._files.publish(staged, f"inbox/{table}/{number}")

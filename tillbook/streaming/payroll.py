@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.jobs.payroll import run_payroll
+from tillbook.jobs.payroll import run_payroll, step_mark
 from tillbook.operators.mutations import latest_per_key
 from tillbook.plans import entries, payroll, sales
 from tillbook.rules import DEFAULT_RULES, PayRun, Rules
 from tillbook.session import concurrently, materialize
 from tillbook.sources.tables import Frames, Layered, Source
-from tillbook.sources.warehouse import Commit, Snapshot, Warehouse, hash_buckets
+from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
 from tillbook.streaming.changes import THROUGH_SEQ
+from tillbook.streaming.repricing import current_lines
 from tillbook.streaming.sink import start_committing, unseen
 
 
@@ -70,23 +71,35 @@ def payroll_refresh_stream(
 
 
 def run_payroll_on_snapshot(
-    repriced: Snapshot,
+    repriced: Warehouse,
     source: Source,
     warehouse: Warehouse,
     run: PayRun,
     rules: Rules = DEFAULT_RULES,
+    version: int | None = None,
 ) -> DataFrame:
     """Run payroll on one version of the repricing stream's lines, while the stream carries on.
 
     The stream never touches the files of a published version, so the average and every
-    employee's sales come from the same lines, and neither job waits for the other. Payroll
-    commits to a warehouse of its own. Returns the period's stored payslips, with the
-    ``lines_version`` that they rest on and the last change in it, ``through_seq``.
+    employee's sales come from the same lines, and neither job waits for the other. The run first
+    notes its ``version``, by default the latest, in payroll's own warehouse; a restart goes back
+    to it, so that errors and payslips agree as well.
+
+    Returns the run's stored payslips, with the ``lines_version`` that they rest on and
+    ``through_seq``, the last change that those lines had seen.
     """
-    pinned = Layered(Frames(receipt_lines=repriced.read("receipt_lines")), source)
+    books = warehouse.snapshot()
+    pin, _ = step_mark(run, "lines_version")
+    pinned = repriced.snapshot(books.marks.get(pin, version))
+    lines = Frames(receipt_lines=current_lines(pinned))
+    if pin not in books.marks:
+        with warehouse.commit(books) as commit:
+            commit.mark(pin, pinned.version)
+
+    stored = run_payroll(Layered(lines, source), warehouse, run, rules)
     provenance = {
-        "lines_version": F.lit(repriced.version),
-        "through_seq": F.lit(repriced.marks[THROUGH_SEQ]).cast("bigint"),
+        "lines_version": F.lit(pinned.version),
+        "through_seq": F.lit(pinned.marks[THROUGH_SEQ]).cast("bigint"),
     }
-    stored = run_payroll(pinned, warehouse, run, rules)
-    return stored.where(f"year = {run.year:d} AND month = {run.month:d}").withColumns(provenance)
+    own = stored.where(F.col("last_run_id") == run.run_id)
+    return payroll.payroll_rows(own).withColumns(provenance)
