@@ -1,5 +1,7 @@
 """Slicing, salted joins and running figures: the same results, and no oversized task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tillbook.operators.running import (
     running,
     sum_so_far,
 )
-from tillbook.operators.slicing import plan_slices
+from tillbook.operators.slicing import MAX_SLICES, plan_slices
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
 
@@ -49,16 +51,27 @@ def largest_task(df):
 
 def test_only_large_groups_are_cut_and_their_slices_are_small(skewed):
     slicing = plan_slices(skewed, ["key"], ["id"])
-    assert rows_of(skewed.where(slicing.is_cut()).select("key").distinct()) == [(7,), (None,)]
+    cut = slicing.number_slices(skewed, "slice", cut_only=True)
+    assert rows_of(cut.select("key").distinct()) == [(7,), (None,)]
     assert largest_share(slicing.number_slices(skewed, "slice"), "key", "slice") < 0.05
 
 
 def test_the_number_of_cuts_does_not_grow_with_the_data(spark):
-    assert plan_slices(spark.range(2_000_000), [], ["id"]).cut_count < 2 * 8 * 8
+    assert plan_slices(spark.range(2_000_000), ["id < 0"], ["id"]).cut_count < 2 * 8 * 8
+
+
+def test_the_plan_stays_small_with_the_most_cuts(spark, capsys):
+    rows = spark.range(600_000)
+    with configured(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        slicing = plan_slices(rows, ["id < 0"], ["id"])
+    last = slicing.number_slices(rows, "slice").where(f"slice = {slicing.cut_count}")
+    assert MAX_SLICES / 2 < slicing.cut_count < 2 * MAX_SLICES
+    assert len(plan_of(last, capsys)) < 20_000
+    assert rows_of(last, "max(id)") == [(599_999,)]
 
 
 def test_small_inputs_are_not_cut(spark):
-    assert plan_slices(spark.range(15), [], ["id"]).cut_count == 0
+    assert plan_slices(spark.range(15), ["id < 0"], ["id"]).cut_count == 0
 
 
 @pytest.mark.parametrize("key", [["key"], []])
@@ -117,9 +130,9 @@ def test_pairs_are_complete_when_both_sides_have_hot_keys(spark):
 def test_a_lookup_is_broadcast_only_within_the_counted_bound(spark, skewed, capsys):
     lookup = spark.range(400).selectExpr("id AS key")
     with configured(spark, {settings.BROADCAST_ROWS.name: "400"}):
-        for counted, broadcast in [(400, True), (401, False), (None, False)]:
+        for counted, strategy in [(400, "BroadcastHash"), (401, "SortMerge"), (None, "SortMerge")]:
             joined = join_lookup(skewed, lookup, "key", lookup_rows=counted)
-            assert ("Broadcast" in plan_of(joined, capsys)) == broadcast
+            assert re.search(r"(\w+)Join", plan_of(joined, capsys))[1] == strategy
 
 
 def test_keys_of_different_types_are_refused(spark, skewed):

@@ -11,7 +11,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.slicing import plan_slices
+from tillbook.operators.slicing import Slicing, plan_slices
 from tillbook.settings import BROADCAST_ROWS
 
 
@@ -69,8 +69,8 @@ def join_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def cluster_by(df: DataFrame, group: str) -> DataFrame:
     """Bring together the rows of each value of a SQL expression, a large group in several tasks."""
-    salt = F.pmod(scatter(), plan_slices(df, [group]).slice_count())
-    return df.withColumn("_salt", salt).repartition(F.expr(group), "_salt").drop("_salt")
+    salted = _spread(df, plan_slices(df, [group]), "_salt")
+    return salted.repartition(F.expr(group), "_salt").drop("_salt")
 
 
 def scatter() -> Column:
@@ -90,9 +90,10 @@ def _salt(
     slicing = plan_slices(like, [key])
     if not slicing.cut_count:
         return spread, repeated, []
-    salts = slicing.slice_count()
-    return (
-        spread.withColumn(salt, F.pmod(scatter(), salts).cast("int")),
-        repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
-        [salt],
-    )
+    every_salt = F.expr(f"explode(sequence(0, {salt} - 1))")
+    repeated = slicing.count_slices(repeated, salt).withColumn(salt, every_salt)
+    return _spread(spread, slicing, salt), repeated, [salt]
+
+
+def _spread(df: DataFrame, slicing: Slicing, salt: str) -> DataFrame:
+    return slicing.count_slices(df, salt).withColumn(salt, F.pmod(scatter(), salt).cast("int"))

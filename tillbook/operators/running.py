@@ -108,7 +108,7 @@ def running(
     stored = like is None or not key
     if stored:
         grouped = like = materialize(grouped)
-    slicing = plan_slices(like, key, order)
+    slicing = plan_slices(like, key or ["_group"], order)
     if not slicing.cut_count:
         return grouped.selectExpr("*", *_windows(folds, "_group", order)).drop("_group")
     return _across_slices(grouped if stored else materialize(grouped), slicing, folds)
@@ -117,8 +117,9 @@ def running(
 def _across_slices(grouped: DataFrame, slicing: Slicing, folds: Mapping[str, Fold]) -> DataFrame:
     sliced = slicing.number_slices(grouped, "_slice")
     local = sliced.selectExpr("*", *_windows(folds, "_group, _slice", slicing.order))
+    cut = slicing.number_slices(grouped, "_slice", cut_only=True)
     # There is one carry row per slice, and plan_slices bounds the number of slices.
-    carries = F.broadcast(_carries(sliced.where(slicing.is_cut()), slicing.order, folds))
+    carries = F.broadcast(_carries(cut, slicing.order, folds))
     merged = {
         name: F.expr(fold.merge.format(local=name, carried=f"_carried.{name}"))
         for name, fold in folds.items()

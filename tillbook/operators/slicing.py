@@ -5,13 +5,10 @@ such groups and the positions at which to cut them. The cuts decide only where w
 any sample, however unlucky, gives the same results.
 """
 
-import json
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.settings import SLICE_ROWS, Setting
@@ -26,60 +23,56 @@ _SEED = 17
 class Slicing:
     """Where the large groups of ``key`` are cut along ``order``, both given as SQL expressions.
 
-    ``cuts`` is a sorted JSON array, of type ``cuts_type``, with fewer than twice ``MAX_SLICES``
-    positions. A position is a group's hash followed by its ``order`` values.
+    Attributes:
+        cut_count: The number of cuts: 0 if every group fits a task, and always below twice
+            ``MAX_SLICES``, which is what makes ``groups`` safe to broadcast.
+        groups: One row per large group, with its ``_hash`` and the sorted array of its ``_cuts``.
     """
 
     key: Sequence[str]
     order: Sequence[str]
-    cuts: str = "[]"
-    cuts_type: str = ""
+    cut_count: int = 0
+    groups: DataFrame | None = None
 
-    @cached_property
-    def cuts_per_group(self) -> Counter[int]:
-        """The number of cuts in each large group, by the group's hash."""
-        return Counter(cut["hash"] for cut in json.loads(self.cuts))
-
-    @property
-    def cut_count(self) -> int:
-        """The number of cuts; 0 if every group fits a task."""
-        return self.cuts_per_group.total()
-
-    def is_cut(self) -> Column:
-        """Whether a row's group is cut."""
+    def count_slices(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the number of slices in each row's group."""
         if not self.cut_count:
-            return F.lit(False)
-        return F.expr(f"{_group_hash(self.key)} IN ({', '.join(map(str, self.cuts_per_group))})")
+            return df.withColumn(name, F.lit(1))
+        counts = self.groups.selectExpr("_hash", "size(_cuts) AS _cut_count")
+        return self._attach(df, counts, "left").selectExpr(
+            *df.columns, f"coalesce(_cut_count, 0) + 1 AS {name}"
+        )
 
-    def slice_count(self) -> Column:
-        """The number of slices in a row's group."""
-        if not self.cut_count:
-            return F.lit(1)
-        largest_first = self.cuts_per_group.most_common()
-        counts = ", ".join(f"{group}L, {cuts + 1}" for group, cuts in largest_first)
-        return F.when(self.is_cut(), F.expr(f"map({counts})[{_group_hash(self.key)}]")).otherwise(1)
+    def number_slices(self, df: DataFrame, name: str, *, cut_only: bool = False) -> DataFrame:
+        """Add each row's slice, counted from 0 along ``order`` within its group.
 
-    def number_slices(self, df: DataFrame, name: str) -> DataFrame:
-        """Add each row's slice. Within a group, it never falls as ``order`` rises."""
+        With ``cut_only``, the rows of groups that are not cut are left out.
+        """
         if not self.cut_count:
-            return df.withColumn(name, F.lit(0))
+            return df.where(F.lit(not cut_only)).withColumn(name, F.lit(0))
         # A binary search for the number of cuts up to the row, unrolled so that it is compiled.
         steps, passed = [f"{_position(self.key, self.order)} AS _row"], "0"
         for bit in reversed(range(self.cut_count.bit_length())):
             reach = f"{passed} + {1 << bit}"
             steps.append(f"IF(try_element_at(_cuts, {reach}) <= _row, {reach}, {passed}) _bit{bit}")
             passed = f"_bit{bit}"
+        # Exploding the one result hides the steps from the optimizer, which would otherwise nest
+        # them into each other, at exponential cost, wherever the slice is joined or filtered on.
         return (
-            df.withColumn("_cuts", F.from_json(F.lit(self.cuts), self.cuts_type))
+            self._attach(df, self.groups, "inner" if cut_only else "left")
             .selectExpr("*", *steps)
-            .selectExpr(*df.columns, f"{passed} AS {name}")
+            .selectExpr(*df.columns, f"explode(array({passed})) AS {name}")
         )
 
+    def _attach(self, df: DataFrame, per_group: DataFrame, how: str) -> DataFrame:
+        hashed = df.selectExpr("*", f"{_group_hash(self.key)} AS _hash")
+        return hashed.join(F.broadcast(per_group), "_hash", how)
+
 
 def plan_slices(
     df: DataFrame, key: Sequence[str], order: Sequence[str] = (), slice_rows: Setting = SLICE_ROWS
 ) -> Slicing:
-    """Find the cuts for ``df``, which is read twice. An empty ``key`` makes it one group.
+    """Find the cuts for ``df``, which is read twice.
 
     Slices hold about ``slice_rows`` rows. On large inputs they grow to a fraction of an even
     shuffle partition instead, so that their number is bounded whatever the data.
@@ -92,22 +85,27 @@ def plan_slices(
         return Slicing(key, order)
 
     stride = min(_SAMPLES_PER_SLICE, rows // slices)
-    sample = (
+    ends_a_slice = f"i % {stride} = 0 AND row.hash = get(sample, i - {stride}).hash"
+    groups = (
         df.selectExpr(f"{_position(key, order)} AS position")
         .sample(slices * stride / rows, _SEED)
         .limit(2 * slices * stride)
         .selectExpr("sort_array(collect_list(position)) AS sample")
+        .selectExpr(f"explode(filter(sample, (row, i) -> {ends_a_slice})) AS cut")
+        .groupBy(F.expr("cut.hash AS _hash"))
+        .agg(F.expr("sort_array(collect_list(cut)) AS _cuts"))
     )
-    ends_a_slice = f"i % {stride} = 0 AND row.hash = get(sample, i - {stride}).hash"
-    cuts, cuts_type = sample.selectExpr(
-        f"to_json(filter(sample, (row, i) -> {ends_a_slice}))", "typeof(sample)"
-    ).first()
-    return Slicing(key, order, cuts, cuts_type)
+    # Fetching the cuts fixes them, so that every later use sees the same ones.
+    found = groups.toArrow()
+    cut_count = len(found["_cuts"].combine_chunks().flatten())
+    if not cut_count:
+        return Slicing(key, order)
+    return Slicing(key, order, cut_count, spark.createDataFrame(found, groups.schema))
 
 
 def _group_hash(key: Sequence[str]) -> str:
     """SQL for a number that stands for a row's group, whatever the key's types and nulls."""
-    return f"xxhash64({', '.join(key)})" if key else "0L"
+    return f"xxhash64({', '.join(key)})"
 
 
 def _position(key: Sequence[str], order: Sequence[str]) -> str:

@@ -66,8 +66,8 @@ def decide_in_order(updates: DataFrame, opening: Totals, factor: Decimal) -> Qua
     ``updates`` has a unique ``seq``, a ``product_id``, a non-null ``unit_price``, and the
     product's ``line_count``, ``units`` and ``sales`` before the first update.
     """
-    updates = materialize(updates)
-    slicing = plan_slices(updates, key=[], order=["seq"], slice_rows=REPRICING_BLOCK_ROWS)
+    updates = materialize(updates.withColumn("feed", F.lit(0)))
+    slicing = plan_slices(updates, key=["feed"], order=["seq"], slice_rows=REPRICING_BLOCK_ROWS)
     last_block = slicing.cut_count
 
     # The first guess is that nothing qualifies, so every block starts in the opening state.
