@@ -8,38 +8,24 @@ from itertools import groupby
 import pytest
 
 from tests.support import rows_of, run_sql
-from tillbook.queries import sales
+from tillbook.queries import sales, sales_sql
 from tillbook.queries.defaults import read
 from tillbook.reports import estimates
 
-_PAIRS = "FROM receipts JOIN receipt_lines USING (receipt_id) WHERE issued_at IS NOT NULL"
-
 
 @pytest.fixture(params=["ordinary", "awkward"])
 def location(request, data_dir, awkward_dir):
     return awkward_dir if request.param == "awkward" else str(data_dir / "sf0.1")
 
 
-def amounts_by_year(location, receipts):
-    """Each year's receipt amounts, ascending."""
-    _, rows = run_sql(
-        location,
-        f"""SELECT year(issued_at), coalesce(sum(line_total), 0)
-            FROM {receipts} LEFT JOIN receipt_lines USING (receipt_id)
-            WHERE issued_at IS NOT NULL GROUP BY receipt_id, issued_at""",
-    )
+def by_year(location, statement):
+    """Each year's values, ascending."""
+    _, rows = run_sql(location, statement)
     return {year: [row[1] for row in group] for year, group in groupby(rows, lambda row: row[0])}
 
 
 def test_distinct_counts_are_within_five_percent(spark, location):
-    _, exact = run_sql(
-        location,
-        f"""SELECT period, count(*), count(DISTINCT receipt_id), count(DISTINCT employee_id),
-                   count(DISTINCT product_id)
-            FROM (SELECT *, unnest([strftime(issued_at, '%Y-%m'), strftime(issued_at, '%Y')])
-                  AS period {_PAIRS})
-            GROUP BY period""",
-    )
+    _, exact = run_sql(location, sales_sql.EXACT_DISTINCT_SALES)
     sketched = rows_of(sales.approx_distinct_sales(spark, location))
     for estimate, truth in zip(sketched, exact, strict=True):
         assert estimate[:2] == truth[:2]
@@ -47,7 +33,7 @@ def test_distinct_counts_are_within_five_percent(spark, location):
 
 
 def test_quantiles_are_real_totals_near_their_rank(spark, location):
-    totals = amounts_by_year(location, "(SELECT DISTINCT * FROM receipts)")
+    totals = by_year(location, sales_sql.RECEIPT_TOTALS)
     quantiles = rows_of(sales.receipt_total_quantiles(spark, location))
     assert [row[:2] for row in quantiles] == [(y, q) for y in totals for q in sales.QUANTILE_LEVELS]
     assert quantiles == sorted(quantiles, key=lambda row: (row[0], row[3]))
@@ -60,10 +46,7 @@ def test_quantiles_are_real_totals_near_their_rank(spark, location):
 
 
 def test_frequent_products_are_all_found_and_rare_ones_are_not(spark, location):
-    _, rows = run_sql(
-        location,
-        "SELECT product_id, count(*) FROM receipt_lines WHERE product_id IS NOT NULL GROUP BY ALL",
-    )
+    _, rows = run_sql(location, sales_sql.LINES_PER_PRODUCT)
     exact = dict(rows)
     total = sum(exact.values())
     found = rows_of(sales.frequent_products(spark, location))
@@ -84,7 +67,7 @@ def test_a_barely_frequent_product_is_found_among_a_million_single_ones(spark):
 
 
 def test_the_sampled_average_is_repeatable_and_near_the_true_mean(spark, location):
-    amounts = amounts_by_year(location, "receipts")
+    amounts = by_year(location, sales_sql.RECEIPT_AMOUNTS)
     sampled = rows_of(sales.average_receipt_estimate(spark, location))
     again = rows_of(sales.average_receipt_estimate(spark, location))
     assert [row[:2] for row in sampled] == [(year, len(amounts[year])) for year in amounts]
@@ -101,7 +84,7 @@ def test_the_sampled_average_is_repeatable_and_near_the_true_mean(spark, locatio
 
 def test_a_full_sample_gives_the_exact_mean_and_standard_error(spark, awkward_dir):
     tables = read(spark, awkward_dir, "receipts", "receipt_lines")
-    amounts = amounts_by_year(awkward_dir, "receipts")
+    amounts = by_year(awkward_dir, sales_sql.RECEIPT_AMOUNTS)
     for year, _, size, estimate, error in estimates.average_receipt_estimate(*tables, 1).collect():
         values = list(map(float, amounts[year]))
         assert estimate == pytest.approx(statistics.fmean(values))

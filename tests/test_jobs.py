@@ -127,6 +127,15 @@ def test_the_feed_job_records_rejections_and_rewrites(shop_source, warehouse):
     assert rows_of(warehouse.read("repricings")) == [(4, 19, 10000, 3, 1700, 2088)]
 
 
+def test_a_held_price_neither_rewrites_lines_nor_raises_the_bar(spark, shop_source, warehouse):
+    prices = {1: 1_450_000, 2: 15_000}
+    feed = [(seq, shop.MONDAY, "UPDATE", 1, True, prices[seq], None, 1) for seq in (1, 1, 2)]
+    source = Layered(Frames(product_changes=table(spark, "product_changes", feed)), shop_source)
+    left = catalog.reprice_without_suspects(source, warehouse, JUNE.as_of)
+    assert rows_of(left, "seq", "average_before") == [(2, 1700)]
+    assert rows_of(warehouse.read("held_changes"), "seq", "verdict") == [(1, "TOO_HIGH")]
+
+
 def test_a_price_revision_stores_all_prices_and_the_rewritten_lines(shop_source, warehouse):
     verdicts = catalog.revise_prices(shop_source, warehouse, JUNE.as_of, Decimal(200))
     assert rows_of(verdicts) == [(1, 500, 1500, 1700, False, 0), (19, 800, 2400, 1700, True, 3)]

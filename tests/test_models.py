@@ -8,28 +8,9 @@ from tillbook import Folder, Layered
 from tillbook.jobs import models
 from tillbook.models.segments import segment_sellers
 from tillbook.queries import models as queries
-from tillbook.queries.payroll_sql import SALES_ELIGIBILITY
-from tillbook.queries.sales_sql import SALES_LINES, total_of
+from tillbook.queries.models_sql import ACTUAL_SALES, GATE_OUTCOMES, SELLER_COUNTS
 from tillbook.sources.tables import Frames
 
-ACTUAL_SALES = f"""
-SELECT employee_id, {total_of("line_total")} AS actual_sales
-FROM employees
-LEFT JOIN (FROM receipts WHERE issued_at >= '2024-01-01' AND issued_at < '2024-07-01')
-    USING (employee_id)
-LEFT JOIN receipt_lines USING (receipt_id)
-WHERE employee_type = 5
-GROUP BY employee_id
-"""
-SELLER_COUNTS = f"""
-SELECT employee_id, count(DISTINCT receipt_id) AS receipt_count, count(*) AS line_count, eligible
-FROM ({SALES_LINES})
-JOIN employees USING (employee_id)
-JOIN ({SALES_ELIGIBILITY}) USING (employee_id)
-WHERE employee_type = 5
-GROUP BY employee_id, eligible
-"""
-
 
 @pytest.fixture
 def ordinary(spark, data_dir):
@@ -58,9 +39,7 @@ def test_eligibility_beats_a_constant_and_ignores_later_receipts(ordinary, wareh
 def test_everyone_is_scored_on_awkward_tables(spark, awkward_dir):
     predictions = queries.eligibility_prediction(spark, awkward_dir)
     assert all(0 <= chance <= 1 for (chance,) in rows_of(predictions, "probability"))
-    outcomes = f"""SELECT employee_id, unnest([2023, 2024]) AS sales_year,
-                          unnest([eligible, NULL]) AS passed FROM ({SALES_ELIGIBILITY})"""
-    assert_matches_sql(predictions.drop("probability"), awkward_dir, outcomes)
+    assert_matches_sql(predictions.drop("probability"), awkward_dir, GATE_OUTCOMES)
 
 
 def test_the_forecast_ranks_sellers_and_ignores_the_held_out_half(ordinary, warehouse):

@@ -1,6 +1,8 @@
 """Streams give the batch result however they are cut, replayed or interrupted."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -164,15 +166,61 @@ def test_the_draft_follows_the_latest_entry_and_quarantines_once(awkward_dir, so
     assert 0 < len(quarantined) == len(set(quarantined))
 
 
-def test_a_checkpoint_older_than_the_tables_stops_the_stream(warehouse):
+def test_a_lost_or_outdated_checkpoint_stops_the_stream(warehouse):
     with warehouse.commit() as commit:
         commit.mark("stream/receipt_ingest", 5)
     inboxes = Inboxes(warehouse, sales.receipt_ingest_stream, "receipts")
     inboxes.deliver(shop.RECEIPTS)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        inboxes.catch_up()
+    warehouse.files.make_folder("_streams/receipt_ingest")
     with pytest.raises(StreamingQueryException, match="older than its tables"):
         inboxes.catch_up()
 
 
+def test_a_triggered_stream_keeps_running_between_deliveries(spark, warehouse, tmp_path):
+    write_table(tmp_path / "inbox" / "1.parquet", "receipts", shop.RECEIPTS[:5])
+    write_table(tmp_path / "2.parquet", "receipts", shop.RECEIPTS)
+    feed = read_feed(spark, str(tmp_path / "inbox"), "receipts")
+    query = sales.receipt_ingest_stream(feed, warehouse, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert warehouse.read("receipts").count() == 5
+        (tmp_path / "2.parquet").rename(tmp_path / "inbox" / "2.parquet")
+        query.processAllAvailable()
+        assert warehouse.read("receipts").count() == len(shop.RECEIPTS)
+    finally:
+        query.stop()
+
+
+def test_repricing_restarted_in_a_new_year_uses_that_years_average(shop_source, warehouse):
+    clocks = iter([JUNE.as_of, date(2025, 1, 1)])
+
+    def job(feed, warehouse):
+        return repricing.reprice_stream(feed, shop_source, warehouse, next(clocks))
+
+    inboxes = Inboxes(warehouse, job, "product_changes")
+    for prices in [{1: 10_000}, {2: 11_000, 3: 11_001}]:
+        inboxes.deliver([(seq, MONDAY, "UPDATE", 19, True, prices[seq], None, 1) for seq in prices])
+        inboxes.catch_up()
+    recorded = rows_of(warehouse.read("repricings"), "seq", "average_before")
+    assert recorded == [(1, 1700), (3, 10_000)]
+
+
+def test_a_draft_for_the_next_month_starts_afresh_with_all_entries(shop_source, warehouse):
+    months = iter([JUNE, replace(JUNE, month=7)])
+
+    def job(feed, warehouse):
+        return payroll.payroll_refresh_stream(feed, shop_source, warehouse, next(months))
+
+    inboxes = Inboxes(warehouse, job, "employee_entries")
+    inboxes.deliver([(1, MONDAY, 8, "A", "B", "C", "2024-06-03", "1000", "60", "1", "5")])
+    inboxes.catch_up()
+    inboxes.catch_up()
+    draft = rows_of(warehouse.read("payroll_draft"), "month", "employee_id")
+    assert draft == [(7, employee_id) for employee_id in range(1, 9)]
+
+
 def test_payroll_during_repricing_sees_one_whole_state(spark, awkward_dir, tmp_path):
     payslips = streams.payroll_during_repricing(spark, awkward_dir)
     [(through,)] = rows_of(payslips.select("through_seq").distinct())

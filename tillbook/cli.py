@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "screen-payslips": payroll.screen_payslips,
     "apply-changes": catalog.apply_changes,
     "reprice": catalog.apply_changes_and_reprice,
+    "reprice-screened": catalog.reprice_without_suspects,
     "revise-prices": catalog.revise_prices,
     "price-history": catalog.build_price_history,
     "add-unlisted": catalog.add_unlisted_products,

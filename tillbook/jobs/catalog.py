@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.mutations import insert_rows
 from tillbook.plans import catalog, repricing
-from tillbook.reports.catalog import price_history
+from tillbook.reports.catalog import price_history, suspect_price_changes
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import columns
 from tillbook.session import materialize
-from tillbook.sources.tables import Source, load_tables
+from tillbook.sources.tables import Frames, Layered, Source, checked, load_tables
 from tillbook.sources.warehouse import Commit, Warehouse
 
 PLACEHOLDER_DESCRIPTION = "UNLISTED"
@@ -40,6 +40,26 @@ def apply_changes_and_reprice(
     return warehouse.read("receipt_lines")
 
 
+def reprice_without_suspects(
+    source: Source, warehouse: Warehouse, as_of: date, factor: int = 5, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Apply the feed but for prices that look mis-keyed, and return the ``repricings`` left.
+
+    No later correction undoes a repricing, so updates that are ``factor`` times off a product's
+    usual price are stored as ``held_changes`` for someone to confirm, and have no effect.
+    """
+    source = checked(source, *repricing.INPUTS)
+    changes = source.read("product_changes").distinct()
+    suspects = materialize(
+        suspect_price_changes(source.read("product_changes"), source.read("receipt_lines"), factor)
+    )
+    trusted = Frames(product_changes=materialize(changes.join(suspects, "seq", "left_anti")))
+    with warehouse.commit() as commit:
+        put_feed_results(commit, Layered(trusted, source), as_of, rules)
+        commit.replace("held_changes", changes.join(suspects, ["seq", "product_id", "unit_price"]))
+    return warehouse.read("repricings")
+
+
 def put_feed_results(commit: Commit, source: Source, as_of: date, rules: Rules) -> None:
     """Add the feed's results to a commit.
 

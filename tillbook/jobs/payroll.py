@@ -26,7 +26,8 @@ RUNS_PER_PASS = 48
 ERRORS_STEP = "errors"
 PAYSLIPS_STEP = "payslips"
 
-_BY_PERIOD = "CAST(year AS BIGINT) * 100 + month"
+# Implausible periods share one partition, so that bad keys cannot multiply folders.
+_BY_PERIOD = "IF(year BETWEEN 2000 AND 2099 AND month BETWEEN 1 AND 12, year * 100 + month, NULL)"
 _KEPT_FROM_TRACE = (
     "run_no",
     "run_id",

@@ -108,6 +108,14 @@ def reprice_lines(
     return jobs.apply_changes_and_reprice(source, new_warehouse(spark), run.as_of, rules)
 
 
+def repricing_without_suspects(
+    spark: SparkSession, location: str, run: PayRun = RUN, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The updates that still rewrite sales history once mis-keyed prices are held back."""
+    source = Folder(spark, location)
+    return jobs.reprice_without_suspects(source, new_warehouse(spark), run.as_of, rules=rules)
+
+
 def repricing_impact(
     spark: SparkSession, location: str, run: PayRun = RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

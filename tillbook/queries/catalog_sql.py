@@ -1,9 +1,14 @@
 """The catalog and repricing queries in DuckDB SQL, over views named like the tables."""
 
 from tillbook.queries.payroll_sql import PAYROLL_ERROR_LOG, PAYROLL_TRACE, RUN_PAYROLL
-from tillbook.queries.sales_sql import AVERAGE, RECEIPT_COUNT, SALES_LINES, average_of, total_of
-
-_LINE_COUNTS = "SELECT product_id, count(*) AS line_count FROM receipt_lines GROUP BY ALL"
+from tillbook.queries.sales_sql import (
+    AVERAGE,
+    LINES_PER_PRODUCT,
+    RECEIPT_COUNT,
+    SALES_LINES,
+    average_of,
+    total_of,
+)
 
 FLAG_WEEKDAYS = """
 SELECT DISTINCT seq, op, changed_at, isodow(changed_at) <= 5 AS is_weekday FROM product_changes
@@ -45,7 +50,9 @@ WITH RECURSIVE sold AS MATERIALIZED (
     SELECT product_id, sum(quantity)::DECIMAL(20,0) AS units, sum(line_total) AS sales
     FROM ({SALES_LINES}) GROUP BY ALL
 ), updates AS MATERIALIZED (
-    FROM ({updates}) LEFT JOIN sold USING (product_id) LEFT JOIN ({_LINE_COUNTS}) USING (product_id)
+    FROM ({updates})
+    LEFT JOIN sold USING (product_id)
+    LEFT JOIN ({LINES_PER_PRODUCT}) USING (product_id)
 ), walk AS (
     SELECT NULL::BIGINT AS done, coalesce(sum(sales), 0)::DECIMAL(34,2) AS total,
            count(sales) AS selling, (SELECT receipt_count FROM ({RECEIPT_COUNT})) AS receipt_count,
@@ -121,7 +128,7 @@ SELECT product_id,
        coalesce(line_count, 0) AS line_count
 FROM products was
 FULL JOIN ({APPLY_PRODUCT_CHANGES}) now USING (product_id)
-LEFT JOIN ({_LINE_COUNTS}) USING (product_id)
+LEFT JOIN ({LINES_PER_PRODUCT}) USING (product_id)
 WHERE net_change != 'CHANGED' OR old_description IS DISTINCT FROM new_description
    OR old_price IS DISTINCT FROM new_price
 """
@@ -175,7 +182,7 @@ SELECT seq, product_id, unit_price, average_receipt,
        coalesce(unit_price > 1.1 * average_receipt, false) AS qualifies,
        IF(qualifies, coalesce(line_count, 0), 0) AS lines_repriced
 FROM (SELECT *, {AVERAGE} AS average_receipt FROM ({_PRICE_UPDATES}))
-LEFT JOIN ({_LINE_COUNTS}) USING (product_id)
+LEFT JOIN ({LINES_PER_PRODUCT}) USING (product_id)
 """
 
 FLAG_PRICE_CHANGES_IN_ORDER = _decided_in_order(_PRICE_UPDATES)
@@ -186,6 +193,11 @@ FROM ({FLAG_PRICE_CHANGES_IN_ORDER})
 WHERE qualifies
 """
 
+REPRICING_WITHOUT_SUSPECTS = f"""
+WITH trusted AS MATERIALIZED (FROM product_changes ANTI JOIN ({SUSPECT_PRICE_CHANGES}) USING (seq))
+SELECT * FROM (WITH product_changes AS (FROM trusted) {REPRICED_LINE_COUNTS})
+"""
+
 _OLD_AND_NEW_TOTALS = f"""
 SELECT receipt_lines.*, new_price IS NOT NULL AS repriced,
        IF(repriced, quantity::DECIMAL(20,0) * new_price, line_total)::DECIMAL(18,2) AS new_total

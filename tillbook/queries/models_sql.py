@@ -1,6 +1,8 @@
-"""The least-squares models in DuckDB SQL, over views named like the tables."""
+"""What DuckDB SQL can state of the models, over views named like the tables."""
 
 from tillbook.queries.catalog_sql import SOLD_PRICES
+from tillbook.queries.payroll_sql import SALES_ELIGIBILITY
+from tillbook.queries.sales_sql import SALES_LINES, total_of
 
 SALARY_EQUITY_MODEL = """
 WITH staff AS (
@@ -27,3 +29,29 @@ WHERE price > 0
 GROUP BY product_id
 HAVING count(*) >= 30 AND max(price) >= 1.05 * min(price)
 """
+
+# The exact columns of the learned models' results.
+
+GATE_OUTCOMES = f"""
+SELECT employee_id, unnest([2023, 2024]) AS sales_year, unnest([eligible, NULL]) AS passed
+FROM ({SALES_ELIGIBILITY})
+"""
+
+ACTUAL_SALES = f"""
+SELECT employee_id, {total_of("line_total")} AS actual_sales
+FROM employees
+LEFT JOIN (FROM receipts WHERE issued_at >= '2024-01-01' AND issued_at < '2024-07-01')
+    USING (employee_id)
+LEFT JOIN receipt_lines USING (receipt_id)
+WHERE employee_type = 5
+GROUP BY employee_id
+"""
+
+SELLER_COUNTS = f"""
+SELECT employee_id, count(DISTINCT receipt_id) AS receipt_count, count(*) AS line_count, eligible
+FROM ({SALES_LINES})
+JOIN employees USING (employee_id)
+JOIN ({SALES_ELIGIBILITY}) USING (employee_id)
+WHERE employee_type = 5
+GROUP BY employee_id, eligible
+"""

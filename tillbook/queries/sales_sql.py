@@ -179,3 +179,35 @@ SELECT *, (floor(average_receipt * 100 / 17) + 1)::DECIMAL(28,2) AS sales_needed
 FROM standing
 WHERE (0.17 * sales > average_receipt) IS NOT TRUE
 """
+
+# The exact figures that the estimates are held against.
+
+EXACT_DISTINCT_SALES = """
+SELECT sales_period, count(*), count(DISTINCT receipt_id), count(DISTINCT employee_id),
+       count(DISTINCT product_id)
+FROM (
+    SELECT *, unnest([strftime(issued_at, '%Y-%m'), strftime(issued_at, '%Y')]) AS sales_period
+    FROM receipts JOIN receipt_lines USING (receipt_id)
+    WHERE issued_at IS NOT NULL
+)
+GROUP BY sales_period
+"""
+
+LINES_PER_PRODUCT = """
+SELECT product_id, count(*) AS line_count FROM receipt_lines WHERE product_id IS NOT NULL
+GROUP BY product_id
+"""
+
+RECEIPT_TOTALS = f"""
+SELECT year(issued_at) AS sales_year, {total_of("line_total")} AS receipt_total
+FROM (SELECT DISTINCT * FROM receipts) LEFT JOIN receipt_lines USING (receipt_id)
+WHERE issued_at IS NOT NULL
+GROUP BY receipt_id, issued_at
+"""
+
+RECEIPT_AMOUNTS = f"""
+SELECT year(issued_at) AS sales_year, {total_of("line_total")} AS amount
+FROM receipts LEFT JOIN receipt_lines USING (receipt_id)
+WHERE issued_at IS NOT NULL
+GROUP BY receipt_id, issued_at
+"""

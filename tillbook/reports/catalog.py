@@ -11,7 +11,7 @@ from tillbook.functions import dates, money
 from tillbook.operators.joins import join_lookup, scatter
 from tillbook.operators.mutations import union_padded
 from tillbook.operators.quantiles import lower_median
-from tillbook.operators.running import last_before, running, sum_so_far
+from tillbook.operators.running import group_sum, last_before, running, sum_so_far
 from tillbook.plans import catalog, sales
 from tillbook.plans.feedback import Qualifying
 from tillbook.plans.repricing import line_counts, with_new_totals
@@ -23,18 +23,17 @@ def price_history(products: DataFrame, guarded: DataFrame) -> DataFrame:
     """Each product's price versions, with the changes that open and close them."""
     listed = products.selectExpr("product_id", "'LISTED' AS op", "unit_price")
     events = catalog.price_events(guarded).unionByName(listed, allowMissingColumns=True)
-    numbered = running(
-        events, key=["product_id"], order=["seq"], version_no=sum_so_far("int(op != 'DELETE')")
-    )
-    closed = running(
-        numbered,
+    newest_first = running(
+        events,
         key=["product_id"],
         order=["seq IS NULL", "~seq"],
         next=last_before("struct(seq, changed_at)"),
+        versions=group_sum("int(op != 'DELETE')"),
+        versions_from_here=sum_so_far("int(op != 'DELETE')"),
     )
-    return closed.where("op != 'DELETE'").selectExpr(
+    return newest_first.where("op != 'DELETE'").selectExpr(
         "product_id",
-        "CAST(version_no AS INT) AS version_no",
+        "CAST(versions - versions_from_here + 1 AS INT) AS version_no",
         "unit_price",
         "seq AS from_seq",
         "changed_at AS valid_from",

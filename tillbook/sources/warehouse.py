@@ -173,8 +173,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self._files = Files(spark, location)
-        self.location = self._files.root
+        self.files = Files(spark, location)
+        self.location = self.files.root
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the latest. Version 0 is the empty warehouse."""
@@ -182,9 +182,9 @@ class Warehouse:
             version = self._latest_version()
         if version == 0:
             return Snapshot(self.spark, self.location, 0, {}, {})
-        if not self._files.exists(_manifest_path(version)):
+        if not self.files.exists(_manifest_path(version)):
             raise ValueError(f"{self.location} has no version {version}")
-        manifest = json.loads(self._files.read_text(_manifest_path(version)))
+        manifest = json.loads(self.files.read_text(_manifest_path(version)))
         tables = {name: StoredTable(**stored) for name, stored in manifest["tables"].items()}
         return Snapshot(self.spark, self.location, version, tables, manifest["marks"])
 
@@ -205,14 +205,14 @@ class Warehouse:
         Pass the snapshot that the changes were derived from: the commit fails if the warehouse
         has moved on since.
         """
-        commit = Commit(base or self.snapshot(), self._files)
+        commit = Commit(base or self.snapshot(), self.files)
         yield commit
         self.publish(commit.base.version + 1, commit.write())
 
     def publish(self, version: int, manifest: str) -> None:
         """Make a written commit visible."""
         try:
-            self._files.publish_text(_manifest_path(version), manifest)
+            self.files.publish_text(_manifest_path(version), manifest)
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} already has version {version}") from error
         log.info("published version %d of %s", version, self.location)
@@ -221,7 +221,7 @@ class Warehouse:
         """Versions have no gaps, so a few probes find the last without listing them all."""
         version, step = 0, 1
         while step:
-            if self._files.exists(_manifest_path(version + step)):
+            if self.files.exists(_manifest_path(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2

@@ -27,8 +27,9 @@ def payroll_refresh_stream(
 ) -> StreamingQuery:
     """Keep ``payroll_draft`` current as employee entries arrive, quarantining the invalid ones.
 
-    Sales are summed once, at the first start. Each draft row remembers the entry that it
-    follows, so an older entry that arrives late overwrites nothing.
+    The first start for a period begins a new draft, sums the sales once, and reads the entries
+    from the beginning. Each draft row remembers the entry that it follows, so an older entry
+    that arrives late overwrites nothing.
     """
     tables = payroll.PayrollTables.load(source)
 
@@ -67,7 +68,8 @@ def payroll_refresh_stream(
         commit.replace_partitions("payroll_draft", draft, touched)
         commit.append("quarantined_entries", rejected)
 
-    return start_committing(keyed, warehouse, "payroll_refresh", open_tables, apply_batch, every)
+    name = f"payroll_refresh_{run.year}_{run.month:02d}"
+    return start_committing(keyed, warehouse, name, open_tables, apply_batch, every)
 
 
 def run_payroll_on_snapshot(

@@ -17,12 +17,13 @@ from tillbook.plans.repricing import SalesLedger, decide_updates, reprice_lines
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import MONEY, TOTAL
 from tillbook.session import concurrently
-from tillbook.sources.tables import Source, load_tables
+from tillbook.sources.tables import Source, load_table, load_tables
 from tillbook.sources.warehouse import Commit, Snapshot, Warehouse, hash_buckets
 from tillbook.streaming.changes import THROUGH_SEQ, guard_batch, open_catalog
 from tillbook.streaming.sink import start_committing
 
 _RECEIPT_COUNT = "repricing/receipt_count"
+_CLOCK_YEAR = "repricing/clock_year"
 _BACKLOG = "repricing/backlog"
 _REPRICINGS = (
     f"seq bigint, product_id bigint, unit_price {MONEY}, lines_repriced bigint, "
@@ -73,9 +74,8 @@ def reprice_stream(
         )
         open_catalog(commit, products)
         commit.replace("receipt_lines", bucketed, buckets, clustered=True)
-        commit.replace("sales_ledger", ledger.products)
+        _put_ledger(commit, ledger, as_of)
         commit.ensure("repricings", _REPRICINGS)
-        commit.mark(_RECEIPT_COUNT, ledger.totals.receipts)
         commit.mark(_BACKLOG, None)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
@@ -91,6 +91,7 @@ def reprice_stream(
             commit.append("repricings", decided.qualifying.rows)
             _rewrite_or_defer(commit, decided.qualifying, rewrite_every)
 
+    _turn_year(source, warehouse, as_of)
     return start_committing(changes, warehouse, "reprice", open_tables, apply_batch, every)
 
 
@@ -102,6 +103,21 @@ def current_lines(stored: Snapshot) -> DataFrame:
     return reprice_lines(lines, Qualifying(backlog.rows(stored), backlog.updates))
 
 
+def _put_ledger(commit: Commit, ledger: SalesLedger, as_of: date) -> None:
+    commit.replace("sales_ledger", ledger.products)
+    commit.mark(_RECEIPT_COUNT, ledger.totals.receipts)
+    commit.mark(_CLOCK_YEAR, as_of.year)
+
+
+def _turn_year(source: Source, warehouse: Warehouse, as_of: date) -> None:
+    """Rebuild the ledger if the stream is being restarted with its clock in another year."""
+    stored = warehouse.snapshot()
+    if stored.marks.get(_CLOCK_YEAR, as_of.year) != as_of.year:
+        ledger = SalesLedger.build(load_table(source, "receipts"), current_lines(stored), as_of)
+        with warehouse.commit(stored) as commit:
+            _put_ledger(commit, ledger, as_of)
+
+
 def _rewrite_or_defer(commit: Commit, new: Qualifying, rewrite_every: int) -> None:
     base = commit.base
     earlier = _Backlog.of(base)

@@ -13,6 +13,10 @@ from tillbook.sources.tables import Source, load_table
 from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
 from tillbook.streaming.sink import add_up, matching, start_committing, unseen
 
+# Implausible dates share the partition of undated receipts, so that they cannot multiply folders.
+_BY_QUARTER = (
+    "IF(year(issued_at) BETWEEN 2000 AND 2099, year(issued_at) * 10 + quarter(issued_at), NULL)"
+)
 _EMPLOYEE_YEAR = ["employee_id", "sales_year"]
 _EMPLOYEE_SALES = (
     f"employee_id bigint, sales_year int, line_count bigint, total_sales {TOTAL}, sales {TOTAL}"
@@ -33,7 +37,7 @@ def receipt_ingest_stream(
     """
 
     def open_tables(commit: Commit) -> None:
-        commit.ensure("receipts", ddl("receipts"), "year(issued_at) * 10 + quarter(issued_at)")
+        commit.ensure("receipts", ddl("receipts"), _BY_QUARTER)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         nearby = commit.base.read("receipts", commit.base.partitions_of("receipts", batch))

@@ -33,12 +33,14 @@ def start_committing(
         every: A trigger interval such as ``"5 minutes"``. Without one, the query works off what
             has arrived and ends.
     """
-    mark = f"stream/{name}"
+    mark, checkpoint = f"stream/{name}", f"_streams/{name}"
     snapshot = warehouse.snapshot()
     if mark not in snapshot.marks:
         with warehouse.commit(snapshot) as commit:
             open_tables(commit)
             commit.mark(mark, -1)
+    elif snapshot.marks[mark] >= 0 and not warehouse.files.exists(checkpoint):
+        raise RuntimeError(f"stream {name} has lost its checkpoint and would count rows again")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         base = warehouse.snapshot()
@@ -52,7 +54,7 @@ def start_committing(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.location}/{checkpoint}")
         .trigger(**trigger)
         .start()
     )
