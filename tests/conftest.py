@@ -8,18 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward, shop
-from tests.support import configured, write_tables
-from tillbook import Folder, Warehouse, settings
+from tests.support import LARGE_DATA_PLANS, configured, write_tables
+from tillbook import Folder, Warehouse
 from tillbook.session import build_session
 
-# Thresholds so low that a few hundred rows take the paths meant for billions.
-LARGE_DATA_PLANS = {
-    settings.SLICE_ROWS.name: "8",
-    settings.REPRICING_BLOCK_ROWS.name: "12",
-    settings.BROADCAST_ROWS.name: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:

@@ -12,6 +12,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import TABLES
+from tillbook.settings import BROADCAST_ROWS, REPRICING_BLOCK_ROWS, SLICE_ROWS
+
+# Thresholds so low that a few hundred rows take the paths meant for billions.
+LARGE_DATA_PLANS = {
+    SLICE_ROWS.name: "8",
+    REPRICING_BLOCK_ROWS.name: "12",
+    BROADCAST_ROWS.name: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

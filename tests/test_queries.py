@@ -1,10 +1,11 @@
 """Every query against its DuckDB statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_PLANS, assert_matches_sql, configured
 from tillbook.queries.index import AREAS, named_queries
 
 QUERIES = named_queries()
@@ -17,21 +18,34 @@ STATEMENTS = {
 WITHOUT_STATEMENT = sorted(set(QUERIES) - set(STATEMENTS))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_ordinary_tables(spark, data_dir, name):
-    location = str(data_dir / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, location), location, STATEMENTS[name])
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def comparisons(request, spark, data_dir, awkward_dir, empty_dir) -> dict[str, Future]:
+    """The selected comparisons on one set of tables, run side by side to use all cores.
+
+    The awkward tables run under the plans meant for large data.
+    """
+    location, settings = {
+        "ordinary": (str(data_dir / "sf0.001"), {}),
+        "awkward": (awkward_dir, LARGE_DATA_PLANS),
+        "empty": (empty_dir, {}),
+    }[request.param]
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+        and test.callspec.params["comparisons"] == request.param
+    ]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, location), location, STATEMENTS[name])
 
-@pytest.mark.usefixtures("large_data_plans")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_tables_with_large_data_plans(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in reversed(selected)}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+def test_matches_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
