@@ -7,7 +7,8 @@ once, each in its own task, and its decisions are the next guess.
 The first block always starts in the true state, and so does any block whose predecessors
 decided as guessed. When a sweep changes no decision before the last block, all decisions are
 therefore those of a single walk from start to end. Every sweep settles at least one more block,
-and in practice many, since one update among many barely moves the average.
+which is the worst case. Usually a wrong guess flips only the few later prices that lie near the
+threshold, and a handful of sweeps settles thousands of blocks.
 """
 
 import logging

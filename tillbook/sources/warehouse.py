@@ -49,6 +49,8 @@ class StoredTable:
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """The rows with the partition that each belongs in."""
+        if self.partition_by is None:
+            return rows.withColumn(_PART, F.lit(""))
         return rows.withColumn(_PART, F.expr(f"coalesce(CAST({self.partition_by} AS BIGINT), -1)"))
 
 
@@ -79,12 +81,10 @@ class Snapshot:
         ]
         return self.spark.read.schema(stored.schema).parquet(*paths)
 
-    def partitions_of(self, table: str, rows: DataFrame) -> set[str]:
-        """The partitions of the table that ``rows`` belong in."""
-        stored = self.tables[table]
-        if stored.partition_by is None:
-            return {""}
-        return {str(row[0]) for row in stored.labelled(rows).select(_PART).distinct().collect()}
+    def partitions_of(self, table: str, rows: DataFrame) -> dict[str, int]:
+        """The partitions of the table that ``rows`` belong in, and how many belong in each."""
+        counts = self.tables[table].labelled(rows).groupBy(_PART).count().collect()
+        return {str(partition): count for partition, count in counts}
 
 
 class Commit:

@@ -12,7 +12,7 @@ from tillbook.schemas import ddl
 from tillbook.session import concurrently, materialize
 from tillbook.sources.tables import Source, load_table
 from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
-from tillbook.streaming.sink import add_up, start_committing, unseen
+from tillbook.streaming.sink import Touched, add_up, start_committing, unseen
 
 # The mark that holds the greatest seq judged so far.
 THROUGH_SEQ = "changes/through_seq"
@@ -88,10 +88,10 @@ def guard_batch(commit: Commit, batch: DataFrame, rules: Rules, by_delivery: boo
     """Judge and apply the changes that are new in the batch, and return their outcomes."""
     base = commit.base
     through = base.marks[THROUGH_SEQ]
-    seqs, touched = concurrently(
+    seqs, products = concurrently(
         base.spark,
         lambda: KeyRange.of(batch, "seq"),
-        lambda: base.partitions_of("products", batch),
+        lambda: Touched(commit, "products", batch, "product_id"),
     )
 
     timely, late = batch, batch.limit(0)
@@ -102,16 +102,13 @@ def guard_batch(commit: Commit, batch: DataFrame, rules: Rules, by_delivery: boo
         timely, overtaken = _split_overtaken(timely)
         late = late.unionByName(overtaken)
 
-    products = base.read("products", touched)
     outcomes = materialize(
-        catalog.guard_changes(products, timely, rules)
+        catalog.guard_changes(products.rows, timely, rules)
         .drop("is_weekday")
         .unionByName(late.selectExpr("*", "'OUT_OF_ORDER' AS status"), allowMissingColumns=True)
     )
     commit.append("change_outcomes", outcomes)
-    commit.replace_partitions(
-        "products", catalog.apply_product_changes(products, outcomes), touched
-    )
+    products.replace(catalog.apply_product_changes(products.rows, outcomes))
     commit.mark(THROUGH_SEQ, max({through, seqs.high} - {None}, default=None))
     return outcomes
 

@@ -13,7 +13,7 @@ from tillbook.sources.tables import Frames, Layered, Source
 from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
 from tillbook.streaming.changes import THROUGH_SEQ
 from tillbook.streaming.repricing import current_lines
-from tillbook.streaming.sink import start_committing, unseen
+from tillbook.streaming.sink import Touched, start_committing, unseen
 
 
 def payroll_refresh_stream(
@@ -55,17 +55,16 @@ def payroll_refresh_stream(
         base = commit.base
         typed = materialize(entries.type_entries(batch))
         valid = entries.valid_entries(typed)
-        touched, refreshed, rejected = concurrently(
+        draft, refreshed, rejected = concurrently(
             base.spark,
-            lambda: base.partitions_of("payroll_draft", valid),
+            lambda: Touched(commit, "payroll_draft", valid, "employee_id"),
             lambda: draft_rows(entries.winning_entries(valid), base.read("draft_sales")),
             lambda: unseen(
                 entries.invalid_entries(typed), base.read("quarantined_entries"), "entry_id"
             ),
         )
-        contenders = base.read("payroll_draft", touched).unionByName(refreshed)
-        draft = latest_per_key(contenders, ["employee_id"], entries.ENTRY_ORDER)
-        commit.replace_partitions("payroll_draft", draft, touched)
+        contenders = draft.rows.unionByName(refreshed)
+        draft.replace(latest_per_key(contenders, ["employee_id"], entries.ENTRY_ORDER))
         commit.append("quarantined_entries", rejected)
 
     name = f"payroll_refresh_{run.year}_{run.month:02d}"

@@ -11,7 +11,7 @@ from tillbook.schemas import TOTAL, ddl
 from tillbook.session import materialize
 from tillbook.sources.tables import Source, load_table
 from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
-from tillbook.streaming.sink import add_up, matching, start_committing, unseen
+from tillbook.streaming.sink import Touched, add_up, matching, start_committing, unseen
 
 # Implausible dates share the partition of undated receipts, so that they cannot multiply folders.
 _BY_QUARTER = (
@@ -70,12 +70,9 @@ def employee_sales_stream(
                 F.expr("sum(lines) AS line_count"), money.total("lines_total").alias("total_sales")
             )
         )
-        touched = commit.base.partitions_of("employee_sales", increments)
-        stored = commit.base.read("employee_sales", touched).drop("sales")
-        totals = add_up(stored, increments, _EMPLOYEE_YEAR)
-        commit.replace_partitions(
-            "employee_sales", totals.withColumn("sales", money.whole("total_sales")), touched
-        )
+        stored = Touched(commit, "employee_sales", increments, "employee_id")
+        totals = add_up(stored.rows.drop("sales"), increments, _EMPLOYEE_YEAR)
+        stored.replace(totals.withColumn("sales", money.whole("total_sales")))
 
     return start_committing(lines, warehouse, "employee_sales", open_tables, apply_batch, every)
 

@@ -60,12 +60,31 @@ def start_committing(
     )
 
 
+class Touched:
+    """The part of a table, partitioned by ``key``, that a batch can change.
+
+    Attributes:
+        rows: The stored rows whose key is in the batch. Only they need to go through the rules.
+    """
+
+    def __init__(self, commit: Commit, table: str, batch: DataFrame, key: str) -> None:
+        self._commit, self._table = commit, table
+        self._partitions = commit.base.partitions_of(table, batch)
+        stored = commit.base.read(table, self._partitions)
+        keys = _keys_of(batch, key, sum(self._partitions.values()))
+        self.rows = stored.join(keys, key, "left_semi")
+        self._others = stored.join(keys, key, "left_anti")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the touched ones."""
+        rewritten = self._others.unionByName(rows)
+        self._commit.replace_partitions(self._table, rewritten, self._partitions)
+
+
 def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is in the batch. A small batch spares them any shuffle."""
+    """The stored rows whose key is in the batch. The scan skips files outside the keys' range."""
     span = KeyRange.of(batch, key)
-    keys = batch.select(key).distinct()
-    wanted = F.broadcast(keys) if fits_broadcast(keys, span.rows) else keys
-    return span.prune(stored).join(wanted, key, "left_semi")
+    return span.prune(stored).join(_keys_of(batch, key, span.rows), key, "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -81,3 +100,9 @@ def add_up(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> Dat
         if name not in keys
     ]
     return stored.unionByName(increments).groupBy(*keys).agg(*sums)
+
+
+def _keys_of(batch: DataFrame, key: str, rows: int) -> DataFrame:
+    """The keys of a batch of ``rows`` rows. Those of a small one spare the table a shuffle."""
+    keys = batch.select(key).dropna()
+    return F.broadcast(keys) if fits_broadcast(keys, rows) else keys.distinct()
