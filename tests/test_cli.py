@@ -45,6 +45,19 @@ def test_a_query_takes_another_clock_and_writes_its_result(spark, shop_dir, tmp_
     assert main(["query", "average_receipt", *options]) == 1
 
 
+def test_a_query_refuses_options_that_would_have_no_effect(spark, shop_dir, capsys):
+    assert main(["query", "monthly_sales", "--input", shop_dir, "--year", "2020"]) == 1
+    assert "does not depend on year" in capsys.readouterr().err
+
+
+def test_an_earlier_version_can_be_shown(spark, warehouse, capsys):
+    for state in ("earlier", "later"):
+        warehouse.store("notes", spark.sql(f"SELECT '{state}' AS state"))
+    options = ["--warehouse", warehouse.location, "--table", "notes", "--version", "1"]
+    assert main(["show", *options]) == 0
+    assert "earlier" in capsys.readouterr().out
+
+
 def test_a_stream_works_off_its_inbox_and_ends(warehouse, tmp_path):
     write_table(tmp_path / "inbox" / "1.parquet", "receipts", shop.RECEIPTS * 2)
     options = ["--receipts", str(tmp_path / "inbox"), "--warehouse", warehouse.location]

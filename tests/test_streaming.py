@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, in_order, rows_of, write_table, wr
 from tillbook import Folder, Warehouse
 from tillbook.jobs.drill import PlannedStop, StoppingWarehouse
 from tillbook.queries import payroll_sql, streams, streams_sql
-from tillbook.schemas import columns
+from tillbook.schemas import SchemaError, columns
 from tillbook.streaming import changes, payroll, repricing, sales
 from tillbook.streaming.feeds import read_feed
 
@@ -178,6 +178,12 @@ def test_a_lost_or_outdated_checkpoint_stops_the_stream(warehouse):
         inboxes.catch_up()
 
 
+def test_an_inbox_of_another_table_is_refused(spark, tmp_path):
+    write_table(tmp_path / "monday" / "1.parquet", "receipt_lines", shop.LINES)
+    with pytest.raises(SchemaError, match="issued_at"):
+        read_feed(spark, str(tmp_path), "receipts")
+
+
 def test_a_triggered_stream_keeps_running_between_deliveries(spark, warehouse, tmp_path):
     write_table(tmp_path / "inbox" / "1.parquet", "receipts", shop.RECEIPTS[:5])
     write_table(tmp_path / "2.parquet", "receipts", shop.RECEIPTS)

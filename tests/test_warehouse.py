@@ -77,6 +77,11 @@ def test_the_latest_version_is_found_after_any_number_of_commits(warehouse):
         assert warehouse.snapshot().marks == {"count": version}
 
 
+def test_the_latest_version_is_found_without_the_earlier_manifests(warehouse):
+    warehouse.publish(40, '{"tables": {}, "marks": {"kept": true}}')
+    assert warehouse.snapshot().marks == {"kept": True}
+
+
 def test_unknown_tables_and_versions_are_errors(warehouse):
     with pytest.raises(ValueError, match="no table"):
         warehouse.read("a")

@@ -6,6 +6,7 @@ A subcommand's options are its function's parameters, and its help is the functi
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -114,8 +115,13 @@ def _arguments_for(
         "run": lambda: replace(RUN, **period),
         "rules": lambda: Rules(**dict(options.rule)),
     }
+    parameters = inspect.signature(function).parameters
+    if options.command == "query":
+        for name, overrides in [("run", period), ("rules", options.rule)]:
+            if overrides and name not in parameters:
+                raise ValueError(f"{options.name} does not depend on {', '.join(dict(overrides))}")
     arguments = {}
-    for name in inspect.signature(function).parameters:
+    for name in parameters:
         if name in builders:
             arguments[name] = builders[name]()
         elif name in _FEEDS:
@@ -134,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Payroll and catalog jobs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=_summary(job), description=_description(job))
         signature = inspect.signature(job)
         for parameter in signature.parameters.values():
             _add_options(command, parameter)
@@ -218,12 +224,16 @@ def number(text: str) -> Decimal:
 
 
 def _converter(kind: Any) -> Callable[[str], Any]:
-    return {int: int, Decimal: number, date: date.fromisoformat}.get(kind, str)
+    return {int: int, int | None: int, Decimal: number, date: date.fromisoformat}.get(kind, str)
 
 
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
+def _description(function: Callable[..., Any]) -> str:
+    return re.sub(r":\w+:|`", "", inspect.getdoc(function))
+
+
 def _summary(function: Callable[..., Any]) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return _description(function).splitlines()[0]

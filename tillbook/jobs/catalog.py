@@ -103,7 +103,7 @@ def revise_prices(
 def build_price_history(
     source: Source, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store and return ``price_history``."""
+    """Store and return ``price_history``: each product's price versions."""
     products, changes = load_tables(source, "products", "product_changes")
     history = price_history(products, catalog.guard_changes(products, changes, rules))
     return warehouse.store("price_history", history)

@@ -29,7 +29,7 @@ CONTROL_AMOUNTS = {
 def month_end_close(
     source: Source, warehouse: Warehouse, run: PayRun, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Run every stage that is not done yet, and return the outputs' control totals.
+    """Run payroll, the seller report and the product changes; return their control totals.
 
     Payroll comes first, so it sees the lines before any repricing. Every stage commits with its
     own mark: after a stop, the same call picks up at the stage that did not finish.

@@ -65,10 +65,12 @@ def receipt_amounts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     Both sides are reduced to one row per receipt before they meet, so neither a long receipt
     nor a much repeated one can skew the join.
     """
+    # Nearly every receipt comes once, and a wide decimal product is dear.
+    amount = "IF(copies = 1, lines_total, lines_total * copies) AS amount"
     return (
         fold_copies(receipts)
         .join(line_sums(lines), "receipt_id", "left")
-        .selectExpr("*", "lines_total * copies AS amount", "coalesce(lines, 0) * copies AS pairs")
+        .selectExpr("*", amount, "coalesce(lines, 0) * copies AS pairs")
     )
 
 

@@ -23,6 +23,11 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last, in sort order, of the file names that match a glob pattern."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def make_folder(self, folder: str) -> None:
         """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from tillbook.operators.mutations import upsert
 from tillbook.schemas import SchemaError
 from tillbook.session import concurrently
+from tillbook.settings import BUCKETS
 from tillbook.sources.files import Files
 
 _PART = "part"
@@ -218,19 +219,14 @@ class Warehouse:
         log.info("published version %d of %s", version, self.location)
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last without listing them all."""
-        version, step = 0, 1
-        while step:
-            if self.files.exists(_manifest_path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
+        latest = self.files.last_name("_versions/*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
 
 def hash_buckets(spark: SparkSession, column: str) -> str:
-    """A partitioning by key, with one bucket per core of the cluster that creates the table."""
-    return f"pmod(xxhash64({column}), {spark.sparkContext.defaultParallelism})"
+    """A partitioning by key, by default with one bucket per core of the cluster."""
+    buckets = BUCKETS.of(spark) or spark.sparkContext.defaultParallelism
+    return f"pmod(xxhash64({column}), {buckets})"
 
 
 def _manifest_path(version: int) -> str:

@@ -4,19 +4,28 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.schemas import ddl
 from tillbook.session import concurrently
 from tillbook.sources.files import Files
+from tillbook.sources.tables import require_columns
 
 
 def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive under ``inbox``, in the table's declared schema.
 
-    A folder that is moved into the inbox whole ends up in one micro-batch.
+    A folder that is moved into the inbox whole ends up in one micro-batch. An inbox that holds
+    files of another table is refused, since they would read as rows of nulls.
     """
+    try:
+        require_columns(table, spark.read.parquet(inbox, recursiveFileLookup=True).columns)
+    except AnalysisException as error:
+        still_empty = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not still_empty:
+            raise
     return spark.readStream.schema(ddl(table)).option("recursiveFileLookup", "true").parquet(inbox)
 
 
