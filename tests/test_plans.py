@@ -30,6 +30,17 @@ def test_short_rate_tables_cost_no_join_or_shuffle(spark, shop_dir, capsys, quer
     assert not re.search("Join|Exchange|Python", plan_of(query(spark, shop_dir), capsys))
 
 
+@pytest.mark.usefixtures("large_data_plans")
+@pytest.mark.parametrize(
+    "query",
+    [payroll.compute_payroll, payroll.payroll_rule_scenarios, sales.trailing_year_eligibility],
+)
+def test_averages_and_parameters_reach_every_row_without_a_cross_join(
+    spark, shop_dir, capsys, query
+):
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(query(spark, shop_dir), capsys))
+
+
 def test_a_few_new_prices_rewrite_the_lines_without_shuffling_them(shop_source, capsys):
     tables = repricing.PricingTables.load(shop_source)
     _, outcome = repricing.decide_feed(tables, JUNE.as_of)

@@ -75,8 +75,8 @@ def test_small_inputs_are_not_cut(spark):
 
 
 @pytest.mark.parametrize("key", [["key"], []])
-@pytest.mark.parametrize("sampled_apart", [False, True])
-def test_running_figures_equal_plain_windows(skewed, key, sampled_apart):
+@pytest.mark.parametrize("sampled", ["once stored", "directly", "from other rows"])
+def test_running_figures_equal_plain_windows(skewed, key, sampled):
     group = "PARTITION BY key" if key else ""
     before = f"OVER ({group} ORDER BY id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = skewed.selectExpr(
@@ -91,7 +91,7 @@ def test_running_figures_equal_plain_windows(skewed, key, sampled_apart):
         skewed,
         key,
         order=["~id"],
-        like=skewed.where("id < 1000") if sampled_apart else None,
+        like={"directly": skewed, "from other rows": skewed.where("id < 1000")}.get(sampled),
         place=row_number(),
         so_far=sum_so_far("value"),
         total=group_sum("value"),

@@ -97,21 +97,24 @@ def running(
     """Add one column per fold, accumulated within each group of ``key`` along ``order``.
 
     Args:
-        df: The rows; computed once.
-        key: Columns that define the groups, null being a value. Empty for the whole table.
+        df: The rows. Unless ``like`` is given, they are stored first and sampled from there.
+        key: Columns that define the groups, null being a value. Empty for the whole table,
+            which is then always stored.
         order: SQL expressions to ascend by, nulls first. Rows that tie stay in one slice.
         like: A frame that is cheap to read and is distributed as ``df`` is over ``key`` and
             ``order``. It is sampled instead, so that ``df`` is stored only if it must be cut.
+            Pass ``df`` itself if it is cheap to read, and it is not stored at all.
         folds: The new columns.
     """
     grouped = df.withColumn("_group", F.struct(*key) if key else F.lit(0))
-    stored = like is None or not key
-    if stored:
+    must_store = like is None or not key
+    rereadable = must_store or like is df
+    if must_store:
         grouped = like = materialize(grouped)
     slicing = plan_slices(like, key or ["_group"], order)
     if not slicing.cut_count:
         return grouped.selectExpr("*", *_windows(folds, "_group", order)).drop("_group")
-    return _across_slices(grouped if stored else materialize(grouped), slicing, folds)
+    return _across_slices(grouped if rereadable else materialize(grouped), slicing, folds)
 
 
 def _across_slices(grouped: DataFrame, slicing: Slicing, folds: Mapping[str, Fold]) -> DataFrame:

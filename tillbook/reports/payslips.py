@@ -82,7 +82,7 @@ def year_to_date(payroll: DataFrame) -> DataFrame:
     """Every payslip with its employee's running totals for the year."""
     sums = {f"{short}_ytd": sum_so_far(name) for name, short in _SHORT_NAMES.items()}
     totals = running(
-        payroll.drop("employee_name"),
+        payroll,
         key=["employee_id", "year"],
         order=["month"],
         like=payroll,
@@ -104,14 +104,14 @@ def variance(payroll: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFra
 
     A jump is a change in gross pay of strictly more than ``tolerance`` of the earlier amount.
     """
-    dated = payroll.drop("employee_name").withColumn(
+    dated = payroll.withColumn(
         "period", F.when(F.expr("month BETWEEN 1 AND 12"), dates.month_number("year", "month"))
     )
     compared = running(
         dated,
         key=["employee_id"],
         order=["year", "month"],
-        like=payroll,
+        like=dated,
         earlier=last_before("IF(period IS NULL, NULL, struct(period, gross_pay))"),
     )
     return compared.selectExpr(

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import dates, money
-from tillbook.operators.running import row_number, running, sum_so_far
+from tillbook.operators.running import group_sum, row_number, running, sum_so_far
 from tillbook.plans import sales
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import TOTAL
-from tillbook.session import materialize
 
 
 def monthly_sales(receipts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -61,11 +60,9 @@ def product_sales_share(receipts: DataFrame, lines: DataFrame, year: int) -> Dat
         sales.receipts_of_years(receipts, [year]).select("receipt_id"),
         lines.where("product_id IS NOT NULL"),
     )
-    per_product = materialize(
-        sold.groupBy("product_id").agg(
-            F.expr("CAST(coalesce(sum(quantity * copies), 0) AS DECIMAL(22,0)) AS units"),
-            money.total("line_total * copies").alias("sales"),
-        )
+    per_product = sold.groupBy("product_id").agg(
+        F.expr("CAST(coalesce(sum(quantity * copies), 0) AS DECIMAL(22,0)) AS units"),
+        money.total("line_total * copies").alias("sales"),
     )
     ranked = running(
         per_product,
@@ -73,8 +70,9 @@ def product_sales_share(receipts: DataFrame, lines: DataFrame, year: int) -> Dat
         order=["-sales", "product_id"],
         sales_rank=row_number(),
         sales_so_far=sum_so_far("sales"),
+        all_sales=group_sum("sales"),
     )
-    return ranked.withColumn("all_sales", per_product.agg(F.sum("sales")).scalar()).selectExpr(
+    return ranked.selectExpr(
         "product_id",
         "units",
         "sales",
