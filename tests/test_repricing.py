@@ -1,5 +1,7 @@
 """The product rules against hand-worked cases and a change-by-change replay."""
 
+import re
+
 import pytest
 
 from tests import awkward, brute_force, shop
@@ -68,11 +70,14 @@ def test_low_prices_qualify_once_the_average_has_collapsed(spark):
 
 
 @pytest.mark.usefixtures("large_data_plans")
-def test_blocks_settle_when_every_decision_hangs_on_the_one_before(spark):
+def test_blocks_settle_when_every_decision_hangs_on_the_one_before(spark, caplog):
     # With one receipt of one unit, a qualifying price becomes the average itself.
     prices = [(19, round(1000 * 1.04**step)) for step in range(70)]
     rows = shop_with(prices, receipts=shop.RECEIPTS[:1], receipt_lines=[(1, 19, 1, 1000)])
+    caplog.set_level("INFO", "tillbook.plans.feedback")
     assert assert_equals_replay(spark, rows) == [step > 0 and step % 3 == 0 for step in range(70)]
+    blocks_per_sweep = [int(blocks) for blocks in re.findall(r"swept (\d+) blocks", caplog.text)]
+    assert 1 < len(blocks_per_sweep) <= blocks_per_sweep[0]
 
 
 @pytest.mark.usefixtures("large_data_plans")
