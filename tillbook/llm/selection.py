@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.tasks import unused_name
 from tillbook.operators.joins import fits_broadcast
 from tillbook.session import materialize
 
@@ -21,15 +22,16 @@ def in_fold(folds: int, remainder: int) -> Column:
 
 
 def filter_by_keys(df: DataFrame, keys: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
-    """The rows whose key is, or is not, in the one-column frame ``keys``.
+    """The rows whose key is, or is not, in the one-column frame ``keys``. Null is a key too.
 
     The keys are counted. If they are few enough to broadcast, the rows stay where they are.
     """
     [key] = keys.columns
-    keys = materialize(keys.distinct())
+    listed = unused_name()
+    keys = materialize(keys.toDF(listed).distinct())
     if fits_broadcast(keys, keys.count()):
         keys = F.broadcast(keys)
-    return df.alias("rows").join(keys.alias("keys"), F.expr(f"rows.{key} = keys.{key}"), how)
+    return df.join(keys, F.col(key).eqNullSafe(F.col(listed)), how)
 
 
 def draw_below(key: Column, share: float) -> Column:

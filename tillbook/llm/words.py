@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -51,6 +52,19 @@ class Symbols:
         hashes = window_hashes(self.hashes, width)[self.gram_starts(width)]
         return Symbols(hashes, bounds_of(np.maximum(self.counts - width + 1, 0)))
 
+    def is_repeat(self, *, first_too: bool = False) -> np.ndarray:
+        """For each symbol, whether its text had it before or, with ``first_too``, has it again."""
+        within_text = self.hashes + mix(self.texts.view(np.uint64))
+        return pd.Index(within_text).duplicated(keep=False if first_too else "first")
+
+    def in_repeated_grams(self, width: int) -> np.ndarray:
+        """How many symbols of each text lie in a run of ``width`` that it has twice or more."""
+        starts = self.gram_starts(width)[self.grams(width).is_repeat(first_too=True)]
+        is_covered = np.zeros(len(self.hashes), bool)
+        for shift in range(width):
+            is_covered[starts + shift] = True
+        return sums(is_covered, self.bounds)
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -96,6 +110,13 @@ class Texts:
         starts, ends = self.runs(self.in_word() if in_word is None else in_word)
         return Symbols(self.hash_slices(starts, ends), np.searchsorted(starts, self.bounds))
 
+    def repeated_lines(self) -> np.ndarray:
+        """How many lines of each text have a word and equal an earlier line."""
+        starts, ends = self.runs(self.data != ord("\n"))
+        lines = Symbols(self.hash_slices(starts, ends), np.searchsorted(starts, self.bounds))
+        has_word = sums(self.in_word(), np.append(starts, len(self.data))) > 0
+        return sums(lines.is_repeat() & has_word, lines.bounds)
+
     def characters(self) -> Symbols:
         """The code points of each text."""
         points = np.frombuffer(self.data.tobytes().decode().encode("utf-32-le"), "<u4")
