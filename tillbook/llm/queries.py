@@ -1,14 +1,25 @@
 """Each corpus operator applied to the whole tables of a folder, with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.decontamination import find_leaks
+from tillbook.llm.jaccard_join import JaccardJoin
+from tillbook.llm.language_model import LanguageModel
+from tillbook.llm.main_text import extract_main_text, fit_block_classifier
 from tillbook.llm.packing import pack_documents
+from tillbook.llm.personal_data import BASE_KINDS, PersonalDataTagger
+from tillbook.llm.personal_data_examples import labelled_examples
+from tillbook.llm.quality_classifier import QualityClassifier
+from tillbook.llm.quality_rules import apply_quality_rules, fit_quality_model
+from tillbook.llm.secret_scan import BASE_RULES, scan_secrets
+from tillbook.llm.selection import in_fold
 from tillbook.llm.token_store import write_token_store
 from tillbook.llm.tokenizing import tokenizer_file
 from tillbook.session import scratch_location
 
 TOKENIZER = "word_bpe_49k.json"
+QUALITY_THRESHOLD = 0.7
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -16,29 +27,113 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, without its boilerplate."""
+    pages = read_table(spark, sf_dir, "pages")
+    articles = extract_main_text(pages, fit_block_classifier(pages))
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the strict matches."""
+    docs = read_table(spark, sf_dir, "documents")
+    tagged = PersonalDataTagger.fit(labelled_examples(docs)).tag(docs)
+    return tagged.select("doc_id", *_span_report(BASE_KINDS, F.col("base_spans"), F.col("spans")))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of each document, linking those that share 85% of their 4-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return JaccardJoin.of(docs, shingle_words=4, percent=85).components()
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with its checksum."""
-    return piece_digests(read_table(spark, sf_dir, "documents")).drop("ids")
+    pieces = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file(TOKENIZER))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, with the CRC-32 of their ids."""
-    return pack_documents(docs, tokenizer_file(TOKENIZER)).selectExpr(
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of four fifths of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = in_fold(5, 1)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
         "doc_id",
-        "start",
-        "length",
-        "crc32(ids) AS ids_crc32",
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "ids",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
     )
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is to be good, learnt from three quarters of the labels."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = in_fold(4, 2)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    scored = QualityClassifier.fit(docs, labels, metadata=["n_chars"]).score(docs)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to a token store, and read each back through its index."""
     docs = read_table(spark, sf_dir, "documents")
     store = write_token_store(docs, scratch_location(spark, "tokens"), tokenizer_file(TOKENIZER))
-    return store.read(store.keys(spark)).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return store.read(store.keys(spark)).select("doc_id", "start", "n_tokens", checksum)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document copies or paraphrases benchmark items, and which."""
+    docs = read_table(spark, sf_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    per_document = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+        F.max("common_share").alias("common_share"),
     )
+    return (
+        docs.select("doc_id")
+        .join(per_document, "doc_id", "left")
+        .selectExpr(
+            "doc_id",
+            "item_ids IS NOT NULL AS contaminated",
+            "coalesce(array_join(item_ids, ','), '') AS items",
+            "zeroifnull(common_share) AS common_share",
+        )
+    )
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the base rules' finds."""
+    docs = read_table(spark, sf_dir, "documents")
+    scanned = scan_secrets(docs, scratch_location(spark, "secret-ledger"))
+    kinds = tuple(rule.kind for rule in BASE_RULES)
+    base = F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+    return scanned.select("doc_id", *_span_report(kinds, base, F.col("secrets")))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document is kept by the quality rules, with the counts behind the verdict."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    return apply_quality_rules(docs, model).drop("text")
+
+
+def _span_report(kinds: tuple[str, ...], base: Column, spans: Column) -> list[Column]:
+    """The number of base spans of each kind, their SHA-256, and all spans as text."""
+
+    def count(kind: str) -> Column:
+        found = F.filter(base, lambda span: span["kind"] == kind)
+        return F.size(found).cast("bigint").alias(f"n_{kind}")
+
+    def written(listed: Column) -> Column:
+        each = F.transform(listed, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    digest = F.sha2(written(base), 256).alias("base_sha256")
+    return [*map(count, kinds), digest, written(spans).alias("spans")]
