@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import prefixes
-from tillbook.llm.arrays import mix, sums, tally
+from tillbook.llm.arrays import sums, tally
 from tillbook.llm.components import connected_components
 from tillbook.llm.selection import filter_by_keys, most_frequent
 from tillbook.llm.tasks import (
@@ -223,8 +223,7 @@ class JaccardJoin:
 
         def overlap(texts_a: pa.Array, texts_b: pa.Array) -> Columns:
             a, b = prefixes.shingle_sets(texts_a, width), prefixes.shingle_sets(texts_b, width)
-            in_a, in_b = (sets.hashes + mix(sets.texts.view(np.uint64)) for sets in (a, b))
-            shared = sums(pd.Index(in_a).isin(in_b), a.bounds)
+            shared = sums(a.within_texts().isin(b.within_texts()), a.bounds)
             return {"intersection": shared, "union": a.counts + b.counts - shared}
 
         pairs = materialize(candidates.select("doc_a", "doc_b").distinct())

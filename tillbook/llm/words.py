@@ -52,10 +52,13 @@ class Symbols:
         hashes = window_hashes(self.hashes, width)[self.gram_starts(width)]
         return Symbols(hashes, bounds_of(np.maximum(self.counts - width + 1, 0)))
 
+    def within_texts(self) -> pd.Index:
+        """Hashes that are equal only for the same symbol in the same text."""
+        return pd.Index(mix(self.hashes) + self.texts.view(np.uint64))
+
     def is_repeat(self, *, first_too: bool = False) -> np.ndarray:
         """For each symbol, whether its text had it before or, with ``first_too``, has it again."""
-        within_text = self.hashes + mix(self.texts.view(np.uint64))
-        return pd.Index(within_text).duplicated(keep=False if first_too else "first")
+        return self.within_texts().duplicated(keep=False if first_too else "first")
 
     def in_repeated_grams(self, width: int) -> np.ndarray:
         """How many symbols of each text lie in a run of ``width`` that it has twice or more."""
