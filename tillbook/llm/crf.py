@@ -10,9 +10,11 @@ import numpy as np
 
 from tillbook.llm.arrays import bounds_of, ranges
 
-_BATCH_CHAINS = 64
-_RATE = 0.25
-_DECAY = 0.002
+_BATCH_TOKENS = 2048
+_RATE = 0.4
+_DECAY = 0.001
+# The score by which label 0 leads before training. Nearly all tokens have that label.
+_HEAD_START = 5.0
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,11 @@ class ChainModel:
             np.where(is_allowed, 0, -np.inf).astype(np.float32),
         )
         squares, transition_squares = np.full_like(model.weights, 0.1), np.ones(is_allowed.shape)
+        model.weights[:, 0] = _HEAD_START / len(features)
         lengths, rng = np.diff(bounds), np.random.default_rng(0)
-        for _ in range(epochs):
-            order = rng.permutation(len(lengths))
-            for first in range(0, len(order), _BATCH_CHAINS):
-                chains = order[first : first + _BATCH_CHAINS]
+        batches = -(-len(labels) // _BATCH_TOKENS)
+        for _ in range(epochs if batches else 0):
+            for chains in np.array_split(rng.permutation(len(lengths)), batches):
                 tokens = ranges(bounds[chains], lengths[chains])
                 batch = features[:, tokens]
                 errors, slopes = model.errors(batch, labels[tokens], bounds_of(lengths[chains]))

@@ -45,6 +45,7 @@ class PersonalDataTagger:
     kinds: tuple[str, ...]
     cues: pd.Index
     field: ChainModel
+    caution: float
 
     @classmethod
     def fit(
@@ -53,12 +54,16 @@ class PersonalDataTagger:
         *,
         max_examples: int = 5000,
         max_example_bytes: int = 1000,
-        epochs: int = 5,
+        epochs: int = 9,
+        caution: float = 3.0,
     ) -> "PersonalDataTagger":
         """Learn from a table of ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
         At most ``max_examples`` are drawn from the rows of up to ``max_example_bytes``. A null
         text is empty, and null spans are none. Without examples, the field adds nothing.
+
+        Personal data is far rarer in a corpus than in a table made to show it, so ``caution`` is
+        taken off the log-odds of every span.
         """
         rows = examples.select(whole_text(), "spans").where(
             F.octet_length("text") <= max_example_bytes
@@ -86,7 +91,7 @@ class PersonalDataTagger:
         field = ChainModel.fit(
             tokens.features(cues), labels, chains, feature_count(cues), is_allowed, epochs
         )
-        return cls(kinds, cues, field)
+        return cls(kinds, cues, field, caution)
 
     def tag(self, docs: DataFrame) -> DataFrame:
         """Add ``base_spans`` and ``spans`` to every row, without a shuffle.
@@ -109,6 +114,7 @@ class PersonalDataTagger:
         """The field's own spans in each text."""
         tokens = Tokens.of(texts)
         emissions = self.field.emissions(tokens.features(self.cues))
+        emissions[:, 1::2] -= self.caution
         emissions[tokens.is_line_break, 1:] = -np.inf
         labels = self.field.decode(emissions, tokens.chains(emissions))
 
