@@ -1,12 +1,13 @@
 """Rate lookups, as expressions for short tables and as joins for long ones."""
 
+import re
 from decimal import Decimal
 
 import pytest
 
 from tests import shop
-from tests.support import configured, frame, rows_of, table
-from tillbook import settings
+from tests.support import configured, frame, plan_of, rows_of, table, write_tables
+from tillbook import Folder, settings
 from tillbook.operators.lookups import band_lookup, key_lookup
 from tillbook.plans.sql_functions import register_sql_functions
 
@@ -72,3 +73,17 @@ def test_sql_functions_take_columns_as_arguments(spark):
         (4, 0, 10, 0),
         (5, 0, 0, 0),
     ]
+
+
+def test_sql_functions_keep_the_rates_of_their_registration(spark, tmp_path, capsys):
+    wide_bands = [*BANDS, (-200_000, -70_000, 3)]
+    source = Folder(spark, write_tables(tmp_path, seniority_bands=wide_bands, education_rates=RATES))
+    names = ("receipts", "receipt_lines", "seniority_bands", "education_rates")
+    register_sql_functions(*map(source.read, names))
+    write_tables(tmp_path, seniority_bands=[(0, 9, 9)], education_rates=[(10, 9)])
+
+    expected = [(-200_001, 0, 0), (-70_000, 3, 0), (3, 4, 0), (10, 0, 1), (2**31 - 1, 12, 0)]
+    values = frame(spark, expected, n="int")
+    called = spark.sql("SELECT n, seniority_pct(n), education_pct(n) FROM {values}", values=values)
+    assert not re.search("NestedLoop|Cartesian", plan_of(called, capsys))
+    assert rows_of(called) == expected

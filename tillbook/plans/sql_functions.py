@@ -1,10 +1,14 @@
 """The average receipt and both rate lookups as functions that any SQL query can call."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.operators.lookups import InlineBands
+from tillbook.operators.lookups import InlineBands, band_lookup
 from tillbook.plans import sales
 from tillbook.schemas import RATE, TOTAL
+from tillbook.session import materialize
+
+_CELL_BITS = (0, 8, 16, 24)
 
 
 def register_sql_functions(
@@ -13,8 +17,8 @@ def register_sql_functions(
     """Create ``average_receipt(as_of)``, ``seniority_pct(years)`` and ``education_pct(code)``.
 
     They are temporary SQL functions, which Spark inlines into the calling query. They hold the
-    figures as of now, one average per year, so a call costs no scan of the sales tables; register
-    them again after the tables change. Nothing is logged: a failed lookup is just 0.
+    figures as of now, however long the rate tables are, so a call costs no scan of the sales;
+    register them again after the tables change. Nothing is logged: a failed lookup is just 0.
     """
     amounts = sales.receipt_amounts(sales.dated_receipts(receipts).drop("employee_id"), lines)
     averages = sales.collect_averages(sales.sales_by(amounts, "year(issued_at) AS year"), "year")
@@ -25,24 +29,48 @@ def register_sql_functions(
     definitions = [
         f"average_receipt(as_of DATE) RETURNS {TOTAL}"
         f" RETURN CASE WHEN as_of IS NULL THEN 0{known_years} ELSE 0 END",
-        f"seniority_pct(years INT) RETURNS {RATE}"
-        f" RETURN {_rate_of('years', bands, 'min_years', 'max_years')}",
-        f"education_pct(code INT) RETURNS {RATE}"
-        f" RETURN {_rate_of('code', rates, 'education_code', 'education_code')}",
+        f"seniority_pct(years INT) RETURNS {RATE} RETURN coalesce({_band_rate(bands)}, 0)",
+        f"education_pct(code INT) RETURNS {RATE} RETURN coalesce({_code_rate(rates)}, 0)",
     ]
     for definition in definitions:
         receipts.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
-def _rate_of(argument: str, table: DataFrame, low: str, high: str) -> str:
-    """SQL for the one matching rate: an expression for a short table, else a subquery on it."""
-    inline = InlineBands.of(table, low, high)
-    if inline:
-        match = inline.match(argument)
-        rate = f"IF({match}.count = 1, {match}.pct, NULL)"
-    else:
-        view = f"tillbook_rates_by_{argument}"
-        table.createOrReplaceTempView(view)
-        matches = f"{low} = {argument}" if low == high else f"{argument} BETWEEN {low} AND {high}"
-        rate = f"(SELECT IF(count(*) = 1, max(pct), NULL) FROM {view} WHERE {matches})"
-    return f"coalesce({rate}, 0)"
+def _code_rate(rates: DataFrame) -> str:
+    """SQL for the rate of ``code``: an expression, or a probe of one stored row per code."""
+    if inline := InlineBands.of(rates, "education_code", "education_code"):
+        return _only_rate(inline.match("code"))
+    per_code = rates.groupBy("education_code").agg(F.expr("IF(count(*) = 1, max(pct), 0) AS pct"))
+    materialize(per_code).createOrReplaceTempView("tillbook_code_rates")
+    return "(SELECT max(pct) FROM tillbook_code_rates WHERE education_code = code)"
+
+
+def _band_rate(bands: DataFrame) -> str:
+    """SQL for the rate of ``years``: an expression, or probes of stored cells of years.
+
+    The integers are cut into 256 cells, and any cell that holds the edge of a band into 256 more,
+    down to single years. The rate is the same throughout the finest cell that a value lies in, and
+    each level of cells is probed by an equality.
+    """
+    if inline := InlineBands.of(bands, "min_years", "max_years"):
+        return _only_rate(inline.match("years"))
+    usable = materialize(bands.where("min_years <= max_years"))
+    cells = (
+        usable.selectExpr("explode(array(min_years, least(max_years + 1L, 2147483647))) AS edge")
+        .selectExpr("edge", f"explode(array{_CELL_BITS}) AS bits")
+        .selectExpr("bits", f"IF(bits = {_CELL_BITS[-1]}, -128, (edge >> bits) & -256) AS first")
+        .distinct()
+        .selectExpr("bits", "explode(sequence(first, first + 255)) AS cell")
+        .selectExpr("bits", "int(cell) AS cell", "int(cell << bits) AS start")
+    )
+    rates = band_lookup(cells, usable, "start").select("bits", "cell", "pct")
+    materialize(rates).createOrReplaceTempView("tillbook_band_rates")
+    probes = (
+        f"(SELECT max(pct) FROM tillbook_band_rates WHERE bits = {bits} AND cell = years >> {bits})"
+        for bits in _CELL_BITS
+    )
+    return f"coalesce({', '.join(probes)})"
+
+
+def _only_rate(match: str) -> str:
+    return f"IF({match}.count = 1, {match}.pct, NULL)"
