@@ -34,10 +34,19 @@ def predict_eligibility(
 
 
 def forecast_sales(
-    source: Source, warehouse: Warehouse, year: int, rules: Rules = DEFAULT_RULES
+    source: Source,
+    warehouse: Warehouse,
+    year: int,
+    rules: Rules = DEFAULT_RULES,
+    outlier_deviations: int = forecast.OUTLIER_DEVIATIONS,
 ) -> DataFrame:
-    """Store and return ``sales_forecasts`` for the first half of ``year``."""
-    forecasts = forecast.forecast_seller_sales(*load_tables(source, *INPUTS), year, rules)
+    """Store and return ``sales_forecasts`` for the first half of ``year``.
+
+    A past receipt counts for at most ``outlier_deviations`` standard deviations above the mean, on
+    a logarithmic scale; with 0, every receipt counts in full.
+    """
+    tables = load_tables(source, *INPUTS)
+    forecasts = forecast.forecast_seller_sales(*tables, year, rules, outlier_deviations)
     return _store(warehouse, "sales_forecasts", forecasts, forecast.forecast_error)
 
 

@@ -17,10 +17,10 @@ from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import TOTAL
 from tillbook.session import materialize
 
+OUTLIER_DEVIATIONS = 4
+
 # The mean of all sellers weighs as much as this many of a seller's own receipts.
 _PRIOR_RECEIPTS = 15
-# Receipts are capped this many standard deviations above the mean, on a logarithmic scale.
-_CAP_DEVIATIONS = 4
 
 
 def forecast_seller_sales(
@@ -29,13 +29,17 @@ def forecast_seller_sales(
     employees: DataFrame,
     year: int,
     rules: Rules = DEFAULT_RULES,
+    outlier_deviations: int = OUTLIER_DEVIATIONS,
 ) -> DataFrame:
     """Each seller's ``forecast_sales`` for the first half of ``year``, beside ``actual_sales``.
 
-    No receipt of ``year`` or later has any effect on the forecast.
+    No receipt of ``year`` or later has any effect on the forecast. A past receipt more than
+    ``outlier_deviations`` standard deviations above the mean, on a logarithmic scale, counts in a
+    seller's mean as if it were just that large. With 0, all count in full. Actual sales always do.
     """
     sellers = employees.where(f"employee_type = {rules.seller_type:d}")
-    examples = materialize(_examples(receipts, lines, sellers, year))
+    history = _history(receipts, lines, year, outlier_deviations)
+    examples = materialize(_examples(history, sellers, year))
     training = examples.where(f"target_year = {year - 1} AND exposure > 0").selectExpr(
         "features", "ln(exposure) AS offset", "double(actual_receipts) AS label"
     )
@@ -73,12 +77,11 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _examples(receipts: DataFrame, lines: DataFrame, sellers: DataFrame, year: int) -> DataFrame:
+def _examples(history: DataFrame, sellers: DataFrame, year: int) -> DataFrame:
     """Per seller and ``target_year``, the year before it and what its first half brought.
 
     ``exposure`` is the part of that half for which the seller is employed.
     """
-    history = _history(receipts, lines, year)
     targets = [{"target_year": year - 1}, {"target_year": year}]
     tenure = "coalesce(datediff(make_date(target_year, 1, 1), hire_date) / 365, 1)"
     served = f"least(greatest({tenure}, 0), 1)"
@@ -102,19 +105,21 @@ def _examples(receipts: DataFrame, lines: DataFrame, sellers: DataFrame, year: i
     )
 
 
-def _history(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame:
+def _history(receipts: DataFrame, lines: DataFrame, year: int, deviations: int) -> DataFrame:
     attributed = receipts.where("employee_id IS NOT NULL")
     amounts = materialize(
         sales.period_amounts(
             sales.receipts_of_years(attributed, range(year - 2, year + 1)), lines
         ).selectExpr("employee_id", "issued_at", "amount")
     )
-    size = "ln(abs(amount))"
-    (cap,) = (
-        amounts.where(f"year(issued_at) = {year - 1} AND amount != 0")
-        .selectExpr(f"coalesce(exp(avg({size}) + {_CAP_DEVIATIONS} * stddev_pop({size})), 0D)")
-        .first()
-    )
+    counted, size = "double(coalesce(amount, 0))", "ln(abs(amount))"
+    if deviations:
+        (cap,) = (
+            amounts.where(f"year(issued_at) = {year - 1} AND amount != 0")
+            .selectExpr(f"least(exp(avg({size}) + {deviations} * stddev_pop({size})), 1e300)")
+            .first()
+        )
+        counted = f"least(greatest({counted}, {-cap}), {cap})"
     past, first_half = "year(issued_at) < target_year", "month(issued_at) <= 6"
     return (
         amounts.selectExpr("*", "explode(array(year(issued_at), year(issued_at) + 1)) target_year")
@@ -123,10 +128,7 @@ def _history(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame:
         .agg(
             F.expr(f"count_if({past}) AS past_receipts"),
             F.expr(f"count_if({past} AND NOT {first_half}) AS recent_receipts"),
-            F.expr(
-                f"sum(least(greatest(double(coalesce(amount, 0)), {-cap}), {cap}))"
-                f" FILTER (WHERE {past}) AS past_sales"
-            ),
+            F.expr(f"sum({counted}) FILTER (WHERE {past}) AS past_sales"),
             F.expr(f"count_if(NOT {past} AND {first_half}) AS actual_receipts"),
             F.expr(f"sum(amount) FILTER (WHERE NOT {past} AND {first_half}) AS actual_sales"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import dates
+from tillbook.operators.joins import join_lookup
 from tillbook.plans import sales
 from tillbook.schemas import TOTAL
 from tillbook.session import materialize
@@ -55,22 +56,34 @@ def receipt_total_quantiles(
 ) -> DataFrame:
     """Each year's receipt totals at the given levels, off by at most 0.01% of the ranks.
 
-    A receipt counts once, however often it was sent. The sketch holds totals as doubles, which
-    keep every cent of a receipt below ten million million pesos.
+    A receipt counts once, however often it was sent. The sketch holds doubles, which cannot tell
+    very large totals apart, so each answer is then picked exactly among the totals that it may
+    stand for.
     """
-    totals = sales.receipt_amounts(sales.dated_receipts(receipts).drop("employee_id"), lines)
+    amounts = sales.receipt_amounts(sales.dated_receipts(receipts).drop("employee_id"), lines)
+    totals = materialize(
+        amounts.selectExpr("year(issued_at) AS sales_year", "coalesce(lines_total, 0) AS total")
+    )
     wanted = f"array({', '.join(f'{level:f}' for level in levels)})"
-    found = f"percentile_approx(coalesce(lines_total, 0), {wanted}, {_QUANTILE_ACCURACY})"
+    sketched = materialize(
+        totals.groupBy("sales_year").agg(
+            F.expr("count(*) AS receipt_count"),
+            F.expr(f"percentile_approx(double(total), {wanted}, {_QUANTILE_ACCURACY}) AS found"),
+        )
+    )
+    # All totals below a sketched value fall into one group, whose candidate is null.
+    candidate = F.expr("IF(double(total) = found[place], total, NULL) AS candidate")
+    reached = "sum(count) OVER (PARTITION BY sales_year, level ORDER BY candidate) AS reached"
+    first_enough = "min(candidate) FILTER (WHERE reached >= level * receipt_count)"
     return (
-        totals.groupBy(F.expr("year(issued_at) AS sales_year"))
-        .agg(F.expr("count(*) AS receipt_count"), F.expr(f"{found} AS totals"))
+        join_lookup(totals, sketched, "sales_year", lookup_rows=sketched.count())
         .selectExpr("*", f"posexplode({wanted}) AS (place, level)")
-        .selectExpr(
-            "sales_year",
-            "CAST(level AS DECIMAL(3,2)) AS quantile_level",
-            "receipt_count",
-            f"CAST(totals[place] AS {TOTAL}) AS receipt_total",
-        )
+        .where("double(total) <= found[place]")
+        .groupBy("sales_year", "level", "receipt_count", candidate)
+        .count()
+        .selectExpr("*", reached)
+        .groupBy("sales_year", F.expr("CAST(level AS DECIMAL(3,2)) quantile_level"), "receipt_count")
+        .agg(F.expr(f"CAST(coalesce({first_enough}, max(candidate)) AS {TOTAL}) AS receipt_total"))
     )
 
 
