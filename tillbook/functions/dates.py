@@ -9,6 +9,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The years that a timestamp can hold from their first moment to the first of the next.
+_WHOLE_YEARS = range(-290_307, 294_247)
+
 
 def during(time: str, start: date, end: date) -> Column:
     """Whether the time is from ``start`` up to, but excluding, ``end``."""
@@ -16,13 +19,19 @@ def during(time: str, start: date, end: date) -> Column:
 
 
 def in_years(time: str, years: Collection[int]) -> Column:
-    """Whether the time is in one of the years, written as ranges that reach the file scan."""
-    ranges = (
-        f"({time} >= make_timestamp_ntz({year}, 1, 1, 0, 0, 0)"
-        f" AND {time} < make_timestamp_ntz({year + 1}, 1, 1, 0, 0, 0))"
-        for year in sorted(set(years))
-    )
-    return F.expr(" OR ".join(ranges))
+    """Whether the time is in one of the years, written as ranges that reach the file scan.
+
+    A year that no timestamp can hold matches nothing.
+    """
+
+    def within(year: int) -> str:
+        if year in _WHOLE_YEARS:
+            start, end = (f"make_timestamp_ntz({y}, 1, 1, 0, 0, 0)" for y in (year, year + 1))
+            return f"({time} >= {start} AND {time} < {end})"
+        is_partly_held = year in (_WHOLE_YEARS.start - 1, _WHOLE_YEARS.stop)
+        return f"year({time}) = {year}" if is_partly_held else "false"
+
+    return F.expr(" OR ".join(map(within, sorted(set(years)))))
 
 
 def falls_on(time: str, weekdays: Collection[int]) -> Column:
