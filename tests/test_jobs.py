@@ -1,15 +1,17 @@
 """What the batch jobs store, and what is left of it when they are stopped or repeated."""
 
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tests import awkward, shop
+from tests import awkward, brute_force, shop
 from tests.shop import JUNE
 from tests.support import in_order, rows_of, table, typed_rows
 from tillbook import Folder, Layered, Rules, Warehouse
-from tillbook.jobs import catalog, close, payroll, staff
+from tillbook.jobs import catalog, close, payroll, retry, staff
 from tillbook.jobs.drill import PlannedStop, StoppingWarehouse
 from tillbook.schemas import SchemaError, columns
 from tillbook.sources.tables import Frames
@@ -81,6 +83,75 @@ def test_a_broken_log_warns_pays_and_is_caught_up_by_a_retry(spark, shop_source,
     assert errors_per_run(warehouse) == {"may-1": 1, "june-1": 4}
 
 
+@pytest.mark.parametrize("job", [payroll.run_payroll, close.month_end_close])
+def test_a_first_run_pays_although_its_log_folder_cannot_be_written(shop_source, warehouse, job):
+    in_the_way = Path(warehouse.location, "error_log")
+    in_the_way.parent.mkdir()
+    in_the_way.touch()
+    with pytest.warns(payroll.ErrorLogWarning):
+        job(shop_source, warehouse, JUNE).collect()
+    assert payslips(warehouse) == PAID
+
+    in_the_way.unlink()
+    for _ in range(2):
+        job(shop_source, warehouse, JUNE)
+        assert errors_per_run(warehouse) == {"may-1": 1, "june-1": 4}
+
+
+def test_a_retry_pays_only_those_with_logged_errors_again(spark, shop_source, warehouse):
+    logged = [(1, "may-1"), (1, "may-1"), (3, "may-1"), (4, "may-1"), (99, "may-1"), (5, "other")]
+    log = [(n, "payroll", "INVALID_ROW", "", *row) for n, row in enumerate([*logged, (None, "may-1")])]
+    source = Layered(Frames(error_log=table(spark, "error_log", log)), shop_source)
+    run, rules = replace(JUNE, month=5, run_id="retry"), Rules(gross_limit=Decimal(700000))
+    for _ in range(2):
+        assert rows_of(retry.retry_logged_errors(source, warehouse, "may-1", run, rules)) == [
+            (1, 2, 0, "RESOLVED", 480000, 532522),
+            (3, 1, 2, "STILL_FAILING", None, 450000),
+            (4, 1, 1, "SKIPPED", None, None),
+            (99, 1, 0, "NOT_EMPLOYED", None, None),
+        ]
+    assert rows_of(warehouse.read("payroll"), "month", "employee_id") == [(5, 1), (5, 3), (6, 1), (6, 99)]
+    assert errors_per_run(warehouse) == {"may-1": 6, "other": 1, "retry": 3}
+
+
+def test_closes_go_on_from_each_other(spark, shop_source, warehouse):
+    def close_month(month: int, feed: list[tuple]) -> None:
+        source = Layered(Frames(product_changes=table(spark, "product_changes", feed)), shop_source)
+        run = replace(JUNE, month=month, as_of=date(2024, month, 28), run_id=f"close-{month}")
+        close.month_end_close(source, warehouse, run)
+
+    def assert_state_is_that_of(feed: list[tuple]) -> None:
+        expected = brute_force.replay(shop.TABLES | {"product_changes": feed})
+        assert rows_of(warehouse.read("products")) == in_order(expected.products.values())
+        assert rows_of(warehouse.read("receipt_lines")) == in_order(expected.lines)
+
+    june = [*shop.CHANGES, (10, shop.MONDAY, "UPDATE", 19, True, 20_000, None, 1)]
+    july = [
+        (20, "2024-07-01 00:00:00", "UPDATE", 33, True, 5, None, 2),
+        (21, shop.MONDAY, "UPDATE", 19, True, 4000, None, 2),
+    ]
+    close_month(6, june + july)
+    assert_state_is_that_of(june)
+    close_month(7, june + july)
+    assert_state_is_that_of(june + july)
+    # June's repricing lifted the average to 2,588, so July looks up only one seniority rate.
+    assert errors_per_run(warehouse) == {"may-1": 1, "close-6": 4, "close-7": 2}
+
+    lines = warehouse.snapshot().tables["receipt_lines"]
+    close_month(8, [(15, shop.MONDAY, "UPDATE", 19, True, 99_000, None, 3)])
+    assert_state_is_that_of(june + july)
+    assert warehouse.snapshot().tables["receipt_lines"] == lines
+    rejected = rows_of(warehouse.read("rejected_changes"), "seq", "status")
+    assert rejected == [(1, "BLOCKED"), (2, "BLOCKED"), (7, "NO_ROW"), (15, "OUT_OF_ORDER")]
+
+
+def test_newly_sold_lines_join_the_stored_ones_once(spark, shop_source, warehouse):
+    repriced = rows_of(catalog.apply_changes_and_reprice(shop_source, warehouse, JUNE.as_of))
+    sold = Frames(receipt_lines=table(spark, "receipt_lines", [(8, 19, 1, 900)]))
+    for _ in range(2):
+        assert rows_of(catalog.add_lines(sold, warehouse, "july")) == [*repriced, (8, 19, 1, 900)]
+
+
 @pytest.mark.parametrize("runs_per_pass", [1, 48])
 def test_the_last_storable_call_of_a_backfill_wins(
     spark, shop_source, warehouse, monkeypatch, runs_per_pass

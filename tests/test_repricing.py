@@ -7,8 +7,10 @@ import pytest
 from tests import awkward, brute_force, shop
 from tests.shop import JUNE, MONDAY
 from tests.support import in_order, rows_of, table
-from tillbook import Rules
-from tillbook.plans import catalog, repricing
+from tillbook import Layered, Rules
+from tillbook.jobs.catalog import apply_changes_and_reprice
+from tillbook.plans import catalog, feedback, repricing
+from tillbook.sources.tables import Frames
 
 
 def apply_rules(spark, rows):
@@ -76,8 +78,33 @@ def test_blocks_settle_when_every_decision_hangs_on_the_one_before(spark, caplog
     rows = shop_with(prices, receipts=shop.RECEIPTS[:1], receipt_lines=[(1, 19, 1, 1000)])
     caplog.set_level("INFO", "tillbook.plans.feedback")
     assert assert_equals_replay(spark, rows) == [step > 0 and step % 3 == 0 for step in range(70)]
-    blocks_per_sweep = [int(blocks) for blocks in re.findall(r"swept (\d+) blocks", caplog.text)]
-    assert 1 < len(blocks_per_sweep) <= blocks_per_sweep[0]
+    logged = re.findall(r"swept blocks (\d+) to (\d+) of (\d+), settled (\d+)", caplog.text)
+    firsts, _, blocks, settled = zip(*([int(number) for number in sweep] for sweep in logged))
+    assert 1 < len(logged) <= blocks[0]
+    assert (*firsts, blocks[0]) == (0, *settled)
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_sweeps_that_look_only_a_little_way_ahead_equal_the_replay(spark, monkeypatch):
+    monkeypatch.setattr(feedback, "_FULL_SWEEPS_PER_DOUBLING", 0)
+    prices = [([1, 19, 19][step % 3], round(2000 * 1.05**step)) for step in range(90)]
+    lines = [(1, 19, 1, 1000), (1, 1, 1, 1000)]
+    rows = shop_with(prices, receipts=shop.RECEIPTS[:2], receipt_lines=lines)
+    assert 10 < sum(assert_equals_replay(spark, rows)) < 80
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_repricing_without_broadcasts_reads_the_lines_three_times(spark, shop_source, warehouse):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    lines = shop_source.read("receipt_lines")
+    source = Layered(Frames(receipt_lines=lines.mapInArrow(counted, lines.schema)), shop_source)
+    apply_changes_and_reprice(source, warehouse, JUNE.as_of)
+    assert passes.value == 3
 
 
 @pytest.mark.usefixtures("large_data_plans")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, frame, plan_of, rows_of
 from tillbook import settings
-from tillbook.operators.joins import KeyRange, cluster_by, join_lookup, join_pairs
+from tillbook.operators.joins import KeyRange, join_lookup, join_pairs
 from tillbook.operators.quantiles import lower_median
 from tillbook.operators.running import (
     group_sum,
@@ -115,7 +115,8 @@ def test_salting_spreads_a_hot_key_of_identical_rows(spark):
     lookup = spark.range(ROWS).selectExpr("id AS key")
     assert largest_task(copies.join(lookup, "key")) > 0.5
     assert largest_task(join_lookup(copies, lookup, "key")) < 0.3
-    assert largest_task(cluster_by(copies, "key")) < 0.3
+    sizes = copies.groupBy("key").count()
+    assert largest_task(join_lookup(copies, lookup, "key", sizes=sizes)) < 0.3
 
 
 @pytest.mark.usefixtures("fixed_partitions")

@@ -5,16 +5,26 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward, brute_force, shop
 from tests.shop import JUNE, MONDAY, SATURDAY
-from tests.support import assert_matches_sql, in_order, rows_of, write_table, write_tables
-from tillbook import Folder, Warehouse
+from tests.support import (
+    assert_matches_sql,
+    configured,
+    in_order,
+    rows_of,
+    write_table,
+    write_tables,
+)
+from tillbook import Folder, Layered, Warehouse
 from tillbook.jobs.drill import PlannedStop, StoppingWarehouse
 from tillbook.queries import payroll_sql, streams, streams_sql
 from tillbook.schemas import SchemaError, columns
+from tillbook.settings import BUCKET_ROWS
+from tillbook.sources.keyed import settle
 from tillbook.streaming import changes, payroll, repricing, sales
 from tillbook.streaming.feeds import read_feed
 
@@ -64,6 +74,12 @@ def thirds(*names: str) -> list[tuple[list[tuple], ...]]:
     return [tuple(awkward.TABLES[name][start::3] for name in names) for start in range(3)]
 
 
+@pytest.fixture(autouse=True)
+def several_buckets(spark):
+    with configured(spark, {BUCKET_ROWS.name: "40"}):
+        yield
+
+
 @pytest.fixture
 def source(spark, awkward_dir):
     return Folder(spark, awkward_dir)
@@ -97,11 +113,50 @@ def test_deferred_rewrites_keep_the_lines_current_for_readers(shop_source, wareh
         inboxes.deliver(feed[-1:])
         inboxes.catch_up()
         expected = in_order(brute_force.replay({**shop.TABLES, "product_changes": feed}).lines)
-        assert rows_of(repricing.current_lines(warehouse.snapshot())) == expected
-        rewritten.append(rows_of(warehouse.read("receipt_lines")) == expected)
+        assert rows_of(warehouse.read("receipt_lines")) == expected
+        assert rows_of(Layered(warehouse.snapshot(), shop_source).read("receipt_lines")) == expected
+        rewritten.append(rows_of(warehouse.snapshot().read_files("receipt_lines")) == expected)
     assert rewritten == [False, True, False, False]
+    settle(warehouse)
+    assert rows_of(warehouse.snapshot().read_files("receipt_lines")) == expected
+
+
+def test_a_later_file_without_a_column_is_refused_until_it_is_replaced(shop_source, warehouse):
+    def job(feed, warehouse):
+        return changes.guard_change_stream(feed, shop_source, warehouse)
 
+    inboxes = Inboxes(warehouse, job, "product_changes")
+    inboxes.deliver([(1, MONDAY, "UPDATE", 19, True, None, None, 1)])
+    inboxes.catch_up()
+    version = warehouse.snapshot().version
 
+    path = Path(warehouse.location).with_name("product_changes") / "second file.parquet"
+    second = [(2, MONDAY, "UPDATE", 1, True, 600, None, 2)]
+    write_table(path, "product_changes", second)
+    pq.write_table(pq.read_table(path).drop_columns("unit_price"), path)
+    with pytest.raises(StreamingQueryException, match="lacks the declared column unit_price"):
+        inboxes.catch_up()
+    assert warehouse.snapshot().version == version
+
+    write_table(path, "product_changes", second)
+    inboxes.catch_up()
+    assert rows_of(warehouse.read("products")) == [(1, "one", 600), (19, "nineteen", None)]
+
+
+def test_an_overflowing_repricing_is_recorded_and_later_changes_go_on(spark, warehouse, tmp_path):
+    lines = [*shop.LINES, (None, 19, 999_999_999_999, 1)]
+    source = Folder(spark, write_tables(tmp_path / "in", **shop.TABLES | {"receipt_lines": lines}))
+
+    def job(feed, warehouse):
+        return repricing.reprice_stream(feed, source, warehouse, JUNE.as_of)
+
+    inboxes = Inboxes(warehouse, job, "product_changes")
+    inboxes.deliver([(n, MONDAY, "UPDATE", key, True, 20_000, None, 1) for n, key in enumerate([19, 1])])
+    inboxes.catch_up()
+    outcomes = rows_of(warehouse.read("change_outcomes"), "seq", "status")
+    assert outcomes == [(0, "OVERFLOW"), (1, "APPLIED")]
+    assert rows_of(warehouse.read("products"), "unit_price") == [(800,), (20_000,)]
+    assert rows_of(warehouse.read("repricings")) == [(1, 1, 20_000, 5, 1700, 2613)]
 @pytest.mark.parametrize("backlog", [False, True])
 def test_a_late_insert_is_set_aside_and_strands_its_updates(shop_source, warehouse, backlog):
     def job(feed, warehouse):

@@ -12,17 +12,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.jobs import catalog, close, models, payroll, staff, tables
+from tillbook.jobs import catalog, close, models, payroll, retry, staff, statements, tables
 from tillbook.queries.defaults import RUN
 from tillbook.queries.index import named_queries
 from tillbook.rules import DEFAULT_RULES, PayRun, Rules
 from tillbook.session import build_session
+from tillbook.sources.keyed import settle
 from tillbook.sources.tables import Folder, Layered, Source
 from tillbook.sources.warehouse import ConcurrentCommitError, Warehouse
 from tillbook.streaming import changes as change_streams
@@ -35,11 +37,14 @@ JOBS: dict[str, Callable[..., Any]] = {
     "close": close.month_end_close,
     "payroll": payroll.run_payroll,
     "backfill": payroll.backfill,
+    "retry-errors": retry.retry_logged_errors,
     "screen-payslips": payroll.screen_payslips,
     "apply-changes": catalog.apply_changes,
     "reprice": catalog.apply_changes_and_reprice,
     "reprice-screened": catalog.reprice_without_suspects,
     "revise-prices": catalog.revise_prices,
+    "statements": statements.run_statements,
+    "add-lines": catalog.add_lines,
     "price-history": catalog.build_price_history,
     "add-unlisted": catalog.add_unlisted_products,
     "load-entries": staff.load_entries,
@@ -50,6 +55,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "import": tables.import_tables,
     "show": tables.stored_table,
     "compact": tables.compact_table,
+    "settle": settle,
+    "list-expired": tables.expired_paths,
     "predict-eligibility": models.predict_eligibility,
     "forecast-sales": models.forecast_sales,
     "stream-changes": change_streams.guard_change_stream,
@@ -85,16 +92,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     function = named_queries()[options.name] if is_query else JOBS[options.command]
     spark = build_session(f"tillbook {options.command}")
     try:
-        _deliver(function(**_arguments_for(function, spark, options)), options)
+        _deliver(function(**_arguments_for(function, spark, options)), spark, options)
     except (AnalysisException, ConcurrentCommitError, ValueError) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _deliver(result: DataFrame | StreamingQuery | None, options: argparse.Namespace) -> None:
+def _deliver(
+    result: DataFrame | StreamingQuery | None, spark: SparkSession, options: argparse.Namespace
+) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+        if not options.defer_rewrite:
+            settle(Warehouse(spark, options.warehouse))
     elif result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
@@ -146,6 +157,12 @@ def _parser() -> argparse.ArgumentParser:
             _add_options(command, parameter)
         if signature.return_annotation is DataFrame:
             _add_output_options(command)
+        elif signature.return_annotation is StreamingQuery:
+            command.add_argument(
+                "--defer-rewrite",
+                action="store_true",
+                help="when the inbox is drained, leave amendments for a later rewrite",
+            )
 
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query.")
@@ -175,6 +192,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif name in _FEEDS:
         inbox = f"folder in which files of {_FEEDS[name]} arrive"
         command.add_argument(_flag(name), required=True, metavar="INBOX", help=inbox)
+    elif name == "statements":
+        about = "JSON list of objects with op, at, where and values"
+        command.add_argument(_flag(name), required=True, type=statement_file, help=about)
     elif kind is bool:
         command.add_argument(_flag(name), action="store_true")
     elif kind == Sequence[str]:
@@ -216,6 +236,14 @@ def rule(text: str) -> tuple[str, Any]:
     return name, _converter(kind)(value)
 
 
+def statement_file(path: str) -> list[statements.Statement]:
+    """Read the statements in a local file."""
+    try:
+        return statements.parse_statements(Path(path).read_text())
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def number(text: str) -> Decimal:
     """Parse an exact, finite number."""
     if not text.removeprefix("-").replace(".", "", 1).isdecimal():

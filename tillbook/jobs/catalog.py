@@ -1,40 +1,54 @@
 """Jobs that change the catalog and, through the repricing rule, the receipt lines.
 
-Each derives its tables from the source alone and commits them together, so running it again
-gives the same tables, and a failure changes none of them.
+Once a warehouse has ``products`` or ``receipt_lines``, every job starts from those and not from the
+input. The warehouse also remembers the last ``seq`` that was taken, so no change acts twice. A job
+is one commit: running it again changes nothing, and a failure changes none of its tables.
 """
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.mutations import insert_rows
+from tillbook.functions import dates
+from tillbook.operators.mutations import insert_rows, union_padded
 from tillbook.plans import catalog, repricing
+from tillbook.plans.feedback import Qualifying
 from tillbook.reports.catalog import price_history, suspect_price_changes
-from tillbook.rules import DEFAULT_RULES, Rules
+from tillbook.rules import DEFAULT_RULES, PayRun, Rules
 from tillbook.schemas import columns
-from tillbook.session import materialize
-from tillbook.sources.tables import Frames, Layered, Source, checked, load_tables
-from tillbook.sources.warehouse import Commit, Warehouse
+from tillbook.session import concurrently, materialize
+from tillbook.sources.keyed import settle
+from tillbook.sources.tables import Frames, Layered, Source, checked, load_table, load_tables
+from tillbook.sources.warehouse import Commit, Snapshot, Warehouse
 
 PLACEHOLDER_DESCRIPTION = "UNLISTED"
 
+# The mark that holds the greatest seq judged so far.
+THROUGH_SEQ = "changes/through_seq"
+
 
 def apply_changes(source: Source, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store ``products`` after the feed and its ``rejected_changes``; return the products."""
-    products, changes = load_tables(source, "products", "product_changes")
-    guarded = materialize(catalog.guard_changes(products, changes, rules))
+    """Apply the feed's new changes to ``products``, store ``rejected_changes``; return products."""
     with warehouse.commit() as commit:
-        _put_catalog(commit, products, guarded)
+        tables = current_tables(commit.base, source)
+        products, feed = load_tables(tables, "products", "product_changes")
+        changes, late = _split_feed(commit.base, feed)
+        guarded, _ = concurrently(
+            source.spark,
+            lambda: materialize(catalog.guard_changes(products, changes, rules)),
+            lambda: _advance(commit, changes),
+        )
+        _put_catalog(commit, products, guarded, late)
     return warehouse.read("products")
 
 
 def apply_changes_and_reprice(
     source: Source, warehouse: Warehouse, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Apply the feed under both rules, store the results, and return the receipt lines."""
+    """Apply the feed's new changes under both rules, store the results, and return the lines."""
     with warehouse.commit() as commit:
         put_feed_results(commit, source, as_of, rules)
     return warehouse.read("receipt_lines")
@@ -48,30 +62,73 @@ def reprice_without_suspects(
     No later correction undoes a repricing, so updates that are ``factor`` times off a product's
     usual price are stored as ``held_changes`` for someone to confirm, and have no effect.
     """
-    source = checked(source, *repricing.INPUTS)
-    changes = source.read("product_changes").distinct()
-    suspects = materialize(
-        suspect_price_changes(source.read("product_changes"), source.read("receipt_lines"), factor)
-    )
-    trusted = Frames(product_changes=materialize(changes.join(suspects, "seq", "left_anti")))
-    with warehouse.commit() as commit:
+    stored = warehouse.snapshot()
+    source = checked(current_tables(stored, source), *repricing.INPUTS)
+    feed = source.read("product_changes")
+    if stored.has("held_changes"):
+        feed = feed.join(stored.read("held_changes"), "seq", "left_anti")
+    changes, _ = _split_feed(stored, feed)
+    suspects = materialize(suspect_price_changes(changes, source.read("receipt_lines"), factor))
+    held = changes.distinct().join(suspects, ["seq", "product_id", "unit_price"])
+    trusted = Frames(product_changes=materialize(feed.distinct().join(suspects, "seq", "left_anti")))
+    with warehouse.commit(stored) as commit:
         put_feed_results(commit, Layered(trusted, source), as_of, rules)
-        commit.replace("held_changes", changes.join(suspects, ["seq", "product_id", "unit_price"]))
+        _add(commit, "held_changes", held)
     return warehouse.read("repricings")
 
 
-def put_feed_results(commit: Commit, source: Source, as_of: date, rules: Rules) -> None:
-    """Add the feed's results to a commit.
+def current_tables(stored: Snapshot, source: Source) -> Source:
+    """The source, but with the warehouse's own products and receipt lines where it has them."""
+    own = {table: stored.read(table) for table in ("products", "receipt_lines") if stored.has(table)}
+    return Layered(Frames(**own), source) if own else source
+
+
+def put_feed_results(
+    commit: Commit, source: Source, as_of: date, rules: Rules, until: PayRun | None = None
+) -> None:
+    """Add to a commit the results of the changes that the warehouse has not taken yet.
 
     They are ``products``, ``rejected_changes``, ``receipt_lines``, and ``repricings``: one row
-    per qualifying update, with the lines it rewrote.
+    per qualifying update, with the lines it rewrote. With ``until``, the feed is cut before the
+    first new change that was made after that run's month.
+    """
+    tables = repricing.PricingTables.load(current_tables(commit.base, source))
+    changes, late = _split_feed(commit.base, tables.product_changes)
+    if until:
+        month = dates.month_number("year(changed_at)", "month(changed_at)")
+        is_later = month > dates.month_number(f"{until.year:d}", f"{until.month:d}")
+        (stop,) = changes.where(is_later).agg(F.min("seq")).first()
+        changes = changes if stop is None else changes.where(F.col("seq") < stop)
+
+    if _advance(commit, changes) or not commit.base.has("receipt_lines"):
+        taken = replace(tables, product_changes=changes)
+        guarded, outcome = repricing.decide_feed(taken, as_of, rules)
+        _put_catalog(commit, tables.products, guarded, late)
+        put_repricing(commit, tables.receipt_lines, outcome.qualifying)
+    else:
+        nothing = catalog.guard_changes(tables.products, changes.limit(0), rules)
+        _put_catalog(commit, tables.products, nothing, late)
+
+
+def put_repricing(commit: Commit, lines: DataFrame, qualifying: Qualifying) -> None:
+    """Add ``repricings`` and the lines that they leave. Stored lines stay if none qualifies."""
+    _add(commit, "repricings", qualifying.rows)
+    if qualifying.count or not commit.base.has("receipt_lines"):
+        commit.replace("receipt_lines", repricing.reprice_lines(lines, qualifying))
+
+
+def add_lines(source: Source, warehouse: Warehouse, delivery: str) -> DataFrame:
+    """Append the source's receipt lines, newly sold, to those that the warehouse keeps.
+
+    A ``delivery`` is added once, however often the job is run. Returns all stored lines.
     """
-    tables = repricing.PricingTables.load(source)
-    guarded, outcome = repricing.decide_feed(tables, as_of, rules)
-    lines = repricing.reprice_lines(tables.receipt_lines, outcome.qualifying)
-    _put_catalog(commit, tables.products, guarded)
-    commit.replace("receipt_lines", lines)
-    commit.replace("repricings", outcome.qualifying.rows)
+    settle(warehouse)
+    stored, mark = warehouse.snapshot(), f"lines/{delivery}"
+    if mark not in stored.marks:
+        with warehouse.commit(stored) as commit:
+            _add(commit, "receipt_lines", load_table(source, "receipt_lines"))
+            commit.mark(mark, True)
+    return warehouse.read("receipt_lines")
 
 
 def revise_prices(
@@ -81,10 +138,19 @@ def revise_prices(
     rise_pct: Decimal,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Raise every list price, store ``products`` and ``receipt_lines``, and return each verdict."""
-    receipts, lines, products = load_tables(source, "receipts", "receipt_lines", "products")
+    """Raise every list price, store ``products`` and ``receipt_lines``, and return each verdict.
+
+    The same rise on the same day is made once. If it would overflow a line's total, nothing changes.
+    """
+    stored, mark = warehouse.snapshot(), f"revision/{as_of}/{rise_pct.normalize():f}"
+    if mark in stored.marks:
+        return warehouse.snapshot(stored.marks[mark]).read("price_revision")
+    tables = current_tables(stored, source)
+    receipts, lines, products = load_tables(tables, "receipts", "receipt_lines", "products")
     ledger = repricing.SalesLedger.build(receipts, lines, as_of)
     outcome = repricing.revise_all_prices(products, ledger, 1 + rise_pct / 100, rules)
+    if (overflowing := outcome.qualifying.overflowing) is not None:
+        raise ValueError(f"a line of product {overflowing.first().seq} cannot hold its new total")
     verdicts = outcome.verdicts().selectExpr(
         "product_id",
         "old_price",
@@ -93,10 +159,11 @@ def revise_prices(
         "qualifies",
         "lines_repriced",
     )
-    with warehouse.commit() as commit:
+    with warehouse.commit(stored) as commit:
         commit.replace("products", outcome.updates.selectExpr(*columns("products")))
-        commit.replace("receipt_lines", repricing.reprice_lines(lines, outcome.qualifying))
+        put_repricing(commit, lines, outcome.qualifying)
         commit.replace("price_revision", verdicts)
+        commit.mark(mark, stored.version + 1)
     return warehouse.read("price_revision")
 
 
@@ -111,13 +178,40 @@ def build_price_history(
 
 def add_unlisted_products(source: Source, warehouse: Warehouse) -> DataFrame:
     """Store and return ``products`` with a placeholder for everything sold but not listed."""
-    products, lines = load_tables(source, "products", "receipt_lines")
+    tables = current_tables(warehouse.snapshot(), source)
+    products, lines = load_tables(tables, "products", "receipt_lines")
     placeholders = catalog.unlisted_products(products, lines).withColumn(
         "description", F.lit(PLACEHOLDER_DESCRIPTION)
     )
     return warehouse.store("products", insert_rows(products, placeholders))
 
 
-def _put_catalog(commit: Commit, products: DataFrame, guarded: DataFrame) -> None:
+def _split_feed(stored: Snapshot, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes after the last one taken, and those that came too late to act in their turn."""
+    through = stored.marks.get(THROUGH_SEQ)
+    if through is None:
+        return feed, feed.limit(0)
+    late = feed.where(F.col("seq") <= through).distinct()
+    for judged in filter(stored.has, ("taken_changes", "change_outcomes")):
+        late = late.join(stored.read(judged), "seq", "left_anti")
+    return feed.where(F.col("seq") > through), late
+
+
+def _advance(commit: Commit, changes: DataFrame) -> bool:
+    """Note the last ``seq`` of the changes as taken; returns whether there is one."""
+    (last,) = changes.agg(F.max("seq")).first()
+    if last is not None:
+        commit.mark(THROUGH_SEQ, last)
+    return last is not None
+
+
+def _put_catalog(commit: Commit, products: DataFrame, guarded: DataFrame, late: DataFrame) -> None:
+    judged = union_padded(guarded, late.selectExpr("*", "'OUT_OF_ORDER' AS status"))
     commit.replace("products", catalog.apply_product_changes(products, guarded))
-    commit.replace("rejected_changes", catalog.rejected_changes(guarded))
+    _add(commit, "rejected_changes", catalog.rejected_changes(judged))
+    _add(commit, "taken_changes", judged.select("seq"))
+
+
+def _add(commit: Commit, table: str, rows: DataFrame) -> None:
+    commit.ensure(table, rows.schema.toNullable().toDDL())
+    commit.append(table, rows)

@@ -27,12 +27,21 @@ CONTROL_AMOUNTS = {
 
 
 def month_end_close(
-    source: Source, warehouse: Warehouse, run: PayRun, rules: Rules = DEFAULT_RULES
+    source: Source,
+    warehouse: Warehouse,
+    run: PayRun,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    whole_feed: bool = False,
 ) -> DataFrame:
     """Run payroll, the seller report and the product changes; return their control totals.
 
-    Payroll comes first, so it sees the lines before any repricing. Every stage commits with its
-    own mark: after a stop, the same call picks up at the stage that did not finish.
+    A close goes on from the products and lines that earlier ones stored. Payroll comes first, so
+    it sees their repricings but not its own. Changes are taken from where the last close stopped,
+    up to the first that was made after the month, or with ``whole_feed`` to the end.
+
+    Every stage commits with its own mark: after a stop, the same call picks up at the stage that
+    did not finish.
     """
     source = checked(source, *INPUTS)
 
@@ -41,9 +50,11 @@ def month_end_close(
         commit.replace("seller_report", report)
 
     def put_changes(commit: Commit) -> None:
-        catalog.put_feed_results(commit, source, run.as_of, rules)
+        catalog.put_feed_results(commit, source, run.as_of, rules, None if whole_feed else run)
 
-    payroll.run_payroll(source, warehouse, run, rules)
+    if payroll.has_steps_left(warehouse.snapshot(), [run]):
+        opening = payroll.opening_snapshot(warehouse, run)
+        payroll.pay(catalog.current_tables(opening, source), warehouse, [run], rules)
     for step, stage in [("seller_report", put_report), ("product_changes", put_changes)]:
         snapshot = warehouse.snapshot()
         if payroll.pending(snapshot, step, [run]):
@@ -54,7 +65,7 @@ def month_end_close(
 
 
 def control_totals(stored: Snapshot) -> DataFrame:
-    """The row count and control amount of each stored output."""
+    """The row count and control amount of each stored output, less a log that is missing."""
     totals = [
         stored.read(table).agg(
             F.expr(f"'{table}' AS output_name"),
@@ -62,5 +73,6 @@ def control_totals(stored: Snapshot) -> DataFrame:
             (money.total(amount) if amount else F.lit(None).cast(TOTAL)).alias("amount"),
         )
         for table, amount in CONTROL_AMOUNTS.items()
+        if stored.has(table) or table != "error_log"
     ]
     return reduce(DataFrame.union, totals)

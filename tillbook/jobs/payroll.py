@@ -2,11 +2,12 @@
 
 A run commits twice: first its errors, so that they survive whatever happens next, then its
 payslips. Each commit marks its step as done, so a run that is started again under the same id
-repeats neither.
+repeats neither. Nothing that goes wrong with the log keeps anyone from being paid.
 """
 
 import warnings
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,15 @@ RUNS_PER_PASS = 48
 
 ERRORS_STEP = "errors"
 PAYSLIPS_STEP = "payslips"
+LINES_PIN = "lines_version"
+OPENING_PIN = "opening_version"
 
 # Implausible periods share one partition, so that bad keys cannot multiply folders.
-_BY_PERIOD = "IF(year BETWEEN 2000 AND 2099 AND month BETWEEN 1 AND 12, year * 100 + month, NULL)"
+_PLAUSIBLE_YEARS = range(2000, 2100)
+_BY_PERIOD = (
+    f"IF(year BETWEEN {_PLAUSIBLE_YEARS[0]} AND {_PLAUSIBLE_YEARS[-1]} AND month BETWEEN 1 AND 12,"
+    " year * 100 + month, -1)"
+)
 _KEPT_FROM_TRACE = (
     "run_no",
     "run_id",
@@ -51,7 +58,9 @@ def run_payroll(
     On first use, the warehouse takes over ``payroll`` and ``error_log`` from the source. After
     that a run appends to the log and rewrites only its own period.
     """
-    _carry_out(checked(source, *INPUTS), warehouse, [run], rules)
+    source = checked(source, *INPUTS)
+    if has_steps_left(warehouse.snapshot(), [run]):
+        pay(source, warehouse, [run], rules)
     return warehouse.read("payroll")
 
 
@@ -62,7 +71,8 @@ def backfill(source: Source, warehouse: Warehouse, rules: Rules = DEFAULT_RULES)
     """
     source = checked(source, *INPUTS, "payroll_calls")
     for runs in batched(_called_runs(source.read("payroll_calls")), RUNS_PER_PASS):
-        _carry_out(source, warehouse, runs, rules)
+        if has_steps_left(warehouse.snapshot(), runs):
+            pay(source, warehouse, runs, rules)
     _open_books(source, warehouse)
     return warehouse.read("payroll")
 
@@ -113,8 +123,11 @@ def store_payslips(
     payslips = payroll.payroll_rows(storable, "run_id AS last_run_id", "run_no")
     if len({(run.year, run.month) for run in due}) < len(due):
         payslips = materialize(latest_per_key(payslips, PAYSLIP_KEY, order=["run_no"]))
+    # The runs name their periods, and a run has one payslip per employee: nothing needs checking.
+    periods = {_partition_of(run) for run in due}
+    kept = snapshot.read("payroll", periods).join(payslips, PAYSLIP_KEY, "left_anti")
     with warehouse.commit(snapshot) as commit:
-        commit.upsert("payroll", payslips.drop("run_no"), PAYSLIP_KEY)
+        commit.replace_partitions("payroll", kept.unionByName(payslips.drop("run_no")), periods)
         for run in due:
             commit.mark(*step_mark(run, PAYSLIPS_STEP))
 
@@ -136,21 +149,47 @@ def pending(snapshot: Snapshot, step: str, runs: Sequence[PayRun]) -> list[PayRu
     return due
 
 
-def _carry_out(source: Source, warehouse: Warehouse, runs: Sequence[PayRun], rules: Rules) -> None:
+def has_steps_left(snapshot: Snapshot, runs: Sequence[PayRun]) -> bool:
+    """Whether any of the runs has yet to log its errors or to store its payslips."""
+    return bool(pending(snapshot, ERRORS_STEP, runs) + pending(snapshot, PAYSLIPS_STEP, runs))
+
+
+def opening_snapshot(warehouse: Warehouse, run: PayRun) -> Snapshot:
+    """The warehouse as the run found it when it was first started."""
     snapshot = warehouse.snapshot()
-    if not pending(snapshot, ERRORS_STEP, runs) + pending(snapshot, PAYSLIPS_STEP, runs):
-        return
+    pin, _ = step_mark(run, OPENING_PIN)
+    if pin in snapshot.marks:
+        return warehouse.snapshot(snapshot.marks[pin])
+    with warehouse.commit(snapshot) as commit:
+        commit.mark(pin, snapshot.version)
+    return snapshot
+
+
+def pinned_versions(books: Snapshot, pin: str) -> set[int]:
+    """The versions, noted under ``pin``, that runs with a step still to do will go back to."""
+    runs = (name.removesuffix(pin) for name in books.marks if name.endswith(f"/{pin}"))
+    return {
+        books.marks[run + pin]
+        for run in runs
+        if not {run + ERRORS_STEP, run + PAYSLIPS_STEP} <= books.marks.keys()
+    }
+
+
+def pay(source: Source, warehouse: Warehouse, runs: Sequence[PayRun], rules: Rules) -> DataFrame:
+    """Do whatever steps the runs have yet to do, from a checked source; return their trace."""
     trace, _ = concurrently(
         source.spark,
         lambda: _stored_trace(source, runs, rules),
         lambda: _open_books(source, warehouse),
     )
     try:
+        _open_log(source, warehouse)
         append_errors(warehouse, trace, runs, rules)
     except Exception as failure:
         # People are paid even when the log is out of order.
-        warnings.warn(f"payroll errors were not logged: {failure}", ErrorLogWarning, stacklevel=3)
+        warnings.warn(f"payroll errors were not logged: {failure}", ErrorLogWarning, stacklevel=2)
     store_payslips(warehouse, trace, runs, rules)
+    return trace
 
 
 def _stored_trace(source: Source, runs: Sequence[PayRun], rules: Rules) -> DataFrame:
@@ -162,13 +201,25 @@ def _stored_trace(source: Source, runs: Sequence[PayRun], rules: Rules) -> DataF
 def _open_books(source: Source, warehouse: Warehouse) -> None:
     """Take over the earlier payslips and errors, unless the warehouse keeps them already."""
     snapshot = warehouse.snapshot()
-    if snapshot.marks.get("books_opened"):
-        return
-    earlier = source.read("payroll").selectExpr("*", "CAST(NULL AS STRING) AS last_run_id")
-    with warehouse.commit(snapshot) as commit:
-        commit.replace("payroll", earlier, partition_by=_BY_PERIOD)
-        commit.replace("error_log", source.read("error_log"))
-        commit.mark("books_opened", True)
+    if not snapshot.marks.get("books_opened"):
+        earlier = source.read("payroll").selectExpr("*", "CAST(NULL AS STRING) AS last_run_id")
+        with warehouse.commit(snapshot) as commit:
+            commit.replace("payroll", earlier, partition_by=_BY_PERIOD)
+            commit.mark("books_opened", True)
+    # A log that cannot be written is tried again, and reported, when there are errors to add.
+    with suppress(Exception):
+        _open_log(source, warehouse)
+
+
+def _open_log(source: Source, warehouse: Warehouse) -> None:
+    if not warehouse.snapshot().has("error_log"):
+        with warehouse.commit() as commit:
+            commit.replace("error_log", source.read("error_log"))
+
+
+def _partition_of(run: PayRun) -> str:
+    is_plausible = run.year in _PLAUSIBLE_YEARS and 1 <= run.month <= 12
+    return str(run.year * 100 + run.month if is_plausible else -1)
 
 
 def _called_runs(calls: DataFrame) -> Iterator[PayRun]:

@@ -7,11 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.jobs.payroll import LINES_PIN, OPENING_PIN, pinned_versions
 from tillbook.operators.mutations import delete_where
 from tillbook.session import concurrently
 from tillbook.sources.delimited import read_export, write_export
 from tillbook.sources.tables import Source, load_table, load_tables
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, manifest_path
 
 EXPORTED_TABLES = ("receipts", "receipt_lines", "employees", "products")
 
@@ -63,6 +64,40 @@ def compact_table(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table)
 
 
+def expired_paths(
+    warehouse: Warehouse, keep_versions: int = 10, paid_into: Sequence[str] = ()
+) -> DataFrame:
+    """List the ``path`` of every folder and manifest that only old versions need.
+
+    The last ``keep_versions`` stay readable, and so does any version that an unfinished payroll
+    run, here or in one of the warehouses ``paid_into``, has pinned. Folders newer than the latest
+    version may belong to a commit under way and are not listed. Nothing is deleted here.
+    """
+    if keep_versions < 1:
+        raise ValueError("keep_versions must be at least 1")
+    files, latest = warehouse.files, warehouse.snapshot().version
+    kept = set(range(max(latest - keep_versions, 0) + 1, latest + 1))
+    kept |= pinned_versions(warehouse.snapshot(latest), OPENING_PIN)
+    for books in paid_into:
+        kept |= pinned_versions(Warehouse(warehouse.spark, books).snapshot(), LINES_PIN)
+    versions = [number for number in range(1, latest + 1) if files.exists(manifest_path(number))]
+    needed = {
+        "/".join(folder.split("/")[:2])
+        for number in kept.intersection(versions)
+        for table in warehouse.snapshot(number).tables.values()
+        for folders in table.folders.values()
+        for folder in folders
+    }
+    published_at = files.modified_at(manifest_path(latest)) if latest else 0
+    paths = [manifest_path(number) for number in versions if number not in kept] + [
+        folder
+        for folder, modified_at in files.folders("[!_]*/*")
+        if folder not in needed and modified_at < published_at
+    ]
+    rows = [(f"{warehouse.location}/{path}",) for path in paths]
+    return warehouse.spark.createDataFrame(rows, "path string")
+
+
 def purge_receipts(source: Source, warehouse: Warehouse, before: date) -> DataFrame:
     """Store and return ``receipts`` without those issued before the date. Undated ones stay."""
     too_old = F.expr(f"issued_at < TIMESTAMP_NTZ '{before}'")

@@ -11,7 +11,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.slicing import Slicing, plan_slices
+from tillbook.operators.slicing import Slicing, plan_slices, slices_from_sizes
 from tillbook.settings import BROADCAST_ROWS
 
 
@@ -45,32 +45,28 @@ def join_lookup(
     key: str,
     how: Literal["inner", "left"] = "inner",
     lookup_rows: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has few rows per key.
 
     If the caller has counted at most ``lookup_rows`` rows and they are few enough, the lookup is
-    broadcast and the facts stay where they are. Otherwise the join is salted.
+    broadcast and the facts stay where they are. Otherwise the join is salted. Stored ``sizes``,
+    each key with about how many facts it has, then spare the facts their sampling.
     """
     if fits_broadcast(lookup, lookup_rows):
         return facts.join(F.broadcast(lookup), key, how)
-    facts, lookup, salts = _salt(facts, lookup, key, "_salt", like=facts)
+    slicing = plan_slices(facts, [key]) if sizes is None else slices_from_sizes(sizes, key)
+    facts, lookup, salts = _salt(facts, lookup, "_salt", slicing)
     return facts.join(lookup, [key, *salts], how).drop(*salts)
 
 
 def join_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join where a key may be large on either side."""
-    salted_left, salted_right, left_salts = _salt(left, right, key, "_left_salt", like=left)
-    salted_right, salted_left, right_salts = _salt(
-        salted_right, salted_left, key, "_right_salt", like=right
-    )
+    left_slicing, right_slicing = plan_slices(left, [key]), plan_slices(right, [key])
+    left, right, left_salts = _salt(left, right, "_left_salt", left_slicing)
+    right, left, right_salts = _salt(right, left, "_right_salt", right_slicing)
     salts = left_salts + right_salts
-    return salted_left.join(salted_right, [key, *salts]).drop(*salts)
-
-
-def cluster_by(df: DataFrame, group: str) -> DataFrame:
-    """Bring together the rows of each value of a SQL expression, a large group in several tasks."""
-    salted = _spread(df, plan_slices(df, [group]), "_salt")
-    return salted.repartition(F.expr(group), "_salt").drop("_salt")
+    return left.join(right, [key, *salts]).drop(*salts)
 
 
 def scatter() -> Column:
@@ -83,11 +79,11 @@ def scatter() -> Column:
 
 
 def _salt(
-    spread: DataFrame, repeated: DataFrame, key: str, salt: str, like: DataFrame
+    spread: DataFrame, repeated: DataFrame, salt: str, slicing: Slicing
 ) -> tuple[DataFrame, DataFrame, list[str]]:
+    [key] = slicing.key
     if spread.schema[key].dataType != repeated.schema[key].dataType:
         raise TypeError(f"{key} must have the same type on both sides of the join")
-    slicing = plan_slices(like, [key])
     if not slicing.cut_count:
         return spread, repeated, []
     every_salt = F.expr(f"explode(sequence(0, {salt} - 1))")

@@ -8,7 +8,7 @@ any sample, however unlucky, gives the same results.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.settings import SLICE_ROWS, Setting
@@ -78,9 +78,8 @@ def plan_slices(
     shuffle partition instead, so that their number is bounded whatever the data.
     """
     spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.count()
-    slices = min(rows // slice_rows.of(spark), partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    slices = _slice_count(spark, rows, slice_rows)
     if slices < 2:
         return Slicing(key, order)
 
@@ -95,12 +94,35 @@ def plan_slices(
         .groupBy(F.expr("cut.hash AS _hash"))
         .agg(F.expr("sort_array(collect_list(cut)) AS _cuts"))
     )
-    # Fetching the cuts fixes them, so that every later use sees the same ones.
+    return _fixed(groups, key, order)
+
+
+def slices_from_sizes(sizes: DataFrame, key: str) -> Slicing:
+    """Slices without an order, from stored rows of a ``key`` and its known number of rows."""
+    spark, sizes = sizes.sparkSession, sizes.toDF(key, "_rows")
+    rows = sizes.selectExpr("coalesce(sum(_rows), 0)").first()[0]
+    slices = _slice_count(spark, rows, SLICE_ROWS)
+    if slices < 2:
+        return Slicing([key], ())
+    size = -(-rows // slices)
+    groups = sizes.where(f"_rows > {size}").selectExpr(
+        f"{_group_hash([key])} AS _hash", f"sequence({size}L, _rows - 1, {size}L) AS _cuts"
+    )
+    return _fixed(groups, [key], ())
+
+
+def _slice_count(spark: SparkSession, rows: int, slice_rows: Setting) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(rows // slice_rows.of(spark), partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+
+
+def _fixed(groups: DataFrame, key: Sequence[str], order: Sequence[str]) -> Slicing:
+    """Fetch the cuts, so that every later use sees the same ones."""
     found = groups.toArrow()
     cut_count = len(found["_cuts"].combine_chunks().flatten())
     if not cut_count:
         return Slicing(key, order)
-    return Slicing(key, order, cut_count, spark.createDataFrame(found, groups.schema))
+    return Slicing(key, order, cut_count, groups.sparkSession.createDataFrame(found, groups.schema))
 
 
 def _group_hash(key: Sequence[str]) -> str:

@@ -1,32 +1,41 @@
 """Decide price updates that each depend on all earlier ones, in parallel and exactly.
 
-The updates are cut into blocks of consecutive ``seq``. Given a guess at which updates qualify,
-Spark works out the state in which every block would start. A *sweep* then walks all blocks at
-once, each in its own task, and its decisions are the next guess.
-
-The first block always starts in the true state, and so does any block whose predecessors
-decided as guessed. When a sweep changes no decision before the last block, all decisions are
-therefore those of a single walk from start to end. Every sweep settles at least one more block,
-which is the worst case. Usually a wrong guess flips only the few later prices that lie near the
-threshold, and a handful of sweeps settles thousands of blocks.
+The updates are cut into blocks of consecutive ``seq``. Given a guess at the prices that each block
+sets, Spark works out the state in which every block would start. A *sweep* then walks the blocks
+at once, each in its own task, and its decisions are the next guess.
+
+The first block of a sweep starts in the true state, and so does any block whose predecessors set
+the prices that were guessed. Such a block is *settled*: it has decided as a single walk from start
+to end would, and it is never walked again. Usually a wrong guess flips only the few later prices
+that lie near the threshold, and a handful of sweeps settles thousands of blocks. Where guessing
+does not pay, as when prices rise steadily, later sweeps look only a little way ahead, so that no
+feed costs more than a logarithmic number of walks.
 """
 
 import logging
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.mutations import union_padded
 from tillbook.operators.slicing import plan_slices
-from tillbook.schemas import TOTAL
+from tillbook.schemas import MONEY, TOTAL
 from tillbook.session import materialize
 from tillbook.settings import REPRICING_BLOCK_ROWS
 
-_UPDATE = ["block", "seq", "product_id", "unit_price", "line_count", "units", "sales"]
-_DECISION = f"qualifies boolean, average_before {TOTAL}, average_after {TOTAL}"
+_UPDATE = [
+    *["block", "seq", "product_id", "unit_price", "line_count", "units", "sales"],
+    "CAST(unit_price * 100 AS BIGINT) AS cents",
+    f"try_cast(unit_price * coalesce(max_quantity, 0) AS {MONEY}) IS NULL AS overflows",
+]
+_DECISION = f"average_before {TOTAL}, average_after {TOTAL}"
+_FULL_SWEEPS_PER_DOUBLING = 2
 
 log = logging.getLogger(__name__)
 
@@ -54,41 +63,32 @@ class Qualifying:
         rows: The updates, with ``lines_repriced``, ``average_before`` and ``average_after``.
         count: How many there are.
         lowest_average: The lowest non-null average that any of them leaves.
+        overflowing: If there are any, the ``seq`` of the updates that were set aside because a
+            line could not hold its new total. They are not among ``rows`` and move nothing.
+        line_counts: If known, each ``product_id`` with its number of lines.
     """
 
     rows: DataFrame
     count: int
     lowest_average: Decimal | None = None
+    overflowing: DataFrame | None = None
+    line_counts: DataFrame | None = None
 
 
 def decide_in_order(updates: DataFrame, opening: Totals, factor: Decimal) -> Qualifying:
     """Find the updates whose price exceeds ``factor`` times the average that they meet.
 
     ``updates`` has a unique ``seq``, a ``product_id``, a non-null ``unit_price``, and the
-    product's ``line_count``, ``units`` and ``sales`` before the first update.
+    product's ``line_count``, ``max_quantity``, ``units`` and ``sales`` before the first update.
     """
     updates = materialize(updates.withColumn("feed", F.lit(0)))
     slicing = plan_slices(updates, key=["feed"], order=["seq"], slice_rows=REPRICING_BLOCK_ROWS)
-    last_block = slicing.cut_count
-
-    # The first guess is that nothing qualifies, so every block starts in the opening state.
-    guess = slicing.number_slices(updates, "block").selectExpr(
-        *_UPDATE, "false AS guessed", "sales AS held"
-    )
-    starts = dict.fromkeys(range(last_block + 1), opening)
-    while True:
-        decided = materialize(_sweep(guess, starts, factor))
-        changed, count, lowest = decided.selectExpr(
-            f"count_if(qualifies != guessed AND block < {last_block})",
-            "count_if(qualifies)",
-            "min(average_after)",
-        ).first()
-        log.info("swept %d blocks: %d updates qualify, %d changed", len(starts), count, changed)
-        if not changed:
-            break
-        guess, starts = _next_guess(decided, opening)
-
-    rows = decided.where("qualifies").selectExpr(
+    numbered = slicing.number_slices(updates, "block").selectExpr(*_UPDATE)
+    high = reduce(DataFrame.union, _settle(numbered, slicing.cut_count + 1, opening, factor))
+    count, overflows, lowest = high.selectExpr(
+        "count_if(NOT overflows)", "count_if(overflows)", "min(average_after)"
+    ).first()
+    rows = high.where("NOT overflows").selectExpr(
         "seq",
         "product_id",
         "unit_price",
@@ -96,14 +96,65 @@ def decide_in_order(updates: DataFrame, opening: Totals, factor: Decimal) -> Qua
         "average_before",
         "average_after",
     )
-    return Qualifying(rows, count, lowest)
+    overflowing = high.where("overflows").select("seq") if overflows else None
+    return Qualifying(rows, count, lowest, overflowing)
 
 
-def _next_guess(decided: DataFrame, opening: Totals) -> tuple[DataFrame, dict[int, Totals]]:
-    """The sales that each product has ``held``, and the totals, at the start of every block."""
+def _settle(updates: DataFrame, blocks: int, opening: Totals, factor: Decimal) -> Iterator[DataFrame]:
+    """Sweep by sweep, the updates above the threshold in the blocks that have become settled."""
+    # The first guess is that nothing qualifies, so every block starts in the opening state.
+    swept, guess = range(blocks), None
+    active, starts = updates.selectExpr("*", "sales AS held"), dict.fromkeys(swept, opening)
+    full_sweeps_left = _FULL_SWEEPS_PER_DOUBLING * blocks.bit_length()
+    while True:
+        high = materialize(_sweep(active, starts, factor))
+        prices = _last_prices(high)
+        settled = _settled_blocks(guess, prices, swept)
+        log.info("swept blocks %d to %d of %d, settled %d", swept[0], swept[-1], blocks, settled)
+        yield high.where(f"block < {settled}")
+        if settled == blocks:
+            return
+
+        if guess is not None:
+            prices = guess.where(f"block NOT BETWEEN {swept[0]} AND {swept[-1]}").union(prices)
+        full_sweeps_left -= 1
+        ahead = blocks if full_sweeps_left > 0 else 2 * (settled - swept[0])
+        swept, guess = range(settled, min(settled + ahead, blocks)), _folded(prices, settled)
+        active, starts = _starting_states(updates, guess, swept, opening)
+
+
+def _last_prices(high: DataFrame) -> DataFrame:
+    """All that later blocks see of a block: the last price that it sets for each product."""
+    per_block = high.where("NOT overflows").groupBy("product_id", "block", "units", "sales")
+    return per_block.agg(F.expr("max_by(unit_price, seq) AS last_price"))
+
+
+def _folded(prices: DataFrame, settled: int) -> DataFrame:
+    """The same prices, with all settled blocks taken together as block -1."""
+    block = F.expr(f"IF(block < {settled}, -1, block) AS block")
+    per_block = prices.groupBy("product_id", block, "units", "sales")
+    return materialize(per_block.agg(F.expr("max_by(last_price, block) AS last_price")))
+
+
+def _settled_blocks(guess: DataFrame | None, prices: DataFrame, swept: range) -> int:
+    """The number of blocks up to and including the first that did not do as guessed."""
+    if len(swept) == 1:
+        return swept.stop
+    both = prices if guess is None else prices.union(guess.where(f"block >= {swept[0]}"))
+    surprises = both.groupBy("product_id", "block", "last_price").count().where("count = 1")
+    return surprises.selectExpr(f"least(min(block) + 1, {swept.stop})").first()[0]
+
+
+def _starting_states(
+    updates: DataFrame, guess: DataFrame, swept: range, opening: Totals
+) -> tuple[DataFrame, dict[int, Totals]]:
+    """The updates to sweep, with the sales that their product has ``held``; and blocks' totals."""
+    active = updates.where(f"block BETWEEN {swept[0]} AND {swept[-1]}")
     # Reduced to one row per block, even the busiest product is a small group for the window.
-    per_block = decided.groupBy("product_id", "block", "units", "sales").agg(
-        F.expr("max_by(unit_price, seq) FILTER (WHERE qualifies) AS last_price")
+    per_block = (
+        union_padded(guess, active.select("product_id", "block", "units", "sales"))
+        .groupBy("product_id", "block", "units", "sales")
+        .agg(F.expr("max(last_price) AS last_price"))
     )
     holdings = materialize(
         per_block.selectExpr(
@@ -126,21 +177,20 @@ def _next_guess(decided: DataFrame, opening: Totals) -> tuple[DataFrame, dict[in
     for block, sales, selling in sorted(moves.collect()):
         starts[block] = totals
         totals = Totals(totals.sales + sales, totals.selling + selling, totals.receipts)
+    return active.join(holdings.drop("left_with"), ["product_id", "block"]), starts
 
-    guess = decided.selectExpr(*_UPDATE, "qualifies AS guessed")
-    return guess.join(holdings.drop("left_with"), ["product_id", "block"]), starts
 
-
-def _sweep(guess: DataFrame, starts: Mapping[int, Totals], factor: Decimal) -> DataFrame:
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in guess.dtypes), _DECISION])
-    in_order = guess.repartition("block").sortWithinPartitions("block", "seq")
+def _sweep(active: DataFrame, starts: Mapping[int, Totals], factor: Decimal) -> DataFrame:
+    active = active.select(sorted(active.columns))
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in active.dtypes), _DECISION])
+    in_order = active.repartition("block").sortWithinPartitions("block", "seq")
     return in_order.mapInArrow(_walker(starts, factor), schema)
 
 
 def _walker(
     starts: Mapping[int, Totals], factor: Decimal
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that walks sorted blocks, in whole cents.
+    """The task that walks sorted blocks in whole cents, from one high price to the next.
 
     It closes over plain numbers only, so executors need not have this package installed.
     """
@@ -158,31 +208,45 @@ def _walker(
         pesos = (abs(cents) + 50 * receipts) // (100 * receipts)
         return pesos if cents >= 0 else -pesos
 
+    def next_high(prices: np.ndarray, start: int, met: int | None) -> int | None:
+        """The first place from ``start`` above the threshold, searched in growing strides."""
+        stride = 64
+        while met is not None and start < len(prices):
+            is_high = prices[start : start + stride] > 100 * met * numerator // denominator
+            if is_high.any():
+                return start + int(is_high.argmax())
+            start, stride = start + stride, 2 * stride
+        return None
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_block = None
         for batch in batches:
-            before, after = [], []
-            needed = batch.select(["block", "product_id", "unit_price", "units", "held"])
-            for block, product, unit_price, units, held in zip(*needed.to_pydict().values()):
+            prices, places, before, after = batch["cents"].to_numpy(), [], [], []
+            details = [batch[name] for name in ("product_id", "units", "held", "overflows")]
+            runs = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)
+            for block, place, size in zip(*runs):
                 if block != current_block:
                     current_block, restated = block, {}
                     cents, selling, receipts = openings[block]
-                met, price = average(cents, selling, receipts), int(unit_price * 100)
-                if met is None or price * denominator <= 100 * met * numerator:
-                    before.append(None)
-                    after.append(None)
-                    continue
-                old = restated.get(product, None if held is None else int(held * 100))
-                new = restated[product] = None if units is None else price * int(units)
-                cents += (new or 0) - (old or 0)
-                selling += (new is not None) - (old is not None)
-                before.append(met)
-                after.append(average(cents, selling, receipts))
-            met_averages = pa.array(before, pa.decimal128(28, 2))
+                    met = average(cents, selling, receipts)
+                own = prices[: place + size]
+                while (place := next_high(own, place, met)) is not None:
+                    product, units, held, overflows = (column[place].as_py() for column in details)
+                    before.append(met)
+                    if not overflows:
+                        old = restated.get(product, None if held is None else int(held * 100))
+                        new = None if units is None else int(own[place]) * int(units)
+                        restated[product] = new
+                        cents += (new or 0) - (old or 0)
+                        selling += (new is not None) - (old is not None)
+                        met = average(cents, selling, receipts)
+                    after.append(met)
+                    places.append(place)
+                    place += 1
             yield (
-                batch.append_column("qualifies", met_averages.is_valid())
-                .append_column("average_before", met_averages)
-                .append_column("average_after", pa.array(after, met_averages.type))
+                batch.take(pa.array(places, pa.int64()))
+                .append_column("average_before", pa.array(before, pa.decimal128(28, 2)))
+                .append_column("average_after", pa.array(after, pa.decimal128(28, 2)))
             )
 
     return walk

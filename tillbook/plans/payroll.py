@@ -5,7 +5,7 @@ gated on health plan.
 to the pay. Payslips, errors and what-if reports are all read off that trace.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -24,7 +24,7 @@ INPUTS = ("receipts", "receipt_lines", "employees", "seniority_bands", "educatio
 
 _RUN_FIELDS = (
     "run_no: int, run_id: string, year: int, month: int, "
-    "sales_year: int, average_receipt: decimal(28,2)"
+    "sales_year: bigint, average_receipt: decimal(28,2)"
 )
 
 
@@ -53,14 +53,17 @@ def sales_standing(
     """
     years = {year for run in runs for year in (run.sales_year, run.average_year)}
     yearly = materialize(sales.yearly_employee_sales(receipts, lines, years))
-    return standing_from_totals(employees, yearly, runs)
+    averages = sales.collect_averages(yearly, "sales_year")
+    return standing_from_totals(employees, yearly, runs, averages)
 
 
 def standing_from_totals(
-    employees: DataFrame, yearly: DataFrame, runs: Sequence[PayRun]
+    employees: DataFrame,
+    yearly: DataFrame,
+    runs: Sequence[PayRun],
+    averages: Mapping[int, Decimal | None],
 ) -> DataFrame:
-    """:func:`sales_standing` from stored yearly sales. ``run_no`` is the place in ``runs``."""
-    averages = sales.collect_averages(yearly, "sales_year")
+    """:func:`sales_standing` from yearly sales and averages. ``run_no`` is the place in ``runs``."""
     settings = [
         {
             "run_no": number,

@@ -4,9 +4,11 @@ A price update *qualifies* if it is strictly above a multiple of last year's ave
 The rewrite moves that average, so updates are decided in order. No decision rereads the lines:
 they are reduced to a :class:`SalesLedger`, the updates are decided against the ledger, and the
 lines are rewritten once, with each product's last qualifying price.
+
+An update that would give some line a total too large for its column is rejected as ``OVERFLOW``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
 
@@ -14,16 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import KeyRange, fits_broadcast, join_lookup
 from tillbook.operators.running import last_before, running
 from tillbook.plans import catalog, sales
 from tillbook.plans.feedback import Qualifying, Totals, decide_in_order
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import MONEY, TOTAL
 from tillbook.session import concurrently, materialize
+from tillbook.settings import SLICE_ROWS
 from tillbook.sources.tables import Source, load_tables
 
 INPUTS = ("receipts", "receipt_lines", "products", "product_changes")
+NEW_TOTAL = f"CAST(quantity * new_price AS {MONEY})"
+REPRICINGS = (
+    f"seq bigint, product_id bigint, unit_price {MONEY}, lines_repriced bigint, "
+    f"average_before {TOTAL}, average_after {TOTAL}"
+)
+
+_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -47,36 +57,38 @@ class SalesLedger:
 
     Attributes:
         products: One row per ``product_id``, null included. ``line_count`` counts its lines of
-            any year. ``units`` and ``sales`` sum its pairs of the sales year, and are null if
-            there is nothing to add.
-        size: The number of those rows.
+            any year, and ``max_quantity`` is their largest quantity, ignoring signs. ``units`` and
+            ``sales`` sum its pairs of the sales year, and are null if there is nothing to add.
+        size: At most how many of those rows there are.
         totals: The figures behind the average receipt.
-        average: The average receipt.
     """
 
     products: DataFrame
     size: int
     totals: Totals
-    average: Decimal | None
 
     @classmethod
     def build(cls, receipts: DataFrame, lines: DataFrame, as_of: date) -> "SalesLedger":
-        """Reduce the lines, with the year before ``as_of`` as the sales year.
+        """Reduce the lines in two passes, with the year before ``as_of`` as the sales year.
 
-        Only the lines of that year are joined to receipts; the others are merely counted.
+        One pass counts all lines. The other joins only those of that year to their receipts.
         """
         of_year = sales.prior_year_receipts(receipts, as_of.year).select("receipt_id")
 
         def per_product() -> DataFrame:
-            sold = sales.weighted_lines(of_year, lines).selectExpr(
-                "product_id", "quantity * copies AS units", "line_total * copies AS sales"
-            )
-            counted = lines.selectExpr("product_id", "true AS counted")
+            ids = KeyRange.of(of_year, "receipt_id")
+            counted, sizes = lines.selectExpr("product_id", "1L AS lines", "quantity"), None
+            if not fits_broadcast(of_year, ids.rows):
+                counted, sizes = _count_lines(lines)
+            folded = sales.fold_copies(of_year)
+            sold = join_lookup(ids.prune(lines), folded, "receipt_id", "inner", ids.rows, sizes)
             return materialize(
-                sold.unionByName(counted, allowMissingColumns=True)
+                sold.selectExpr("product_id", "quantity * copies units", "line_total * copies sales")
+                .unionByName(counted, allowMissingColumns=True)
                 .groupBy("product_id")
                 .agg(
-                    F.expr("count(counted) AS line_count"),
+                    F.expr("sum(lines) AS line_count"),
+                    F.expr("max(abs(quantity)) AS max_quantity"),
                     F.expr("CAST(sum(units) AS DECIMAL(22,0)) AS units"),
                     money.total_or_null("sales").alias("sales"),
                 )
@@ -87,15 +99,17 @@ class SalesLedger:
     @classmethod
     def of(cls, products: DataFrame, receipt_count: int) -> "SalesLedger":
         """The ledger with these stored ``products`` rows."""
-        summary = products.selectExpr(
-            "count(*) AS size",
-            "sum(sales) AS total_sales",
-            "count(sales) AS selling",
-            f"{receipt_count}L AS receipt_count",
-        )
-        row = sales.with_average(summary).first()
-        totals = Totals(row.total_sales or Decimal(0), row.selling, receipt_count)
-        return cls(products, row.size, totals, row.average_receipt)
+        size, total, selling = products.selectExpr("count(*)", "sum(sales)", "count(sales)").first()
+        return cls(products, size, Totals(total or Decimal(0), selling, receipt_count))
+
+    @property
+    def average(self) -> Decimal | None:
+        """The average receipt: 0 without receipts, otherwise null if they have no sales."""
+        total, receipts = self.totals.sales, self.totals.receipts
+        if not receipts:
+            return Decimal(0)
+        pesos = (int(abs(total) * 100) + 50 * receipts) // (100 * receipts)
+        return Decimal(pesos if total >= 0 else -pesos) if self.totals.selling else None
 
 
 @dataclass(frozen=True)
@@ -112,14 +126,37 @@ class Repricing:
     ledger: SalesLedger
     qualifying: Qualifying
 
-    def ledger_after(self) -> DataFrame:
-        """The ledger's ``products`` rows after the last update."""
-        restated = f"IF(new_price IS NULL, sales, CAST(units * new_price AS {TOTAL})) AS sales"
-        prices = _final_prices(self.qualifying)
-        return self.ledger.products.join(prices, "product_id", "left").selectExpr(
-            "product_id", "line_count", "units", restated
+    def restated(self) -> DataFrame:
+        """The ledger rows of the repriced products after the last update, with ``old_sales``."""
+        return self.ledger.products.join(final_prices(self.qualifying), "product_id").selectExpr(
+            *self.ledger.products.drop("sales").columns,
+            f"CAST(units * new_price AS {TOTAL}) AS sales",
+            "sales AS old_sales",
         )
 
+    def totals_after(self, restated: DataFrame) -> Totals:
+        """The ledger's totals after the last update, given its :meth:`restated` rows."""
+        before = self.ledger.totals
+        gained, selling = restated.agg(
+            money.total("coalesce(sales, 0) - coalesce(old_sales, 0)"),
+            F.expr("count(sales) - count(old_sales)"),
+        ).first()
+        return Totals(before.sales + gained, before.selling + selling, before.receipts)
+
+    def ledger_after(self) -> SalesLedger:
+        """The whole ledger after the last update."""
+        others = self.ledger.products.join(final_prices(self.qualifying), "product_id", "left_anti")
+        products = materialize(others.unionByName(self.restated().drop("old_sales")))
+        return SalesLedger.of(products, self.ledger.totals.receipts)
+
+    def with_overflows(self, guarded: DataFrame) -> DataFrame:
+        """The guarded changes, with the status ``OVERFLOW`` for the updates that were set aside."""
+        if self.qualifying.overflowing is None:
+            return guarded
+        set_aside = self.qualifying.overflowing.selectExpr("seq", "'OVERFLOW' AS reason")
+        marked = guarded.join(set_aside, "seq", "left")
+        return marked.withColumn("status", F.coalesce("reason", "status")).select(*guarded.columns)
+
     def verdicts(self) -> DataFrame:
         """Every update, with the average that it met and left, and whether it ``qualifies``."""
         effects = self.qualifying.rows.selectExpr(
@@ -159,7 +196,8 @@ def decide_updates(
     qualifying = decide(priced.where(_exceeds(_amount(floor), rules)))
     if qualifying.lowest_average is not None and qualifying.lowest_average < floor:
         qualifying = decide(priced)
-    return Repricing(updates, ledger, qualifying)
+    line_counts = ledger.products.select("product_id", "line_count")
+    return Repricing(updates, ledger, replace(qualifying, line_counts=line_counts))
 
 
 def decide_feed(
@@ -171,7 +209,8 @@ def decide_feed(
         lambda: materialize(catalog.guard_changes(tables.products, tables.product_changes, rules)),
         lambda: SalesLedger.build(tables.receipts, tables.receipt_lines, as_of),
     )
-    return guarded, decide_updates(catalog.price_updates(guarded), ledger, rules)
+    decided = decide_updates(catalog.price_updates(guarded), ledger, rules)
+    return decided.with_overflows(guarded), decided
 
 
 def revise_all_prices(
@@ -188,11 +227,11 @@ def revise_all_prices(
 
 def with_new_totals(lines: DataFrame, qualifying: Qualifying) -> DataFrame:
     """Add to each line whether it is ``repriced``, and its ``new_total`` either way."""
-    prices = _final_prices(qualifying)
-    return join_lookup(lines, prices, "product_id", "left", qualifying.count).selectExpr(
+    prices, sizes = final_prices(qualifying), qualifying.line_counts
+    return join_lookup(lines, prices, "product_id", "left", qualifying.count, sizes).selectExpr(
         *lines.columns,
         "new_price IS NOT NULL AS repriced",
-        f"IF(repriced, CAST(quantity * new_price AS {MONEY}), line_total) AS new_total",
+        f"IF(repriced, {NEW_TOTAL}, line_total) AS new_total",
     )
 
 
@@ -223,10 +262,29 @@ def repriced_line_counts(lines: DataFrame, flagged: DataFrame) -> DataFrame:
     )
 
 
-def _final_prices(qualifying: Qualifying) -> DataFrame:
+def final_prices(qualifying: Qualifying) -> DataFrame:
+    """Each repriced ``product_id`` with its ``new_price``, that of its last qualifying update."""
     return qualifying.rows.groupBy("product_id").agg(F.expr("max_by(unit_price, seq) AS new_price"))
 
 
+def _count_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """In one pass, each product's ``lines`` and largest ``quantity``, and the sizes of receipts.
+
+    The sizes are scaled up from a sample, which is enough to tell which receipts to salt.
+    """
+    stride = max(SLICE_ROWS.of(lines.sparkSession) // _SAMPLES_PER_SLICE, 1)
+    counts = materialize(
+        lines.selectExpr("*", f"rand(0) < 1 / {stride} AS drawn")
+        .selectExpr("*", "explode(IF(drawn, array(false, true), array(false))) AS is_sample")
+        .groupBy("is_sample", F.expr("IF(is_sample, receipt_id, product_id) AS id"))
+        .agg(F.expr("count(*) AS lines"), F.expr("max(abs(quantity)) AS quantity"))
+    )
+    return (
+        counts.where("NOT is_sample").selectExpr("id AS product_id", "lines", "quantity"),
+        counts.where("is_sample").selectExpr("id", f"lines * {stride}"),
+    )
+
+
 def _exceeds(average: Column, rules: Rules) -> Column:
     return F.coalesce(F.col("unit_price") > average * rules.price_factor, F.lit(False))
 

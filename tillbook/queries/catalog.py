@@ -1,10 +1,13 @@
 """Queries on product changes and the repricing rule."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import catalog as jobs
+from tillbook.jobs.statements import Statement, run_statements
 from tillbook.plans import catalog, payroll, repricing, sales
 from tillbook.queries.defaults import RUN, new_warehouse, read
 from tillbook.reports import catalog as reports
@@ -13,6 +16,21 @@ from tillbook.rules import DEFAULT_RULES, PayRun, Rules
 from tillbook.sources.tables import Folder, checked
 
 _FEED = ("products", "product_changes")
+_NEVER_SOLD = """NOT EXISTS (
+    SELECT * FROM (SELECT DISTINCT product_id AS sold FROM receipt_lines) WHERE sold = product_id
+)"""
+
+# A clean-up that is tried on a Monday and again on the Saturday, then two price changes.
+STATEMENTS = (
+    Statement("DELETE", datetime(2024, 6, 17), _NEVER_SOLD),
+    Statement("INSERT", datetime(2024, 6, 17), values={"product_id": "33", "unit_price": "1000"}),
+    Statement("DELETE", datetime(2024, 6, 22), _NEVER_SOLD),
+    Statement("INSERT", datetime(2024, 6, 22), values={"product_id": "33", "unit_price": "1000"}),
+    Statement("UPDATE", datetime(2024, 6, 24), "unit_price <= 1000", {"unit_price": "1000"}),
+    Statement(
+        "UPDATE", datetime(2024, 6, 24), "unit_price >= 10000", {"unit_price": "unit_price + 1000"}
+    ),
+)
 
 
 def flag_weekdays(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -136,6 +154,17 @@ def bulk_price_revision(
     return jobs.revise_prices(source, new_warehouse(spark), run.as_of, rise_pct, rules)
 
 
+def run_product_statements(
+    spark: SparkSession,
+    location: str,
+    statements: Sequence[Statement] = STATEMENTS,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """What conditional inserts, updates and deletes do to each product under both rules."""
+    source, warehouse = Folder(spark, location), new_warehouse(spark)
+    return run_statements(source, warehouse, statements, "statements-1", rules)
+
+
 def payroll_after_repricing(
     spark: SparkSession, location: str, run: PayRun = RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,6 +1,12 @@
 """The catalog and repricing queries in DuckDB SQL, over views named like the tables."""
 
-from tillbook.queries.payroll_sql import PAYROLL_ERROR_LOG, PAYROLL_TRACE, RUN_PAYROLL
+from tillbook.queries.payroll_sql import (
+    COMPUTE_PAYROLL,
+    PAYROLL_ERROR_LOG,
+    PAYROLL_QUARANTINE,
+    PAYROLL_TRACE,
+    RUN_PAYROLL,
+)
 from tillbook.queries.sales_sql import (
     AVERAGE,
     LINES_PER_PRODUCT,
@@ -261,3 +267,72 @@ SELECT 'rejected_changes', count(*), NULL FROM ({GUARDED}) WHERE status != 'APPL
 UNION ALL
 SELECT 'receipt_lines', count(*), {total_of("line_total")} FROM ({REPRICE_LINES})
 """
+
+
+def _close(month: int) -> str:
+    """The tables after a close of 2024, from those of the month before and the feed so far."""
+    later = f"SELECT min(seq) FROM product_changes WHERE changed_at >= '2024-{month + 1:02d}-01'"
+    on_feed = f"WITH product_changes AS (FROM feed_{month})"
+    on_lines = f"WITH receipt_lines AS (FROM lines_{month - 1})"
+    return f"""
+feed_{month} AS MATERIALIZED (FROM product_changes WHERE (seq >= ({later})) IS NOT TRUE),
+lines_{month} AS MATERIALIZED ({on_feed} FROM ({REPRICE_LINES})),
+payslips_{month} AS MATERIALIZED (
+    {on_lines} SELECT * REPLACE ({month} AS month)
+    FROM ({COMPUTE_PAYROLL}) ANTI JOIN ({PAYROLL_QUARANTINE}) USING (employee_id)
+), paid_{month} AS MATERIALIZED (
+    FROM payslips_{month} UNION ALL
+    FROM paid_{month - 1} ANTI JOIN payslips_{month} USING (month, year, employee_id)
+), logged_{month} AS MATERIALIZED (
+    {on_lines} SELECT count(*) - (SELECT count(*) FROM error_log) + (FROM logged_{month - 1})
+    FROM ({PAYROLL_ERROR_LOG})
+), totals_{month} (output_name, row_count, amount) AS (
+    {on_feed}
+    SELECT 'payroll', count(*), {total_of("gross_pay")} FROM paid_{month}
+    UNION ALL
+    SELECT 'seller_report', count(*), {total_of("gross_pay")}
+    FROM paid_{month} JOIN employees USING (employee_id) WHERE employee_type = 5
+    UNION ALL
+    SELECT 'error_log', *, NULL FROM logged_{month}
+    UNION ALL
+    SELECT 'products', count(*), {total_of("unit_price")} FROM ({APPLY_PRODUCT_CHANGES})
+    UNION ALL
+    SELECT 'rejected_changes', count(*), NULL FROM ({GUARDED}) WHERE status != 'APPLIED'
+    UNION ALL
+    SELECT 'receipt_lines', count(*), {total_of("line_total")} FROM lines_{month}
+)"""
+
+
+CONSECUTIVE_CLOSES = f"""
+WITH lines_4 AS (FROM receipt_lines), paid_4 AS (FROM payroll),
+logged_4 AS (SELECT count(*) FROM error_log), {_close(5)}, {_close(6)}, {_close(7)}
+SELECT 5 AS close_month, * FROM totals_5
+UNION ALL SELECT 6, * FROM totals_6
+UNION ALL SELECT 7, * FROM totals_7
+"""
+
+RUN_PRODUCT_STATEMENTS = f"""
+WITH unsold AS (FROM products ANTI JOIN receipt_lines USING (product_id)),
+sold AS (FROM products SEMI JOIN receipt_lines USING (product_id)),
+listed AS (FROM sold UNION ALL SELECT 33, NULL, 1000 WHERE 33 NOT IN (SELECT product_id FROM sold)),
+floors AS (
+    SELECT product_id AS seq, product_id, 1000::DECIMAL(18,2) AS unit_price
+    FROM listed WHERE listed.unit_price <= 1000
+), rises AS (
+    SELECT product_id AS seq, product_id, unit_price + 1000 AS unit_price
+    FROM listed WHERE listed.unit_price >= 10000
+), floored AS MATERIALIZED ({_decided_in_order("FROM floors")}),
+floored_lines AS MATERIALIZED (
+    SELECT receipt_id, product_id, quantity,
+           IF(qualifies, quantity::DECIMAL(20,0) * 1000, line_total)::DECIMAL(18,2) AS line_total
+    FROM receipt_lines LEFT JOIN floored USING (product_id)
+), raised AS (WITH receipt_lines AS (FROM floored_lines) FROM ({_decided_in_order("FROM rises")}))
+SELECT statement_no, product_id, 'APPLIED' AS status, NULL::INT AS error_code,
+       unit_price::DECIMAL(18,2) AS unit_price, average_before, qualifies, lines_repriced
+FROM (SELECT 5 AS statement_no, * FROM floored UNION ALL SELECT 6, * FROM raised)
+UNION ALL SELECT 1, product_id, 'BLOCKED', -20500, NULL, NULL, NULL, NULL FROM unsold
+UNION ALL SELECT 2, 33, 'BLOCKED', -20501, 1000, NULL, NULL, NULL
+UNION ALL SELECT 3, product_id, 'APPLIED', NULL, NULL, NULL, NULL, NULL FROM unsold
+UNION ALL SELECT 4, 33, IF(33 IN (SELECT product_id FROM sold), 'DUPLICATE_KEY', 'APPLIED'),
+                 NULL, 1000, NULL, NULL, NULL
+"""

@@ -1,11 +1,13 @@
 """Queries that compute, run and explain payroll."""
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import close, drill
+from tillbook.jobs import close, drill, retry
 from tillbook.jobs import payroll as job
 from tillbook.operators import lookups
 from tillbook.plans import errors, payroll
@@ -14,11 +16,16 @@ from tillbook.queries.defaults import RUN, new_warehouse, read
 from tillbook.reports import audits, payslips, what_if
 from tillbook.rules import DEFAULT_RULES, PayRun, Rules
 from tillbook.schemas import PAYSLIP_AMOUNTS, columns
-from tillbook.sources.tables import Folder
+from tillbook.sources.tables import Folder, checked
 
 SCENARIO_SHARES = tuple(map(Decimal, ["0.10", "0.17", "0.25", "0.50"]))
 SCENARIO_ANCHORS = (2024, 2025, 2026)
 BUDGET_PCTS = tuple(map(Decimal, ["0.25", "0.5", "1"]))
+RETRY = PayRun(year=2024, month=5, as_of=RUN.as_of, run_id="retry-1")
+CLOSES = tuple(
+    PayRun(2024, month, date(2024, month, last_day), f"close-{month}")
+    for month, last_day in [(5, 31), (6, 30), (7, 31)]
+)
 
 
 def compute_payroll(
@@ -115,14 +122,45 @@ def payroll_backfill(spark: SparkSession, location: str, rules: Rules = DEFAULT_
 def payroll_back_pay(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What each payslip redone by the listed calls is owed, or was overpaid."""
     redone = payroll_backfill(spark, location, rules).where("last_run_id IS NOT NULL")
-    return payslips.back_pay(*read(spark, location, "payroll"), redone)
+    paid, employees = read(spark, location, "payroll", "employees")
+    return payslips.back_pay(paid, redone, employees)
+
+
+def retry_logged_errors(
+    spark: SparkSession,
+    location: str,
+    earlier_run_id: str = "2024-05-a",
+    retry_run: PayRun = RETRY,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Whose errors of an earlier run are resolved when they are paid again from today's tables."""
+    source, warehouse = Folder(spark, location), new_warehouse(spark)
+    return retry.retry_logged_errors(source, warehouse, earlier_run_id, retry_run, rules)
 
 
 def month_end_close(
     spark: SparkSession, location: str, run: PayRun = RUN, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The control totals of payroll, the seller report and the product changes, run in turn."""
-    return close.month_end_close(Folder(spark, location), new_warehouse(spark), run, rules)
+    source, warehouse = Folder(spark, location), new_warehouse(spark)
+    return close.month_end_close(source, warehouse, run, rules, whole_feed=True)
+
+
+def consecutive_closes(
+    spark: SparkSession,
+    location: str,
+    closes: Sequence[PayRun] = CLOSES,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The control totals after each of several closes, each going on from the one before."""
+    source, warehouse = checked(Folder(spark, location), *close.INPUTS), new_warehouse(spark)
+    totals = [
+        close.month_end_close(source, warehouse, run, rules).selectExpr(
+            f"{run.month:d} AS close_month", "*"
+        )
+        for run in closes
+    ]
+    return reduce(DataFrame.union, totals)
 
 
 def payroll_rule_scenarios(

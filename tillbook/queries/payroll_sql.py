@@ -185,10 +185,41 @@ SELECT *, NULL FROM payroll ANTI JOIN winners USING (month, year, employee_id)
 """
 
 PAYROLL_BACK_PAY = f"""
-SELECT year, month, employee_id, redone.gross_pay AS gross_due, payroll.gross_pay AS gross_paid,
-       (gross_due - coalesce(gross_paid, 0))::DECIMAL(18,2) AS back_pay
-FROM ({PAYROLL_BACKFILL}) redone LEFT JOIN payroll USING (year, month, employee_id)
-WHERE back_pay != 0
+SELECT year, month, employee_id, gross_due, gross_paid,
+       IF(status = 'BEFORE_HIRE', NULL, gross_due - coalesce(gross_paid, 0))::DECIMAL(28,2)
+           AS back_pay,
+       status
+FROM (
+    SELECT year, month, employee_id, redone.gross_pay AS gross_due, payroll.gross_pay AS gross_paid,
+           CASE WHEN year::BIGINT * 12 + month < year(hire_date) * 12 + month(hire_date)
+                    THEN 'BEFORE_HIRE'
+                WHEN gross_due IS NULL THEN 'AMOUNT_UNKNOWN'
+                ELSE ['OVERPAID', 'EVEN', 'OWED'][2 + sign(gross_due - coalesce(gross_paid, 0))]
+           END AS status
+    FROM ({PAYROLL_BACKFILL}) redone
+    LEFT JOIN payroll USING (year, month, employee_id)
+    LEFT JOIN employees USING (employee_id)
+)
+WHERE gross_due IS DISTINCT FROM gross_paid
+"""
+
+RETRY_LOGGED_ERRORS = f"""
+WITH affected AS (
+    SELECT employee_id, count(*) AS old_errors FROM error_log
+    WHERE run_id = '2024-05-a' AND employee_id IS NOT NULL GROUP BY employee_id
+), redone AS (
+    SELECT employee_id, gross_pay, {_STORABLE} AS storable FROM ({COMPUTE_PAYROLL})
+), failed AS (
+    SELECT employee_id, count(*) AS lookups FROM ({LOOKUP_ERRORS}) GROUP BY employee_id
+)
+SELECT employee_id, old_errors, coalesce(lookups, 0) + IF(NOT storable, 1, 0) AS new_errors,
+       CASE WHEN storable IS NULL THEN 'NOT_EMPLOYED' WHEN NOT storable THEN 'SKIPPED'
+            WHEN new_errors > 0 THEN 'STILL_FAILING' ELSE 'RESOLVED' END AS outcome,
+       may.gross_pay AS gross_before, IF(storable, redone.gross_pay, may.gross_pay) AS gross_after
+FROM affected
+LEFT JOIN redone USING (employee_id)
+LEFT JOIN failed USING (employee_id)
+LEFT JOIN (FROM payroll WHERE year = 2024 AND month = 5) may USING (employee_id)
 """
 
 PAYROLL_RULE_SCENARIOS = f"""

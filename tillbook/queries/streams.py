@@ -1,6 +1,7 @@
 """Queries that replay a stored table through a streaming job and return what the job stored.
 
-The job is stopped after each delivery and resumed from its checkpoint for the next.
+The job is stopped after each delivery and resumed from its checkpoint for the next. Once all
+are in, the amendments that it has gathered are written into its tables.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from tillbook.queries.defaults import RUN, new_warehouse, read
 from tillbook.rules import DEFAULT_RULES, PayRun, Rules
 from tillbook.schemas import columns
 from tillbook.session import concurrently, scratch_location
+from tillbook.sources.keyed import settle
 from tillbook.sources.tables import Folder
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import changes, payroll, repricing, sales
@@ -28,7 +30,7 @@ def guard_change_stream(
     _replay(spark, location, product_changes="seq").drain(
         lambda feed: changes.guard_change_stream(feed, source, warehouse, rules)
     )
-    return warehouse.read("products")
+    return _settled(warehouse, "products")
 
 
 def late_change_stream(
@@ -39,7 +41,7 @@ def late_change_stream(
     _replay(spark, location, product_changes="batch_no").drain(
         lambda feed: changes.guard_change_stream(feed, source, warehouse, rules, by_delivery=True)
     )
-    outcomes = warehouse.read("change_outcomes")
+    outcomes = _settled(warehouse, "change_outcomes")
     return outcomes.selectExpr("seq", "batch_no", "product_id", "op", "status", "error_code")
 
 
@@ -50,7 +52,7 @@ def reprice_stream(
     warehouse = new_warehouse(spark)
     repricer = _repricer(Folder(spark, location), warehouse, run, rules)
     _replay(spark, location, product_changes="seq").drain(repricer)
-    return warehouse.read("receipt_lines")
+    return _settled(warehouse, "receipt_lines")
 
 
 def payroll_during_repricing(
@@ -99,7 +101,7 @@ def employee_sales_stream(spark: SparkSession, location: str) -> DataFrame:
     _replay(spark, location, receipt_lines="receipt_id").drain(
         lambda feed: sales.employee_sales_stream(feed, source, warehouse)
     )
-    return warehouse.read("employee_sales").drop("total_sales")
+    return _settled(warehouse, "employee_sales").drop("total_sales")
 
 
 def average_receipt_stream(spark: SparkSession, location: str) -> DataFrame:
@@ -108,7 +110,7 @@ def average_receipt_stream(spark: SparkSession, location: str) -> DataFrame:
     _replay(spark, location, receipts="employee_id", receipt_lines="receipt_id").drain(
         lambda receipts, lines: sales.average_receipt_stream(receipts, lines, warehouse)
     )
-    return warehouse.read("yearly_sales")
+    return _settled(warehouse, "yearly_sales")
 
 
 def payroll_refresh_stream(
@@ -119,7 +121,7 @@ def payroll_refresh_stream(
     _replay(spark, location, employee_entries="entry_id").drain(
         lambda feed: payroll.payroll_refresh_stream(feed, source, warehouse, run, rules)
     )
-    return warehouse.read("payroll_draft").selectExpr(*columns("payroll"))
+    return _settled(warehouse, "payroll_draft").selectExpr(*columns("payroll"))
 
 
 def _replay(spark: SparkSession, location: str, **arrival_order: str) -> Replay:
@@ -129,6 +131,11 @@ def _replay(spark: SparkSession, location: str, **arrival_order: str) -> Replay:
     return Replay(spark, scratch_location(spark, "replay"), deliveries)
 
 
+def _settled(warehouse: Warehouse, table: str) -> DataFrame:
+    settle(warehouse)
+    return warehouse.read(table)
+
+
 def _repricer(
     source: Folder, warehouse: Warehouse, run: PayRun, rules: Rules
 ) -> Callable[[DataFrame], StreamingQuery]:

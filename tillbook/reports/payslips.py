@@ -163,15 +163,32 @@ def gaps(payroll: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def back_pay(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The payslips whose gross pay differs between two states of the payroll, and what is owed.
+def back_pay(before: DataFrame, after: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every payslip whose gross pay differs between two states of the payroll, with a ``status``.
 
-    A payslip that was missing or had no amount counts as nothing paid.
+    ``BEFORE_HIRE`` is a month before the one in which the person was hired, and ``AMOUNT_UNKNOWN``
+    a payslip that now has no gross pay. Neither has a ``back_pay``. Otherwise that is what is due
+    less what was paid, a missing payslip or amount counting as nothing, and the payslip is
+    ``OWED``, ``OVERPAID`` or ``EVEN``.
     """
     paid = before.selectExpr(*PAYSLIP_KEY, "gross_pay AS gross_paid")
+    hired = dates.month_number("year(hire_date)", "month(hire_date)")
+    owed = "gross_due - coalesce(gross_paid, 0)"
     return (
         after.selectExpr(*PAYSLIP_KEY, "gross_pay AS gross_due")
         .join(paid, PAYSLIP_KEY, "left")
-        .selectExpr("*", f"CAST(gross_due - coalesce(gross_paid, 0) AS {MONEY}) AS back_pay")
-        .where("back_pay != 0")
+        .where("NOT gross_due <=> gross_paid")
+        .join(employees.select("employee_id", "hire_date"), "employee_id", "left")
+        .withColumn("before_hire", dates.month_number("year", "month") < hired)
+        .selectExpr(
+            *PAYSLIP_KEY,
+            "gross_due",
+            "gross_paid",
+            f"CAST(IF(before_hire, NULL, {owed}) AS {TOTAL}) AS back_pay",
+            f"""CASE WHEN before_hire THEN 'BEFORE_HIRE'
+                     WHEN gross_due IS NULL THEN 'AMOUNT_UNKNOWN'
+                     WHEN {owed} > 0 THEN 'OWED'
+                     WHEN {owed} < 0 THEN 'OVERPAID'
+                     ELSE 'EVEN' END AS status""",
+        )
     )

@@ -29,5 +29,5 @@ BROADCAST_ROWS = Setting("spark.tillbook.broadcastRows", 300_000)
 # The most rows of a rate table that become an expression instead of a join.
 INLINE_RATE_ROWS = Setting("spark.tillbook.inlineRateRows", 50)
 
-# The buckets of a table that a stream creates; 0 means one per core.
-BUCKETS = Setting("spark.tillbook.buckets", 0)
+# The rows in each key bucket of a table that a stream keeps.
+BUCKET_ROWS = Setting("spark.tillbook.bucketRows", 10_000_000)

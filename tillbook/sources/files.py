@@ -28,6 +28,19 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def folders(self, pattern: str) -> list[tuple[str, int]]:
+        """The last two parts of each folder that matches a glob pattern, with its time."""
+        return [
+            (f"{path.getParent().getName()}/{path.getName()}", found.getModificationTime())
+            for found in self._system.globStatus(self._path(pattern)) or ()
+            if found.isDirectory()
+            for path in [found.getPath()]
+        ]
+
+    def modified_at(self, path: str) -> int:
+        """When the file or folder was last changed, in milliseconds."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def make_folder(self, folder: str) -> None:
         """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))

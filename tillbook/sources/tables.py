@@ -106,9 +106,9 @@ def checked(source: Source, *tables: str) -> Frames:
     return Frames(**dict(zip(tables, load_tables(source, *tables), strict=True)))
 
 
-def require_columns(table: str, found: list[str]) -> None:
+def require_columns(table: str, found: list[str], origin: str | None = None) -> None:
     """Raise :class:`SchemaError` unless every declared column was found, in either case."""
     present = {name.lower() for name in found}
     missing = [name for name in TABLES[table] if name not in present]
     if missing:
-        raise SchemaError(f"{table} lacks the declared column {', '.join(missing)}")
+        raise SchemaError(f"{origin or table} lacks the declared column {', '.join(missing)}")

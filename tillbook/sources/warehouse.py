@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from tillbook.operators.mutations import upsert
 from tillbook.schemas import SchemaError
 from tillbook.session import concurrently
-from tillbook.settings import BUCKETS
+from tillbook.sources.amendments import Amendments, amendments_of
 from tillbook.sources.files import Files
 
 _PART = "part"
@@ -70,7 +70,19 @@ class Snapshot:
         return table in self.tables
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or only the given partitions of it."""
+        """The current rows of the table, or of the given partitions of it."""
+        rows, pending = self.read_files(table, partitions), self.amendments(table)
+        if pending is None:
+            return rows
+        return pending.fold(rows, self.read_files(amendments_of(table), partitions))
+
+    def amendments(self, table: str) -> Amendments | None:
+        """The changes to the table that have not been written into its files yet, if any."""
+        mark = self.marks.get(amendments_of(table))
+        return mark and Amendments(**mark)
+
+    def read_files(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as the table's own files have them, without any amendments."""
         if not self.has(table):
             raise ValueError(f"{self.location} has no table {table} at version {self.version}")
         stored = self.tables[table]
@@ -102,17 +114,11 @@ class Commit:
         """Create an empty table with the columns of a DDL ``schema``, unless it exists."""
         self._tables.setdefault(table, StoredTable(schema, partition_by))
 
-    def replace(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        *,
-        clustered: bool = False,
-    ) -> None:
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Start the table afresh with these rows."""
         self._tables[table] = StoredTable(rows.schema.toNullable().toDDL(), partition_by)
-        self.append(table, rows, clustered=clustered)
+        self._forget_amendments(table)
+        self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows without reading or rewriting any stored ones.
@@ -127,13 +133,15 @@ class Commit:
             raise SchemaError(f"{table} has the columns {stored.toDDL()}, not {rows.dtypes}")
         self._writes[table] = partial(self._write, table, rows, clustered)
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False
-    ) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, partitions: Collection[str]) -> None:
         """Put ``rows`` in place of the given partitions, and leave the others untouched."""
+        pending = self._tables.get(amendments_of(table), StoredTable("", None))
         for partition in partitions:
             self._tables[table].folders.pop(partition, None)
-        self.append(table, rows, clustered=clustered or len(partitions) == 1)
+            pending.folders.pop(partition, None)
+        if not pending.folders:
+            self._forget_amendments(table)
+        self.append(table, rows, clustered=len(partitions) == 1)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Merge rows, which are read several times, into a table partitioned by its key."""
@@ -152,6 +160,10 @@ class Commit:
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
         return json.dumps({"tables": tables, "marks": self._marks}, indent=1)
 
+    def _forget_amendments(self, table: str) -> None:
+        self._tables.pop(amendments_of(table), None)
+        self._marks.pop(amendments_of(table), None)
+
     def _write(self, table: str, rows: DataFrame, clustered: bool) -> None:
         stored = self._tables[table]
         folder = f"{table}/{uuid.uuid4().hex}"
@@ -183,9 +195,9 @@ class Warehouse:
             version = self._latest_version()
         if version == 0:
             return Snapshot(self.spark, self.location, 0, {}, {})
-        if not self.files.exists(_manifest_path(version)):
+        if not self.files.exists(manifest_path(version)):
             raise ValueError(f"{self.location} has no version {version}")
-        manifest = json.loads(self.files.read_text(_manifest_path(version)))
+        manifest = json.loads(self.files.read_text(manifest_path(version)))
         tables = {name: StoredTable(**stored) for name, stored in manifest["tables"].items()}
         return Snapshot(self.spark, self.location, version, tables, manifest["marks"])
 
@@ -213,7 +225,7 @@ class Warehouse:
     def publish(self, version: int, manifest: str) -> None:
         """Make a written commit visible."""
         try:
-            self.files.publish_text(_manifest_path(version), manifest)
+            self.files.publish_text(manifest_path(version), manifest)
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} already has version {version}") from error
         log.info("published version %d of %s", version, self.location)
@@ -223,11 +235,6 @@ class Warehouse:
         return int(latest.removesuffix(".json")) if latest else 0
 
 
-def hash_buckets(spark: SparkSession, column: str) -> str:
-    """A partitioning by key, by default with one bucket per core of the cluster."""
-    buckets = BUCKETS.of(spark) or spark.sparkContext.defaultParallelism
-    return f"pmod(xxhash64({column}), {buckets})"
-
-
-def _manifest_path(version: int) -> str:
+def manifest_path(version: int) -> str:
+    """Where a version's manifest lies within a warehouse."""
     return f"_versions/{version:08d}.json"

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.jobs.catalog import THROUGH_SEQ
 from tillbook.operators.joins import KeyRange
 from tillbook.operators.running import max_before, running
 from tillbook.plans import catalog
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import ddl
 from tillbook.session import concurrently, materialize
+from tillbook.sources.amendments import DELETED
+from tillbook.sources.keyed import Touched, amend, append_by_key, store_by_key, unseen
 from tillbook.sources.tables import Source, load_table
-from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
-from tillbook.streaming.sink import Touched, add_up, start_committing, unseen
-
-# The mark that holds the greatest seq judged so far.
-THROUGH_SEQ = "changes/through_seq"
+from tillbook.sources.warehouse import Commit, Warehouse
+from tillbook.streaming.sink import add_up, start_committing
 
 _OUTCOMES = f"{ddl('product_changes')}, status string, error_code int"
 _ACTIVITY = (
@@ -39,12 +39,16 @@ def guard_change_stream(
     no effect. With ``by_delivery``, arrival means ``batch_no``, so the outcomes stay the same
     when a backlog brings several deliveries in one micro-batch.
     """
+
+    def apply_batch(commit: Commit, batch: DataFrame) -> None:
+        put_outcomes(commit, *judge_batch(commit, batch, rules, by_delivery))
+
     return start_committing(
         changes,
         warehouse,
         "guard_changes",
         open_tables=lambda commit: open_catalog(commit, load_table(source, "products")),
-        apply_batch=lambda commit, batch: guard_batch(commit, batch, rules, by_delivery),
+        apply_batch=apply_batch,
         every=every,
     )
 
@@ -67,37 +71,39 @@ def change_activity_stream(
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         attempts = batch.selectExpr("seq", "changed_at", "op", "sets_price")
-        fresh = materialize(unseen(attempts, commit.base.read("counted_changes"), "seq"))
+        fresh = materialize(unseen(commit.base, "counted_changes", attempts, "seq"))
         counts = add_up(
             commit.base.read("change_activity"), _activity(fresh, rules), ["window_start"]
         )
-        commit.append("counted_changes", fresh.select("seq"))
+        append_by_key(commit, "counted_changes", fresh.select("seq"), "seq")
         commit.replace("change_activity", counts)
 
     return start_committing(changes, warehouse, "change_activity", open_tables, apply_batch, every)
 
 
 def open_catalog(commit: Commit, products: DataFrame) -> None:
-    """Put the starting state that :func:`guard_batch` works on into a commit."""
-    commit.replace("products", products, hash_buckets(products.sparkSession, "product_id"))
+    """Put the starting state that :func:`judge_batch` works on into a commit."""
+    store_by_key(commit, "products", products, "product_id")
     commit.ensure("change_outcomes", _OUTCOMES)
     commit.mark(THROUGH_SEQ, None)
 
 
-def guard_batch(commit: Commit, batch: DataFrame, rules: Rules, by_delivery: bool) -> DataFrame:
-    """Judge and apply the changes that are new in the batch, and return their outcomes."""
+def judge_batch(
+    commit: Commit, batch: DataFrame, rules: Rules, by_delivery: bool
+) -> tuple[Touched, DataFrame]:
+    """Judge the changes that are new in the batch; returns their products and their outcomes."""
     base = commit.base
     through = base.marks[THROUGH_SEQ]
     seqs, products = concurrently(
         base.spark,
         lambda: KeyRange.of(batch, "seq"),
-        lambda: Touched(commit, "products", batch, "product_id"),
+        lambda: Touched(base, "products", batch, "product_id"),
     )
 
     timely, late = batch, batch.limit(0)
     if seqs.rows and through is not None and seqs.low <= through:
         timely = batch.where(f"seq > {through}")
-        late = unseen(batch.where(f"seq <= {through}"), base.read("change_outcomes"), "seq")
+        late = unseen(base, "change_outcomes", batch.where(f"seq <= {through}"), "seq")
     if by_delivery:
         timely, overtaken = _split_overtaken(timely)
         late = late.unionByName(overtaken)
@@ -107,10 +113,19 @@ def guard_batch(commit: Commit, batch: DataFrame, rules: Rules, by_delivery: boo
         .drop("is_weekday")
         .unionByName(late.selectExpr("*", "'OUT_OF_ORDER' AS status"), allowMissingColumns=True)
     )
-    commit.append("change_outcomes", outcomes)
-    products.replace(catalog.apply_product_changes(products.rows, outcomes))
     commit.mark(THROUGH_SEQ, max({through, seqs.high} - {None}, default=None))
-    return outcomes
+    return products, outcomes
+
+
+def put_outcomes(commit: Commit, products: Touched, outcomes: DataFrame) -> None:
+    """Record judged changes, and amend the products that they really change."""
+    changed = (
+        catalog.before_and_after(products.rows, outcomes)
+        .where("NOT old <=> new")
+        .selectExpr("product_id", "new.*", f"new IS NULL AS {DELETED}")
+    )
+    append_by_key(commit, "change_outcomes", outcomes, "seq")
+    amend(commit, "products", changed, ["product_id"], products.batch_rows)
 
 
 def _split_overtaken(changes: DataFrame) -> tuple[DataFrame, DataFrame]:

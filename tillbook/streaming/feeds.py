@@ -3,22 +3,27 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.schemas import ddl
+from tillbook.schemas import columns, ddl
 from tillbook.session import concurrently
 from tillbook.sources.files import Files
 from tillbook.sources.tables import require_columns
 
+_ORIGIN = "_origin"
+
 
 def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive under ``inbox``, in the table's declared schema.
 
     A folder that is moved into the inbox whole ends up in one micro-batch. An inbox that holds
-    files of another table is refused, since they would read as rows of nulls.
+    files of another table is refused, since they would read as rows of nulls. Each row also
+    carries its origin, for :func:`checked_batch`.
     """
     try:
         require_columns(table, spark.read.parquet(inbox, recursiveFileLookup=True).columns)
@@ -26,7 +31,31 @@ def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
         still_empty = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
         if not still_empty:
             raise
-    return spark.readStream.schema(ddl(table)).option("recursiveFileLookup", "true").parquet(inbox)
+    stream = spark.readStream.schema(ddl(table)).parquet(inbox, recursiveFileLookup=True)
+    nulls = " + ".join(f"nvl2({name}, 0, {1 << bit})" for bit, name in enumerate(columns(table)))
+    origin = f"struct('{table}' AS table, _metadata.file_path AS file, {nulls} AS nulls)"
+    return stream.withColumn(_ORIGIN, F.expr(origin))
+
+
+def checked_batch(batch: DataFrame) -> DataFrame:
+    """A micro-batch without its rows' origins, once its files are known to have every column.
+
+    A missing column reads as nulls, which would erase prices. So a file in which some column is
+    null throughout is opened, and the batch is refused if the column is not there. Replacing the
+    file under its name lets the stream go on.
+    """
+    if _ORIGIN in batch.columns:
+        files = batch.select(f"{_ORIGIN}.*").groupBy("table", "file").agg(F.bit_and("nulls"))
+        for table, file, always_null in files.collect():
+            if always_null:
+                found = batch.sparkSession.read.parquet(unquote(file)).columns
+                require_columns(table, found, origin=file)
+    return without_origin(batch)
+
+
+def without_origin(feed: DataFrame) -> DataFrame:
+    """The feed with only its table's columns."""
+    return feed.drop(_ORIGIN)
 
 
 def by_range(rows: DataFrame, column: str, deliveries: int) -> list[DataFrame]:

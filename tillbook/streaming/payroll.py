@@ -1,19 +1,24 @@
 """Payroll beside the streams: a live draft, and a run on lines that are being repriced."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.jobs.payroll import run_payroll, step_mark
+from tillbook.jobs.catalog import THROUGH_SEQ
+from tillbook.jobs.payroll import LINES_PIN, run_payroll, step_mark
 from tillbook.operators.mutations import latest_per_key
 from tillbook.plans import entries, payroll, sales
 from tillbook.rules import DEFAULT_RULES, PayRun, Rules
 from tillbook.session import concurrently, materialize
+from tillbook.sources.keyed import Touched, amend, append_by_key, store_by_key, unseen
 from tillbook.sources.tables import Frames, Layered, Source
-from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
-from tillbook.streaming.changes import THROUGH_SEQ
-from tillbook.streaming.repricing import current_lines
-from tillbook.streaming.sink import Touched, start_committing, unseen
+from tillbook.sources.warehouse import Commit, Warehouse
+from tillbook.streaming.feeds import without_origin
+from tillbook.streaming.sink import start_committing
+
+_AVERAGE = "draft/average_receipt"
 
 
 def payroll_refresh_stream(
@@ -33,8 +38,8 @@ def payroll_refresh_stream(
     """
     tables = payroll.PayrollTables.load(source)
 
-    def draft_rows(people: DataFrame, yearly: DataFrame) -> DataFrame:
-        standing = payroll.standing_from_totals(people, yearly, [run])
+    def draft_rows(people: DataFrame, yearly: DataFrame, average: Decimal | None) -> DataFrame:
+        standing = payroll.standing_from_totals(people, yearly, [run], {run.average_year: average})
         trace = payroll.apply_pay_rules(standing, tables, rules)
         return payroll.payroll_rows(trace, *entries.ENTRY_ORDER)
 
@@ -46,26 +51,30 @@ def payroll_refresh_stream(
         staff = tables.employees.selectExpr(
             "*", "CAST(NULL AS TIMESTAMP_NTZ) AS entered_at", "CAST(NULL AS BIGINT) AS entry_id"
         )
-        buckets = hash_buckets(warehouse.spark, "employee_id")
-        commit.replace("draft_sales", yearly)
-        commit.replace("payroll_draft", draft_rows(staff, yearly), buckets)
-        commit.ensure("quarantined_entries", entries.type_entries(keyed).schema.toDDL())
+        average = sales.collect_averages(yearly, "sales_year")[run.average_year]
+        draft = materialize(draft_rows(staff, yearly, average))
+        store_by_key(commit, "draft_sales", yearly, "employee_id")
+        store_by_key(commit, "payroll_draft", draft, "employee_id")
+        commit.mark(_AVERAGE, None if average is None else str(average))
+        typed = entries.type_entries(without_origin(keyed))
+        commit.ensure("quarantined_entries", typed.schema.toDDL())
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         base = commit.base
         typed = materialize(entries.type_entries(batch))
         valid = entries.valid_entries(typed)
-        draft, refreshed, rejected = concurrently(
+        draft, yearly, rejected = concurrently(
             base.spark,
-            lambda: Touched(commit, "payroll_draft", valid, "employee_id"),
-            lambda: draft_rows(entries.winning_entries(valid), base.read("draft_sales")),
-            lambda: unseen(
-                entries.invalid_entries(typed), base.read("quarantined_entries"), "entry_id"
-            ),
+            lambda: Touched(base, "payroll_draft", valid, "employee_id"),
+            lambda: Touched(base, "draft_sales", valid, "employee_id").rows,
+            lambda: unseen(base, "quarantined_entries", entries.invalid_entries(typed), "entry_id"),
         )
+        average = base.marks[_AVERAGE] and Decimal(base.marks[_AVERAGE])
+        refreshed = draft_rows(entries.winning_entries(valid), yearly, average)
         contenders = draft.rows.unionByName(refreshed)
-        draft.replace(latest_per_key(contenders, ["employee_id"], entries.ENTRY_ORDER))
-        commit.append("quarantined_entries", rejected)
+        winners = latest_per_key(contenders, ["employee_id"], entries.ENTRY_ORDER)
+        amend(commit, "payroll_draft", winners, ["employee_id"], draft.batch_rows)
+        append_by_key(commit, "quarantined_entries", rejected, "entry_id")
 
     name = f"payroll_refresh_{run.year}_{run.month:02d}"
     return start_committing(keyed, warehouse, name, open_tables, apply_batch, every)
@@ -90,9 +99,9 @@ def run_payroll_on_snapshot(
     ``through_seq``, the last change that those lines had seen.
     """
     books = warehouse.snapshot()
-    pin, _ = step_mark(run, "lines_version")
+    pin, _ = step_mark(run, LINES_PIN)
     pinned = repriced.snapshot(books.marks.get(pin, version))
-    lines = Frames(receipt_lines=current_lines(pinned))
+    lines = Frames(receipt_lines=pinned.read("receipt_lines"))
     if pin not in books.marks:
         with warehouse.commit(books) as commit:
             commit.mark(pin, pinned.version)

@@ -1,50 +1,30 @@
 """The repricing rule over a stream of product changes.
 
-The average comes from a stored ``sales_ledger``, so no batch rescans the sales. The lines are
-stored in buckets by product, and only the buckets of repriced products are rewritten.
+No batch reads or writes a receipt line. The average comes from stored totals and from the rows
+that ``sales_ledger`` has for the batch's own products. New prices are stored as amendments to the
+lines, which every reader of the warehouse sees at once.
 """
 
 from datetime import date
-from typing import NamedTuple
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.joins import cluster_by, fits_broadcast
+from tillbook.plans import repricing
 from tillbook.plans.catalog import price_updates
-from tillbook.plans.feedback import Qualifying
-from tillbook.plans.repricing import SalesLedger, decide_updates, reprice_lines
+from tillbook.plans.feedback import Totals
+from tillbook.plans.repricing import SalesLedger
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.schemas import MONEY, TOTAL
-from tillbook.session import concurrently
+from tillbook.session import concurrently, materialize
+from tillbook.sources.keyed import Touched, amend, store_by_key
 from tillbook.sources.tables import Source, load_table, load_tables
-from tillbook.sources.warehouse import Commit, Snapshot, Warehouse, hash_buckets
-from tillbook.streaming.changes import THROUGH_SEQ, guard_batch, open_catalog
-from tillbook.streaming.sink import start_committing
+from tillbook.sources.warehouse import Commit, Snapshot, Warehouse
+from tillbook.streaming.changes import judge_batch, open_catalog, put_outcomes
+from tillbook.streaming.sink import REWRITE_EVERY, start_committing
 
-_RECEIPT_COUNT = "repricing/receipt_count"
+_TOTALS = "repricing/totals"
 _CLOCK_YEAR = "repricing/clock_year"
-_BACKLOG = "repricing/backlog"
-_REPRICINGS = (
-    f"seq bigint, product_id bigint, unit_price {MONEY}, lines_repriced bigint, "
-    f"average_before {TOTAL}, average_after {TOTAL}"
-)
-
-
-class _Backlog(NamedTuple):
-    """The recorded repricings, all those past ``after_seq``, that the stored lines still lack."""
-
-    after_seq: int | None = None
-    updates: int = 0
-    batches: int = 0
-
-    @classmethod
-    def of(cls, stored: Snapshot) -> "_Backlog":
-        return cls(*stored.marks[_BACKLOG] or [stored.marks[THROUGH_SEQ]])
-
-    def rows(self, stored: Snapshot) -> DataFrame:
-        recorded = stored.read("repricings", None if self.updates else [])
-        return recorded if self.after_seq is None else recorded.where(f"seq > {self.after_seq}")
 
 
 def reprice_stream(
@@ -54,81 +34,69 @@ def reprice_stream(
     as_of: date,
     rules: Rules = DEFAULT_RULES,
     *,
-    rewrite_every: int = 1,
+    rewrite_every: int = REWRITE_EVERY,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``products`` and ``receipt_lines`` current, and record each update that reprices.
 
-    By default every batch that reprices rewrites its lines. With frequent triggers on a large
-    table, raise ``rewrite_every`` so that this many such batches share one rewrite, and read the
-    lines through :func:`current_lines`. No decision depends on it.
+    The files of the lines are rewritten once for every ``rewrite_every`` batches that reprice.
+    That trades writing against reading, and changes nothing that anyone reads.
     """
 
     def open_tables(commit: Commit) -> None:
         receipts, lines, products = load_tables(source, "receipts", "receipt_lines", "products")
-        buckets = hash_buckets(source.spark, "product_id")
-        ledger, bucketed = concurrently(
+        concurrently(
             source.spark,
-            lambda: SalesLedger.build(receipts, lines, as_of),
-            lambda: cluster_by(lines, buckets),
+            lambda: _put_ledger(commit, SalesLedger.build(receipts, lines, as_of), as_of),
+            lambda: store_by_key(commit, "receipt_lines", lines, "product_id"),
+            lambda: open_catalog(commit, products),
         )
-        open_catalog(commit, products)
-        commit.replace("receipt_lines", bucketed, buckets, clustered=True)
-        _put_ledger(commit, ledger, as_of)
-        commit.ensure("repricings", _REPRICINGS)
-        commit.mark(_BACKLOG, None)
+        commit.ensure("repricings", repricing.REPRICINGS)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        base = commit.base
-        outcomes, ledger = concurrently(
-            base.spark,
-            lambda: guard_batch(commit, batch, rules, by_delivery=False),
-            lambda: SalesLedger.of(base.read("sales_ledger"), base.marks[_RECEIPT_COUNT]),
+        (products, outcomes), ledger = concurrently(
+            source.spark,
+            lambda: judge_batch(commit, batch, rules, by_delivery=False),
+            lambda: _ledger_for(commit.base, batch),
         )
-        decided = decide_updates(price_updates(outcomes), ledger, rules)
-        if decided.qualifying.count:
-            commit.replace("sales_ledger", decided.ledger_after())
+        decided = repricing.decide_updates(price_updates(outcomes), ledger, rules)
+        put_outcomes(commit, products, decided.with_overflows(outcomes))
+        if count := decided.qualifying.count:
+            restated = materialize(decided.restated())
+            prices = repricing.final_prices(decided.qualifying)
+            new_total = {"line_total": repricing.NEW_TOTAL}
+            amend(commit, "receipt_lines", prices, ["product_id"], count, new_total)
+            amend(commit, "sales_ledger", restated.drop("old_sales"), ["product_id"], count)
             commit.append("repricings", decided.qualifying.rows)
-            _rewrite_or_defer(commit, decided.qualifying, rewrite_every)
+            _put_totals(commit, decided.totals_after(restated))
 
     _turn_year(source, warehouse, as_of)
-    return start_committing(changes, warehouse, "reprice", open_tables, apply_batch, every)
+    return start_committing(
+        changes, warehouse, "reprice", open_tables, apply_batch, every, rewrite_every
+    )
 
 
-def current_lines(stored: Snapshot) -> DataFrame:
-    """The receipt lines after every change that the stream had seen at this version."""
-    lines, backlog = stored.read("receipt_lines"), _Backlog.of(stored)
-    if not backlog.updates:
-        return lines
-    return reprice_lines(lines, Qualifying(backlog.rows(stored), backlog.updates))
+def _ledger_for(stored: Snapshot, batch: DataFrame) -> SalesLedger:
+    """The ledger's rows for the products of the batch, with the totals of all products."""
+    touched = Touched(stored, "sales_ledger", batch, "product_id")
+    sales, selling, receipts = stored.marks[_TOTALS]
+    return SalesLedger(touched.rows, touched.batch_rows, Totals(Decimal(sales), selling, receipts))
 
 
 def _put_ledger(commit: Commit, ledger: SalesLedger, as_of: date) -> None:
-    commit.replace("sales_ledger", ledger.products)
-    commit.mark(_RECEIPT_COUNT, ledger.totals.receipts)
+    store_by_key(commit, "sales_ledger", ledger.products, "product_id")
+    _put_totals(commit, ledger.totals)
     commit.mark(_CLOCK_YEAR, as_of.year)
 
 
+def _put_totals(commit: Commit, totals: Totals) -> None:
+    commit.mark(_TOTALS, [str(totals.sales), totals.selling, totals.receipts])
+
+
 def _turn_year(source: Source, warehouse: Warehouse, as_of: date) -> None:
     """Rebuild the ledger if the stream is being restarted with its clock in another year."""
     stored = warehouse.snapshot()
     if stored.marks.get(_CLOCK_YEAR, as_of.year) != as_of.year:
-        ledger = SalesLedger.build(load_table(source, "receipts"), current_lines(stored), as_of)
+        receipts, lines = load_table(source, "receipts"), stored.read("receipt_lines")
         with warehouse.commit(stored) as commit:
-            _put_ledger(commit, ledger, as_of)
-
-
-def _rewrite_or_defer(commit: Commit, new: Qualifying, rewrite_every: int) -> None:
-    base = commit.base
-    earlier = _Backlog.of(base)
-    backlog = _Backlog(earlier.after_seq, earlier.updates + new.count, earlier.batches + 1)
-    if backlog.batches < rewrite_every:
-        commit.mark(_BACKLOG, backlog)
-        return
-    due = Qualifying(earlier.rows(base).unionByName(new.rows), backlog.updates)
-    touched = base.partitions_of("receipt_lines", due.rows)
-    lines = reprice_lines(base.read("receipt_lines", touched), due)
-    # Prices that are broadcast leave the lines in their buckets, ready to be written back.
-    in_place = fits_broadcast(due.rows, due.count)
-    commit.replace_partitions("receipt_lines", lines, touched, clustered=in_place)
-    commit.mark(_BACKLOG, None)
+            _put_ledger(commit, SalesLedger.build(receipts, lines, as_of), as_of)

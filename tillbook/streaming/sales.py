@@ -9,9 +9,10 @@ from tillbook.operators.joins import KeyRange, join_lookup
 from tillbook.plans import sales
 from tillbook.schemas import TOTAL, ddl
 from tillbook.session import materialize
+from tillbook.sources.keyed import Touched, amend, unseen
 from tillbook.sources.tables import Source, load_table
-from tillbook.sources.warehouse import Commit, Warehouse, hash_buckets
-from tillbook.streaming.sink import Touched, add_up, matching, start_committing, unseen
+from tillbook.sources.warehouse import Commit, Warehouse
+from tillbook.streaming.sink import add_up, start_committing
 
 # Implausible dates share the partition of undated receipts, so that they cannot multiply folders.
 _BY_QUARTER = (
@@ -40,8 +41,7 @@ def receipt_ingest_stream(
         commit.ensure("receipts", ddl("receipts"), _BY_QUARTER)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        nearby = commit.base.read("receipts", commit.base.partitions_of("receipts", batch))
-        commit.append("receipts", unseen(batch, nearby, "receipt_id"))
+        commit.append("receipts", unseen(commit.base, "receipts", batch, "receipt_id"))
 
     return start_committing(receipts, warehouse, "receipt_ingest", open_tables, apply_batch, every)
 
@@ -57,8 +57,7 @@ def employee_sales_stream(
     receipts = sales.dated_receipts(load_table(source, "receipts")).where("employee_id IS NOT NULL")
 
     def open_tables(commit: Commit) -> None:
-        buckets = hash_buckets(warehouse.spark, "employee_id")
-        commit.ensure("employee_sales", _EMPLOYEE_SALES, buckets)
+        commit.ensure("employee_sales", _EMPLOYEE_SALES)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         ids = KeyRange.of(batch, "receipt_id")
@@ -70,9 +69,10 @@ def employee_sales_stream(
                 F.expr("sum(lines) AS line_count"), money.total("lines_total").alias("total_sales")
             )
         )
-        stored = Touched(commit, "employee_sales", increments, "employee_id")
+        stored = Touched(commit.base, "employee_sales", increments, "employee_id")
         totals = add_up(stored.rows.drop("sales"), increments, _EMPLOYEE_YEAR)
-        stored.replace(totals.withColumn("sales", money.whole("total_sales")))
+        rounded = totals.withColumn("sales", money.whole("total_sales"))
+        amend(commit, "employee_sales", rounded, _EMPLOYEE_YEAR, stored.batch_rows)
 
     return start_committing(lines, warehouse, "employee_sales", open_tables, apply_batch, every)
 
@@ -82,13 +82,11 @@ def average_receipt_stream(
 ) -> StreamingQuery:
     """Keep ``yearly_sales`` current while receipts and lines arrive apart, in either order.
 
-    ``receipt_parts`` gets one row per receipt and batch, with the copies and line totals that
-    came. A batch looks up the earlier parts of its own receipts and adds to each year only the
-    difference that it makes.
+    ``receipt_parts`` has one row per receipt, with the copies and line totals that have come. A
+    batch reads only the id ranges of its own receipts, and adds to each year the difference that
+    it makes.
     """
-    arrivals = receipts.selectExpr("receipt_id", "year(issued_at) AS sales_year").unionByName(
-        lines.selectExpr("receipt_id", "line_total"), allowMissingColumns=True
-    )
+    arrivals = receipts.unionByName(lines, allowMissingColumns=True)
 
     def open_tables(commit: Commit) -> None:
         commit.ensure("receipt_parts", _RECEIPT_PARTS)
@@ -99,36 +97,42 @@ def average_receipt_stream(
             batch.where("receipt_id IS NOT NULL")
             .groupBy("receipt_id")
             .agg(
-                F.expr("max(sales_year) AS sales_year"),
-                F.expr("count(sales_year) AS copies"),
+                F.expr("max(year(issued_at)) AS sales_year"),
+                F.expr("count(issued_at) AS copies"),
                 F.expr("sum(line_total) AS lines_total"),
             )
         )
-        earlier = matching(commit.base.read("receipt_parts"), parts, "receipt_id")
+        earlier = Touched(commit.base, "receipt_parts", parts, "receipt_id")
+        merged = materialize(_merge_parts(earlier.rows, parts))
         stored = commit.base.read("yearly_sales").drop("average_receipt")
-        yearly = add_up(stored, _differences(earlier, parts), ["sales_year"])
-        commit.append("receipt_parts", parts)
+        yearly = add_up(stored, _differences(merged), ["sales_year"])
+        whole = merged.drop("known_copies", "known_total")
+        amend(commit, "receipt_parts", whole, ["receipt_id"], earlier.batch_rows)
         commit.replace("yearly_sales", sales.with_average(yearly))
 
     return start_committing(arrivals, warehouse, "average_receipt", open_tables, apply_batch, every)
 
 
-def _differences(earlier: DataFrame, parts: DataFrame) -> DataFrame:
-    """What the new parts add to the sales and the receipt count of each receipt's year."""
+def _merge_parts(earlier: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each receipt with its new parts added, beside the copies and total that were known."""
     return (
         earlier.selectExpr("*", "true AS known")
         .unionByName(parts.selectExpr("*", "false AS known"))
         .groupBy("receipt_id")
         .agg(
             F.expr("max(sales_year) AS sales_year"),
-            F.expr("sum(copies) * sum(lines_total) AS amount"),
+            F.expr("sum(copies) AS copies"),
+            money.total_or_null("lines_total").alias("lines_total"),
             F.expr("sum(copies) FILTER (WHERE known) AS known_copies"),
             F.expr("sum(lines_total) FILTER (WHERE known) AS known_total"),
         )
-        .where("sales_year IS NOT NULL")
-        .selectExpr(
-            "sales_year",
-            "amount - coalesce(known_copies * known_total, 0) AS total_sales",
-            "IF(known_copies > 0, 0L, 1L) AS receipt_count",
-        )
+    )
+
+
+def _differences(merged: DataFrame) -> DataFrame:
+    """What the new parts add to the sales and the receipt count of each receipt's year."""
+    return merged.where("sales_year IS NOT NULL").selectExpr(
+        "sales_year",
+        "copies * lines_total - coalesce(known_copies * known_total, 0) AS total_sales",
+        "IF(known_copies > 0, 0L, 1L) AS receipt_count",
     )

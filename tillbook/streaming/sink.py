@@ -1,4 +1,4 @@
-"""Exactly-once commits of micro-batches, and the lookups that they share."""
+"""Exactly-once commits of micro-batches."""
 
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.joins import KeyRange, fits_broadcast
+from tillbook.sources.keyed import settle
 from tillbook.sources.warehouse import Commit, Warehouse
+from tillbook.streaming.feeds import checked_batch
+
+REWRITE_EVERY = 32
 
 
 def start_committing(
@@ -18,6 +21,7 @@ def start_committing(
     open_tables: Callable[[Commit], None],
     apply_batch: Callable[[Commit, DataFrame], Any],
     every: str | None = None,
+    rewrite_every: int = REWRITE_EVERY,
 ) -> StreamingQuery:
     """Run a stream in which each micro-batch is one commit.
 
@@ -32,6 +36,7 @@ def start_committing(
         apply_batch: Puts the effects of one micro-batch into a commit.
         every: A trigger interval such as ``"5 minutes"``. Without one, the query works off what
             has arrived and ends.
+        rewrite_every: The number of batches whose amendments share one rewrite of a table.
     """
     mark, checkpoint = f"stream/{name}", f"_streams/{name}"
     snapshot = warehouse.snapshot()
@@ -48,8 +53,9 @@ def start_committing(
             raise RuntimeError(f"the checkpoint of stream {name} is older than its tables")
         if batch_id > base.marks[mark]:
             with warehouse.commit(base) as commit:
-                apply_batch(commit, batch)
+                apply_batch(commit, checked_batch(batch))
                 commit.mark(mark, batch_id)
+        settle(warehouse, rewrite_every)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -60,38 +66,6 @@ def start_committing(
     )
 
 
-class Touched:
-    """The part of a table, partitioned by ``key``, that a batch can change.
-
-    Attributes:
-        rows: The stored rows whose key is in the batch. Only they need to go through the rules.
-    """
-
-    def __init__(self, commit: Commit, table: str, batch: DataFrame, key: str) -> None:
-        self._commit, self._table = commit, table
-        self._partitions = commit.base.partitions_of(table, batch)
-        stored = commit.base.read(table, self._partitions)
-        keys = _keys_of(batch, key, sum(self._partitions.values()))
-        self.rows = stored.join(keys, key, "left_semi")
-        self._others = stored.join(keys, key, "left_anti")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the touched ones."""
-        rewritten = self._others.unionByName(rows)
-        self._commit.replace_partitions(self._table, rewritten, self._partitions)
-
-
-def matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is in the batch. The scan skips files outside the keys' range."""
-    span = KeyRange.of(batch, key)
-    return span.prune(stored).join(_keys_of(batch, key, span.rows), key, "left_semi")
-
-
-def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The batch's distinct rows whose key is not stored yet."""
-    return batch.distinct().join(matching(stored.select(key), batch, key), key, "left_anti")
-
-
 def add_up(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored totals plus the increments, by key, in the stored types."""
     sums = [
@@ -100,9 +74,3 @@ def add_up(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> Dat
         if name not in keys
     ]
     return stored.unionByName(increments).groupBy(*keys).agg(*sums)
-
-
-def _keys_of(batch: DataFrame, key: str, rows: int) -> DataFrame:
-    """The keys of a batch of ``rows`` rows. Those of a small one spare the table a shuffle."""
-    keys = batch.select(key).dropna()
-    return F.broadcast(keys) if fits_broadcast(keys, rows) else keys.distinct()
