@@ -63,7 +63,7 @@ def test_viterbi_and_the_gradient_equal_enumerating_all_paths():
     model.transitions[0, 2] = -np.inf
     features, bounds = np.arange(10)[np.newaxis], np.array([0, 1, 6, 10])
     decoded = model.decode(model.emissions(features), bounds)
-    errors, _ = model.errors(features, decoded, bounds)
+    errors, _ = model.errors(model.emissions(features), decoded, bounds)
     for start, end in pairwise(bounds):
         paths = np.array(list(product(range(3), repeat=end - start)))
         before = np.pad(paths, ((0, 0), (1, 0)))[:, :-1]

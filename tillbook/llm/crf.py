@@ -15,6 +15,8 @@ _RATE = 0.4
 _DECAY = 0.001
 # The score by which label 0 leads before training. Nearly all tokens have that label.
 _HEAD_START = 5.0
+# True labels are handicapped in training, so that they learn to win clearly (softmax-margin).
+_MARGIN = 1.0
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,9 @@ class ChainModel:
             for chains in np.array_split(rng.permutation(len(lengths)), batches):
                 tokens = ranges(bounds[chains], lengths[chains])
                 batch = features[:, tokens]
-                errors, slopes = model.errors(batch, labels[tokens], bounds_of(lengths[chains]))
+                scores = model.emissions(batch)
+                scores[np.arange(len(tokens)), labels[tokens]] -= _MARGIN
+                errors, slopes = model.errors(scores, labels[tokens], bounds_of(lengths[chains]))
                 transition_squares += slopes**2
                 model.transitions[...] -= _RATE * slopes / np.sqrt(transition_squares)
 
@@ -83,10 +87,10 @@ class ChainModel:
         return labels
 
     def errors(
-        self, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray
+        self, emissions: np.ndarray, labels: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Expected less observed counts, of each token's labels and of all transitions."""
-        emissions = self.emissions(features).astype(np.float64)
+        emissions = emissions.astype(np.float64)
         odds = np.exp(emissions - emissions.max(axis=1, keepdims=True))
         moves = np.exp(self.transitions.astype(np.float64))
         steps = _lockstep(bounds)

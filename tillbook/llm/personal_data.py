@@ -40,7 +40,10 @@ _FEWEST_CUE_USES = 4
 
 @dataclass(frozen=True)
 class PersonalDataTagger:
-    """A trained field. Kind ``k`` begins with label ``2k + 1`` and goes on with ``2k + 2``."""
+    """A trained field. Kind ``k`` begins with label ``2k + 1`` and goes on with ``2k + 2``.
+
+    Words count only by their shape, but for the ``cues``: those mostly seen near personal data.
+    """
 
     kinds: tuple[str, ...]
     cues: pd.Index
@@ -81,7 +84,8 @@ class PersonalDataTagger:
 
         near = np.flatnonzero(labels)[:, np.newaxis] + np.arange(-_CUE_REACH, _CUE_REACH + 1)
         words, uses = tally(tokens.words.take(np.unique(near), mode="clip"))
-        cues = pd.Index(words[(uses >= _FEWEST_CUE_USES) & (words != 0)])
+        is_telling = 2 * uses > pd.Series(tokens.words).value_counts()[words].to_numpy()
+        cues = pd.Index(words[(uses >= _FEWEST_CUE_USES) & is_telling & (words != 0)])
 
         previous, label = np.indices((2 * len(kinds) + 1,) * 2)
         goes_on = (label > 0) & (label % 2 == 0)

@@ -17,10 +17,10 @@ _LONGEST_NUMBER = 20
 _SHAPES = 2 * (_NUMBER + _LONGEST_NUMBER + 1)
 
 _SHAPE_OFFSETS = (-3, -2, -1, 0, 1, 2, 3)
-_WORD_OFFSETS = (-3, -2, -1, 0, 1, 2)
+_WORD_OFFSETS = (-5, -4, -3, -2, -1, 0, 1, 2)
 _SHAPE_RUNS = ((-2, -1, 0), (-1, 0, 1), (0, 1, 2))
 _RUN_BITS = 15
-_REACH = 3
+_REACH = 5
 _LONGEST_CHAIN = 128
 
 _SPACE, _LETTER, _DIGIT, _SIGN = range(4)
