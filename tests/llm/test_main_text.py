@@ -26,6 +26,15 @@ LAYOUTS = {
         <div class="promo">{noise}</div><section>{rest}</section></div><div>{comments}</div>""",
     "table in a form": """<form><table><tr><td>{menu}<td><h2>{title}</h2>{first}{rest}
         <td>{menu}<tr><td>{noise}</table></form>""",
+    "unsigned comments": """<div>{menu}</div><div><h1>{title}</h1>{first}{rest}</div>
+        <div><div><p>{noise}</div><div><p>{noise}</div><div><p>{noise}</div></div>
+        <div><h3>Site</h3><p>{noise}<p>{noise}<p>{noise}</div>""",
+    "headed comments": """<main><header><h1>{title}</h1></header><div>{first}{rest}
+        <div><h3>3 Comments</h3><p>{noise}<p>{noise}</div></div></main>""",
+    "misnamed": """<nav>{menu}</nav><div class="sidebar-layout"><div><h1>{title}</h1>{first}{rest}
+        </div><div class="widget"><p>{noise}<p>{noise}</div></div>""",
+    "split": """<div class="a1"><h1>{title}</h1>{first}</div><div><a href="/buy">{noise}</a></div>
+        <div class="a1">{rest}</div><div class="b2"><p>{noise}<p>© {noise}<p>{noise}</div>""",
     "flat": """<div>We use cookies.</div>{menu}<h1>{title}</h1>{first}{rest}{comments}
         <form><p>{noise}<button>Send</button></form><div>© Site</div>""",
 }
@@ -74,6 +83,21 @@ def test_articles_are_extracted_exactly(layout):
         assert main_text(html) == article
 
 
+@pytest.mark.parametrize(
+    ("html", "article"),
+    [
+        ("just text", "just text"),
+        ("<html><body><p>Short</p></body></html>", "Short"),
+        ("<nav><a href=/>Home</a></nav><article><p>Short</article>", "Short"),
+        ("<header><h1>Site</h1><p>{0}</header><div class=ad>{0}</div><footer><p>{0}<p>{0}", ""),
+        ("<article></article><div class=comments><p>{0}<p>{0}</div>", ""),
+        ("<div><p><a href=/>Home</a><p><a href=/a>About</a></div><div><p>Site.<p>Since 1999.", ""),
+    ],
+)
+def test_pages_with_a_tiny_article_or_none(html, article):
+    assert main_text(html.format("A sentence of filler. " * 20)) == article
+
+
 def test_markup_references_and_white_space():
     html = """<article><h1> A &amp;\tB </h1><script>x = "</p><p>no"</script><!-- <p>no -->
         <p title="a > b">in<b>line</b> &lt;b&gt; 1 < 2 &#233;&#x1F600;<br>same<br><br>next

@@ -1,13 +1,13 @@
 """Describe each block of a page by its text and by where it lies relative to the densest prose."""
 
-import math
 import re
 from collections import Counter, defaultdict
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 import numpy as np
 
 from tillbook.llm.html_blocks import Block, Element, Page
+from tillbook.llm.page_regions import find_places, kind_of
 
 # The features, each with the log-odds of content that it is believed to add before any training.
 PRIOR_WEIGHTS = {
@@ -24,47 +24,19 @@ PRIOR_WEIGHTS = {
     "near_core": 5.5,
     "unlike_core": -3.0,
     "core_is_page": -3.0,
+    "core_is_slight": -5.0,
 }
 
-# Tags, and words in class names, ids and roles, that announce page furniture or an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_NAME = re.compile(
-    r"advert|banner|breadcrumb|comment(?!ary)|complementary|consent|contentinfo|cookie|copyright"
-    r"|disqus|footer|masthead|navbar|navigation|newsletter|pagination|popup|promo|recommend|related"
-    r"|sidebar|signup|sponsor|subscri|toolbar|topbar|trending|widget"
-    r"|\b(?:ads?|adbox|adsbygoogle|adslot|alert|aside|byline|dialog|discussion|foot|gdpr|legal|login"
-    r"|menu|modal|nav|notice|pager|rail|replies|reply|responses|search|share|side|social|tags)\b"
-)
-_HEADER_NAME = re.compile(r"\b(?:head|header|hdr)\b")
-_ARTICLE_NAME = re.compile(r"article|\b(?:content|entry|main|post|story)\b")
-_STATE_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
-_NAME_BREAK = re.compile(r"[\d_]|(?<=[a-z])(?=[A-Z])")
 _STOCK_PHRASE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|our newsletter"
     r"|^(?:advertisement|sponsored|share this|read more|read also|related|subscribe|sign up|log in"
     r"|follow us|leave a (?:reply|comment)|(?:\d+ )?comments)\b"
 )
-# Elements that belong to the flow of text around them, however many blocks they hold.
-_FLOW_TAGS = frozenset("blockquote dd dl figure li ol p pre table tbody tfoot thead tr ul".split())
-_SENTENCE_ENDS = tuple(".!?…。\"”'’)")
-
 _PARAGRAPH_CHARACTERS = 80
 _NOTICE_CHARACTERS = 300
-_SIGNATURE_CHARACTERS = 60
-_MOST_BLOCKS_IN_POST = 6
 _MOST_BLOCKS_IN_LEAD = 6
 
 
-@dataclass(frozen=True, slots=True)
-class _Place:
-    """What an element inherits from those around it."""
-
-    furniture: int
-    article: Element | None
-    is_named_content: bool
-    container: Element
-
-
 def block_features(page: Page, *, trust_markup: bool = True) -> np.ndarray:
     """One row per block, in the order of ``PRIOR_WEIGHTS``.
 
@@ -72,163 +44,149 @@ def block_features(page: Page, *, trust_markup: bool = True) -> np.ndarray:
     """
     if not page.blocks:
         return np.zeros((0, len(PRIOR_WEIGHTS)))
-    all_places = _places(page, trust_markup)
-    places = [all_places[block.element] for block in page.blocks]
-    headline = _headline(page, places)
-    core, siblings = _core(page, places, headline)
-
-    in_core = [place.container in core for place in places]
-    furniture = min(place.furniture for place, is_in in zip(places, in_core) if is_in)
-    if headline is not None and places[headline].furniture > furniture:
-        headline = None
-    first = min(core, key=lambda container: container.first)
-    article, end = all_places[first].article, max(container.end for container in core)
-    nested = {i for container in core for i in range(container.first, container.end)}
-    has_lead = headline is not None and first.first - headline <= _MOST_BLOCKS_IN_LEAD
-    lead = range(headline, first.first) if has_lead else ()
-    by_tag = Counter()
-    for block, is_in in zip(page.blocks, in_core):
-        by_tag[block.tag] += is_in * len(block.text)
-
-    rows = []
-    for i, (block, place) in enumerate(zip(page.blocks, places)):
-        text = block.text
-        is_near = i in lead or place.container in siblings or (article and place.article is article)
-        rows.append(
-            (
-                1,
-                min(max(math.log(len(text) / _PARAGRAPH_CHARACTERS), -2), 2),
-                0 if i == headline else block.link_share**2,
-                text.endswith(_SENTENCE_ENDS),
-                len(text) < _NOTICE_CHARACTERS and bool(_STOCK_PHRASE.search(text.lower())),
-                place.furniture > furniture,
-                i == headline and has_lead,
-                headline is not None and i < headline < end - 1 and not article,
-                in_core[i],
-                i in nested and not in_core[i],
-                i not in nested and bool(is_near),
-                i in nested and block.tag == "div" and by_tag["p"] > 2 * by_tag["div"],
-                i in nested and first.tag in ("", "html", "body"),
-            )
-        )
-    return np.array(rows, float)
+    layout = _Layout(page, trust_markup)
+    blocks, numbers = page.blocks, np.arange(len(page.blocks))
+    is_headline = numbers == layout.headline
+    in_core = np.array([place.container in layout.core for place in layout.places])
+    inside = np.zeros(len(blocks), bool)
+    for container in layout.core:
+        inside[container.first : container.end] = True
+    in_furniture = layout.in_furniture()
+    has_surroundings = (in_furniture | (layout.link_shares > 0.5)).any()
+
+    features = {
+        "constant": np.ones(len(blocks)),
+        "log_length": np.log(layout.lengths / _PARAGRAPH_CHARACTERS).clip(-2, 2),
+        "squared_link_share": layout.link_shares**2 * ~is_headline,
+        "ends_sentence": [block.ends_sentence for block in blocks],
+        "stock_phrase": list(map(_has_stock_phrase, blocks)),
+        "in_furniture": in_furniture,
+        "is_headline": is_headline & layout.has_lead,
+        "before_headline": numbers < layout.start,
+        "in_core": in_core,
+        "nested_in_core": inside & ~in_core,
+        "near_core": layout.near_core() & ~inside,
+        "unlike_core": inside & layout.unlike_core(),
+        "core_is_page": inside & (has_surroundings and layout.first.tag in ("", "html", "body")),
+        "core_is_slight": inside & (has_surroundings and layout.is_slight),
+    }
+    return np.array([features[name] for name in PRIOR_WEIGHTS], float).T
 
 
 def labels_from_markup(page: Page) -> np.ndarray:
     """1 for blocks of the page's one article element, 0 for furniture, and NaN if it cannot say."""
-    all_places = _places(page, trust_markup=True)
+    all_places = find_places(page, trust_markup=True)
     places = [all_places[block.element] for block in page.blocks]
     if len({place.article for place in places if place.article and not place.furniture}) != 1:
         return np.full(len(places), np.nan)
     return np.array([0 if place.furniture else 1 if place.article else np.nan for place in places])
 
 
-def _places(page: Page, trust_markup: bool) -> dict[Element, _Place]:
-    root, *elements = page.elements
-    posts = _posts(page)
-    places = {root: _Place(0, None, False, root)}
-    for element in elements:
-        outer = places[element.parent]
-        tag, name = (element.tag, _name(element)) if trust_markup else ("", "")
-        is_article = tag == "article" or "article body" in name
-        is_content = is_article or tag == "main" or bool(name and _ARTICLE_NAME.search(name))
-        is_header = tag == "header" or bool(name and _HEADER_NAME.search(name))
-        is_furniture = (
-            tag in _FURNITURE_TAGS
-            or element in posts
-            or bool(name and _FURNITURE_NAME.search(name))
-            or (is_header and not (outer.article or _ARTICLE_NAME.search(name.replace("main", ""))))
-        )
-        holds_several = element.end - element.first > 1 and element.tag not in _FLOW_TAGS
-        is_container = element.block is element and (holds_several or tag in ("article", "main"))
-        places[element] = _Place(
-            outer.furniture + is_furniture,
-            outer.article or (element if is_article else None),
-            outer.is_named_content or is_content,
-            element if is_container else outer.container,
+class _Layout:
+    """A page's ``headline`` block, and its ``core``: the like containers with the most prose."""
+
+    def __init__(self, page: Page, trust_markup: bool) -> None:
+        all_places = find_places(page, trust_markup)
+        self.blocks = page.blocks
+        self.places = [all_places[block.element] for block in page.blocks]
+        self.lengths = np.array([len(block.text) for block in page.blocks])
+        self.link_shares = np.array([block.link_share for block in page.blocks])
+        self._prose = (self.lengths * (1 - 2 * self.link_shares)).tolist()
+        self._members = defaultdict(list)
+        for i, place in enumerate(self.places):
+            self._members[place.container].append(i)
+
+        self.headline = self._find_headline(page.title)
+        self.core = self._find_core()
+        self.first = min(self.core, key=lambda container: container.first)
+        self._own = all_places[self.first]
+        self._shapes = self._prose_by_shape(self.core)
+        self._amount = self._shapes.total()
+        if self.headline is not None and self.places[self.headline].furniture > self._own.furniture:
+            self.headline = None
+
+        end = max(container.end for container in self.core)
+        self.has_lead = self.headline in range(self.first.first - _MOST_BLOCKS_IN_LEAD, end)
+        self.start = self.headline if self.has_lead and not self._own.article else 0
+        is_announced = self.has_lead or self._own.is_named_content
+        self.is_slight = self._amount < 2 * _PARAGRAPH_CHARACTERS and not is_announced
+
+    def in_furniture(self) -> np.ndarray:
+        """A name counts for nothing on an element that holds a headline and a real article."""
+        is_misnamed = self.has_lead and self._amount >= _NOTICE_CHARACTERS
+        excused = is_misnamed and min(self._own.furniture, self.places[self.headline].furniture)
+        return np.array([p.is_surely_furniture or p.furniture > excused for p in self.places])
+
+    def near_core(self) -> np.ndarray:
+        """The lead after the headline, the rest of the article element, and continuations."""
+        article = self._own.article
+        near = np.array([bool(article) and place.article is article for place in self.places])
+        if self.has_lead:
+            near[self.headline : self.first.first] = True
+        for container, members in self._members.items():
+            if kind_of(container)[:2] == kind_of(self.first)[:2] and self._continues(container):
+                near[members] = True
+        return near
+
+    def unlike_core(self) -> np.ndarray:
+        """Bare ``div`` blocks, where the core is written in paragraphs."""
+        [((usual_tag, _), _)] = self._shapes.most_common(1)
+        return np.array([usual_tag == "p" and block.tag == "div" for block in self.blocks])
+
+    def _continues(self, sibling: Element) -> bool:
+        """Whether a sibling of the core has a fair amount of prose, laid out the same way."""
+        members, shapes = self._members[sibling], self._prose_by_shape([sibling])
+        opening = self.blocks[members[0]]
+        return (
+            shapes.total() >= max(self._amount / 5, 2 * _PARAGRAPH_CHARACTERS)
+            and shapes.most_common(1)[0][0] == self._shapes.most_common(1)[0][0]
+            and (opening.tag in ("h1", "h2") or (opening.ends_sentence and not opening.is_heading))
+            and self.link_shares[members].max() <= 0.5
+            and not any(_has_stock_phrase(self.blocks[i]) for i in members)
         )
-    return places
-
-
-def _name(element: Element) -> str:
-    """The words of an element's class, id and role. Those of a whole page say nothing."""
-    if not element.attributes or element.tag in ("html", "body"):
-        return ""
-    name = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    return _NAME_BREAK.sub(" ", _STATE_NAME.sub("", name)).lower().replace("-", " ").strip()
-
-
-def _kind(element: Element) -> tuple:
-    """Equal for siblings that come from the same part of a template."""
-    return element.parent, element.tag, *element.attributes.get("class", "").split()[:1]
-
-
-def _posts(page: Page) -> set[Element]:
-    """Runs of small, like siblings that each carry a short signature, as reader comments do."""
-
-    def is_signed(element: Element) -> bool:
-        ends = page.blocks[element.first], page.blocks[element.end - 1]
-        return element.end - element.first <= _MOST_BLOCKS_IN_POST and any(map(_is_signature, ends))
-
-    kinds = defaultdict(list)
-    for element in page.elements:
-        if element.end - element.first > 1 and element.tag in ("article", "div", "li"):
-            kinds[_kind(element)].append(element)
-    runs = (run for run in kinds.values() if len(run) > 1 and all(map(is_signed, run)))
-    return {element for run in runs for element in run}
-
-
-def _is_signature(block: Block) -> bool:
-    is_short = len(block.text) < _SIGNATURE_CHARACTERS and not block.text.endswith(_SENTENCE_ENDS)
-    return is_short and block.tag in ("div", "footer", "header", "p")
-
-
-def _headline(page: Page, places: list[_Place]) -> int | None:
-    """The heading most likely to be the article's own."""
-
-    def likelihood(i: int) -> tuple:
-        text, place = page.blocks[i].text, places[i]
-        return -place.furniture, bool(place.article), len(text) * (text in page.title), -i
-
-    headings = [
-        i
-        for i, block in enumerate(page.blocks)
-        if block.tag == "h1" or (block.is_heading and page.title.startswith(block.text))
-    ]
-    return max(headings, key=likelihood, default=None)
-
-
-def _core(
-    page: Page, places: list[_Place], headline: int | None
-) -> tuple[set[Element], set[Element]]:
-    """The like containers that hold the most prose, and their siblings that hold a fair part."""
-    prose: Counter[Element] = Counter()
-    opening = None
-    for i, (block, place) in enumerate(zip(page.blocks, places)):
-        unlinked = len(block.text) * (1 - 2 * block.link_share)
-        trust = 0.1**place.furniture * (1 + place.is_named_content + 4 * bool(place.article))
-        prose[place.container] += unlinked * trust
-        follows_headline = headline is not None and i > headline and not opening
-        if follows_headline and place.furniture <= places[headline].furniture:
-            if unlinked >= _PARAGRAPH_CHARACTERS:
-                opening = place.container
-
-    def kind(container: Element) -> tuple:
-        is_repeatable = container.tag == "section" or "class" in container.attributes
-        return _kind(container) if is_repeatable else (container,)
-
-    by_kind: Counter[tuple] = Counter()
-    for container, amount in prose.items():
-        by_kind[kind(container)] += max(amount, 0)
-    if opening:
-        by_kind[kind(opening)] *= 4
-    [(best, _)] = by_kind.most_common(1)
-    core = {container for container in prose if kind(container) == best}
-    some, enough = next(iter(core)), sum(prose[container] for container in core) / 5
-    siblings = {
-        container
-        for container, amount in prose.items()
-        if _kind(container)[:2] == _kind(some)[:2]
-        and amount >= max(enough, 2 * _PARAGRAPH_CHARACTERS)
-    }
-    return core, siblings
+
+    def _prose_by_shape(self, containers: Iterable[Element]) -> Counter[tuple[str, int]]:
+        """The prose of containers, by the tag of its blocks and their depth in the container."""
+        shapes: Counter[tuple[str, int]] = Counter()
+        for container in sorted(containers, key=lambda container: container.first):
+            for i in self._members[container]:
+                block = self.blocks[i]
+                shapes[block.tag, block.element.depth - container.depth] += max(self._prose[i], 0)
+        return shapes
+
+    def _find_headline(self, title: str) -> int | None:
+        def likelihood(i: int) -> tuple:
+            text, place = self.blocks[i].text, self.places[i]
+            in_title = len(text) * (text in title)
+            return not place.is_surely_furniture, bool(place.article), -place.furniture, in_title, -i
+
+        headings = [
+            i
+            for i, block in enumerate(self.blocks)
+            if block.tag == "h1" or (block.is_heading and title.startswith(block.text))
+        ]
+        return max(headings, key=likelihood, default=None)
+
+    def _find_core(self) -> set[Element]:
+        """Prose counts for less in furniture, and for more in an article or after the headline."""
+
+        def kind(container: Element) -> tuple:
+            is_repeatable = container.tag == "section" or "class" in container.attributes
+            return kind_of(container) if is_repeatable else (container,)
+
+        weights: Counter[tuple] = Counter()
+        opening = None
+        for i, (prose, place) in enumerate(zip(self._prose, self.places)):
+            trust = (1 + place.is_named_content + 4 * bool(place.article)) * 0.02**place.furniture
+            weights[kind(place.container)] += max(prose, 0) * trust * (not place.is_surely_furniture)
+            if self.headline is not None and i > self.headline and not opening:
+                is_beside = place.furniture <= self.places[self.headline].furniture
+                opening = is_beside and prose >= _PARAGRAPH_CHARACTERS and place.container
+        if opening:
+            weights[kind(opening)] *= 8
+        [(best, _)] = weights.most_common(1)
+        return {container for container in self._members if kind(container) == best}
+
+
+def _has_stock_phrase(block: Block) -> bool:
+    return len(block.text) < _NOTICE_CHARACTERS and bool(_STOCK_PHRASE.search(block.text.lower()))

@@ -84,6 +84,11 @@ class Block:
         """Whether it is a heading of any level."""
         return self.tag in _HEADINGS
 
+    @property
+    def ends_sentence(self) -> bool:
+        """Whether it ends as a sentence or a quotation does."""
+        return self.text[-1] in ".!?…。\"”'’"
+
 
 @dataclass
 class Page:
