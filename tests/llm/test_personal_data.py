@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import corpus
+from tillbook.llm import personal_data
 from tillbook.llm.crf import ChainModel
 from tillbook.llm.personal_data import SPANS, PersonalDataTagger, base_spans
 from tillbook.llm.personal_data_examples import labelled_examples
@@ -80,8 +81,8 @@ def test_viterbi_and_the_gradient_equal_enumerating_all_paths():
         ("said Mrs.", "Quenby Arkwright", "name"),
         ("call", "(202) 555-0143", "phone"),
         ("", "202-555-0178", "phone"),
-        ("SSN", "000-12-3456", "id_number"),
-        ("born on", "March 3, 1981", "birth_date"),
+        ("SSN", "000-12-3456", "identity"),
+        ("born on", "March 3, 1981", "birthdate"),
         ("lives at", "221 Nowhere Street", "address"),
         ("", "someone [at] example [dot] org", "email"),
         ("", "1234 5678 9012 3456", "card"),
@@ -96,6 +97,16 @@ def test_the_field_finds_unseen_values_anywhere_in_a_long_line(tagger, lead, val
     assert sum(map(list.__eq__, found, expected)) >= 95
 
 
+def test_a_long_text_is_decoded_in_parts_without_losing_a_span(tagger, monkeypatch):
+    rng = random.Random(17)
+    text = " é 202-555-0178 ".join(" ".join(corpus.words(rng, 9)) for _ in range(400))
+    texts = pa.array(["", text, "short"])
+    whole = tagger.spans(texts)
+    monkeypatch.setattr(personal_data, "_PART_CHARACTERS", 500)
+    assert tagger.spans(texts) == whole
+    assert len(whole[1]) == 399
+
+
 def test_clean_and_odd_rows(spark, tagger):
     rng = random.Random(17)
     clean = [*corpus.ODD_TEXTS, "Version 2.0 cost $1,200 in 2019.", corpus.prose(rng, 50_000)]

@@ -75,14 +75,14 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
 def test_other_credentials_are_found_and_redacted(spark, tmp_path):
     credentials = {
-        "private_key": "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
+        "pem": "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
         "github": "ghp_" + "X" * 36,
         "slack": "xoxb-" + "X" * 12,
         "google": "AIza" + "X" * 35,
         "stripe": "sk_live_" + "X" * 24,
         "jwt": ".".join(["eyJ" + "X" * 9] * 3),
         "bearer": "Bearer " + "X" * 30,
-        "url_login": "://someone:madeup@",
+        "login": "://someone:madeup@",
         "assign": "token=" + "a" * 30,
     }
     texts = [f"é {value} and {value}" for value in credentials.values()]

@@ -36,6 +36,8 @@ BASE_KINDS = tuple(_PATTERNS)
 _NEEDED_CHARACTERS = {"email": "@", "ip": "0123456789", "card": "0123456789", "phone": "+"}
 _CUE_REACH = 3
 _FEWEST_CUE_USES = 4
+_PART_CHARACTERS = 1 << 18
+_CONTEXT_CHARACTERS = 256
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,21 @@ class PersonalDataTagger:
         return annotate(docs, find, f"base_spans {SPANS}, spans {SPANS}", whole_text())
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """The field's own spans in each text."""
+        """The field's own spans in each text.
+
+        To bound memory, a long text is decoded in parts, each with some context on either side.
+        """
+        whole = texts.to_pylist()
+        found: list[list[Span]] = [[] for _ in whole]
+        for first in range(0, max(map(len, whole), default=0), _PART_CHARACTERS):
+            shift, stop = max(first - _CONTEXT_CHARACTERS, 0), first + _PART_CHARACTERS
+            parts = pa.array([text[shift : stop + _CONTEXT_CHARACTERS] for text in whole])
+            for text, kind, start, end in self._decode(parts):
+                if first <= shift + start < stop:
+                    found[text].append((kind, shift + start, shift + end))
+        return found
+
+    def _decode(self, texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
         tokens = Tokens.of(texts)
         emissions = self.field.emissions(tokens.features(self.cues))
         emissions[:, 1::2] -= self.caution
@@ -126,10 +142,8 @@ class PersonalDataTagger:
         stops = np.flatnonzero((labels == 0) | (labels & 1 == 1))
         lasts = stops[np.searchsorted(stops, firsts, "right")] - 1
         owners, places = tokens.places(np.stack([tokens.starts[firsts], tokens.ends[lasts]]))
-        found: list[list[Span]] = [[] for _ in texts]
-        for text, label, start, end in zip(owners[0], labels[firsts], *places.tolist()):
-            found[text].append((self.kinds[label // 2], start, end))
-        return found
+        kinds = (self.kinds[label // 2] for label in labels[firsts])
+        return zip(owners[0], kinds, *places.tolist())
 
     def _merge(self, base: list[Span], added: list[Span]) -> list[Span]:
         if not added:

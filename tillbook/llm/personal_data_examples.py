@@ -57,11 +57,11 @@ _KINDS = {
         ("", "lives at", "Address:", "ship to"),
         ("## {Word} {street}", "### {Word} {street}", "#### {last} {street}"),
     ),
-    "id_number": (
+    "identity": (
         ("", "SSN", "SSN:", "social security number", "ID"),
         ("###-##-####", "###-##-####", "##.###.###-#"),
     ),
-    "birth_date": (
+    "birthdate": (
         ("born", "born on", "DOB:", "date of birth:"),
         ("19##-0#-1#", "0#/2#/19##", "{month} #, 19##", "1# {month} 19##"),
     ),

@@ -55,7 +55,7 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule(
-        "private_key",
+        "pem",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
         r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     ),
@@ -65,7 +65,7 @@ RULES = (
     Rule("stripe", r"sk_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
     Rule("bearer", r"Bearer [A-Za-z0-9._~+/-]{24,}=*"),
-    Rule("url_login", r"://[^\s:/@]++:[^\s/@]++@"),
+    Rule("login", r"://[^\s:/@]++:[^\s/@]++@"),
 )
 
 
