@@ -158,7 +158,7 @@ def _facts(docs: DataFrame, metadata: Sequence[str]) -> Column:
             return F.signum(value) * F.round(F.log2(1 + F.abs(value)))
         return F.col(name)
 
-    hashes = [F.xxhash64(F.lit(name), level(name)) for name in metadata]
+    hashes = [F.xxhash64(F.lit(place), level(name)) for place, name in enumerate(metadata)]
     return F.array(*hashes).cast("array<bigint>")
 
 

@@ -14,6 +14,7 @@ from tillbook.llm.quality_classifier import QualityClassifier
 from tillbook.llm.quality_rules import apply_quality_rules, fit_quality_model
 from tillbook.llm.secret_scan import BASE_RULES, scan_secrets
 from tillbook.llm.selection import in_fold
+from tillbook.llm.tasks import unused_name, whole_text
 from tillbook.llm.token_store import write_token_store
 from tillbook.llm.tokenizing import tokenizer_file
 from tillbook.session import scratch_location
@@ -27,6 +28,13 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def with_quality_score(docs: DataFrame, labels: DataFrame, into: str) -> DataFrame:
+    """Fit the quality classifier and add its score. The only metadata is the text's own size."""
+    size = unused_name()
+    sized = docs.withColumn(size, F.octet_length(whole_text()))
+    return QualityClassifier.fit(sized, labels, metadata=[size]).score(sized, into=into).drop(size)
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every page, without its boilerplate."""
     pages = read_table(spark, sf_dir, "pages")
@@ -75,7 +83,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out = in_fold(4, 2)
     labels = read_table(spark, sf_dir, "labels").where(~held_out)
-    scored = QualityClassifier.fit(docs, labels, metadata=["n_chars"]).score(docs)
+    scored = with_quality_score(docs, labels, "score")
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
