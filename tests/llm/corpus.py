@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SYLLABLES = "ba ce di fo gu ha ji ko lu ma ne pi ro su ta ve wi xo yu zé".split()
 _SHORT_WORDS = "the of and to a in is it".split()
-WORDS = _SHORT_WORDS + random.Random(0).sample(list(map("".join, product(_SYLLABLES, repeat=3))), 6000)
+_LONG_WORDS = list(map("".join, product(_SYLLABLES, repeat=3)))
+WORDS = _SHORT_WORDS + random.Random(0).sample(_LONG_WORDS, 6000)
 _CUMULATIVE_WEIGHTS = list(accumulate(1 / rank for rank in range(2, len(WORDS) + 2)))
 
 ODD_TEXTS = [

@@ -127,4 +127,5 @@ def test_a_shuffled_path_and_a_star_are_each_one_component(spark):
     path = random.Random(4).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((99, leaf) for leaf in range(70, 100)), (100, 100)]
     roots = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
-    assert dict(roots.collect()) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(71, 100), 70)
+    expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(71, 100), 70)
+    assert dict(roots.collect()) == expected

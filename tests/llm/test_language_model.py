@@ -36,7 +36,8 @@ def test_unigram_scores_are_exact_when_most_counts_are_joined(spark, large_data_
     rng = random.Random(9)
     texts = [*corpus.ODD_TEXTS, *(corpus.prose(rng, n) for n in [*range(1, 80), 30_000])]
     training = texts[::2] + texts[:10]
-    model = LanguageModel.fit(corpus.numbered(spark, training), hash_bits=8, steps=1, max_frequent=20)
+    options = {"hash_bits": 8, "steps": 1, "max_frequent": 20}
+    model = LanguageModel.fit(corpus.numbered(spark, training), **options)
     assert 0 < len(model.frequent) <= 20
 
     rows = [*enumerate(texts), (None, "no id"), (3, "the same id the"), (3, texts[3])]

@@ -11,6 +11,7 @@ from tests.llm import corpus
 from tillbook.llm.main_text import extract_main_text, fit_block_classifier, main_text
 from tillbook.llm.min_cut import source_side
 
+SOUP = "<p> </p> <div> </div> <a <li> <h1> <b> > ' = x &# <!-- <br> <nav> <article>".split()
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1><p>{noise}</p></header><nav>{menu}</nav><main><article>
         <header><h1>{title}</h1></header>{first}<aside>{noise}</aside>{rest}<footer>{noise}</footer>
@@ -108,7 +109,7 @@ def test_markup_references_and_white_space():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a <li> <h1> <b> > ' = x &# <!-- <br>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_is_read(pieces):
     assert "<p>" not in main_text("".join(pieces))
 

@@ -46,7 +46,8 @@ def tagger(spark) -> PersonalDataTagger:
 
 def test_base_spans_equal_the_plain_patterns():
     rng = random.Random(15)
-    pieces = [*"a _ @ @ . . . - + +1 ( ) 0 255 .255 .256 .007 1.2 .3.4 4111 1111 é ٣ x.org".split(), " "]
+    pieces = [*"a _ @ @ . . . - + +1 ( ) 0 255 .255 .256 .007 1.2 .3.4 4111 1111".split(), " "]
+    pieces += ["é", "٣", "x.org"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(20_000)]
     texts += ["a@b.c_d@e.f", "999.1.2.3.4", "4111 1111 1111 1111", "4111 1111 1111 1111 2020"]
     found = list(map(base_spans, texts))

@@ -82,8 +82,8 @@ def test_packed_sequences_and_stored_tokens(spark, folder, texts):
     for piece in pieces:
         assert piece.ids_crc32 == checksum(ids[piece.doc_id][piece.start :][: piece.length])
 
-    start = 0
-    for row, doc_id in zip(sorted(queries.stored_tokens(spark, folder).collect()), ids, strict=True):
+    start, stored = 0, sorted(queries.stored_tokens(spark, folder).collect())
+    for row, doc_id in zip(stored, ids, strict=True):
         assert row == (doc_id, start, len(ids[doc_id]), checksum(ids[doc_id]))
         start += row.n_tokens
 

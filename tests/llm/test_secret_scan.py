@@ -54,7 +54,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     history = [("a", 1, "token = first1"), ("a", 2, "clean"), ("b", 1, "token = first1")]
     assert update_ledger(spark.createDataFrame(history, schema), ledger, BASE_RULES) == 2 * 3
 
-    versions = spark.createDataFrame([*history, (None, None, "pin 1234"), ("c", 1, "clean")], schema)
+    history += [(None, None, "pin 1234"), ("c", 1, "clean")]
+    versions = spark.createDataFrame(history, schema)
     assert update_ledger(versions, ledger, BASE_RULES) == 3
     assert update_ledger(versions, ledger, BASE_RULES) == 0
 

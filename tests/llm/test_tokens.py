@@ -96,7 +96,7 @@ def packed_documents(pieces: list, capacity: int) -> tuple[Counter, float]:
 
 def expected_tokens(rows: list[tuple]) -> Counter:
     encoded = [(doc_id, expected_ids(text)) for doc_id, text in rows]
-    return Counter((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))
+    return Counter((key, len(ids), *token) for key, ids in encoded for token in enumerate(ids))
 
 
 def test_every_token_is_packed_once_whatever_the_partitioning(spark):

@@ -157,8 +157,8 @@ class _Layout:
     def _find_headline(self, title: str) -> int | None:
         def likelihood(i: int) -> tuple:
             text, place = self.blocks[i].text, self.places[i]
-            in_title = len(text) * (text in title)
-            return not place.is_surely_furniture, bool(place.article), -place.furniture, in_title, -i
+            standing = not place.is_surely_furniture, bool(place.article), -place.furniture
+            return standing, len(text) * (text in title), -i
 
         headings = [
             i
@@ -178,7 +178,8 @@ class _Layout:
         opening = None
         for i, (prose, place) in enumerate(zip(self._prose, self.places)):
             trust = (1 + place.is_named_content + 4 * bool(place.article)) * 0.02**place.furniture
-            weights[kind(place.container)] += max(prose, 0) * trust * (not place.is_surely_furniture)
+            is_counted = prose > 0 and not place.is_surely_furniture
+            weights[kind(place.container)] += prose * trust * is_counted
             if self.headline is not None and i > self.headline and not opening:
                 is_beside = place.furniture <= self.places[self.headline].furniture
                 opening = is_beside and prose >= _PARAGRAPH_CHARACTERS and place.container

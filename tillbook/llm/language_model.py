@@ -28,7 +28,7 @@ from tillbook.session import materialize
 
 SMOOTHING = 0.5
 _COUNTED_AT_ONCE = 1 << 22
-_PARTIAL_SCORES = "n_tokens bigint, n_known bigint, evidence double, lift double, rare array<bigint>"
+_PART_SCORES = "n_tokens bigint, n_known bigint, evidence double, lift double, rare array<bigint>"
 # The terms of rare words are added as integers, so that their order cannot change a score.
 _FIXED_POINT = 2.0**36
 
@@ -125,7 +125,7 @@ class LanguageModel:
             }
 
         partial = materialize(
-            annotate(ids_and_texts(docs), partial_scores, _PARTIAL_SCORES, F.col("text"))
+            annotate(ids_and_texts(docs), partial_scores, _PART_SCORES, F.col("text"))
             .drop("text")
             .withColumn("row", F.monotonically_increasing_id())
         )

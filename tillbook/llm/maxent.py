@@ -36,7 +36,8 @@ def tokenize(column: pa.Array) -> Symbols:
     """
     texts = Texts.of(column).lower()
     starts, ends = texts.runs(texts.in_word())
-    last_two = texts.data[np.maximum(ends - 2, starts)].astype(np.uint64) << 8 | texts.data[ends - 1]
+    last_but_one = texts.data[np.maximum(ends - 2, starts)].astype(np.uint64)
+    last_two = last_but_one << 8 | texts.data[ends - 1]
     words = texts.hash_slices(starts, ends) << ENDING_BITS | mix(last_two) >> 64 - ENDING_BITS
     bounds = np.searchsorted(starts, texts.bounds)
     return Symbols(np.insert(words, bounds[1:], END), bounds_of(np.diff(bounds) + 1))
@@ -167,6 +168,7 @@ def _sum_rows(matrix: np.ndarray, members: np.ndarray, counts: np.ndarray) -> np
     totals = matrix.take(members[starts], axis=0)
     for level in range(1, levels.max() + 1):
         groups, places = np.flatnonzero(levels == level), np.arange(1 << level)[:, np.newaxis]
-        picked = np.where(places < counts[groups], members.take(starts[groups] + places, mode="clip"), -1)
+        picked = members.take(starts[groups] + places, mode="clip")
+        picked[places >= counts[groups]] = len(matrix)
         totals[groups] = padded.take(picked, axis=0).sum(axis=0)
     return totals

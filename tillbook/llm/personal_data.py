@@ -112,7 +112,8 @@ class PersonalDataTagger:
         def find(texts: pa.Array) -> Columns:
             tagger = shared.value
             base = [base_spans(text) for text in texts.to_pylist()]
-            return {"base_spans": base, "spans": list(map(tagger._merge, base, tagger.spans(texts)))}
+            merged = list(map(tagger._merge, base, tagger.spans(texts)))
+            return {"base_spans": base, "spans": merged}
 
         return annotate(docs, find, f"base_spans {SPANS}, spans {SPANS}", whole_text())
 

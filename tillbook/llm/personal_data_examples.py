@@ -100,7 +100,8 @@ def labelled_examples(docs: DataFrame, *, rows: int = 4000) -> DataFrame:
     sentence instead.
     """
     room = f"greatest(length(text) - {_SNIPPET_CHARACTERS // 2}, 1)"
-    snippet = f"substring(text, 1 + int(pmod(xxhash64(text), {room})), {_SNIPPET_CHARACTERS}) AS text"
+    start = f"1 + int(pmod(xxhash64(text), {room}))"
+    snippet = f"substring(text, {start}, {_SNIPPET_CHARACTERS}) AS text"
     sample = bounded_sample(docs.select(whole_text()).selectExpr(snippet), F.col("text"), rows)
     # The first and last word of a snippet may have been cut.
     inner_words = (text.split(" ")[1:-1] for text in sample.toArrow()["text"].to_pylist())

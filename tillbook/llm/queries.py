@@ -58,8 +58,9 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with its checksum."""
     pieces = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file(TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,8 +85,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = in_fold(4, 2)
     labels = read_table(spark, sf_dir, "labels").where(~held_out)
     scored = with_quality_score(docs, labels, "score")
-    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
