@@ -71,12 +71,14 @@ def test_a_drained_stream_writes_its_amendments_into_the_tables(shop_dir, wareho
     write_table(tmp_path / "inbox" / "1.parquet", "product_changes", shop.CHANGES)
     places = ["--changes", str(tmp_path / "inbox"), "--warehouse", warehouse.location]
     assert main(["stream-repricing", *places, "--input", shop_dir, "--as-of", "2024-06-30"]) == 0
-    assert rows_of(warehouse.snapshot().read_files("receipt_lines"), "sum(line_total)") == [(123500,)]
+    lines = warehouse.snapshot().read_files("receipt_lines")
+    assert rows_of(lines, "sum(line_total)") == [(123500,)]
 
 
 def test_a_blocked_statement_fails_fast_with_its_code(shop_dir, warehouse, tmp_path, capsys):
     script = tmp_path / "statements.json"
-    script.write_text(json.dumps([{"op": "INSERT", "at": shop.MONDAY, "values": {"product_id": 33}}]))
+    insert = {"op": "INSERT", "at": shop.MONDAY, "values": {"product_id": 33}}
+    script.write_text(json.dumps([insert]))
     places = ["--input", shop_dir, "--warehouse", warehouse.location, "--statements", str(script)]
     assert main(["statements", *places, "--run-id", "monday", "--fail-fast"]) == 1
     assert "-20501" in capsys.readouterr().err

@@ -100,7 +100,8 @@ def test_a_first_run_pays_although_its_log_folder_cannot_be_written(shop_source,
 
 def test_a_retry_pays_only_those_with_logged_errors_again(spark, shop_source, warehouse):
     logged = [(1, "may-1"), (1, "may-1"), (3, "may-1"), (4, "may-1"), (99, "may-1"), (5, "other")]
-    log = [(n, "payroll", "INVALID_ROW", "", *row) for n, row in enumerate([*logged, (None, "may-1")])]
+    logged.append((None, "may-1"))
+    log = [(number, "payroll", "INVALID_ROW", "", *row) for number, row in enumerate(logged)]
     source = Layered(Frames(error_log=table(spark, "error_log", log)), shop_source)
     run, rules = replace(JUNE, month=5, run_id="retry"), Rules(gross_limit=Decimal(700000))
     for _ in range(2):
@@ -110,7 +111,8 @@ def test_a_retry_pays_only_those_with_logged_errors_again(spark, shop_source, wa
             (4, 1, 1, "SKIPPED", None, None),
             (99, 1, 0, "NOT_EMPLOYED", None, None),
         ]
-    assert rows_of(warehouse.read("payroll"), "month", "employee_id") == [(5, 1), (5, 3), (6, 1), (6, 99)]
+    stored = rows_of(warehouse.read("payroll"), "month", "employee_id")
+    assert stored == [(5, 1), (5, 3), (6, 1), (6, 99)]
     assert errors_per_run(warehouse) == {"may-1": 6, "other": 1, "retry": 3}
 
 

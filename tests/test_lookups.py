@@ -76,8 +76,8 @@ def test_sql_functions_take_columns_as_arguments(spark):
 
 
 def test_sql_functions_keep_the_rates_of_their_registration(spark, tmp_path, capsys):
-    wide_bands = [*BANDS, (-200_000, -70_000, 3)]
-    source = Folder(spark, write_tables(tmp_path, seniority_bands=wide_bands, education_rates=RATES))
+    bands = [*BANDS, (-200_000, -70_000, 3)]
+    source = Folder(spark, write_tables(tmp_path, seniority_bands=bands, education_rates=RATES))
     names = ("receipts", "receipt_lines", "seniority_bands", "education_rates")
     register_sql_functions(*map(source.read, names))
     write_tables(tmp_path, seniority_bands=[(0, 9, 9)], education_rates=[(10, 9)])

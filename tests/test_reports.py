@@ -55,14 +55,17 @@ def test_back_pay_tells_arrears_from_unknown_amounts_and_months_before_hire(repo
 def test_a_backfill_pays_years_that_no_calendar_has_as_years_without_sales(report):
     years = [-(2**31), 2024, 294_248, 20240601]
     calls = [(str(year), MONDAY, year, 6) for year in years]
-    stored = report("payroll_backfill", employees=shop.EMPLOYEES[:1], payroll=[], payroll_calls=calls)
-    assert [(row[1], row[7]) for row in stored] == list(zip(years, [512521, 532522, 512521, 512521]))
+    staff = shop.EMPLOYEES[:1]
+    stored = report("payroll_backfill", employees=staff, payroll=[], payroll_calls=calls)
+    assert [row[1] for row in stored] == years
+    assert [row[7] for row in stored] == [512521, 532522, 512521, 512521]
 
 
 def test_gaps_run_across_the_year_end_and_start_with_the_month_of_hire(report):
+    hire_dates = [None, "2024-01-31", "2024-03-01"]
     assert report(
         "payroll_gaps",
-        employees=[employee(1, None, 1), employee(2, "2024-01-31", 1), employee(3, "2024-03-01", 1)],
+        employees=[employee(n, day, 1) for n, day in enumerate(hire_dates, start=1)],
         payroll=[payslip(2023, 11, 1, None), payslip(2024, 2, 1, 5), payslip(2023, 10, 99, 5)]
         + [payslip(2024, 13, 2, 5)],
     ) == [
@@ -101,8 +104,9 @@ def test_the_cost_rollup_counts_people_once_and_gives_leavers_no_type(report):
 
 
 def test_running_totals_restart_each_year_and_skip_nulls(report):
-    payroll = [payslip(2023, 12, 1, 100), payslip(2024, 1, 1, None), (4, 2024, 1, "A", 10, 2, 3, 16)]
-    assert report("payroll_year_to_date", payroll=[*payroll, payslip(2024, 5, 1, 20)]) == [
+    payroll = [payslip(2023, 12, 1, 100), payslip(2024, 1, 1, None), payslip(2024, 5, 1, 20)]
+    payroll.append((4, 2024, 1, "A", 10, 2, 3, 16))
+    assert report("payroll_year_to_date", payroll=payroll) == [
         (1, 2023, 12, 100, 1, 100, 0, 0, 100),
         (1, 2024, 1, None, 1, 0, 0, 0, 0),
         (1, 2024, 4, 16, 2, 10, 2, 3, 16),
@@ -141,7 +145,8 @@ def test_an_error_recurs_only_under_two_run_ids(report):
     logged = [(1, "b"), (1, "b"), (1, "a"), (1, None), (2, "a"), (2, "a"), (None, "a"), (None, "b")]
     log = [(number, "payroll", "INVALID_ROW", "", *row) for number, row in enumerate(logged)]
     log.append((9, "education_lookup", "NO_MATCH", "", 2, "b"))
-    assert report("recurring_errors", error_log=log) == [(1, "payroll", "INVALID_ROW", 2, 3, "b", "a")]
+    recurring = report("recurring_errors", error_log=log)
+    assert recurring == [(1, "payroll", "INVALID_ROW", 2, 3, "b", "a")]
 
 
 def test_salaries_are_fitted_on_a_log_scale_within_each_type(report):
@@ -183,7 +188,7 @@ def test_the_integrity_audit_counts_each_fault(report):
     assert report(
         "sales_integrity_audit",
         receipts=[(1, 1, MONDAY), *[(2, 99, None)] * 3, (3, None, MONDAY)],
-        receipt_lines=[(1, 1, 1, 5), *[(None, None, None, None)] * 2, (8, 19, -1, -5), (3, 7, 1, 0)],
+        receipt_lines=[(1, 1, 1, 5), *[(None,) * 4] * 2, (8, 19, -1, -5), (3, 7, 1, 0)],
     ) == [
         ("line_negative_total", 5, 1),
         ("line_no_product", 5, 3),

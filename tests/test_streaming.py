@@ -151,7 +151,8 @@ def test_an_overflowing_repricing_is_recorded_and_later_changes_go_on(spark, war
         return repricing.reprice_stream(feed, source, warehouse, JUNE.as_of)
 
     inboxes = Inboxes(warehouse, job, "product_changes")
-    inboxes.deliver([(n, MONDAY, "UPDATE", key, True, 20_000, None, 1) for n, key in enumerate([19, 1])])
+    feed = [(seq, MONDAY, "UPDATE", key, True, 20_000, None, 1) for seq, key in enumerate([19, 1])]
+    inboxes.deliver(feed)
     inboxes.catch_up()
     outcomes = rows_of(warehouse.read("change_outcomes"), "seq", "status")
     assert outcomes == [(0, "OVERFLOW"), (1, "APPLIED")]

@@ -70,16 +70,16 @@ def reprice_without_suspects(
     changes, _ = _split_feed(stored, feed)
     suspects = materialize(suspect_price_changes(changes, source.read("receipt_lines"), factor))
     held = changes.distinct().join(suspects, ["seq", "product_id", "unit_price"])
-    trusted = Frames(product_changes=materialize(feed.distinct().join(suspects, "seq", "left_anti")))
+    trusted = materialize(feed.distinct().join(suspects, "seq", "left_anti"))
     with warehouse.commit(stored) as commit:
-        put_feed_results(commit, Layered(trusted, source), as_of, rules)
+        put_feed_results(commit, Layered(Frames(product_changes=trusted), source), as_of, rules)
         _add(commit, "held_changes", held)
     return warehouse.read("repricings")
 
 
 def current_tables(stored: Snapshot, source: Source) -> Source:
     """The source, but with the warehouse's own products and receipt lines where it has them."""
-    own = {table: stored.read(table) for table in ("products", "receipt_lines") if stored.has(table)}
+    own = {name: stored.read(name) for name in ("products", "receipt_lines") if stored.has(name)}
     return Layered(Frames(**own), source) if own else source
 
 
@@ -140,7 +140,7 @@ def revise_prices(
 ) -> DataFrame:
     """Raise every list price, store ``products`` and ``receipt_lines``, and return each verdict.
 
-    The same rise on the same day is made once. If it would overflow a line's total, nothing changes.
+    The same rise on the same day is made once. If a line would overflow, nothing changes.
     """
     stored, mark = warehouse.snapshot(), f"revision/{as_of}/{rise_pct.normalize():f}"
     if mark in stored.marks:

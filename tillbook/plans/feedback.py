@@ -100,7 +100,9 @@ def decide_in_order(updates: DataFrame, opening: Totals, factor: Decimal) -> Qua
     return Qualifying(rows, count, lowest, overflowing)
 
 
-def _settle(updates: DataFrame, blocks: int, opening: Totals, factor: Decimal) -> Iterator[DataFrame]:
+def _settle(
+    updates: DataFrame, blocks: int, opening: Totals, factor: Decimal
+) -> Iterator[DataFrame]:
     """Sweep by sweep, the updates above the threshold in the blocks that have become settled."""
     # The first guess is that nothing qualifies, so every block starts in the opening state.
     swept, guess = range(blocks), None

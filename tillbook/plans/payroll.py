@@ -63,7 +63,7 @@ def standing_from_totals(
     runs: Sequence[PayRun],
     averages: Mapping[int, Decimal | None],
 ) -> DataFrame:
-    """:func:`sales_standing` from yearly sales and averages. ``run_no`` is the place in ``runs``."""
+    """:func:`sales_standing` from yearly sales and averages. ``run_no`` indexes ``runs``."""
     settings = [
         {
             "run_no": number,

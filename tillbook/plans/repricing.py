@@ -82,8 +82,9 @@ class SalesLedger:
                 counted, sizes = _count_lines(lines)
             folded = sales.fold_copies(of_year)
             sold = join_lookup(ids.prune(lines), folded, "receipt_id", "inner", ids.rows, sizes)
+            pairs = ["quantity * copies AS units", "line_total * copies AS sales"]
             return materialize(
-                sold.selectExpr("product_id", "quantity * copies units", "line_total * copies sales")
+                sold.selectExpr("product_id", *pairs)
                 .unionByName(counted, allowMissingColumns=True)
                 .groupBy("product_id")
                 .agg(

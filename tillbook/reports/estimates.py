@@ -81,8 +81,8 @@ def receipt_total_quantiles(
         .where("double(total) <= found[place]")
         .groupBy("sales_year", "level", "receipt_count", candidate)
         .count()
-        .selectExpr("*", reached)
-        .groupBy("sales_year", F.expr("CAST(level AS DECIMAL(3,2)) quantile_level"), "receipt_count")
+        .selectExpr("*", reached, "CAST(level AS DECIMAL(3,2)) AS quantile_level")
+        .groupBy("sales_year", "quantile_level", "receipt_count")
         .agg(F.expr(f"CAST(coalesce({first_enough}, max(candidate)) AS {TOTAL}) AS receipt_total"))
     )
 

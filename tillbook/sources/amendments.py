@@ -14,7 +14,7 @@ DELETED = "_deleted"
 
 
 def amendments_of(table: str) -> str:
-    """The name of the table that holds a table's amendments, and of the mark that describes them."""
+    """The name of both the table of a table's amendments and the mark that describes them."""
     return f"{table}.amendments"
 
 

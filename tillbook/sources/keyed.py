@@ -33,7 +33,8 @@ def store_by_key(commit: Commit, table: str, rows: DataFrame, key: str) -> None:
     outliers nor wide gaps in the ids distort it.
     """
     levels = ", ".join(str(step / _QUANTILES) for step in range(_QUANTILES + 1))
-    count, cuts = rows.selectExpr("count(*)", f"percentile_approx({key}, array({levels}), 200)").first()
+    quantiles = f"percentile_approx({key}, array({levels}), 200)"
+    count, cuts = rows.selectExpr("count(*)", quantiles).first()
     gaps = [high - low for low, high in pairwise(cuts or []) if high > low]
     bucket_rows = max(BUCKET_ROWS.of(rows.sparkSession), count // _MAX_BUCKETS)
     keys_per_row = median_low(gaps) * len(gaps) / count if gaps else 1
