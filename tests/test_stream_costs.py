@@ -16,7 +16,8 @@ from tillbook import Folder, Warehouse
 from tillbook.jobs.drill import PlannedStop, StoppingWarehouse
 from tillbook.jobs.tables import expired_paths
 from tillbook.settings import BUCKET_ROWS
-from tillbook.sources.keyed import amend, settle, store_by_key
+from tillbook.sources import keyed
+from tillbook.sources.keyed import amend, append_by_key, settle, store_by_key
 from tillbook.sources.warehouse import Snapshot
 from tillbook.streaming import payroll, repricing, sales
 
@@ -124,6 +125,16 @@ def test_settling_rewrites_only_amended_buckets_and_resizes_a_grown_table(spark,
     assert stored.read_files("a").selectExpr("count(*)", "sum(value)").first() == (1300, 2)
 
 
+def test_a_log_keeps_few_folders_however_often_it_is_appended_to(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "_MAX_FOLDERS", 2)
+    for seq in range(5):
+        with warehouse.commit() as commit:
+            commit.ensure("log", "seq bigint")
+            append_by_key(commit, "log", frame(spark, [(seq,)], seq="bigint"), "seq")
+        assert len(warehouse.snapshot().tables["log"].folders["0"]) <= 2
+    assert rows_of(warehouse.read("log")) == [(seq,) for seq in range(5)]
+
+
 def test_expired_versions_can_go_without_breaking_a_pinned_payroll_run(
     spark, shop_source, warehouse, tmp_path
 ):

@@ -123,11 +123,9 @@ def store_payslips(
     payslips = payroll.payroll_rows(storable, "run_id AS last_run_id", "run_no")
     if len({(run.year, run.month) for run in due}) < len(due):
         payslips = materialize(latest_per_key(payslips, PAYSLIP_KEY, order=["run_no"]))
-    # The runs name their periods, and a run has one payslip per employee: nothing needs checking.
     periods = {_partition_of(run) for run in due}
-    kept = snapshot.read("payroll", periods).join(payslips, PAYSLIP_KEY, "left_anti")
     with warehouse.commit(snapshot) as commit:
-        commit.replace_partitions("payroll", kept.unionByName(payslips.drop("run_no")), periods)
+        commit.upsert("payroll", payslips.drop("run_no"), PAYSLIP_KEY, unique_in=periods)
         for run in due:
             commit.mark(*step_mark(run, PAYSLIPS_STEP))
 

@@ -24,6 +24,7 @@ _QUANTILES = 16
 _MAX_BUCKETS = 16_384
 # Key ranges wrap around after this many times the buckets that a table had when it was sized.
 _ROOM_TO_GROW = 64
+_MAX_FOLDERS = 32
 
 
 def store_by_key(commit: Commit, table: str, rows: DataFrame, key: str) -> None:
@@ -45,11 +46,19 @@ def store_by_key(commit: Commit, table: str, rows: DataFrame, key: str) -> None:
 
 
 def append_by_key(commit: Commit, table: str, rows: DataFrame, key: str) -> None:
-    """Add rows to a table. The first ones that it gets set the width of its buckets."""
-    if commit.base.tables[table].folders:
-        commit.append(table, rows)
-    else:
+    """Add rows to a table. The first ones that it gets set the width of its buckets.
+
+    A bucket that many appends have scattered is gathered on the way, which keeps manifests short.
+    """
+    folders = commit.base.tables[table].folders if commit.base.has(table) else {}
+    scattered = [bucket for bucket, paths in folders.items() if len(paths) >= _MAX_FOLDERS]
+    if not folders:
         store_by_key(commit, table, rows, key)
+    elif scattered:
+        gathered = commit.base.read(table, scattered).unionByName(rows)
+        commit.replace_partitions(table, gathered.hint("rebalance"), scattered)
+    else:
+        commit.append(table, rows)
 
 
 def amend(

@@ -143,10 +143,22 @@ class Commit:
             self._forget_amendments(table)
         self.append(table, rows, clustered=len(partitions) == 1)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Merge rows, which are read several times, into a table partitioned by its key."""
-        touched = self.base.partitions_of(table, rows)
-        if touched:
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        unique_in: Collection[str] | None = None,
+    ) -> None:
+        """Merge rows, which are read several times, into a table partitioned by its key.
+
+        A caller that knows the keys to be unique, and the partitions that they lie in, names
+        those as ``unique_in``. That spares the rows two passes.
+        """
+        if unique_in is not None:
+            kept = self.base.read(table, unique_in).join(rows, list(keys), "left_anti")
+            self.replace_partitions(table, kept.unionByName(rows), unique_in)
+        elif touched := self.base.partitions_of(table, rows):
             merged = upsert(self.base.read(table, touched), rows, keys)
             self.replace_partitions(table, merged, touched)
 

@@ -17,7 +17,7 @@ from tillbook.plans.feedback import Totals
 from tillbook.plans.repricing import SalesLedger
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.session import concurrently, materialize
-from tillbook.sources.keyed import Touched, amend, store_by_key
+from tillbook.sources.keyed import Touched, amend, append_by_key, store_by_key
 from tillbook.sources.tables import Source, load_table, load_tables
 from tillbook.sources.warehouse import Commit, Snapshot, Warehouse
 from tillbook.streaming.changes import judge_batch, open_catalog, put_outcomes
@@ -67,7 +67,7 @@ def reprice_stream(
             new_total = {"line_total": repricing.NEW_TOTAL}
             amend(commit, "receipt_lines", prices, ["product_id"], count, new_total)
             amend(commit, "sales_ledger", restated.drop("old_sales"), ["product_id"], count)
-            commit.append("repricings", decided.qualifying.rows)
+            append_by_key(commit, "repricings", decided.qualifying.rows, "seq")
             _put_totals(commit, decided.totals_after(restated))
 
     _turn_year(source, warehouse, as_of)
