@@ -21,6 +21,7 @@ from tillbook.llm.tasks import (
     ids_and_texts,
     map_partitions,
     sum_over_shards,
+    task_count,
     text_slices,
 )
 from tillbook.operators.joins import join_lookup
@@ -66,7 +67,7 @@ class LanguageModel:
 
         A hash splits the documents into ``steps`` parts. For each part in turn, shards of about
         ``shard_tokens`` start from the current weights and follow their own gradients side by
-        side, and their changes are averaged.
+        side, and their changes are averaged. Shards grow once there is one per shuffle partition.
 
         A null or empty text is one end token, and a repeated row counts once per copy. Without
         rows, every token is unknown.
@@ -92,7 +93,7 @@ class LanguageModel:
         shared = tokens + SMOOTHING * (distinct + 1) - np.bincount(own_endings, own, SHARED_OUTPUTS)
         maxent = MaxEnt.unigram(own, shared, hash_bits)
 
-        shards = math.ceil(tokens.sum() / steps / shard_tokens)
+        shards = task_count(docs.sparkSession, tokens.sum() / steps, shard_tokens)
         for step in range(steps if shards else 0):
             maxent = _train(maxent, docs.where(f"pmod(hash(doc_id), {steps}) = {step}"), shards)
         return cls(counts, frequent, int(tokens.sum()), int(distinct.sum()), maxent)

@@ -1,5 +1,6 @@
 """Run numpy code inside Spark tasks, on slices of text that fit in a small, fixed memory."""
 
+import math
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -38,6 +39,11 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession, work: float = math.inf, per_task: float = 1) -> int:
+    """Enough tasks of this size for the work, but at most the session's shuffle partitions."""
+    return math.ceil(min(work / per_task, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def text_slices(batches: Batches, limit: int = SLICE_BYTES, column: str = "text") -> Batches:
     """Cut batches into slices of at most ``limit`` bytes of text, plus one whole text."""
     for batch in batches:

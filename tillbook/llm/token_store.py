@@ -39,6 +39,7 @@ from tillbook.llm.tasks import (
     ids_and_texts,
     map_groups,
     map_partitions,
+    task_count,
     text_slices,
 )
 from tillbook.llm.tokenizing import ID_TYPE, encode_documents, narrowest_id_type
@@ -100,7 +101,7 @@ class TokenStore:
         routed = map_partitions(wanted, self._route, "doc_id bigint, part bigint")
         by_part = routed.hint("rebalance", "part").sortWithinPartitions("part")
         # These rows are tiny but each stands for a whole document, so they must not be coalesced.
-        tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = task_count(keys.sparkSession)
         places = (
             map_partitions(by_part, self._locate, _PLACES)
             .repartition(tasks, "shard", F.expr(f"offset DIV {_IDS_PER_READ // 16}"))
@@ -209,8 +210,9 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every document, followed by ``end_id``, into a new store at ``location``.
 
-    Shards hold about ``shard_docs`` documents and index parts about ``index_part_docs``. Each file
-    appears whole or not at all, and a retried task writes the same bytes again.
+    Shards hold about ``shard_docs`` documents, or more once there is one per shuffle partition.
+    Index parts hold about ``index_part_docs``. Each file appears whole or not at all, and a
+    retried task writes the same bytes again.
 
     A null or empty text is stored as the end id alone. A row without ``doc_id`` has no key and is
     left out. Of rows with the same ``doc_id``, the one whose text sorts first is stored. Other
@@ -228,7 +230,7 @@ def write_token_store(
 
     docs = ids_and_texts(docs).where("doc_id IS NOT NULL")
     rows = max(docs.count(), 1)
-    shards = math.ceil(rows / shard_docs)
+    shards = task_count(spark, rows, shard_docs)
     settings = {
         "id_type": narrowest_id_type(tokenizer_path, end_id).str,
         "index_parts": math.ceil(rows / index_part_docs),
