@@ -33,7 +33,16 @@ from tillbook.session import materialize
 _COUNTED_AT_ONCE = 1 << 21
 _FEWEST_TO_BE_FREQUENT = 4
 _TILE_SETS = 2048
-_CHEAP_COMPARISONS_PER_ENTRY = 64
+_CHEAP_WORK_PER_ENTRY = 64
+# A shortcut is tried again only if it left at most this share of the work.
+_WORTHWHILE = 0.75
+
+# The bits in which the sketches of sets a and b differ. The wider one is folded onto the other.
+_SKETCH_DISTANCE = " + ".join(
+    f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(prefixes.SKETCH_BITS // 64)
+)
+_WIDE_DISTANCE = """aggregate(sequence(0, width - 1), 0, (bits, word) -> bits + bit_count(
+    aggregate(sequence(word, size(words) - 1, width), 0L, (folded, i) -> folded ^ words[i])))"""
 
 
 @dataclass(frozen=True)
@@ -50,7 +59,7 @@ class JaccardJoin:
     Attributes:
         members: Per input row, its ``doc_id``, set ``size`` and ``representative``: the least id
             with the same set.
-        sketches: The parity ``sketch`` of each representative.
+        sketches: The parity ``sketch`` of each representative, and a wider one if it is long.
         entries: The ``signature`` rows of representatives that may share it with another.
     """
 
@@ -99,12 +108,13 @@ class JaccardJoin:
             "representative", F.expr("nvl2(doc_id, coalesce(representative, doc_id), NULL)")
         )
         originals = placed.where("doc_id = representative")
+        sketches = originals.select("doc_id", "size", "sketch", "wide_sketch")
         return cls(
             docs,
             shingle_words,
             percent,
             members=materialize(placed.select("doc_id", "size", "representative")),
-            sketches=materialize(originals.select("doc_id", "size", "sketch").distinct()),
+            sketches=materialize(sketches.distinct()),
             entries=materialize(_shared_entries(originals)),
         )
 
@@ -114,7 +124,10 @@ class JaccardJoin:
         A group of near copies can have quadratically many; ``components`` never lists them.
         """
         unlinked = self.entries.withColumn("component", F.col("doc_id"))
-        return self._verify(self._tile_candidates(unlinked, _open_buckets(unlinked)))
+        pairs = self._screen(self._tile_candidates(unlinked, _open_buckets(unlinked)))
+        return self._verify(pairs, self._texts_of(pairs)).selectExpr(
+            "least(doc_a, doc_b) doc_a", "greatest(doc_a, doc_b) doc_b", "intersection", "union"
+        )
 
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches.
@@ -127,18 +140,20 @@ class JaccardJoin:
         roots = entries.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
         while True:
             candidates, entries = self._pivot_candidates(entries)
-            roots = self._connect(roots, candidates)
+            pairs = self._screen(candidates)
+            roots = self._connect(roots, pairs, self._texts_of(pairs))
             labelled = materialize(_with_component(entries, roots, "doc_id"))
             buckets = _open_buckets(labelled)
             size, work = buckets.selectExpr("sum(n_all)", "sum(double(n_open) * n_all)").first()
-            if not size or work <= _CHEAP_COMPARISONS_PER_ENTRY * size or work > 0.75 * before:
+            if not size or work <= _CHEAP_WORK_PER_ENTRY * size or work > _WORTHWHILE * before:
                 break
             before = work
             entries = materialize(entries.join(buckets, "signature", "semi"))
 
         if size:
-            roots = self._connect(roots, self._tile_candidates(labelled, buckets))
-        return _with_component(self.members, self._with_aliases(roots), "representative").selectExpr(
+            roots = self._connect_closest_first(roots, self._tile_candidates(labelled, buckets))
+        roots = self._with_aliases(roots)
+        return _with_component(self.members, roots, "representative").selectExpr(
             "doc_id", "bigint(size) AS n_shingles", "component AS component_id"
         )
 
@@ -154,20 +169,18 @@ class JaccardJoin:
         return connected_components(roots.union(aliases))
 
     def _pivot_candidates(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Pair each set with the pivot of each of its signatures; also returns the other entries."""
+        """Pair each set with its signatures' pivots; also returns the entries of non-pivots."""
         pivot = F.struct("n_private", F.xxhash64("doc_id").alias("draw"), "doc_id", "size", "room")
         pivots = materialize(entries.groupBy("signature").agg(F.min(pivot).alias("b")))
         followers = materialize(
             join_lookup(entries, pivots, "signature").where(pivot != F.col("b"))
         )
-        pairs = materialize(
+        pairs = (
             followers.select(F.struct("doc_id", "size", "room").alias("a"), "b")
             .where(self._have_room())
             .selectExpr("b.doc_id AS doc_a", "a.doc_id AS doc_b")
-            .distinct()
         )
-        sketched = _attach_to_pairs(pairs, self.sketches)
-        return sketched.where(self._have_close_sketches()), followers.drop("b")
+        return pairs, followers.drop("b")
 
     def _tile_candidates(self, labelled: DataFrame, buckets: DataFrame) -> DataFrame:
         """The pairs that share a signature, lie in different components and pass both bounds.
@@ -175,9 +188,9 @@ class JaccardJoin:
         Only sets outside a signature's main component probe it. A large signature is cut into
         tiles, so that no task meets more than a bounded number of its sets on either side.
         """
-        in_open_buckets = labelled.join(buckets, "signature").join(self.sketches, ["doc_id", "size"])
+        unresolved = labelled.join(buckets, "signature").join(self.sketches, ["doc_id", "size"])
         sets = materialize(
-            in_open_buckets.selectExpr(
+            unresolved.selectExpr(
                 "signature",
                 "struct(doc_id, size, room, component, sketch, component = main AS is_main) AS set",
                 f"int(ceil(n_open / {_TILE_SETS})) AS n_rows",
@@ -199,8 +212,8 @@ class JaccardJoin:
         return (
             probes.join(targets, ["signature", "tile_row", "tile_column"])
             .where("a.component != b.component AND (b.is_main OR a.doc_id < b.doc_id)")
-            .where(self._have_room() & self._have_close_sketches())
-            .selectExpr("least(a.doc_id, b.doc_id) doc_a", "greatest(a.doc_id, b.doc_id) doc_b")
+            .where(self._have_room() & self._may_differ_by(_SKETCH_DISTANCE))
+            .selectExpr("a.doc_id AS doc_a", "b.doc_id AS doc_b")
         )
 
     def _have_room(self) -> Column:
@@ -208,17 +221,53 @@ class JaccardJoin:
         needed = f"{self.percent}L * (a.size + b.size)"
         return F.expr(f"{100 + self.percent}L * least(a.room, b.room) >= {needed}")
 
-    def _have_close_sketches(self) -> Column:
-        words = range(prefixes.SKETCH_WORDS)
-        differing = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in words)
+    def _may_differ_by(self, shingles: str) -> Column:
         allowed = f"{100 - self.percent}L * (a.size + b.size)"
-        return F.expr(f"{100 + self.percent}L * ({differing}) <= {allowed}")
+        return F.expr(f"{100 + self.percent}L * ({shingles}) <= {allowed}")
+
+    def _screen(self, candidates: DataFrame) -> DataFrame:
+        """The distinct pairs that their best sketches allow, with the sketches' ``distance``."""
+        return materialize(
+            _attach_to_pairs(materialize(candidates.distinct()), self.sketches)
+            .selectExpr(
+                "*",
+                "least(size(a.wide_sketch), size(b.wide_sketch)) AS width",
+                "concat(a.wide_sketch, b.wide_sketch) AS words",
+                f"IF(width > 0, {_WIDE_DISTANCE}, {_SKETCH_DISTANCE}) AS distance",
+            )
+            .where(self._may_differ_by("distance"))
+            .select("doc_a", "doc_b", "distance")
+        )
 
-    def _connect(self, roots: DataFrame, candidates: DataFrame) -> DataFrame:
-        return connected_components(roots.union(self._verify(candidates).select("doc_a", "doc_b")))
+    def _connect_closest_first(self, roots: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Verify each component's closest candidate, and then only the pairs that still matter.
 
-    def _verify(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are links. Only their own texts are fetched."""
+        One link joins two components, however many others there are between them.
+        """
+        pairs = self._screen(candidates)
+        texts, before = self._texts_of(pairs), np.inf
+        while True:
+            half = _with_component(pairs, roots, "doc_a").withColumnRenamed("component", "own")
+            crossing = materialize(_with_component(half, roots, "doc_b").where("own != component"))
+            left, components = crossing.selectExpr("count(*)", "count(DISTINCT own)").first()
+            if left <= 4 * components or left > _WORTHWHILE * before:
+                return self._connect(roots, crossing, texts) if left else roots
+            best = F.min(F.struct("distance", "doc_a", "doc_b")).alias("best")
+            closest = materialize(crossing.groupBy("own").agg(best).select("best.*"))
+            roots = self._connect(roots, closest, texts)
+            pairs = crossing.select(pairs.columns).join(closest, pairs.columns, "anti")
+            before = left
+
+    def _connect(self, roots: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        links = self._verify(pairs, texts).select("doc_a", "doc_b")
+        return connected_components(roots.union(links))
+
+    def _texts_of(self, pairs: DataFrame) -> DataFrame:
+        ids = pairs.selectExpr("explode(array(doc_a, doc_b)) AS doc_id")
+        return materialize(filter_by_keys(self.docs, ids, "semi").distinct())
+
+    def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """The pairs that are links."""
         width = self.shingle_words
 
         def overlap(texts_a: pa.Array, texts_b: pa.Array) -> Columns:
@@ -226,9 +275,6 @@ class JaccardJoin:
             shared = sums(a.within_texts().isin(b.within_texts()), a.bounds)
             return {"intersection": shared, "union": a.counts + b.counts - shared}
 
-        pairs = materialize(candidates.select("doc_a", "doc_b").distinct())
-        ids = pairs.selectExpr("explode(array(doc_a, doc_b)) AS doc_id")
-        texts = materialize(filter_by_keys(self.docs, ids, "semi").distinct())
         schema = "intersection bigint, union bigint"
         both = _attach_to_pairs(pairs, texts)
         return (
@@ -238,7 +284,9 @@ class JaccardJoin:
         )
 
 
-def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
     """Keep, with all its columns, the document with the least ``doc_id`` of each component.
 
     If that id has several rows, one of them stays. Rows without an id all stay.
@@ -282,7 +330,7 @@ def _shared_entries(profiles: DataFrame) -> DataFrame:
     ``room`` is the most that the set can share with one that has none of its earlier singles.
     Combinations can be very common, so they stay spread by document and are not counted here.
     """
-    entries = profiles.select("*", F.posexplode("signatures").alias("place", "signature")).selectExpr(
+    entries = profiles.selectExpr("*", "posexplode(signatures) AS (place, signature)").selectExpr(
         "signature",
         "doc_id",
         "size",

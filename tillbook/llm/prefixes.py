@@ -22,9 +22,9 @@ from tillbook.llm.arrays import GOLDEN, bounds_of, list_column, mix, ranges, sum
 from tillbook.llm.tasks import Columns
 from tillbook.llm.words import Symbols, Texts
 
-SKETCH_WORDS = 16
+SKETCH_BITS = 1024
 PROFILE = """
-    size int, fingerprint binary, sketch array<bigint>,
+    size int, fingerprint binary, sketch array<bigint>, wide_sketch array<bigint>,
     signatures array<bigint>, n_singles int, n_private int
 """
 
@@ -93,7 +93,8 @@ def profile(sets: Symbols, frequent: pd.Series, percent: int) -> Columns:
     return {
         "size": sets.counts,
         "fingerprint": [xxhash.xxh128_digest(sets.hashes[a:b]) for a, b in pairwise(sets.bounds)],
-        "sketch": _parity_sketches(sets),
+        "sketch": _parity_sketches(sets, np.full(len(lengths), SKETCH_BITS)),
+        "wide_sketch": _wide_sketches(sets),
         "signatures": list_column(signatures.view(np.int64), bounds),
         "n_singles": n_singles,
         "n_private": sums(classes[starts] < last_classes, bounds),
@@ -110,9 +111,16 @@ def _prefix_lengths(
     return np.minimum(np.where(affordable < 0, allowance // 100, extended) + 1, sizes)
 
 
-def _parity_sketches(sets: Symbols) -> pa.Array:
+def _wide_sketches(sets: Symbols) -> pa.Array:
+    """For a set too large for the usual sketch, one whose bits are the next power of two."""
+    is_large = sets.counts > SKETCH_BITS
+    large = Symbols(sets.hashes[is_large[sets.texts]], bounds_of(sets.counts * is_large))
+    return _parity_sketches(large, is_large.astype(np.int64) << np.frexp(sets.counts)[1])
+
+
+def _parity_sketches(sets: Symbols, bits: np.ndarray) -> pa.Array:
     """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
-    bits, n_sets = 64 * SKETCH_WORDS, len(sets.counts)
-    flips = sets.texts * bits + (sets.hashes & bits - 1).view(np.int64)
-    parities = np.bincount(flips, minlength=n_sets * bits).astype(np.uint8) & 1
-    return list_column(np.packbits(parities).view(np.int64), np.arange(n_sets + 1) * SKETCH_WORDS)
+    bounds = bounds_of(bits)
+    flips = bounds[sets.texts] + (sets.hashes.view(np.int64) & np.repeat(bits - 1, sets.counts))
+    parities = np.bincount(flips, minlength=bounds[-1]).astype(np.uint8) & 1
+    return list_column(np.packbits(parities).view(np.int64), bounds // 64)
