@@ -23,7 +23,7 @@ def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
     A folder that is moved into the inbox whole ends up in one micro-batch. An inbox that holds
     files of another table is refused, since they would read as rows of nulls. Each row also
-    carries its origin, for :func:`checked_batch`.
+    carries its origin, for :func:`check_files`.
     """
     try:
         require_columns(table, spark.read.parquet(inbox, recursiveFileLookup=True).columns)
@@ -37,8 +37,8 @@ def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return stream.withColumn(_ORIGIN, F.expr(origin))
 
 
-def checked_batch(batch: DataFrame) -> DataFrame:
-    """A micro-batch without its rows' origins, once its files are known to have every column.
+def check_files(batch: DataFrame) -> None:
+    """Raise :class:`SchemaError` unless every file of a micro-batch has all its columns.
 
     A missing column reads as nulls, which would erase prices. So a file in which some column is
     null throughout is opened, and the batch is refused if the column is not there. Replacing the
@@ -50,7 +50,6 @@ def checked_batch(batch: DataFrame) -> DataFrame:
             if always_null:
                 found = batch.sparkSession.read.parquet(unquote(file)).columns
                 require_columns(table, found, origin=file)
-    return without_origin(batch)
 
 
 def without_origin(feed: DataFrame) -> DataFrame:

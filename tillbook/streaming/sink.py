@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.session import concurrently
 from tillbook.sources.keyed import settle
 from tillbook.sources.warehouse import Commit, Warehouse
-from tillbook.streaming.feeds import checked_batch
+from tillbook.streaming.feeds import check_files, without_origin
 
 REWRITE_EVERY = 32
 
@@ -53,7 +54,11 @@ def start_committing(
             raise RuntimeError(f"the checkpoint of stream {name} is older than its tables")
         if batch_id > base.marks[mark]:
             with warehouse.commit(base) as commit:
-                apply_batch(commit, checked_batch(batch))
+                concurrently(
+                    base.spark,
+                    lambda: check_files(batch),
+                    lambda: apply_batch(commit, without_origin(batch)),
+                )
                 commit.mark(mark, batch_id)
         settle(warehouse, rewrite_every)
 
