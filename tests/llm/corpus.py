@@ -47,6 +47,19 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(changed)
 
 
+def labelled_texts(count: int) -> tuple[list[str], list[int]]:
+    """Made-up prose, a third of it deliberately spoilt."""
+    rng = random.Random(5)
+    spoilers = (
+        lambda words: " | ".join(words),
+        lambda words: "!! ".join(words).upper(),
+        lambda words: " ".join(rng.choice([word, word, "casino", "jackpot"]) for word in words),
+    )
+    texts = [prose(rng, rng.randint(60, 200)) for _ in range(count)]
+    labels = [int(rng.random() < 2 / 3) for _ in texts]
+    return [t if ok else rng.choice(spoilers)(t.split()) for t, ok in zip(texts, labels)], labels
+
+
 def split_words(text: str | None) -> list[str]:
     """What lies between ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,22 +9,12 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import corpus
+from tests.llm.brute_force import unigram_scores
 from tillbook.llm import maxent
 from tillbook.llm.language_model import LanguageModel
 from tillbook.llm.words import Symbols
 
 
-def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[tuple]:
-    counts = Counter(token for text in training for token in [*corpus.lower_words(text), None])
-    total = counts.total() + 0.5 * (len(counts) + 1)
-    scores = []
-    for text in texts:
-        seen = [counts[token] for token in [*corpus.lower_words(text), None]]
-        score = sum(math.log10((count + 0.5) / total) for count in seen)
-        scores.append((len(seen), sum(map(bool, seen)), pytest.approx(score, rel=1e-9, abs=1e-9)))
-    return scores
-
-
 def patterned(rng: random.Random) -> str:
     """Triples in which the third word follows from the first, whatever stands between."""
     firsts = rng.choices(range(20), k=30)

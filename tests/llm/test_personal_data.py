@@ -1,7 +1,6 @@
 """The personal data tagger. Every name, address and number here is made up for the test."""
 
 import random
-import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -9,34 +8,13 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import corpus
+from tests.llm.brute_force import personal_spans
 from tillbook.llm import personal_data
 from tillbook.llm.crf import ChainModel
 from tillbook.llm.personal_data import SPANS, PersonalDataTagger, base_spans
 from tillbook.llm.personal_data_examples import labelled_examples
 
 
-def plain_spans(text: str | None) -> list[tuple]:
-    def digits(found: str) -> list[int]:
-        return [int(character) for character in found if character.isdigit()]
-
-    def is_card(found: str) -> bool:
-        weighted = (digit << place % 2 for place, digit in enumerate(reversed(digits(found))))
-        return 16 <= len(digits(found)) <= 19 and sum(n // 10 + n % 10 for n in weighted) % 10 == 0
-
-    searches = (
-        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        ("ip", r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
-        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
-    )
-    return [
-        (kind, *match.span())
-        for kind, pattern, is_valid in searches
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0])
-    ]
-
-
 @pytest.fixture(scope="module")
 def tagger(spark) -> PersonalDataTagger:
     rng = random.Random(14)
@@ -51,7 +29,7 @@ def test_base_spans_equal_the_plain_patterns():
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(20_000)]
     texts += ["a@b.c_d@e.f", "999.1.2.3.4", "4111 1111 1111 1111", "4111 1111 1111 1111 2020"]
     found = list(map(base_spans, texts))
-    assert found == list(map(plain_spans, texts))
+    assert found == list(map(personal_spans, texts))
     assert {span[0] for spans in found for span in spans} == {"email", "ip", "card", "phone"}
 
 
@@ -116,8 +94,8 @@ def test_clean_and_odd_rows(spark, tagger):
     rows = tagger.tag(corpus.with_clashing(docs, "spans")).orderBy("doc_id").collect()
     assert [row.spans for row in rows[2:]] == [[]] * len(clean)
     assert rows[0] == rows[1]
-    assert rows[0].base_spans == plain_spans(mixed)
-    assert rows[0].spans == [*plain_spans(mixed), ("name", len(mixed) - 8, len(mixed))]
+    assert rows[0].base_spans == personal_spans(mixed)
+    assert rows[0].spans == [*personal_spans(mixed), ("name", len(mixed) - 8, len(mixed))]
 
 
 def test_without_examples_only_the_patterns_count(spark):

@@ -1,13 +1,13 @@
 """The quality classifier and the quality rules, by held-out accuracy and by plain counting."""
 
 import random
-from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tests.llm import corpus
+from tests.llm.brute_force import plain_counts
 from tillbook.llm.arrays import sigmoid
 from tillbook.llm.quality_classifier import FactorisationMachine, QualityClassifier
 from tillbook.llm.quality_rules import apply_quality_rules, fit_quality_model
@@ -16,39 +16,10 @@ from tillbook.llm.tasks import ids_and_texts
 from tillbook.llm.training import labelled_sample, platt_line
 
 
-def labelled_texts(count: int) -> tuple[list[str], list[int]]:
-    """Made-up prose, a third of it deliberately spoilt."""
-    rng = random.Random(5)
-    spoilers = (
-        lambda words: " | ".join(words),
-        lambda words: "!! ".join(words).upper(),
-        lambda words: " ".join(rng.choice([word, word, "casino", "jackpot"]) for word in words),
-    )
-    texts = [corpus.prose(rng, rng.randint(60, 200)) for _ in range(count)]
-    labels = [int(rng.random() < 2 / 3) for _ in texts]
-    return [t if ok else rng.choice(spoilers)(t.split()) for t, ok in zip(texts, labels)], labels
-
-
 def label_frame(spark, labels: list):
     return spark.createDataFrame(list(enumerate(labels)), "doc_id bigint, quality int").coalesce(1)
 
 
-def plain_counts(text: str | None) -> tuple:
-    words = corpus.split_words(text)
-    lines = Counter(line for line in (text or "").split("\n") if corpus.split_words(line))
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
-    return (
-        len(words),
-        sum(map(len, words)),
-        sum(character in "#*$%&|<>" for character in text or ""),
-        lines.total() - len(lines),
-        len(repeated),
-        len(words) < 50 or 100 * len(repeated) > 50 * len(words),
-    )
-
-
 def test_the_sum_of_squares_identity_equals_summing_over_pairs():
     rng = np.random.default_rng(0)
     parameters, values = rng.normal(size=(4, 6)), rng.normal(size=(1, 6)).astype(np.float32)
@@ -70,7 +41,7 @@ def test_calibration_recovers_the_true_odds():
 
 
 def test_the_classifier_is_right_on_unlabelled_documents(spark):
-    texts, labels = labelled_texts(500)
+    texts, labels = corpus.labelled_texts(500)
     docs = corpus.with_clashing(corpus.numbered(spark, texts + corpus.ODD_TEXTS), "score", "label")
     classifier = QualityClassifier.fit(docs, label_frame(spark, [*labels[:300], None, 7]))
     scores = [row.score for row in classifier.score(docs).orderBy("doc_id").collect()]
@@ -90,7 +61,7 @@ def test_the_classifier_learns_an_interaction_of_words_and_metadata(spark):
 
 
 def test_the_rules_are_right_on_unlabelled_documents(spark):
-    texts, labels = labelled_texts(500)
+    texts, labels = corpus.labelled_texts(500)
     docs = corpus.numbered(spark, texts)
     model = fit_quality_model(docs, label_frame(spark, labels[:300]))
     judged = apply_quality_rules(docs, model).orderBy("doc_id").collect()[300:]
@@ -123,6 +94,13 @@ def test_the_training_sample_keeps_within_its_bounds(spark):
     assert 30 < labelled_sample(docs, labels, "quality", 50, 10_000).num_rows <= 50
 
 
+def test_one_example_of_each_label_is_learnt_the_right_way_round(spark):
+    docs = corpus.numbered(spark, ["$$$ ### $$$ ###", "Some plain words."])
+    scored = QualityClassifier.fit(docs, label_frame(spark, [0, 1])).score(docs)
+    bad, good = (row.score for row in scored.orderBy("doc_id").collect())
+    assert bad < good
+
+
 def test_one_kind_of_label_and_empty_tables(spark):
     docs, labels = corpus.numbered(spark, ["some text", None]), label_frame(spark, [0, 0])
     classifier = QualityClassifier.fit(docs, labels)

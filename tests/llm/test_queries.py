@@ -12,10 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm import corpus, test_personal_data, test_secret_scan
-from tests.llm.test_language_model import unigram_scores
-from tests.llm.test_quality import labelled_texts, plain_counts
-from tests.llm.test_tokens import as_ids, expected_ids
+from tests.llm import brute_force, corpus
+from tests.llm.brute_force import as_ids, expected_ids, plain_counts, unigram_scores
 from tillbook.llm import queries, queries_sql
 
 
@@ -54,8 +52,8 @@ def test_page_texts(spark, folder):
 @pytest.mark.parametrize(
     ("query", "plain_spans"),
     [
-        (queries.personal_data_spans, test_personal_data.plain_spans),
-        (queries.secret_spans, test_secret_scan.plain_spans),
+        (queries.personal_data_spans, brute_force.personal_spans),
+        (queries.secret_spans, brute_force.secret_spans),
     ],
 )
 def test_span_reports(spark, folder, texts, query, plain_spans):
@@ -136,7 +134,7 @@ def write_corpus(folder, rows: list[tuple], labels: list[int], items: list[str])
 
 def test_every_decision_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(21)
-    texts, labels = labelled_texts(200)
+    texts, labels = corpus.labelled_texts(200)
     texts, labels = [*texts, *[None, ""] * 5], [*labels, *[0] * 10]
     good = {doc_id: text for doc_id, text in enumerate(texts) if labels[doc_id]}
     original = max(good, key=lambda doc_id: len(good[doc_id]))

@@ -1,11 +1,11 @@
 """The secret scan against Python's regular expressions. Every credential here is made up."""
 
 import random
-import re
 
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
+from tests.llm.brute_force import secret_spans
 from tillbook.llm.secret_scan import (
     BASE_RULES,
     RULES,
@@ -16,23 +16,6 @@ from tillbook.llm.secret_scan import (
     update_ledger,
 )
 
-ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-
-
-def plain_spans(text: str | None) -> list[tuple]:
-    searches = (
-        ("assign", re.compile(ASSIGN, re.ASCII | re.IGNORECASE), 2, 6),
-        ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
-        ("hex", re.compile("[0-9a-f]+"), 0, 24),
-    )
-    spans = [
-        (kind, *match.span())
-        for kind, pattern, group, shortest in searches
-        for match in pattern.finditer(text or "")
-        if len(match[group]) >= shortest
-    ]
-    return sorted(spans, key=lambda span: span[1])
-
 
 def test_spans_are_exact(spark, tmp_path, large_data_plans):
     rng = random.Random(8)
@@ -45,7 +28,7 @@ def test_spans_are_exact(spark, tmp_path, large_data_plans):
     ]
     docs = corpus.with_clashing(corpus.numbered(spark, texts), "secrets", "blob_id", "missing")
     found = scan_secrets(docs, str(tmp_path / "ledger"), BASE_RULES).orderBy("doc_id").collect()
-    assert [row.secrets for row in found] == list(map(plain_spans, texts))
+    assert [row.secrets for row in found] == list(map(secret_spans, texts))
     assert {row.blob_id for row in found} == {"clash"}
 
 

@@ -2,32 +2,20 @@
 
 import random
 from collections import Counter, defaultdict
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from tests.llm import corpus
+from tests.llm.brute_force import WORD_BPE, as_ids, expected_ids
 from tillbook.llm import perfect_hash, tokenizing
 from tillbook.llm.packing import assemble_sequences, difference, fill_windows, pack_documents
 from tillbook.llm.token_store import TokenStore, write_token_store
 from tillbook.llm.tokenizing import encode_documents, tokenizer_file
 
-WORD_BPE = tokenizer_file("word_bpe_49k.json")
-_library = cache(Tokenizer.from_file)
-
-
-def expected_ids(text: str | None, path: str = WORD_BPE) -> list[int]:
-    return [*_library(path).encode(text or "", add_special_tokens=False).ids, 2]
-
-
-def as_ids(payload: bytes) -> list[int]:
-    return np.frombuffer(payload, "<u4").tolist()
-
 
 def assert_encoded_like_the_library(texts: list[str], path: str = WORD_BPE) -> None:
     ids, counts = encode_documents(pa.array(texts, pa.string()), path, 2)

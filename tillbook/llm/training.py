@@ -87,7 +87,10 @@ def constant_verdict(labels: np.ndarray) -> Calibrated | None:
 def fit_calibrated(
     new_model: Callable[[], Model], rows: SparseRows, labels: np.ndarray, rates: np.ndarray | float
 ) -> Calibrated:
-    """Fit one model per fold, and calibrate on the margins of the rows that each did not see."""
+    """Fit one model per fold, and calibrate on the margins of the rows that each did not see.
+
+    If a label is too rare to be in every fold, the margins are taken as they are.
+    """
     folds = np.empty(len(labels), np.int64)
     folds[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _FOLDS
     models, margins = [], np.empty(len(labels))
@@ -96,6 +99,8 @@ def fit_calibrated(
         _descend(model, rows, labels, np.flatnonzero(folds != fold), rates)
         margins[unseen] = model.margins(rows.take(unseen))
         models.append(model)
+    if np.bincount(labels).min() < _FOLDS:
+        return Calibrated(models, 1.0, 0.0)
     return Calibrated(models, *platt_line(margins, labels))
 
 
