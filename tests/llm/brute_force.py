@@ -6,6 +6,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import corpus
