@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.shop import JUNE
-from tests.support import plan_of
+from tests.support import frame, plan_of, rows_of
+from tillbook.operators.joins import KeyRange
 from tillbook.plans import repricing
 from tillbook.queries import payroll, sales
 
@@ -48,6 +49,13 @@ def test_a_few_new_prices_rewrite_the_lines_without_shuffling_them(shop_source,
     assert "BroadcastHashJoin" in plan_of(lines, capsys)
 
 
+def test_a_stray_key_adds_only_its_own_range_to_a_scan(spark, shop_source, capsys):
+    batch = frame(spark, [(2,), (None,), (131,), (133,)], receipt_id="bigint")
+    nearby = KeyRange.of(batch, "receipt_id").prune_finely(batch, shop_source.read("receipts"))
+    assert "LessThanOrEqual(receipt_id,2)" in plan_of(nearby, capsys)
+    assert rows_of(nearby, "receipt_id") == [(2,), (131,), (132,), (133,)]
+
+
 def test_best_sellers_are_picked_before_the_shuffle(spark, shop_dir, capsys):
     plan = plan_of(sales.top_sellers_by_month(spark, shop_dir), capsys)
     assert re.search(r"rank\(total_sales#\d+\), 10, Partial", plan)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.slicing import Slicing, plan_slices, slices_from_sizes
 from tillbook.settings import BROADCAST_ROWS
 
+_FINE_RANGES = 32
+
 
 @dataclass(frozen=True)
 class KeyRange:
@@ -33,6 +35,15 @@ class KeyRange:
         """The rows of ``other`` that could join. Its scan skips files outside the range."""
         return other.where(other[self.key].between(self.low, self.high))
 
+    def prune_finely(self, measured: DataFrame, other: DataFrame) -> DataFrame:
+        """The same by several tight ranges, so that a stray key does not open all between."""
+        if not self.rows:
+            return self.prune(other)
+        width = (self.high - self.low) // _FINE_RANGES + 1
+        stretches = measured.dropna(subset=self.key).groupBy(F.expr(f"{self.key} DIV {width}"))
+        ranges = stretches.agg(F.min(self.key), F.max(self.key)).collect()
+        return other.where(" OR ".join(f"{self.key} BETWEEN {a} AND {b}" for _, a, b in ranges))
+
 
 def fits_broadcast(df: DataFrame, rows: int | None) -> bool:
     """Whether a narrow frame, known to have at most ``rows`` rows, may go to every executor."""

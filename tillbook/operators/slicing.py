@@ -84,13 +84,12 @@ def plan_slices(
         return Slicing(key, order)
 
     stride = min(_SAMPLES_PER_SLICE, rows // slices)
-    ends_a_slice = f"i % {stride} = 0 AND row.hash = get(sample, i - {stride}).hash"
     groups = (
-        df.selectExpr(f"{_position(key, order)} AS position")
+        df.selectExpr(f"{_position(key, order)} AS cut")
         .sample(slices * stride / rows, _SEED)
         .limit(2 * slices * stride)
-        .selectExpr("sort_array(collect_list(position)) AS sample")
-        .selectExpr(f"explode(filter(sample, (row, i) -> {ends_a_slice})) AS cut")
+        .selectExpr("cut", "row_number() OVER (PARTITION BY cut.hash ORDER BY cut) - 1 AS before")
+        .where(f"before > 0 AND before % {stride} = 0")
         .groupBy(F.expr("cut.hash AS _hash"))
         .agg(F.expr("sort_array(collect_list(cut)) AS _cuts"))
     )

@@ -10,7 +10,7 @@ from tillbook.operators.joins import join_lookup
 from tillbook.operators.mutations import union_padded
 from tillbook.operators.running import last_before, row_number, running, sum_so_far
 from tillbook.rules import DEFAULT_RULES, Rules
-from tillbook.schemas import MONEY, PAYSLIP_AMOUNTS, PAYSLIP_KEY, TOTAL, columns
+from tillbook.schemas import PAYSLIP_AMOUNTS, PAYSLIP_KEY, TOTAL, columns
 
 _SHORT_NAMES = dict(zip(PAYSLIP_AMOUNTS, ["base", "seniority", "education", "gross"], strict=True))
 

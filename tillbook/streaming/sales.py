@@ -61,9 +61,9 @@ def employee_sales_stream(
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         ids = KeyRange.of(batch, "receipt_id")
-        sums = sales.line_sums(batch)
+        nearby, sums = ids.prune_finely(batch, receipts), sales.line_sums(batch)
         increments = materialize(
-            join_lookup(ids.prune(receipts), sums, "receipt_id", lookup_rows=ids.rows)
+            join_lookup(nearby, sums, "receipt_id", lookup_rows=ids.rows)
             .groupBy("employee_id", F.expr("year(issued_at) AS sales_year"))
             .agg(
                 F.expr("sum(lines) AS line_count"), money.total("lines_total").alias("total_sales")
