@@ -108,18 +108,21 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     blobs = versions.select(_blob_id().alias("blob_id"), whole_text())
     scanned = read_ledger(spark, ledger, rules).groupBy("blob_id")
     wanted = F.lit([rule.version for rule in rules])
-    pending = materialize(
+    known = materialize(
         blobs.select("blob_id")
         .distinct()
         .join(scanned.agg(F.collect_set("rule_version").alias("done")), "blob_id", "left")
         .select("blob_id", F.array_except(wanted, F.coalesce("done", F.array())).alias("missing"))
-        .where("size(missing) > 0")
     )
-    n_blobs, n_pairs = pending.agg(F.count("*"), F.sum(F.size("missing"))).first()
-    if not n_blobs:
+    n_blobs, n_pending, n_pairs = known.selectExpr(
+        "count(*)", "count_if(size(missing) > 0)", "sum(size(missing))"
+    ).first()
+    if not n_pending:
         return 0
 
-    if fits_broadcast(pending, n_blobs):
+    # When little is new, the texts that have been seen need not be shuffled.
+    pending = known.where("size(missing) > 0")
+    if 2 * n_pending <= n_blobs and fits_broadcast(pending, n_pending):
         blobs = blobs.join(F.broadcast(pending.select("blob_id")), "blob_id", "semi")
     unseen = blobs.dropDuplicates(["blob_id"]).join(pending, "blob_id")
     _scan(unseen, rules).write.mode("append").parquet(ledger)
