@@ -1,29 +1,33 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.selection import store_sized
 from tillbook.operators.joins import join_lookup
-from tillbook.session import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_links: float = math.inf) -> DataFrame:
     """Label the nodes of a graph, given as two columns of ids, with the least id that they reach.
 
     Each step takes minima, which are reduced before they are shuffled, and joins them back with
-    large stars salted. No task ever holds a whole component.
+    large stars salted. No task ever needs a whole component. A known bound on ``n_links`` spares a
+    small graph needless tasks.
 
     Returns:
         ``node`` and ``root``, for every node that is not its own root.
     """
-    edges = _oriented(links)
+    edges = _oriented(links, n_links)
     while True:
         both_ways = edges.union(edges.select("root", "node"))
-        nodes = materialize(
+        nodes = store_sized(
             both_ways.groupBy("node").agg(
                 F.expr("least(min(root), node) AS least"),
                 F.expr("min(root) < node AND count(*) > 1 AS is_unsettled"),
-            )
+            ),
+            n_links,
         )
         n_nodes, unsettled = nodes.selectExpr("count(*)", "count_if(is_unsettled)").first()
         if not unsettled:
@@ -32,15 +36,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Large star: a node's greater neighbours move to the least node around it.
         around = nodes.selectExpr("node AS root", "least")
         moved = join_lookup(edges, around, "root", lookup_rows=n_nodes)
-        edges = materialize(moved.selectExpr("node", "least AS root"))
+        edges = store_sized(moved.selectExpr("node", "least AS root"), n_links)
 
         # Small star: a node and its lesser neighbours all move to the least of them.
-        below = edges.groupBy("node").agg(F.min("root").alias("least"))
+        below = store_sized(edges.groupBy("node").agg(F.min("root").alias("least")), n_links)
         moved = join_lookup(edges, below, "node", lookup_rows=n_nodes)
-        edges = _oriented(moved.selectExpr("IF(root = least, node, root)", "least"))
+        edges = _oriented(moved.selectExpr("IF(root = least, node, root)", "least"), n_links)
 
 
-def _oriented(links: DataFrame) -> DataFrame:
+def _oriented(links: DataFrame, n_links: float) -> DataFrame:
     """Each link once, from its greater ``node`` to its lesser ``root``."""
     ends = links.toDF("a", "b").where("a != b")
-    return materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    edges = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    return store_sized(edges.distinct(), n_links)

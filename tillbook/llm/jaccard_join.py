@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import prefixes
 from tillbook.llm.arrays import sums, tally
 from tillbook.llm.components import connected_components
-from tillbook.llm.selection import filter_by_keys, most_frequent
+from tillbook.llm.selection import filter_by_keys, most_frequent, store_sized
 from tillbook.llm.tasks import (
     Batches,
     Columns,
@@ -97,12 +97,14 @@ class JaccardJoin:
 
         described = annotate(docs, describe, prefixes.PROFILE, F.col("text"))
         profiles = materialize(described.drop("text"))
-        firsts = materialize(
+        n_docs = docs.count()
+        firsts = store_sized(
             profiles.where("size > 0 AND doc_id IS NOT NULL")
             .groupBy("fingerprint")
             .agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
             .where("copies > 1")
-            .drop("copies")
+            .drop("copies"),
+            n_docs,
         )
         placed = join_lookup(profiles, firsts, "fingerprint", "left", firsts.count()).withColumn(
             "representative", F.expr("nvl2(doc_id, coalesce(representative, doc_id), NULL)")
@@ -114,7 +116,7 @@ class JaccardJoin:
             shingle_words,
             percent,
             members=materialize(placed.select("doc_id", "size", "representative")),
-            sketches=materialize(sketches.distinct()),
+            sketches=store_sized(sketches.distinct(), n_docs),
             entries=materialize(_shared_entries(originals)),
         )
 
@@ -124,7 +126,8 @@ class JaccardJoin:
         A group of near copies can have quadratically many; ``components`` never lists them.
         """
         unlinked = self.entries.withColumn("component", F.col("doc_id"))
-        pairs = self._screen(self._tile_candidates(unlinked, _open_buckets(unlinked)))
+        buckets = _open_buckets(unlinked, unlinked.count())
+        pairs = self._screen(self._tile_candidates(unlinked, buckets))
         return self._verify(pairs, self._texts_of(pairs)).selectExpr(
             "least(doc_a, doc_b) doc_a", "greatest(doc_a, doc_b) doc_b", "intersection", "union"
         )
@@ -136,19 +139,19 @@ class JaccardJoin:
         of a group of near copies in linear time. Every pair that is then still in different
         components is examined too, so that no link is lost.
         """
-        entries, before = self.entries, np.inf
+        entries, size, before = self.entries, self.entries.count(), np.inf
         roots = entries.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
         while True:
-            candidates, entries = self._pivot_candidates(entries)
-            pairs = self._screen(candidates)
+            candidates, entries = self._pivot_candidates(entries, size)
+            pairs = self._screen(candidates, size)
             roots = self._connect(roots, pairs, self._texts_of(pairs))
             labelled = materialize(_with_component(entries, roots, "doc_id"))
-            buckets = _open_buckets(labelled)
+            buckets = _open_buckets(labelled, size)
             size, work = buckets.selectExpr("sum(n_all)", "sum(double(n_open) * n_all)").first()
             if not size or work <= _CHEAP_WORK_PER_ENTRY * size or work > _WORTHWHILE * before:
                 break
             before = work
-            entries = materialize(entries.join(buckets, "signature", "semi"))
+            entries = store_sized(entries.join(buckets, "signature", "semi"), entries.count())
 
         if size:
             roots = self._connect_closest_first(roots, self._tile_candidates(labelled, buckets))
@@ -168,13 +171,12 @@ class JaccardJoin:
         aliases = self.members.join(aliased, "doc_id").select("representative", "first")
         return connected_components(roots.union(aliases))
 
-    def _pivot_candidates(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _pivot_candidates(self, entries: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
         """Pair each set with its signatures' pivots; also returns the entries of non-pivots."""
         pivot = F.struct("n_private", F.xxhash64("doc_id").alias("draw"), "doc_id", "size", "room")
-        pivots = materialize(entries.groupBy("signature").agg(F.min(pivot).alias("b")))
-        followers = materialize(
-            join_lookup(entries, pivots, "signature").where(pivot != F.col("b"))
-        )
+        pivots = store_sized(entries.groupBy("signature").agg(F.min(pivot).alias("b")), size)
+        beside_pivots = join_lookup(entries, pivots, "signature")
+        followers = store_sized(beside_pivots.where(pivot != F.col("b")), size)
         pairs = (
             followers.select(F.struct("doc_id", "size", "room").alias("a"), "b")
             .where(self._have_room())
@@ -225,10 +227,11 @@ class JaccardJoin:
         allowed = f"{100 - self.percent}L * (a.size + b.size)"
         return F.expr(f"{100 + self.percent}L * ({shingles}) <= {allowed}")
 
-    def _screen(self, candidates: DataFrame) -> DataFrame:
+    def _screen(self, candidates: DataFrame, at_most: float = np.inf) -> DataFrame:
         """The distinct pairs that their best sketches allow, with the sketches' ``distance``."""
-        return materialize(
-            _attach_to_pairs(materialize(candidates.distinct()), self.sketches)
+        pairs = store_sized(candidates.distinct(), at_most)
+        return store_sized(
+            _attach_to_pairs(pairs, self.sketches)
             .selectExpr(
                 "*",
                 "least(size(a.wide_sketch), size(b.wide_sketch)) AS width",
@@ -236,7 +239,8 @@ class JaccardJoin:
                 f"IF(width > 0, {_WIDE_DISTANCE}, {_SKETCH_DISTANCE}) AS distance",
             )
             .where(self._may_differ_by("distance"))
-            .select("doc_a", "doc_b", "distance")
+            .select("doc_a", "doc_b", "distance"),
+            pairs.count() + self.sketches.count(),
         )
 
     def _connect_closest_first(self, roots: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -253,14 +257,14 @@ class JaccardJoin:
             if left <= 4 * components or left > _WORTHWHILE * before:
                 return self._connect(roots, crossing, texts) if left else roots
             best = F.min(F.struct("distance", "doc_a", "doc_b")).alias("best")
-            closest = materialize(crossing.groupBy("own").agg(best).select("best.*"))
+            closest = store_sized(crossing.groupBy("own").agg(best).select("best.*"), left)
             roots = self._connect(roots, closest, texts)
             pairs = crossing.select(pairs.columns).join(closest, pairs.columns, "anti")
             before = left
 
     def _connect(self, roots: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         links = self._verify(pairs, texts).select("doc_a", "doc_b")
-        return connected_components(roots.union(links))
+        return connected_components(roots.union(links), roots.count() + pairs.count())
 
     def _texts_of(self, pairs: DataFrame) -> DataFrame:
         ids = pairs.selectExpr("explode(array(doc_a, doc_b)) AS doc_id")
@@ -343,9 +347,9 @@ def _shared_entries(profiles: DataFrame) -> DataFrame:
     return shared.drop("sharers", "spread")
 
 
-def _open_buckets(labelled: DataFrame) -> DataFrame:
+def _open_buckets(labelled: DataFrame, size: int) -> DataFrame:
     """Signatures that span components: the ``main`` one, and the sets in all and outside it."""
-    return materialize(
+    return store_sized(
         labelled.groupBy("signature", "component")
         .count()
         .groupBy("signature")
@@ -354,7 +358,8 @@ def _open_buckets(labelled: DataFrame) -> DataFrame:
             F.expr("sum(count) AS n_all"),
             F.expr("sum(count) - max(count) AS n_open"),
         )
-        .where("n_open > 0")
+        .where("n_open > 0"),
+        size,
     )
 
 

@@ -140,27 +140,32 @@ def latent_term_vectors(
     shards = max(math.ceil(rows.count() / _SHARD_PASSAGES), 1)
     basis = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_steps):
-        basis = _orthonormal(_orthonormal(_gram_product(rows, idf, basis, shards)))
+        basis = _gram_product(rows, idf, basis, shards)
+        # The second time removes what rounding left over from the first.
+        basis = _orthonormal(basis)
+        basis = _orthonormal(basis)
     _, rotation = np.linalg.eigh(basis.T @ _gram_product(rows, idf, basis, shards))
-    return idf[:, np.newaxis] * (basis @ rotation[:, ::-1][:, :rank].copy())
+    basis = basis @ rotation[:, ::-1][:, :rank].copy()
+    return np.multiply(basis, idf[:, np.newaxis], out=basis)
 
 
 def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, shards: int) -> np.ndarray:
     """``A'A`` times the basis, added up over the shards of ``A``."""
-    weighted = rows.sparkSession.sparkContext.broadcast(idf[:, np.newaxis] * basis)
+    shared = rows.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Batches) -> np.ndarray:
-        product = np.zeros(weighted.value.shape[::-1], np.float32)
+        weighted = idf[:, np.newaxis] * shared.value
+        product = np.zeros(weighted.shape[::-1], np.float32)
         for batch in batches:
             terms = np.frombuffer(b"".join(batch["terms"].to_pylist()), np.uint16).astype(np.int64)
-            images = _add_rows(weighted.value, terms.reshape(-1, PASSAGE_WORDS))
+            images = _add_rows(weighted, terms.reshape(-1, PASSAGE_WORDS))
             for total, image in zip(product, images.T * batch["scale"].to_numpy() ** 2):
                 total += np.bincount(terms, np.repeat(image, PASSAGE_WORDS), TERMS)
-        return product.T
+        return (idf * product).T
 
     product = sum_over_shards(rows, F.xxhash64("terms", "scale"), shards, multiply, basis.shape)
-    weighted.destroy()
-    return idf[:, np.newaxis] * product
+    shared.destroy()
+    return product
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:

@@ -6,11 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.tasks import unused_name
+from tillbook.llm.tasks import task_count, unused_name
 from tillbook.operators.joins import fits_broadcast
 from tillbook.session import materialize
 
 _DRAWS = 1 << 40
+_ROWS_PER_TASK = 10_000
 
 
 def in_fold(folds: int, remainder: int) -> Column:
@@ -21,6 +22,18 @@ def in_fold(folds: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(remainder)
 
 
+def store_sized(df: DataFrame, rows: float) -> DataFrame:
+    """``materialize`` in no more tasks than about so many narrow rows are worth.
+
+    Iterative jobs store many small results. Spread over all shuffle partitions, each would cost
+    thousands of empty tasks and files. The result also forgets the plan's size estimate, which a
+    checkpoint keeps: every join multiplies estimates, so in a loop they reach millions of digits.
+    """
+    spark = df.sparkSession
+    stored = materialize(df.coalesce(task_count(spark, rows + 1, _ROWS_PER_TASK)))._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.javaRDD(), stored.schema()), spark)
+
+
 def filter_by_keys(df: DataFrame, keys: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
     """The rows whose key is, or is not, in the one-column frame ``keys``. Null is a key too.
 

@@ -96,10 +96,14 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Batches) -> Batches:
+        yield from (_as_batch(columns, layout) for columns in function(batches))
+        # The worker lives on, and would otherwise keep its peak memory while it is idle.
+        pa.default_memory_pool().release_unused()
+
     _export_package(df.sparkSession)
-    return df.mapInArrow(
-        lambda batches: (_as_batch(columns, layout) for columns in function(batches)), schema
-    )
+    return df.mapInArrow(apply, schema)
 
 
 def map_groups(
