@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, list_column, sums, tally
-from tillbook.llm.maxent import BRANCHES, OWN_OUTPUTS, SHARED_OUTPUTS, MaxEnt, tokenize
+from tillbook.llm.maxent import (
+    BRANCHES,
+    KNOWN_TOKENS,
+    OWN_OUTPUTS,
+    SHARED_OUTPUTS,
+    MaxEnt,
+    tokenize,
+)
 from tillbook.llm.selection import most_frequent
 from tillbook.llm.tasks import (
     Batches,
@@ -88,10 +95,11 @@ class LanguageModel:
             tokens[ending], distinct[ending] = total, kinds
 
         # Every shared output also keeps the share of one unseen word.
-        own = frequent.iloc[:OWN_OUTPUTS] + SMOOTHING
+        known = frequent.iloc[:KNOWN_TOKENS] + SMOOTHING
+        own = known.iloc[:OWN_OUTPUTS]
         own_endings = own.index.to_numpy().view(np.int64) & SHARED_OUTPUTS - 1
         shared = tokens + SMOOTHING * (distinct + 1) - np.bincount(own_endings, own, SHARED_OUTPUTS)
-        maxent = MaxEnt.unigram(own, shared, hash_bits)
+        maxent = MaxEnt.unigram(known, shared, hash_bits)
 
         shards = task_count(docs.sparkSession, tokens.sum() / steps, shard_tokens)
         for step in range(steps if shards else 0):

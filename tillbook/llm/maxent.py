@@ -13,16 +13,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tillbook.llm.arrays import GOLDEN, bounds_of, mix, ranges, tally, top_bits
+from tillbook.llm.arrays import bounds_of, mix, ranges, tally, top_bits
 from tillbook.llm.words import Symbols, Texts
 
 BRANCHES = 32
 ENDING_BITS = 9
 SHARED_OUTPUTS = 1 << ENDING_BITS
 OWN_OUTPUTS = BRANCHES**2 - SHARED_OUTPUTS
+KNOWN_TOKENS = 1 << 14
 END = np.uint64(0)
 
-_BATCH_TOKENS = 4096
+_BATCH_CHOICES = 8192
 _RATE = 0.3
 _ADAGRAD_FLOOR = 2.0
 _MAX_LOGIT = 40
@@ -48,20 +49,22 @@ class MaxEnt:
     """The model's outputs and weights.
 
     Attributes:
-        own: The tokens that have an output of their own.
+        known: The most frequent tokens, in order. The first have an output of their own. In a
+            history, any other token counts only by its ending.
         ranks: Each output's place by frequency, shared outputs first. It gives class and member.
         biases: Unigram log-probabilities: of the classes, then of the members of each class.
         weights: The hashed rows. While they are zero, this is the unigram model.
     """
 
-    own: pd.Index
+    known: pd.Index
     ranks: np.ndarray
     biases: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def unigram(cls, own_masses: pd.Series, shared_masses: np.ndarray, bits: int) -> "MaxEnt":
-        """An untrained model with ``2 ** bits`` rows, from the smoothed counts of its outputs."""
+    def unigram(cls, known: pd.Series, shared_masses: np.ndarray, bits: int) -> "MaxEnt":
+        """An untrained model with ``2 ** bits`` rows, from smoothed counts."""
+        own_masses = known.iloc[:OWN_OUTPUTS]
         masses = np.full(BRANCHES**2, _UNUSED_MASS)
         masses[: SHARED_OUTPUTS + len(own_masses)] = np.append(shared_masses, own_masses)
         order = np.argsort(-masses, kind="stable")
@@ -69,19 +72,18 @@ class MaxEnt:
         table = np.vstack([members.sum(axis=1), members])
         biases = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
         weights = np.zeros((1 << bits, BRANCHES), np.float32)
-        return cls(own_masses.index, np.argsort(order), biases, weights)
+        return cls(known.index, np.argsort(order), biases, weights)
 
     def log10_lift(self, tokens: Symbols) -> np.ndarray:
         """For each token, log10 of its probability after its history over its unigram one."""
-        features, ranks = self._features(tokens), self._ranks(tokens)
-        lift = np.empty(len(ranks))
-        for start in range(0, len(ranks), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            rows, softmaxes, targets = self._factor(features[:, batch], ranks[batch])
-            odds, totals = self._odds(rows, softmaxes)
-            chosen = odds[np.arange(len(targets)), targets] / totals
-            lift[batch] = (np.log(chosen) - self.biases[softmaxes, targets]).reshape(2, -1).sum(0)
-        return lift / np.log(10)
+        rows, softmaxes, targets = self._choices(tokens)
+        chosen = np.empty(len(targets))
+        for start in range(0, len(targets), _BATCH_CHOICES):
+            batch = slice(start, start + _BATCH_CHOICES)
+            odds, totals = self._odds(rows[:, batch], softmaxes[batch])
+            chosen[batch] = odds[np.arange(len(odds)), targets[batch]] / totals
+        lifts = np.log(chosen) - self.biases[softmaxes, targets]
+        return lifts.reshape(2, -1).sum(axis=0) / np.log(10)
 
     def learn(self, slices: Iterable[Symbols]) -> np.ndarray:
         """Take AdaGrad steps on a copy of the weights, over one shard of the corpus.
@@ -94,15 +96,19 @@ class MaxEnt:
         squares = np.full(len(self.weights), _ADAGRAD_FLOOR, np.float32)
         uses = np.zeros(len(self.weights))
         rng = np.random.default_rng(0)
-        for tokens in slices:
-            features, ranks = self._features(tokens), self._ranks(tokens)
-            order = rng.permutation(len(ranks))
-            for batch in np.array_split(order, -(-len(order) // _BATCH_TOKENS)):
-                touched, counts, step = local._gradient(features.take(batch, axis=1), ranks[batch])
-                squares[touched] += np.einsum("ij,ij->i", step, step) / BRANCHES
-                step *= -_RATE / np.sqrt(squares[touched, np.newaxis])
+        for rows, softmaxes, targets in map(self._choices, slices):
+            # Choices of the same softmax share many rows, so they are batched together.
+            order = rng.permutation(len(targets))
+            order = order[np.argsort(softmaxes.astype(np.uint8)[order], kind="stable")]
+            for batch in np.array_split(order, -(-len(order) // _BATCH_CHOICES)):
+                touched, counts, step = local._gradient(
+                    rows.take(batch, axis=1), softmaxes[batch], targets[batch]
+                )
+                seen = squares[touched] + np.einsum("ij,ij->i", step, step) / BRANCHES
+                step *= (-_RATE / np.sqrt(seen))[:, np.newaxis]
                 step += local.weights.take(touched, axis=0)
-                local.weights[touched] = step
+                _put_rows(local.weights, touched, step)
+                squares[touched] = seen
                 uses[touched] += counts
 
         report = np.ones((len(uses), BRANCHES + 1), np.float32)
@@ -115,26 +121,29 @@ class MaxEnt:
         mean = reports[:, :BRANCHES] / np.maximum(reports[:, BRANCHES:], 1)
         return replace(self, weights=self.weights + mean)
 
-    def _features(self, tokens: Symbols) -> np.ndarray:
-        """Rows for the last token, the last two, the last but one, and the last one's ending."""
-        position = ranges(0, tokens.counts)
-        last, skipped = (np.where(position >= k, np.roll(tokens.hashes, k), END) for k in (1, 2))
-        histories = (last, mix(last) + skipped, skipped, last & SHARED_OUTPUTS - 1)
-        bits = len(self.weights).bit_length() - 1
-        return np.stack(
-            [top_bits(mix(history * GOLDEN + kind), bits) for kind, history in enumerate(histories)]
-        )
+    def _choices(self, tokens: Symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The weight rows, bias row and target of every class choice, then every member choice.
 
-    def _ranks(self, tokens: Symbols) -> np.ndarray:
-        own = self.own.get_indexer(tokens.hashes)
+        The features are the last token, the outputs of the last two, and that of the last but one.
+        """
+        place = self.known.get_indexer(tokens.hashes)
         endings = (tokens.hashes & SHARED_OUTPUTS - 1).view(np.int64)
-        return self.ranks[np.where(own < 0, endings, SHARED_OUTPUTS + own)]
+        symbols = np.where(place < 0, endings, SHARED_OUTPUTS + place)
+        outputs = np.where(place < OWN_OUTPUTS, symbols, endings)
+
+        position = ranges(0, tokens.counts)
 
-    def _factor(self, features: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The weight rows, bias row and target of every class choice, then every member choice."""
-        classes, members = np.divmod(ranks, BRANCHES)
+        def earlier(values: np.ndarray, distance: int) -> np.ndarray:
+            return np.where(position >= distance, np.roll(values, distance) + 1, 0).view(np.uint64)
+
+        skipped = earlier(outputs, 2)
+        histories = (earlier(symbols, 1), earlier(outputs, 1) << 16 | skipped, skipped)
+        bits = len(self.weights).bit_length() - 1
+        features = [top_bits(mix(4 * seen + kind), bits) for kind, seen in enumerate(histories)]
+
+        classes, members = np.divmod(self.ranks[outputs], BRANCHES)
         softmaxes = np.append(np.zeros_like(classes), 1 + classes)
-        rows = np.tile(features, 2) + softmaxes & len(self.weights) - 1
+        rows = (np.tile(features, 2) + softmaxes) & (len(self.weights) - 1)
         return rows, softmaxes, np.append(classes, members)
 
     def _odds(self, rows: np.ndarray, softmaxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,14 +153,15 @@ class MaxEnt:
         odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def _gradient(self, features: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _gradient(
+        self, rows: np.ndarray, softmaxes: np.ndarray, targets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows that a batch uses, how often, and the gradient of its log loss for each."""
-        rows, softmaxes, targets = self._factor(features, ranks)
         errors, totals = self._odds(rows, softmaxes)
-        errors /= totals[:, np.newaxis]
+        errors *= (1 / totals)[:, np.newaxis]
         errors[np.arange(len(targets)), targets] -= 1
 
-        # Sort the uses by row, with the prediction that made each in the low bits.
+        # Sort the uses by row, with the choice that made each in the low bits.
         uses = np.sort(rows << 32 | np.arange(len(targets)), axis=None)
         touched, counts = tally(uses >> 32)
         return touched, counts, _sum_rows(errors, uses & 0xFFFFFFFF, counts)
@@ -164,11 +174,20 @@ def _sum_rows(matrix: np.ndarray, members: np.ndarray, counts: np.ndarray) -> np
     times faster than any scattered addition.
     """
     padded = np.vstack([matrix, np.zeros_like(matrix[:1])])
-    starts, levels = bounds_of(counts)[:-1], np.frexp(counts - 1)[1]
+    starts = bounds_of(counts)[:-1]
     totals = matrix.take(members[starts], axis=0)
-    for level in range(1, levels.max() + 1):
-        groups, places = np.flatnonzero(levels == level), np.arange(1 << level)[:, np.newaxis]
+    larger, size = np.flatnonzero(counts > 1), 2
+    while len(larger):
+        fits = counts[larger] <= size
+        groups, places = larger[fits], np.arange(size)[:, np.newaxis]
         picked = members.take(starts[groups] + places, mode="clip")
         picked[places >= counts[groups]] = len(matrix)
-        totals[groups] = padded.take(picked, axis=0).sum(axis=0)
+        _put_rows(totals, groups, padded.take(picked, axis=0).sum(axis=0))
+        larger, size = larger[~fits], 2 * size
     return totals
+
+
+def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``matrix[places] = rows``, copying each row in one go."""
+    whole_row = np.dtype((np.void, matrix.strides[0]))
+    matrix.view(whole_row).put(places, rows.view(whole_row))
