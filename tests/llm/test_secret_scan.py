@@ -77,5 +77,25 @@ def test_other_credentials_are_found_and_redacted(spark, tmp_path):
     assert list(redacted) == ["é [REDACTED] and [REDACTED]"] * len(texts) + [None, "clean"]
 
 
+def test_redaction_merges_overlaps_and_keeps_every_other_character(spark):
+    rows = [
+        ("0123456789", [(1, 8), (2, 3), (4, 9)]),
+        ("0123", [(2, 4), (0, 2)]),
+        ("\ufeff😀ab\ufeffé", [(2, 4)]),
+    ]
+    spanned = spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>")
+    redacted = spanned.select(redact(F.col("text"), F.col("spans"), "#"))
+    assert redacted.collect() == [("0#9",), ("##",), ("\ufeff😀#\ufeffé",)]
+
+
+def test_a_long_list_of_keys_is_redacted_whole(spark):
+    listing = spark.range(1).selectExpr(
+        "repeat('é key ', int(id) + 500000) AS text",
+        "transform(sequence(id, 499999), i -> struct(6 * i + 2 AS start, 6 * i + 5 AS end)) spans",
+    )
+    [redacted] = listing.select(redact(F.col("text"), F.col("spans"), "#")).first()
+    assert redacted == "é # " * 500_000
+
+
 def test_no_versions_give_no_rows(spark, tmp_path):
     assert scan_secrets(corpus.numbered(spark, []), str(tmp_path / "ledger")).collect() == []

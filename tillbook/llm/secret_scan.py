@@ -6,6 +6,7 @@ ledger holds positions, never the secrets themselves. All of this is Spark SQL.
 """
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -140,21 +141,22 @@ def read_ledger(spark: SparkSession, ledger: str, rules: Sequence[Rule] = RULES)
 def redact(text: Column, spans: Column, marker: str = "[REDACTED]") -> Column:
     """The text with ``marker`` for each span, or for each group of spans that overlap.
 
-    The spans must be ordered by start. Without any, the text is returned as it is, even if null.
+    Without any spans, the text is returned as it is, even if null. The time taken is linear in the
+    length of the text, however many spans it has: in UTF-32, a position is found without a scan.
     """
+    valid = F.make_valid_utf8(text)
+    # With starts and ends sorted apart, no span covers what lies between an end and the next start.
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+    starts = F.array_append(F.sort_array(spans["start"]), F.length(valid))
 
-    def progress(kept: Column, read: Column) -> Column:
-        return F.struct(kept.alias("kept"), read.cast("int").alias("read"))
+    def uncovered(wide: Column) -> Column:
+        def between(end: Column, start: Column) -> Column:
+            piece = F.concat(F.lit(BOM_UTF32_BE), F.substr(wide, 4 * end + 1, 4 * (start - end)))
+            return F.when(end <= start, F.decode(piece, "UTF-32"))
 
-    def cover(done: Column, span: Column) -> Column:
-        between = F.substr(text, done["read"] + 1, span["start"] - done["read"])
-        added = F.when(span["start"] >= done["read"], F.concat(between, F.lit(marker)))
-        return progress(F.concat_ws("", done["kept"], added), F.greatest(done["read"], span["end"]))
+        return F.array_join(F.zip_with(ends, starts, between), marker)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["kept"], F.substr(text, done["read"] + 1))
-
-    redacted = F.aggregate(spans, progress(F.lit(""), F.lit(0)), cover, finish)
+    redacted = F.transform(F.array(F.encode(valid, "UTF-32")), uncovered)[0]
     return F.when(F.size(spans) > 0, redacted).otherwise(text)
 
 
