@@ -99,6 +99,13 @@ def test_every_token_is_packed_once_whatever_the_partitioning(spark):
     assert Counter(again) == Counter(pieces)
 
 
+def test_identical_rows_are_spread_over_groups(spark):
+    docs = spark.range(800, numPartitions=16).selectExpr("NULL AS doc_id", "'a b c' AS text")
+    pieces = pack_documents(docs, WORD_BPE, capacity=64, group_docs=50).collect()
+    assert packed_documents(pieces, 64)[0] == expected_tokens([(None, "a b c")] * 800)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) <= 250
+
+
 def test_documents_of_one_awkward_length_are_cut_to_fit(spark):
     rows = list(enumerate(["a " * 135] * 400))
     pieces = pack_documents(corpus.frame(spark, rows), WORD_BPE, capacity=256).collect()

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import binary_column, bounds_of, ranges
@@ -46,7 +46,8 @@ def pack_documents(
 
     A null or empty text is the end id alone. A null ``doc_id`` is carried along, a repeated row is
     packed once per copy, other columns are ignored, and no rows give no pieces. Ties are broken
-    by ``doc_id``, so the result does not depend on the partitioning of the input.
+    by ``doc_id``, so the result does not depend on the partitioning of the input, unless one id
+    has more rows than a group holds. Identical rows are then kept apart by their partitions.
 
     Returns:
         One row per piece: ``doc_id``; ``start``, the document's ids before it; ``doc_tokens``;
@@ -56,8 +57,6 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     docs = ids_and_texts(docs)
-    rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    groups = max(1, math.ceil(rows / group_docs), (text_bytes or 0) // _GROUP_TEXT_BYTES)
 
     def tokenize(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
@@ -70,8 +69,7 @@ def pack_documents(
                 "ids": binary_column(ids, bounds_of(length)),
             }
 
-    group = F.pmod(F.xxhash64("doc_id", "start", F.crc32("ids")), F.lit(groups))
-    pieces = map_partitions(docs, tokenize, _PIECES).withColumn("group", group)
+    pieces = map_partitions(docs, tokenize, _PIECES).withColumn("group", _group(docs, group_docs))
     return map_groups(pieces, ["group"], lambda rows: _place(rows, capacity, max_padding), _PLACED)
 
 
@@ -137,6 +135,19 @@ def fill_windows(lengths: np.ndarray, capacity: int, max_padding: float) -> np.n
         windows = min(2 * windows - fewest + 1, most)
 
 
+def _group(docs: DataFrame, group_docs: int) -> Column:
+    """The group of each piece of these documents."""
+    rows, text_bytes, most_repeats = (
+        docs.groupBy("doc_id")
+        .agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+        .agg(*map(F.zeroifnull, (F.sum("rows"), F.sum("bytes"), F.max("rows"))))
+        .first()
+    )
+    groups = max(1, math.ceil(rows / group_docs), text_bytes // _GROUP_TEXT_BYTES)
+    salt = [F.spark_partition_id()] if most_repeats > rows / groups else []
+    return F.pmod(F.xxhash64("doc_id", "start", F.crc32("ids"), *salt), F.lit(groups))
+
+
 def _place(group: pa.Table, capacity: int, max_padding: float) -> Columns:
     group = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
     ids = np.frombuffer(b"".join(group["ids"].to_pylist()), ID_TYPE)
