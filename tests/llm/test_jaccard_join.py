@@ -108,7 +108,7 @@ def test_one_document_of_each_group_stays(spark):
         (1, " ".join(words)),
         (2, " ".join(words[:20])),
         (3, " ".join(words[5:])),
-        *[(4, "sent twice")] * 2,
+        *[(4, "sent twice"), (4, "sent again")] * 2,
         *[(5, "first text"), (6, "second text"), (7, "first text"), (7, "second text")],
         *[(8, None), (9, ""), (None, "first text"), (None, "first text")],
     ]
@@ -116,7 +116,9 @@ def test_one_document_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     # Document 2 has exactly 80% of the first one's shingles, and document 3 has 75%.
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, 5, 8, 9, None, None])
+    rows = kept.collect()
+    assert Counter(row.doc_id for row in rows) == Counter([1, 3, 4, 5, 8, 9, None, None])
+    assert [row.text for row in rows if row.doc_id == 4] == ["sent again"]
 
 
 def test_no_documents_give_no_groups(spark):

@@ -26,6 +26,7 @@ from tillbook.llm.tasks import (
     ids_and_texts,
     map_partitions,
     text_slices,
+    whole_text,
 )
 from tillbook.operators.joins import join_lookup
 from tillbook.session import materialize
@@ -293,7 +294,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the least ``doc_id`` of each component.
 
-    If that id has several rows, one of them stays. Rows without an id all stay.
+    If that id has several rows, the one whose text sorts first stays, the other columns breaking
+    ties. Rows without an id all stay.
     """
     found = JaccardJoin.of(docs, shingle_words=shingle_words, percent=percent).components()
     ids = materialize(
@@ -306,7 +308,9 @@ def drop_near_duplicates(
     repeated = ids.where("doc_id = component_id").select("doc_id")
     if repeated.isEmpty():
         return kept
-    return kept.union(filter_by_keys(docs, repeated, "semi").dropDuplicates(["doc_id"]))
+    first = F.min_by(F.struct("*"), F.struct(whole_text(), F.struct("*").cast("string")))
+    survivors = filter_by_keys(docs, repeated, "semi").groupBy("doc_id").agg(first.alias("row"))
+    return kept.union(survivors.select("row.*"))
 
 
 def _frequent_shingles(docs: DataFrame, width: int, max_frequent: int) -> pd.Series:
