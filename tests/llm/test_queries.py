@@ -3,7 +3,7 @@
 import hashlib
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
@@ -156,6 +156,29 @@ def test_every_decision_of_the_pipeline_takes_effect(spark, tmp_path):
     assert packed == {doc_id: expected_ids(text) for doc_id, text in kept.items()}
 
 
+def test_each_stage_gives_odd_rows_their_stated_fate(spark, tmp_path):
+    rng = random.Random(22)
+    item = corpus.prose(rng, 30)
+    clean = [*enumerate(corpus.ODD_TEXTS), (20, corpus.prose(rng, 50_000)), (None, None)]
+    clean += [(21, "sent twice"), (None, "no id"), (None, "no id")]
+    # The password is made up.
+    leak, secret, blanked = (None, item), (None, "passwd=madeup"), (None, "[REDACTED]")
+    rows = [*clean, leak, secret, (21, "sent twice")]
+    folder = write_corpus(tmp_path, rows, [], [item, None])
+
+    docs = corpus.with_clashing(queries.read_table(spark, folder, "documents"), "row", "count")
+    fates = [rows, [*clean, leak, secret], [*clean, secret], [*clean, blanked]]
+    for (name, stage), expected in zip(corpus_pipeline.STAGES, fates):
+        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
+        result = spark.read.parquet(f"{folder}/{name}")
+        assert result.dtypes == docs.dtypes
+        assert Counter(result.select("doc_id", "text").collect()) == Counter(expected)
+        docs = result
+    pieces = corpus_pipeline.pack(spark, docs, folder).collect()
+    n_tokens = sum(len(expected_ids(text)) for _, text in fates[-1])
+    assert sum(piece.length for piece in pieces) == n_tokens
+
+
 def test_stages_keep_the_columns_of_an_empty_corpus(spark, tmp_path):
     folder = write_corpus(tmp_path, [], [], [])
     docs = queries.read_table(spark, folder, "documents")

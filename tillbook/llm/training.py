@@ -54,7 +54,8 @@ def labelled_sample(
     """Fetch whole rows with their ``label``, within both bounds, in a repeatable random order.
 
     Labels other than 0 and 1 are ignored, and the lower of two for one ``doc_id`` counts. Of rows
-    with the same ``doc_id``, one is used.
+    with the same ``doc_id``, one is used. A text that alone would fill over an eighth of
+    ``max_text_bytes`` is not drawn, so that it cannot crowd out the rest.
     """
     known = (
         labels.select(F.col("doc_id").cast("bigint"), F.col(label).cast("int").alias("label"))
