@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,18 @@ def patterned(rng: random.Random) -> str:
     return " ".join(f"open{n} {rng.choice(corpus.WORDS)} close{n}" for n in firsts)
 
 
+def crowded(rng: random.Random, phrases: list[str]) -> list[str]:
+    """Each phrase 40 times as a text of its own, among 600 words that are more frequent."""
+    common = [f"common{n}" for n in range(600)]
+    return phrases * 40 + [" ".join(rng.sample(common, 600)) for _ in range(100)]
+
+
+def gains(spark, model: LanguageModel, right: list[str], wrong: list[str]) -> np.ndarray:
+    """By how much each right text outscores the wrong one beside it."""
+    rows = sorted(model.score(corpus.numbered(spark, right + wrong)).collect())
+    return np.subtract(*np.reshape([row.score for row in rows], (2, -1)))
+
+
 def test_unigram_scores_are_exact_when_most_counts_are_joined(spark, large_data_plans):
     rng = random.Random(9)
     texts = [*corpus.ODD_TEXTS, *(corpus.prose(rng, n) for n in [*range(1, 80), 30_000])]
@@ -66,6 +79,38 @@ def test_the_probabilities_after_any_history_add_up_to_one():
     assert np.average(10**lifts, weights=np.append(own, shared)) == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("max_frequent", [500_000, 610])
+def test_the_history_chooses_among_rare_words_that_end_alike(spark, max_frequent):
+    right = [f"common{n} rare{n}ing" for n in range(50)]
+    wrong = [f"common{n} rare{(n + 1) % 50}ing" for n in range(50)]
+    training = corpus.numbered(spark, crowded(random.Random(14), right))
+    model = LanguageModel.fit(training, steps=1, max_frequent=max_frequent)
+    assert len(model.frequent) == (601 if max_frequent == 610 else 651)
+    assert gains(spark, model, right, wrong).min() > 0.5
+
+
+def test_the_scores_of_all_words_add_up_to_one_across_groups(spark):
+    rng = random.Random(15)
+    words = [f"word{n}ing" for n in range(300)]
+    texts = [" ".join(rng.choices(words, range(1, 301), k=5)) for _ in range(600)]
+    training = corpus.numbered(spark, [" ".join(words), *texts])
+    options = {"hash_bits": 10, "steps": 1, "max_frequent": 40, "group_tokens": 1000}
+    model = LanguageModel.fit(training, **options)
+    assert model.maxent.groups > maxent.SHARED_OUTPUTS
+
+    # Without the weights above the groups, a text's end and each group keep their unigram share.
+    model.maxent.weights[...] = 0
+    candidates = [f"unseen{n}ing" for n in range(100)]
+    groups = maxent.tokenize(pa.array(candidates)).hashes[::2] % model.maxent.groups
+    docs = corpus.numbered(spark, [*words, *dict(zip(groups, candidates)).values()])
+    rows = sorted(model.score(docs).collect())
+    total = model.train_tokens + 0.5 * (model.distinct_tokens + model.maxent.groups)
+    mass = model.train_tokens - 601 + 0.5 * len(rows)
+    assert sum(10**row.score for row in rows) == pytest.approx(mass * 601.5 / total**2, rel=1e-4)
+    assert np.std([row.score - row.base_score for row in rows]) > 0.05
+    assert sorted(replace(model, group_tokens=10).score(docs).collect()) == rows
+
+
 def test_a_model_of_no_documents_knows_no_word(spark):
     nothing = corpus.numbered(spark, [])
     model = LanguageModel.fit(nothing)

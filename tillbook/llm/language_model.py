@@ -7,36 +7,38 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, list_column, sums, tally
-from tillbook.llm.maxent import (
-    BRANCHES,
-    KNOWN_TOKENS,
-    OWN_OUTPUTS,
-    SHARED_OUTPUTS,
-    MaxEnt,
-    tokenize,
-)
+from tillbook.llm.maxent import SHARED_OUTPUTS, MaxEnt, tokenize
 from tillbook.llm.selection import most_frequent
+from tillbook.llm.softmax_tree import BRANCHES
 from tillbook.llm.tasks import (
     Batches,
     Columns,
     annotate,
     gathered,
     ids_and_texts,
+    map_group_pairs,
+    map_groups,
     map_partitions,
     sum_over_shards,
     task_count,
     text_slices,
 )
-from tillbook.operators.joins import join_lookup
 from tillbook.session import materialize
 
 SMOOTHING = 0.5
 _COUNTED_AT_ONCE = 1 << 22
-_PART_SCORES = "n_tokens bigint, n_known bigint, evidence double, lift double, rare array<bigint>"
+_GROUP_SLICES = 8
+_TRIGRAM = ("token", "last", "skipped")
+_TRIGRAM_FIELDS = ", ".join(f"{name} bigint" for name in _TRIGRAM)
+_GROUP_MODELS = "group bigint, tokens binary, counts binary, weights binary"
+_PART_SCORES = (
+    "n_tokens bigint, n_known bigint, evidence double, lift double, "
+    f"rare array<struct<{_TRIGRAM_FIELDS}>>"
+)
 # The terms of rare words are added as integers, so that their order cannot change a score.
 _FIXED_POINT = 2.0**36
 
@@ -49,16 +51,19 @@ class LanguageModel:
     are told apart by a 64-bit hash.
 
     Attributes:
-        counts: The ``count`` of every training ``token``. It grows with the corpus and stays on
-            the cluster.
         frequent: A bounded number of the highest counts, which tasks look up for themselves.
+        maxent: Predicts each frequent token, and the group of any other.
+        rare: For each such group, its tokens, their counts and the weights that choose among them.
+            It grows with the corpus and stays on the cluster.
+        group_tokens: About how many uses of rare tokens a task holds at once.
     """
 
-    counts: DataFrame
     frequent: pd.Series
     train_tokens: int
     distinct_tokens: int
     maxent: MaxEnt
+    rare: DataFrame
+    group_tokens: int
 
     @classmethod
     def fit(
@@ -69,6 +74,7 @@ class LanguageModel:
         steps: int = 3,
         shard_tokens: int = 3_000_000,
         max_frequent: int = 500_000,
+        group_tokens: int = 500_000,
     ) -> "LanguageModel":
         """Learn from every token of every row.
 
@@ -76,6 +82,9 @@ class LanguageModel:
         ``shard_tokens`` start from the current weights and follow their own gradients side by
         side, and their changes are averaged. Shards grow once there is one per shuffle partition.
 
+        Tokens beyond the ``max_frequent`` are dealt into groups that are used up to about
+        ``group_tokens`` times each, and every group learns to choose among its own.
+
         A null or empty text is one end token, and a repeated row counts once per copy. Without
         rows, every token is unknown.
         """
@@ -89,28 +98,27 @@ class LanguageModel:
         top = top.sort_by([("count", "descending"), ("token", "ascending")])
         frequent = pd.Series(top["count"].to_numpy(), top["token"].to_numpy().view(np.uint64))
 
-        by_ending = counts.groupBy(F.expr(f"token & {SHARED_OUTPUTS - 1}"))
-        tokens, distinct = np.zeros((2, SHARED_OUTPUTS), np.int64)
-        for ending, total, kinds in by_ending.agg(F.sum("count"), F.count("*")).collect():
-            tokens[ending], distinct[ending] = total, kinds
+        groups = SHARED_OUTPUTS
+        uses, kinds = _rare_totals(counts, frequent, groups)
+        if uses.max() > group_tokens:
+            groups <<= math.ceil(math.log2(uses.max() / group_tokens))
+            uses, kinds = _rare_totals(counts, frequent, groups)
+        tokens, distinct = int(uses.sum() + frequent.sum()), int(kinds.sum()) + len(frequent)
 
-        # Every shared output also keeps the share of one unseen word.
-        known = frequent.iloc[:KNOWN_TOKENS] + SMOOTHING
-        own = known.iloc[:OWN_OUTPUTS]
-        own_endings = own.index.to_numpy().view(np.int64) & SHARED_OUTPUTS - 1
-        shared = tokens + SMOOTHING * (distinct + 1) - np.bincount(own_endings, own, SHARED_OUTPUTS)
-        maxent = MaxEnt.unigram(known, shared, hash_bits)
+        # Every group also keeps the share of one unseen word.
+        maxent = MaxEnt.unigram(frequent + SMOOTHING, uses + SMOOTHING * (kinds + 1), hash_bits)
+        rare = materialize(_train_groups(maxent, docs if uses.any() else docs.limit(0), hash_bits))
 
-        shards = task_count(docs.sparkSession, tokens.sum() / steps, shard_tokens)
+        shards = task_count(docs.sparkSession, tokens / steps, shard_tokens)
         for step in range(steps if shards else 0):
             maxent = _train(maxent, docs.where(f"pmod(hash(doc_id), {steps}) = {step}"), shards)
-        return cls(counts, frequent, int(tokens.sum()), int(distinct.sum()), maxent)
+        return cls(frequent, tokens, distinct, maxent, rare, group_tokens)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score each row on its own, even if its ``doc_id`` is null or repeated.
 
-        Only words outside ``frequent`` are shuffled, to meet their counts. Other columns are
-        ignored.
+        Only words outside ``frequent`` are shuffled, with their histories, to meet their group's
+        counts and weights. Other columns are ignored.
 
         Returns:
             ``doc_id``; ``n_tokens``; ``n_known``, those seen in training; ``base_score``, the
@@ -125,12 +133,14 @@ class LanguageModel:
             is_rare = found < 0
             n_rare = sums(is_rare, tokens.bounds)
             evidence = np.log10(1 + frequent.to_numpy()[found[~is_rare]] / SMOOTHING)
+            grams = maxent.trigrams(tokens)
+            rare = pa.StructArray.from_arrays(list(grams[:, is_rare].view(np.int64)), _TRIGRAM)
             return {
                 "n_tokens": tokens.counts,
                 "n_known": tokens.counts - n_rare,
                 "evidence": sums(evidence, bounds_of(tokens.counts - n_rare)),
-                "lift": sums(maxent.log10_lift(tokens), tokens.bounds),
-                "rare": list_column(tokens.hashes[is_rare].view(np.int64), bounds_of(n_rare)),
+                "lift": sums(maxent.trigram_lifts(grams), tokens.bounds),
+                "rare": list_column(rare, bounds_of(n_rare)),
             }
 
         partial = materialize(
@@ -138,15 +148,11 @@ class LanguageModel:
             .drop("text")
             .withColumn("row", F.monotonically_increasing_id())
         )
-        term = F.round(F.log10(1 + F.col("count") / SMOOTHING) * _FIXED_POINT).cast("decimal(18,0)")
-        rare = (
-            join_lookup(partial.selectExpr("row", "explode(rare) AS token"), self.counts, "token")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(term).cast("double").alias("rare_evidence"))
-        )
+        rare = self._score_rare(partial.selectExpr("row", "inline(rare)"))
         evidence = F.col("evidence") + F.zeroifnull("rare_evidence") / _FIXED_POINT
         base_score = evidence + F.col("n_tokens") * self._log10_unseen(1)
-        score = evidence + F.col("n_tokens") * self._log10_unseen(SHARED_OUTPUTS) + F.col("lift")
+        lift = F.col("lift") + F.zeroifnull("rare_lift") / _FIXED_POINT
+        score = evidence + F.col("n_tokens") * self._log10_unseen(self.maxent.groups) + lift
         return partial.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
@@ -155,6 +161,33 @@ class LanguageModel:
             score.alias("score"),
         )
 
+    def _score_rare(self, grams: DataFrame) -> DataFrame:
+        """Add up, for each ``row``, what the groups say of its rare tokens.
+
+        A group that the texts use heavily is scored in several pieces, each with a copy of it.
+        """
+        grams = grams.withColumn("group", _group_of(self.maxent.groups))
+        needed = F.ceil(F.count("*") / self.group_tokens).alias("pieces")
+        pieces = F.broadcast(materialize(grams.groupBy("group").agg(needed)))
+        piece = F.pmod(F.xxhash64("row", *_TRIGRAM), "pieces")
+        every_piece = F.expr("explode(sequence(0, pieces - 1))")
+        scored = map_group_pairs(
+            grams.join(pieces, "group").withColumn("piece", piece).drop("pieces"),
+            self.rare.join(pieces, "group").withColumn("piece", every_piece),
+            ["group", "piece"],
+            _score_group,
+            "row bigint, count bigint, lift double",
+        )
+
+        def total(term: Column) -> Column:
+            return F.sum(F.rint(term * _FIXED_POINT).cast("bigint").cast("decimal(18,0)"))
+
+        return scored.groupBy("row").agg(
+            F.count_if(F.col("count") > 0).alias("n_rare"),
+            total(F.log10(1 + F.col("count") / SMOOTHING)).cast("double").alias("rare_evidence"),
+            total(F.col("lift")).cast("double").alias("rare_lift"),
+        )
+
     def _log10_unseen(self, kinds: int) -> float:
         """The unigram log10 probability of an unseen word, if there are so many kinds of them."""
         smoothed_total = self.train_tokens + SMOOTHING * (self.distinct_tokens + kinds)
@@ -171,9 +204,82 @@ def _train(maxent: MaxEnt, docs: DataFrame, shards: int) -> MaxEnt:
     current = docs.sparkSession.sparkContext.broadcast(maxent)
 
     def learn(batches: Batches) -> np.ndarray:
-        return current.value.learn(tokenize(part["text"]) for part in text_slices(batches))
+        slices = (tokenize(part["text"]) for part in text_slices(batches))
+        return current.value.learn(map(current.value.trigrams, slices))
 
     shape = (len(maxent.weights), BRANCHES + 1)
     reports = sum_over_shards(docs, F.xxhash64("doc_id", "text"), shards, learn, shape)
     current.destroy()
     return maxent.updated(reports)
+
+
+def _group_of(groups: int) -> Column:
+    return F.col("token").bitwiseAND(groups - 1)
+
+
+def _rare_totals(counts: DataFrame, frequent: pd.Series, groups: int) -> np.ndarray:
+    """For each group, the uses of its tokens outside ``frequent``, and the number of those."""
+    rare = counts.where(F.col("count") < int(frequent.min())) if len(frequent) else counts
+    found = rare.groupBy(_group_of(groups)).agg(F.sum("count"), F.count("*")).toArrow()
+    group, *columns = (column.to_numpy() for column in found.columns)
+    totals = np.zeros((2, groups), np.int64)
+    totals[:, group] = columns
+    return totals
+
+
+def _train_groups(maxent: MaxEnt, docs: DataFrame, max_bits: int) -> DataFrame:
+    """One model for each group of the tokens that ``maxent`` does not tell apart."""
+    shared = docs.sparkSession.sparkContext.broadcast(maxent)
+
+    def rare_trigrams(batches: Batches) -> Iterator[Columns]:
+        for part in text_slices(batches):
+            grams = shared.value.trigrams(tokenize(part["text"]))
+            is_rare = shared.value.known.get_indexer(grams[0]) < 0
+            yield dict(zip(_TRIGRAM, grams[:, is_rare].view(np.int64)))
+
+    def learn(group: pa.Table) -> Columns:
+        grams = _trigrams_in(group)
+        # Sorted, so that the order in which rows arrive cannot change the weights.
+        grams = grams[:, np.lexsort(grams)]
+        tokens, counts = tally(grams[0])
+        bits = min(max(len(group).bit_length() - 4, 8), max_bits)
+        model = _group_model(tokens, counts, np.zeros(BRANCHES << bits, np.float32))
+        slices = min(len(group), _GROUP_SLICES)
+        model = model.updated(model.learn(grams[:, first::slices] for first in range(slices)))
+        return {
+            "group": group["group"][:1],
+            "tokens": [tokens.tobytes()],
+            "counts": [counts.tobytes()],
+            "weights": [model.weights.tobytes()],
+        }
+
+    rare = map_partitions(docs.select("text"), rare_trigrams, _TRIGRAM_FIELDS)
+    rare = rare.withColumn("group", _group_of(maxent.groups))
+    return map_groups(rare, ["group"], learn, _GROUP_MODELS)
+
+
+def _score_group(uses: pa.Table, stored: pa.Table) -> Columns:
+    """The training count of each token of one group, and its log10 lift within the group."""
+    if not len(stored):
+        zeros = np.zeros(len(uses), np.int64)
+        return {"row": uses["row"], "count": zeros, "lift": zeros}
+    [group] = stored.to_pylist()
+    tokens = np.frombuffer(group["tokens"], np.uint64)
+    counts = np.frombuffer(group["counts"], np.int64)
+    model = _group_model(tokens, counts, np.frombuffer(group["weights"], np.float32))
+    grams = _trigrams_in(uses)
+    found = model.known.get_indexer(grams[0])
+    return {
+        "row": uses["row"],
+        "count": np.where(found < 0, 0, counts[found]),
+        "lift": model.trigram_lifts(grams),
+    }
+
+
+def _group_model(tokens: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> MaxEnt:
+    known = pd.Series(counts + SMOOTHING, tokens)
+    return MaxEnt.of_group(known, SMOOTHING, weights.reshape(-1, BRANCHES))
+
+
+def _trigrams_in(table: pa.Table) -> np.ndarray:
+    return np.stack([table[name].to_numpy() for name in _TRIGRAM]).view(np.uint64)

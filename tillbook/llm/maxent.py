@@ -1,9 +1,11 @@
 """A hashed maximum-entropy model of the next token, with a class-factored softmax.
 
-The most frequent tokens have an output of their own. The rest share outputs by how they end, and
-divide an output's probability in proportion to their counts. Outputs are sorted by frequency into
-classes, so a prediction takes two small softmaxes: the class, and the output within it. Each
+The most frequent tokens have an output of their own, and the rest share outputs by how they end.
+Two small softmaxes choose the output, and further ones below a shared output choose the token. Each
 n-gram or skip feature of the history hashes to one row of weights per softmax.
+
+A vocabulary need not fit in one process: a model can end in a group of tokens, and leave the choice
+among them to a model of that group. The two probabilities multiply.
 """
 
 from collections.abc import Iterable
@@ -14,9 +16,9 @@ import pandas as pd
 import pyarrow as pa
 
 from tillbook.llm.arrays import bounds_of, mix, ranges, tally, top_bits
+from tillbook.llm.softmax_tree import BRANCHES, SoftmaxTree
 from tillbook.llm.words import Symbols, Texts
 
-BRANCHES = 32
 ENDING_BITS = 9
 SHARED_OUTPUTS = 1 << ENDING_BITS
 OWN_OUTPUTS = BRANCHES**2 - SHARED_OUTPUTS
@@ -27,7 +29,6 @@ _BATCH_CHOICES = 8192
 _RATE = 0.3
 _ADAGRAD_FLOOR = 2.0
 _MAX_LOGIT = 40
-_UNUSED_MASS = 1e-9
 
 
 def tokenize(column: pa.Array) -> Symbols:
@@ -49,44 +50,62 @@ class MaxEnt:
     """The model's outputs and weights.
 
     Attributes:
-        known: The most frequent tokens, in order. The first have an output of their own. In a
-            history, any other token counts only by its ending.
-        ranks: Each output's place by frequency, shared outputs first. It gives class and member.
-        biases: Unigram log-probabilities: of the classes, then of the members of each class.
+        known: The tokens that this model tells apart.
+        groups: Into how many groups all other tokens fall by their low bits, a power of two.
+        tree: The softmaxes. Their outcomes are the groups and then the known tokens.
         weights: The hashed rows. While they are zero, this is the unigram model.
     """
 
     known: pd.Index
-    ranks: np.ndarray
-    biases: np.ndarray
+    groups: int
+    tree: SoftmaxTree
     weights: np.ndarray
 
     @classmethod
-    def unigram(cls, known: pd.Series, shared_masses: np.ndarray, bits: int) -> "MaxEnt":
-        """An untrained model with ``2 ** bits`` rows, from smoothed counts."""
-        own_masses = known.iloc[:OWN_OUTPUTS]
-        masses = np.full(BRANCHES**2, _UNUSED_MASS)
-        masses[: SHARED_OUTPUTS + len(own_masses)] = np.append(shared_masses, own_masses)
-        order = np.argsort(-masses, kind="stable")
-        members = masses[order].reshape(BRANCHES, BRANCHES)
-        table = np.vstack([members.sum(axis=1), members])
-        biases = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
-        weights = np.zeros((1 << bits, BRANCHES), np.float32)
-        return cls(known.index, np.argsort(order), biases, weights)
+    def unigram(cls, known: pd.Series, group_masses: np.ndarray, bits: int) -> "MaxEnt":
+        """An untrained model with ``2 ** bits`` rows, from smoothed counts, the highest first."""
+        groups = len(group_masses)
+        outputs = np.append(np.arange(groups), known.index.to_numpy().view(np.int64))
+        outputs &= SHARED_OUTPUTS - 1
+        own = np.arange(min(len(known), OWN_OUTPUTS))
+        outputs[groups + own] = SHARED_OUTPUTS + own
+        tree = SoftmaxTree.of(np.append(group_masses, known), outputs)
+        return cls(known.index, groups, tree, np.zeros((1 << bits, BRANCHES), np.float32))
+
+    @classmethod
+    def of_group(cls, known: pd.Series, unseen_mass: float, weights: np.ndarray) -> "MaxEnt":
+        """A model of the choice among one group's tokens and an unseen one."""
+        masses = np.append(unseen_mass, known)
+        return cls(known.index, 1, SoftmaxTree.of(masses, np.zeros(len(masses), np.int64)), weights)
+
+    def trigrams(self, tokens: Symbols) -> np.ndarray:
+        """Three rows: the tokens, what stands before each, and what stands before that."""
+        place = self.known.get_indexer(tokens.hashes)
+        endings = (tokens.hashes & SHARED_OUTPUTS - 1).view(np.int64)
+        symbols = np.where((place < 0) | (place >= KNOWN_TOKENS), endings, SHARED_OUTPUTS + place)
+        outputs = np.where(place < OWN_OUTPUTS, symbols, endings)
+        seen = (symbols + 1 << 16 | outputs + 1).view(np.uint64)
+        position = ranges(0, tokens.counts)
+        earlier = (np.where(position >= back, np.roll(seen, back), END) for back in (1, 2))
+        return np.stack([tokens.hashes, *earlier])
 
     def log10_lift(self, tokens: Symbols) -> np.ndarray:
         """For each token, log10 of its probability after its history over its unigram one."""
-        rows, softmaxes, targets = self._choices(tokens)
+        return self.trigram_lifts(self.trigrams(tokens))
+
+    def trigram_lifts(self, grams: np.ndarray) -> np.ndarray:
+        """``log10_lift`` for tokens that come with their histories, as ``trigrams`` gives them."""
+        places, rows, softmaxes, targets = self._choices(grams)
         chosen = np.empty(len(targets))
         for start in range(0, len(targets), _BATCH_CHOICES):
             batch = slice(start, start + _BATCH_CHOICES)
             odds, totals = self._odds(rows[:, batch], softmaxes[batch])
             chosen[batch] = odds[np.arange(len(odds)), targets[batch]] / totals
-        lifts = np.log(chosen) - self.biases[softmaxes, targets]
-        return lifts.reshape(2, -1).sum(axis=0) / np.log(10)
+        lifts = np.log(chosen) - self.tree.biases[softmaxes, targets]
+        return np.bincount(places, lifts, grams.shape[1]) / np.log(10)
 
-    def learn(self, slices: Iterable[Symbols]) -> np.ndarray:
-        """Take AdaGrad steps on a copy of the weights, over one shard of the corpus.
+    def learn(self, slices: Iterable[np.ndarray]) -> np.ndarray:
+        """Take AdaGrad steps on a copy of the weights, over the trigrams of one shard.
 
         Returns:
             Per row, its change times the number of its uses, and then that number. These add up
@@ -96,10 +115,10 @@ class MaxEnt:
         squares = np.full(len(self.weights), _ADAGRAD_FLOOR, np.float32)
         uses = np.zeros(len(self.weights))
         rng = np.random.default_rng(0)
-        for rows, softmaxes, targets in map(self._choices, slices):
+        for _, rows, softmaxes, targets in map(self._choices, slices):
             # Choices of the same softmax share many rows, so they are batched together.
             order = rng.permutation(len(targets))
-            order = order[np.argsort(softmaxes.astype(np.uint8)[order], kind="stable")]
+            order = order[np.argsort(softmaxes.astype(np.uint16)[order], kind="stable")]
             for batch in np.array_split(order, -(-len(order) // _BATCH_CHOICES)):
                 touched, counts, step = local._gradient(
                     rows.take(batch, axis=1), softmaxes[batch], targets[batch]
@@ -121,33 +140,27 @@ class MaxEnt:
         mean = reports[:, :BRANCHES] / np.maximum(reports[:, BRANCHES:], 1)
         return replace(self, weights=self.weights + mean)
 
-    def _choices(self, tokens: Symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The weight rows, bias row and target of every class choice, then every member choice.
+    def _choices(self, grams: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The trigram, weight rows, softmax and target of every choice on the way to the tokens.
 
         The features are the last token, the outputs of the last two, and that of the last but one.
         """
-        place = self.known.get_indexer(tokens.hashes)
-        endings = (tokens.hashes & SHARED_OUTPUTS - 1).view(np.int64)
-        symbols = np.where(place < 0, endings, SHARED_OUTPUTS + place)
-        outputs = np.where(place < OWN_OUTPUTS, symbols, endings)
-
-        position = ranges(0, tokens.counts)
-
-        def earlier(values: np.ndarray, distance: int) -> np.ndarray:
-            return np.where(position >= distance, np.roll(values, distance) + 1, 0).view(np.uint64)
-
-        skipped = earlier(outputs, 2)
-        histories = (earlier(symbols, 1), earlier(outputs, 1) << 16 | skipped, skipped)
+        tokens, last, skipped = grams
+        histories = (last >> 16, (last & 0xFFFF) << 16 | skipped & 0xFFFF, skipped & 0xFFFF)
         bits = len(self.weights).bit_length() - 1
         features = [top_bits(mix(4 * seen + kind), bits) for kind, seen in enumerate(histories)]
 
-        classes, members = np.divmod(self.ranks[outputs], BRANCHES)
-        softmaxes = np.append(np.zeros_like(classes), 1 + classes)
-        rows = (np.tile(features, 2) + softmaxes) & (len(self.weights) - 1)
-        return rows, softmaxes, np.append(classes, members)
+        found = self.known.get_indexer(tokens)
+        groups = (tokens & self.groups - 1).view(np.int64)
+        places, branches = self.tree.paths(np.where(found < 0, groups, self.groups + found))
+        softmaxes, targets = branches // BRANCHES, branches & BRANCHES - 1
+        rows = np.take(features, places, axis=1)
+        rows += softmaxes
+        rows &= len(self.weights) - 1
+        return places, rows, softmaxes, targets
 
     def _odds(self, rows: np.ndarray, softmaxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.biases.take(softmaxes, axis=0)
+        logits = self.tree.biases.take(softmaxes, axis=0)
         for feature in rows:
             logits += self.weights.take(feature, axis=0)
         odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)

@@ -119,6 +119,23 @@ def map_groups(
     return df.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def map_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    function: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """``map_groups`` over two frames at once. A key that one of them lacks has an empty table."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(first: pa.Table, second: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_as_batch(function(first, second), layout)])
+
+    _export_package(left.sparkSession)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
+
+
 def sum_over_shards(
     df: DataFrame,
     spread: Column,
