@@ -89,6 +89,15 @@ def test_the_history_chooses_among_rare_words_that_end_alike(spark, max_frequent
     assert gains(spark, model, right, wrong).min() > 0.5
 
 
+@pytest.mark.parametrize("between", ["", "common599"])
+def test_rare_words_that_end_alike_are_different_histories(spark, between):
+    right = [f"rare{n}ing {between} common{n}" for n in range(50)]
+    wrong = [f"rare{n}ing {between} common{(n + 1) % 50}" for n in range(50)]
+    training = corpus.numbered(spark, crowded(random.Random(16), right))
+    model = LanguageModel.fit(training, steps=1, max_frequent=610)
+    assert gains(spark, model, right, wrong).min() > 0.5
+
+
 def test_the_scores_of_all_words_add_up_to_one_across_groups(spark):
     rng = random.Random(15)
     words = [f"word{n}ing" for n in range(300)]

@@ -2,16 +2,17 @@
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, list_column, sums, tally
-from tillbook.llm.maxent import SHARED_OUTPUTS, MaxEnt, tokenize
+from tillbook.llm.maxent import SHARED_OUTPUTS, MaxEnt, tokenize, trigrams
 from tillbook.llm.selection import most_frequent
 from tillbook.llm.softmax_tree import BRANCHES
 from tillbook.llm.tasks import (
@@ -32,6 +33,7 @@ from tillbook.session import materialize
 SMOOTHING = 0.5
 _COUNTED_AT_ONCE = 1 << 22
 _GROUP_SLICES = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TRIGRAM = ("token", "last", "skipped")
 _TRIGRAM_FIELDS = ", ".join(f"{name} bigint" for name in _TRIGRAM)
 _GROUP_MODELS = "group bigint, tokens binary, counts binary, weights binary"
@@ -70,7 +72,7 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         *,
-        hash_bits: int = 17,
+        hash_bits: int = 18,
         steps: int = 3,
         shard_tokens: int = 3_000_000,
         max_frequent: int = 500_000,
@@ -133,7 +135,7 @@ class LanguageModel:
             is_rare = found < 0
             n_rare = sums(is_rare, tokens.bounds)
             evidence = np.log10(1 + frequent.to_numpy()[found[~is_rare]] / SMOOTHING)
-            grams = maxent.trigrams(tokens)
+            grams = trigrams(tokens)
             rare = pa.StructArray.from_arrays(list(grams[:, is_rare].view(np.int64)), _TRIGRAM)
             return {
                 "n_tokens": tokens.counts,
@@ -205,14 +207,26 @@ def _train(maxent: MaxEnt, docs: DataFrame, shards: int) -> MaxEnt:
 
     def learn(batches: Batches) -> np.ndarray:
         slices = (tokenize(part["text"]) for part in text_slices(batches))
-        return current.value.learn(map(current.value.trigrams, slices))
+        return current.value.learn(map(trigrams, slices))
 
     shape = (len(maxent.weights), BRANCHES + 1)
-    reports = sum_over_shards(docs, F.xxhash64("doc_id", "text"), shards, learn, shape)
+    with _releasing_shuffles(docs.sparkSession):
+        reports = sum_over_shards(docs, F.xxhash64("doc_id", "text"), shards, learn, shape)
     current.destroy()
     return maxent.updated(reports)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, so that steps do not pile them up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _group_of(groups: int) -> Column:
     return F.col("token").bitwiseAND(groups - 1)
 
@@ -229,12 +243,12 @@ def _rare_totals(counts: DataFrame, frequent: pd.Series, groups: int) -> np.ndar
 
 def _train_groups(maxent: MaxEnt, docs: DataFrame, max_bits: int) -> DataFrame:
     """One model for each group of the tokens that ``maxent`` does not tell apart."""
-    shared = docs.sparkSession.sparkContext.broadcast(maxent)
+    known = docs.sparkSession.sparkContext.broadcast(maxent.known)
 
     def rare_trigrams(batches: Batches) -> Iterator[Columns]:
         for part in text_slices(batches):
-            grams = shared.value.trigrams(tokenize(part["text"]))
-            is_rare = shared.value.known.get_indexer(grams[0]) < 0
+            grams = trigrams(tokenize(part["text"]))
+            is_rare = known.value.get_indexer(grams[0]) < 0
             yield dict(zip(_TRIGRAM, grams[:, is_rare].view(np.int64)))
 
     def learn(group: pa.Table) -> Columns:

@@ -15,14 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tillbook.llm.arrays import bounds_of, mix, ranges, tally, top_bits
+from tillbook.llm.arrays import GOLDEN, bounds_of, mix, ranges, tally, top_bits
 from tillbook.llm.softmax_tree import BRANCHES, SoftmaxTree
 from tillbook.llm.words import Symbols, Texts
 
 ENDING_BITS = 9
 SHARED_OUTPUTS = 1 << ENDING_BITS
 OWN_OUTPUTS = BRANCHES**2 - SHARED_OUTPUTS
-KNOWN_TOKENS = 1 << 14
 END = np.uint64(0)
 
 _BATCH_CHOICES = 8192
@@ -45,6 +44,13 @@ def tokenize(column: pa.Array) -> Symbols:
     return Symbols(np.insert(words, bounds[1:], END), bounds_of(np.diff(bounds) + 1))
 
 
+def trigrams(tokens: Symbols) -> np.ndarray:
+    """Three rows: the tokens, the one before each, and the one before that, or else ``END``."""
+    position = ranges(0, tokens.counts)
+    earlier = (np.where(position >= back, np.roll(tokens.hashes, back), END) for back in (1, 2))
+    return np.stack([tokens.hashes, *earlier])
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """The model's outputs and weights.
@@ -78,20 +84,9 @@ class MaxEnt:
         masses = np.append(unseen_mass, known)
         return cls(known.index, 1, SoftmaxTree.of(masses, np.zeros(len(masses), np.int64)), weights)
 
-    def trigrams(self, tokens: Symbols) -> np.ndarray:
-        """Three rows: the tokens, what stands before each, and what stands before that."""
-        place = self.known.get_indexer(tokens.hashes)
-        endings = (tokens.hashes & SHARED_OUTPUTS - 1).view(np.int64)
-        symbols = np.where((place < 0) | (place >= KNOWN_TOKENS), endings, SHARED_OUTPUTS + place)
-        outputs = np.where(place < OWN_OUTPUTS, symbols, endings)
-        seen = (symbols + 1 << 16 | outputs + 1).view(np.uint64)
-        position = ranges(0, tokens.counts)
-        earlier = (np.where(position >= back, np.roll(seen, back), END) for back in (1, 2))
-        return np.stack([tokens.hashes, *earlier])
-
     def log10_lift(self, tokens: Symbols) -> np.ndarray:
         """For each token, log10 of its probability after its history over its unigram one."""
-        return self.trigram_lifts(self.trigrams(tokens))
+        return self.trigram_lifts(trigrams(tokens))
 
     def trigram_lifts(self, grams: np.ndarray) -> np.ndarray:
         """``log10_lift`` for tokens that come with their histories, as ``trigrams`` gives them."""
@@ -143,12 +138,13 @@ class MaxEnt:
     def _choices(self, grams: np.ndarray) -> tuple[np.ndarray, ...]:
         """The trigram, weight rows, softmax and target of every choice on the way to the tokens.
 
-        The features are the last token, the outputs of the last two, and that of the last but one.
+        The features are the last token, the last two and the last but one, all whole. The last
+        token's ending is one more, to fall back on after a word that is rare or unseen.
         """
         tokens, last, skipped = grams
-        histories = (last >> 16, (last & 0xFFFF) << 16 | skipped & 0xFFFF, skipped & 0xFFFF)
+        histories = (last, mix(last) + skipped, skipped, last & SHARED_OUTPUTS - 1)
         bits = len(self.weights).bit_length() - 1
-        features = [top_bits(mix(4 * seen + kind), bits) for kind, seen in enumerate(histories)]
+        features = [top_bits(mix(GOLDEN * seen + n), bits) for n, seen in enumerate(histories)]
 
         found = self.known.get_indexer(tokens)
         groups = (tokens & self.groups - 1).view(np.int64)
