@@ -83,6 +83,15 @@ class Passages:
         """The number of words of its text before each passage."""
         return STRIDE * ranges(0, np.diff(self.bounds))
 
+    def take(self, numbers: np.ndarray) -> "Passages":
+        """These passages, each as a text of its own."""
+        bounds = np.arange(len(numbers) + 1)
+        return Passages(self.terms[numbers].reshape(-1, STRIDE), 2 * bounds[:-1], bounds)
+
+    def holding(self, texts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The last passage of each text that has the word at this offset."""
+        return np.minimum(self.bounds[texts] + offsets // STRIDE, self.bounds[texts + 1] - 1)
+
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
         terms = np.sort(self.terms, axis=1)
