@@ -138,6 +138,46 @@ def test_a_space_of_low_rank_recalls_what_exact_cosines_find(spark, monkeypatch)
     assert len(exact & retrieved) >= 0.95 * len(exact) > 0
 
 
+@pytest.fixture
+def spaces(monkeypatch) -> list[np.ndarray]:
+    """The term vectors of every space that is fitted during the test."""
+    fitted, fit = [], latent.latent_term_vectors
+
+    def recording(*arguments) -> np.ndarray:
+        fitted.append(fit(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr(latent, "latent_term_vectors", recording)
+    return fitted
+
+
+def marked_texts(count: int, words: int) -> tuple[list[str], np.ndarray]:
+    """Made-up texts that each repeat a word of their own, and the terms of those words."""
+    marks = [f"mark{n} " for n in range(count)]
+    terms = latent.terms_of(latent.read_words(pa.array(marks)).hashes)
+    return [mark * words for mark in marks], terms
+
+
+def test_every_document_of_a_large_corpus_shapes_the_space(spark, spaces):
+    texts, terms = marked_texts(60, 16_000)
+    items = benchmark(spark, [(1, "an item that is long enough to be found", None)])
+    assert find_leaks(corpus.numbered(spark, texts), items).collect() == []
+    assert np.linalg.norm(spaces[0][terms], axis=1).min() > 1
+
+
+def test_the_sharded_fit_gives_the_exact_singular_values(spark, monkeypatch):
+    monkeypatch.setattr(latent, "_SHARD_PASSAGES", 10)
+    rng = random.Random(18)
+    texts = ["", *(corpus.prose(rng, n) for n in (1, 16, 17, 32, 33, 100, 400)), "..."]
+    docs = corpus.numbered(spark, texts)
+    idf, _ = latent.inverse_frequencies(docs)
+    passages = latent.Passages.of(latent.read_words(pa.array(texts)))
+    exact = np.linalg.svd(unit_vectors(passages, idf), compute_uv=False)[:-5]
+    rows = materialize(latent.passage_rows(docs, idf))
+    vectors = latent.latent_term_vectors(rows, idf, rank=len(exact))
+    assert np.linalg.norm(passages.project(idf, vectors), axis=0) == pytest.approx(exact, rel=1e-3)
+
+
 @pytest.mark.parametrize("texts", [[], ["a text that is long enough to be found"]])
 def test_an_empty_table_leaks_nothing(spark, texts):
     items = [] if texts else [(1, "an item that is long enough to be found", None)]

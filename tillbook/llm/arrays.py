@@ -8,6 +8,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+# Gathered rows are added in pieces of about this size, while they are still in the CPU's cache.
+CACHED_BYTES = 1 << 18
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers. Different values stay different."""
@@ -62,7 +65,19 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
-    ordered = np.sort(values)
+    return _runs(np.sort(values))
+
+
+def columns_by_value(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``tally`` a matrix of natural numbers, and list the columns of one value after another."""
+    bits = (cells.shape[1] - 1).bit_length()
+    kind = np.uint64 if int(cells.max(initial=0)) << bits >> 32 else np.uint32
+    uses = np.sort(cells.astype(kind) << bits | np.arange(cells.shape[1], dtype=kind), axis=None)
+    values, counts = _runs(uses >> bits)
+    return values.astype(np.int64), counts, (uses & (1 << bits) - 1).astype(np.int64)
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_edge = np.ones(len(ordered) + 1, bool)
     np.not_equal(ordered[1:], ordered[:-1], out=is_edge[1:-1])
     edges = np.flatnonzero(is_edge)
@@ -84,3 +99,32 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
     data = pa.py_buffer(np.ascontiguousarray(values))
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def sum_rows(matrix: np.ndarray, members: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Add up groups of a matrix's rows. ``members`` lists the rows of one group after another.
+
+    Groups of like size are padded to a power of two and added together, which numpy does several
+    times faster than any scattered addition.
+    """
+    padded = np.vstack([matrix, np.zeros_like(matrix[:1])])
+    starts = bounds_of(counts)[:-1]
+    totals = matrix.take(members[starts], axis=0)
+    larger, size = np.flatnonzero(counts > 1), 2
+    while len(larger):
+        fits = counts[larger] <= size
+        groups, places = larger[fits], np.arange(size)[:, np.newaxis]
+        picked = members.take(starts[groups] + places, mode="clip")
+        picked[places >= counts[groups]] = len(matrix)
+        step = max(CACHED_BYTES // (size * padded.strides[0]), 1)
+        for first in range(0, len(groups), step):
+            piece = slice(first, first + step)
+            put_rows(totals, groups[piece], padded.take(picked[:, piece], axis=0).sum(axis=0))
+        larger, size = larger[~fits], 2 * size
+    return totals
+
+
+def put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``matrix[places] = rows``, copying each row in one go."""
+    whole_row = np.dtype((np.void, matrix.strides[0]))
+    matrix.view(whole_row).put(places, rows.view(whole_row))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import latent
 from tillbook.llm.latent import PASSAGE_WORDS, Passages, read_words, terms_of
-from tillbook.llm.selection import draw_below, filter_by_keys
+from tillbook.llm.selection import filter_by_keys
 from tillbook.llm.tasks import (
     Batches,
     Columns,
@@ -204,14 +204,13 @@ def find_leaks(
     *,
     answer: str | None = None,
     rank: int = 128,
-    fit_passages: int = 20_000,
     block_bytes: int = 256 << 10,
 ) -> DataFrame:
     """Search all documents for the items of ``benchmark``, which has ``item_id`` and ``text``.
 
-    IDF is counted over all documents. The SVD is fitted on the benchmark and on a sample of about
-    ``fit_passages`` passages of the corpus. The benchmark is broadcast in blocks of about
-    ``block_bytes``, each with its own space and its own pass, and no document is shuffled.
+    IDF is counted over all documents. The SVD is fitted on every passage of the benchmark and of
+    the corpus, where copies of a text count once. The benchmark is broadcast in blocks of about
+    ``block_bytes``, each with its own space and its own passes. Only hashed terms are shuffled.
 
     ``answer`` names the benchmark's column of answers. For an item without one, the answer check
     looks for the item's own words, in any order, the rare ones weighing most.
@@ -234,10 +233,8 @@ def find_leaks(
     [size] = items.selectExpr("sum(octet_length(text) + octet_length(answer) + 1)").first()
     blocks = math.ceil((size or 1) / block_bytes)
 
-    idf, corpus_passages = latent.inverse_frequencies(docs)
-    share = fit_passages / max(corpus_passages, 1)
-    drawn = docs.where(draw_below(F.xxhash64("doc_id", "text"), share)).select("text").distinct()
-    background = materialize(latent.passage_rows(drawn, idf))
+    idf, _ = latent.inverse_frequencies(docs)
+    background = materialize(latent.passage_rows(docs, idf).distinct())
 
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = [
@@ -281,10 +278,10 @@ def _search(
     criteria: Criteria,
 ) -> DataFrame:
     own = materialize(latent.passage_rows(items, idf))
-    if not (n_own := own.count()):
+    if not (n_own := latent.count_passages(own)):
         return docs.sparkSession.createDataFrame([], _LEAKS)
-    weight = _CORPUS_WEIGHT * math.sqrt(n_own / max(background.count(), n_own))
-    rows = own.union(background.withColumn("scale", (F.col("scale") * weight).cast("float")))
+    weight = _CORPUS_WEIGHT * math.sqrt(n_own / max(latent.count_passages(background), n_own))
+    rows = own.union(background.withColumn("weight", F.lit(weight).cast("float")))
     index = docs.sparkSession.sparkContext.broadcast(
         BenchmarkIndex.of(items.toArrow(), idf, latent.latent_term_vectors(rows, idf, rank))
     )

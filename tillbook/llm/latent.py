@@ -1,7 +1,6 @@
 """TF-IDF passages of texts, and their latent space by a distributed randomised SVD."""
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,8 +10,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import binary_column, bounds_of, owners, ranges, top_bits
-from tillbook.llm.tasks import Batches, Columns, map_partitions, sum_over_shards, text_slices
+from tillbook.llm.arrays import (
+    CACHED_BYTES,
+    binary_column,
+    bounds_of,
+    columns_by_value,
+    owners,
+    ranges,
+    sum_rows,
+    top_bits,
+)
+from tillbook.llm.tasks import (
+    Batches,
+    Columns,
+    map_partitions,
+    sum_over_shards,
+    task_count,
+    text_slices,
+)
 from tillbook.llm.words import Symbols, Texts, byte_set
 
 STRIDE = 16
@@ -24,7 +39,10 @@ _IS_LETTER = byte_set("abcdefghijklmnopqrstuvwxyz0123456789") | (np.arange(256)
 # The first UTF-8 byte and the length of Latin-1 signs, and of general punctuation and symbols.
 _SIGNS = ((0xC2, 2), (0xE2, 3))
 _OVERSAMPLING = 12
-_SHARD_PASSAGES = 8192
+_SHARD_PASSAGES = 1 << 19
+
+# Slices of a matrix: their passages, the factor of each one's row, and those rows times a basis.
+_Images = Iterator[tuple["Passages", np.ndarray, np.ndarray]]
 
 
 def read_words(column: pa.Array) -> Symbols:
@@ -126,16 +144,29 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def passage_rows(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Rows of the TF-IDF matrix: each passage's ``terms``, and the ``scale`` to unit length."""
+    """The TF-IDF matrix, in about two bytes a word.
+
+    Each text with words gives one row: its ``halves``, the ``scales`` that bring its passages to
+    unit length, and a ``weight`` of 1 that multiplies them all.
+    """
 
     def rows(batches: Batches) -> Iterator[Columns]:
         for part in text_slices(batches):
             passages = Passages.of(read_words(part["text"]))
-            bounds = np.arange(len(passages.terms) + 1) * PASSAGE_WORDS
-            terms = binary_column(passages.terms.astype(np.uint16).ravel(), bounds)
-            yield {"terms": terms, "scale": 1 / passages.norms(idf)}
+            bounds = np.unique(passages.bounds)
+            halves = passages.halves.astype(np.uint16).ravel()
+            yield {
+                "halves": binary_column(halves, STRIDE * bounds_of(np.diff(bounds) + 1)),
+                "scales": binary_column((1 / passages.norms(idf)).astype(np.float32), bounds),
+                "weight": np.ones(len(bounds) - 1, np.float32),
+            }
+
+    return map_partitions(texts.select("text"), rows, "halves binary, scales binary, weight float")
 
-    return map_partitions(texts.select("text"), rows, "terms binary, scale float")
+
+def count_passages(rows: DataFrame) -> int:
+    """The number of passages in ``passage_rows``."""
+    return rows.selectExpr("zeroifnull(sum(octet_length(scales))) DIV 4").first()[0]
 
 
 def latent_term_vectors(
@@ -144,37 +175,64 @@ def latent_term_vectors(
     """Each term's IDF times its row of the top right singular vectors of a stored matrix ``A``.
 
     A random basis is multiplied by ``A'A`` and orthonormalised ``power_steps`` times. One more
-    product gives the small matrix whose eigenvectors rotate it (Halko, Martinsson and Tropp, 2011).
+    pass gives the small matrix whose eigenvectors rotate it (Halko, Martinsson and Tropp, 2011).
     """
-    shards = max(math.ceil(rows.count() / _SHARD_PASSAGES), 1)
+    shards = max(task_count(rows.sparkSession, count_passages(rows), _SHARD_PASSAGES), 1)
     basis = np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_steps):
-        basis = _gram_product(rows, idf, basis, shards)
+        basis *= idf[:, np.newaxis]
+        basis = _sum_over_images(rows, basis, shards, _totals_by_term, basis.shape)
+        basis *= idf[:, np.newaxis]
         # The second time removes what rounding left over from the first.
         basis = _orthonormal(basis)
         basis = _orthonormal(basis)
-    _, rotation = np.linalg.eigh(basis.T @ _gram_product(rows, idf, basis, shards))
-    basis = basis @ rotation[:, ::-1][:, :rank].copy()
-    return np.multiply(basis, idf[:, np.newaxis], out=basis)
-
-
-def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, shards: int) -> np.ndarray:
-    """``A'A`` times the basis, added up over the shards of ``A``."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
-
-    def multiply(batches: Batches) -> np.ndarray:
-        weighted = idf[:, np.newaxis] * shared.value
-        product = np.zeros(weighted.shape[::-1], np.float32)
-        for batch in batches:
-            terms = np.frombuffer(b"".join(batch["terms"].to_pylist()), np.uint16).astype(np.int64)
-            images = _add_rows(weighted, terms.reshape(-1, PASSAGE_WORDS))
-            for total, image in zip(product, images.T * batch["scale"].to_numpy() ** 2):
-                total += np.bincount(terms, np.repeat(image, PASSAGE_WORDS), TERMS)
-        return (idf * product).T
-
-    product = sum_over_shards(rows, F.xxhash64("terms", "scale"), shards, multiply, basis.shape)
+    basis *= idf[:, np.newaxis]
+    _, rotation = np.linalg.eigh(_sum_over_images(rows, basis, shards, _gram, basis.shape[1:] * 2))
+    return basis @ rotation[:, ::-1][:, :rank].copy()
+
+
+def _sum_over_images(
+    rows: DataFrame,
+    term_vectors: np.ndarray,
+    shards: int,
+    summarise: Callable[[_Images, tuple[int, ...]], np.ndarray],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """Project every passage of ``rows``, and add up what ``summarise`` makes of each shard."""
+    shared = rows.sparkSession.sparkContext.broadcast(term_vectors)
+
+    def images(batches: Batches) -> _Images:
+        for part in text_slices(batches, column="halves"):
+            halves, scales = (b"".join(part[name].to_pylist()) for name in ("halves", "scales"))
+            halves = np.frombuffer(halves, np.uint16).reshape(-1, STRIDE).astype(np.int64)
+            counts = pc.binary_length(part["scales"]).to_numpy() // 4
+            factors = np.frombuffer(scales, np.float32) * part["weight"].to_numpy().repeat(counts)
+            firsts = ranges(bounds_of(counts + 1)[:-1], counts)
+            vectors = _add_rows(shared.value, halves)
+            vectors = (vectors[firsts] + vectors[firsts + 1]) * factors[:, np.newaxis]
+            yield Passages(halves, firsts, bounds_of(counts)), factors, vectors
+
+    spread = F.xxhash64(*rows.columns)
+    total = sum_over_shards(rows, spread, shards, lambda own: summarise(images(own), shape), shape)
     shared.destroy()
-    return product
+    return total
+
+
+def _totals_by_term(images: _Images, shape: tuple[int, ...]) -> np.ndarray:
+    """For each term, the images of the passages that have it, each times its factor."""
+    totals = np.zeros(shape, np.float32)
+    for passages, factors, vectors in images:
+        vectors *= factors[:, np.newaxis]
+        by_half = np.zeros((len(passages.halves), shape[1]), np.float32)
+        by_half[passages.first_halves] = vectors
+        by_half[passages.first_halves + 1] += vectors
+        terms, counts, halves = columns_by_value(passages.halves.T)
+        totals[terms] += sum_rows(by_half, halves, counts)
+    return totals
+
+
+def _gram(images: _Images, shape: tuple[int, ...]) -> np.ndarray:
+    return sum((vectors.T @ vectors for _, _, vectors in images), np.zeros(shape))
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
@@ -185,7 +243,9 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(terms), table.shape[1]), np.float32)
-    for column in terms.T:
-        total += table.take(column, axis=0)
+    total = np.empty((len(terms), table.shape[1]), np.float32)
+    step = max(CACHED_BYTES // (terms.shape[1] * table.strides[0]), 1)
+    for first in range(0, len(terms), step):
+        piece = slice(first, first + step)
+        table.take(terms[piece].T, axis=0).sum(axis=0, out=total[piece])
     return total

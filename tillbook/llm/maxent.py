@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tillbook.llm.arrays import GOLDEN, bounds_of, mix, ranges, tally, top_bits
+from tillbook.llm.arrays import GOLDEN, bounds_of, mix, put_rows, ranges, sum_rows, tally, top_bits
 from tillbook.llm.softmax_tree import BRANCHES, SoftmaxTree
 from tillbook.llm.words import Symbols, Texts
 
@@ -121,7 +121,7 @@ class MaxEnt:
                 seen = squares[touched] + np.einsum("ij,ij->i", step, step) / BRANCHES
                 step *= (-_RATE / np.sqrt(seen))[:, np.newaxis]
                 step += local.weights.take(touched, axis=0)
-                _put_rows(local.weights, touched, step)
+                put_rows(local.weights, touched, step)
                 squares[touched] = seen
                 uses[touched] += counts
 
@@ -173,30 +173,4 @@ class MaxEnt:
         # Sort the uses by row, with the choice that made each in the low bits.
         uses = np.sort(rows << 32 | np.arange(len(targets)), axis=None)
         touched, counts = tally(uses >> 32)
-        return touched, counts, _sum_rows(errors, uses & 0xFFFFFFFF, counts)
-
-
-def _sum_rows(matrix: np.ndarray, members: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Add up groups of a matrix's rows. ``members`` lists the rows of one group after another.
-
-    Groups of like size are padded to a power of two and added together, which numpy does several
-    times faster than any scattered addition.
-    """
-    padded = np.vstack([matrix, np.zeros_like(matrix[:1])])
-    starts = bounds_of(counts)[:-1]
-    totals = matrix.take(members[starts], axis=0)
-    larger, size = np.flatnonzero(counts > 1), 2
-    while len(larger):
-        fits = counts[larger] <= size
-        groups, places = larger[fits], np.arange(size)[:, np.newaxis]
-        picked = members.take(starts[groups] + places, mode="clip")
-        picked[places >= counts[groups]] = len(matrix)
-        _put_rows(totals, groups, padded.take(picked, axis=0).sum(axis=0))
-        larger, size = larger[~fits], 2 * size
-    return totals
-
-
-def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    """``matrix[places] = rows``, copying each row in one go."""
-    whole_row = np.dtype((np.void, matrix.strides[0]))
-    matrix.view(whole_row).put(places, rows.view(whole_row))
+        return touched, counts, sum_rows(errors, uses & 0xFFFFFFFF, counts)

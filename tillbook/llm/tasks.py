@@ -4,6 +4,7 @@ import math
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillbook.session import materialize
+
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -22,6 +25,8 @@ SLICE_BYTES = 1 << 19
 _ROW_OVERHEAD_BYTES = 64
 _SUMMED_BLOCK = 1 << 17
 _SUMMED_AT_ONCE = 32
+_FETCHED_AT_ONCE = 1 << 19
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -147,7 +152,7 @@ def sum_over_shards(
 
     The hash ``spread`` picks a row's shard and its place there, so the sum is the same however
     the input is partitioned and however often a task is retried. The arrays are added block by
-    block in a tree, and only their total is fetched.
+    block in a tree, and only their total is fetched, a few blocks at a time.
     """
 
     def blocks(batches: Batches) -> Iterator[Columns]:
@@ -171,18 +176,33 @@ def sum_over_shards(
         .repartitionById(shards, "shard")
         .sortWithinPartitions("place")
     )
-    partial = map_partitions(dealt, blocks, schema)
-    while shards > 1:
-        siblings = partial.withColumn("parent", F.expr(f"shard DIV {_SUMMED_AT_ONCE}"))
-        partial = map_groups(siblings, ["parent", "start"], add, schema)
-        shards = -(-shards // _SUMMED_AT_ONCE)
+    with _releasing_shuffles(df.sparkSession):
+        partial = map_partitions(dealt, blocks, schema)
+        while shards > 1:
+            siblings = partial.withColumn("parent", F.expr(f"shard DIV {_SUMMED_AT_ONCE}"))
+            partial = map_groups(siblings, ["parent", "start"], add, schema)
+            shards = -(-shards // _SUMMED_AT_ONCE)
+        piece = F.expr(f"int(start DIV {_FETCHED_AT_ONCE})")
+        pieces = math.prod(shape) // _FETCHED_AT_ONCE + 1
+        summed = materialize(partial.repartitionById(pieces, piece))
 
     total = np.zeros(np.prod(shape), np.float32)
-    for row in partial.collect():
+    for row in summed.toLocalIterator():
         total[row.start : row.start + _SUMMED_BLOCK] = np.frombuffer(row.block, np.float32)
     return total.reshape(shape)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, so that steps do not pile them up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     def typed(values, kind: pa.DataType) -> pa.Array:
         if isinstance(values, pa.ChunkedArray):
