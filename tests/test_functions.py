@@ -73,3 +73,12 @@ def test_parameters_reach_the_plan_unchanged(spark):
 def test_rules_refuse_unusable_values(bad):
     with pytest.raises((TypeError, ValueError)):
         Rules(**bad)
+
+
+def test_sums_in_parts_are_exact_beyond_64_bits(spark):
+    amounts = [Decimal("9999999999999999.99")] * 20 + [Decimal("-10000000.01"), Decimal("0.03")]
+    rows = [*((1, amount) for amount in amounts), (1, None), (2, None)]
+    groups = frame(spark, rows, key="int", amount="decimal(18,2)").groupBy("key")
+    sums = groups.agg(*money.part_sums(money.cents("amount"), "cents"))
+    found = dict(sums.selectExpr("key", money.from_parts("cents")).collect())
+    assert found == {1: 100 * sum(amounts), 2: None}

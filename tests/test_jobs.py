@@ -13,6 +13,8 @@ from tests.support import in_order, rows_of, table, typed_rows
 from tillbook import Folder, Layered, Rules, Warehouse
 from tillbook.jobs import catalog, close, payroll, retry, staff
 from tillbook.jobs.drill import PlannedStop, StoppingWarehouse
+from tillbook.jobs.ledger import CarriedLedger
+from tillbook.plans.repricing import SalesLedger
 from tillbook.schemas import SchemaError, columns
 from tillbook.sources.tables import Frames
 
@@ -147,6 +149,27 @@ def test_closes_go_on_from_each_other(spark, shop_source, warehouse):
     assert rejected == [(1, "BLOCKED"), (2, "BLOCKED"), (7, "NO_ROW"), (15, "OUT_OF_ORDER")]
 
 
+def test_closes_share_a_ledger_until_the_sales_change(spark, shop_source, warehouse, monkeypatch):
+    close.month_end_close(shop_source, warehouse, JUNE)
+    feed = table(spark, "product_changes", [(10, shop.MONDAY, "UPDATE", 19, True, 20_000, None, 1)])
+    with monkeypatch.context() as patch:
+        patch.setattr(SalesLedger, "build", lambda *_: pytest.fail("the ledger was built again"))
+        source = Layered(Frames(product_changes=feed), shop_source)
+        close.month_end_close(source, warehouse, replace(JUNE, month=7, run_id="close-7"))
+
+    receipts, stored = shop_source.read("receipts"), warehouse.snapshot()
+    carried = CarriedLedger(receipts, JUNE.as_of).read(stored)
+    fresh = SalesLedger.build(receipts, stored.read("receipt_lines"), JUNE.as_of)
+    assert (rows_of(carried.products), carried.totals) == (rows_of(fresh.products), fresh.totals)
+
+    renumbered = receipts.withColumn("receipt_id", receipts.receipt_id + 1)
+    for changed in (receipts.union(receipts), renumbered):
+        assert CarriedLedger(changed, JUNE.as_of).read(stored) is None
+    assert CarriedLedger(receipts, date(2025, 1, 31)).read(stored) is None
+    catalog.add_lines(shop_source, warehouse, "late")
+    assert CarriedLedger(receipts, JUNE.as_of).read(warehouse.snapshot()) is None
+
+
 def test_newly_sold_lines_join_the_stored_ones_once(spark, shop_source, warehouse):
     repriced = rows_of(catalog.apply_changes_and_reprice(shop_source, warehouse, JUNE.as_of))
     sold = Frames(receipt_lines=table(spark, "receipt_lines", [(8, 19, 1, 900)]))

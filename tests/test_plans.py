@@ -5,10 +5,10 @@ import re
 import pytest
 
 from tests.shop import JUNE
-from tests.support import frame, plan_of, rows_of
+from tests.support import configured, frame, plan_of, rows_of
 from tillbook.operators.joins import KeyRange
 from tillbook.plans import repricing
-from tillbook.queries import payroll, sales
+from tillbook.queries import books, payroll, sales
 
 
 @pytest.mark.usefixtures("large_data_plans")
@@ -26,6 +26,16 @@ def test_each_sales_table_is_shuffled_once(spark, shop_dir, capsys):
     assert len(re.findall(r"hashpartitioning\(receipt_id", plan)) == 2
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_seller_report_is_not_sorted_again_once_numbered(spark, awkward_dir, capsys):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = books.seller_report(spark, awkward_dir)
+    assert not re.search("Exchange|Sort ", plan_of(report, capsys))
+    rows = report.select("year", "month", "employee_id", "row_no").collect()
+    assert rows == sorted(rows)
+    assert [row.row_no for row in rows] == list(range(1, len(rows) + 1))
+
+
 @pytest.mark.parametrize("query", [payroll.band_lookup, payroll.key_lookup, payroll.sql_functions])
 def test_short_rate_tables_cost_no_join_or_shuffle(spark, shop_dir, capsys, query):
     assert not re.search("Join|Exchange|Python", plan_of(query(spark, shop_dir), capsys))

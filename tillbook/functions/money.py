@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.schemas import MONEY, TOTAL
 
+_PART = 10**9
+
 
 def total(amount: str) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 if there are none."""
@@ -21,6 +23,28 @@ def total_or_null(amount: str) -> Column:
     return F.expr(f"CAST(sum({amount}) AS {TOTAL})")
 
 
+def cents(amount: str) -> str:
+    """SQL for an amount as a whole number of cents."""
+    return f"CAST({amount} * 100 AS BIGINT)"
+
+
+def part_sums(number: str, name: str) -> list[Column]:
+    """Aggregates: ``NAME_high`` and ``NAME_low``, the sums of the halves of an 18-digit integer.
+
+    Spark adds integers much faster than decimals of over 18 digits. Nine billion of the largest
+    numbers still fit.
+    """
+    return [
+        F.expr(f"sum({number} DIV {_PART}) AS {name}_high"),
+        F.expr(f"sum({number} % {_PART}) AS {name}_low"),
+    ]
+
+
+def from_parts(name: str) -> str:
+    """SQL for the exact sum that :func:`part_sums` stand for, null if there was nothing to add."""
+    return f"(CAST({name}_high AS DECIMAL(19,0)) * {_PART} + {name}_low)"
+
+
 def whole(amount: str) -> Column:
     """The amount in whole pesos."""
     return F.expr(f"CAST(round({amount}) AS {TOTAL})")
@@ -61,6 +85,5 @@ def sold_price_cents(line_total: str, quantity: str) -> Column:
 
     Every step fits 64 bits, so no line pays for a decimal division.
     """
-    cents = f"CAST({line_total} * 100 AS BIGINT)"
     units = f"CAST({quantity} AS BIGINT)"
-    return F.expr(f"(2 * {cents} + {units}) DIV nullif(2 * {units}, 0)")
+    return F.expr(f"(2 * {cents(line_total)} + {units}) DIV nullif(2 * {units}, 0)")

@@ -1,12 +1,13 @@
 """The month-end close: payroll, the seller report, then product changes with repricing."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.jobs import catalog, payroll
+from tillbook.jobs.ledger import CarriedLedger
 from tillbook.reports.payslips import seller_report
 from tillbook.rules import DEFAULT_RULES, PayRun, Rules
 from tillbook.schemas import TOTAL
@@ -44,23 +45,24 @@ def month_end_close(
     did not finish.
     """
     source = checked(source, *INPUTS)
-
-    def put_report(commit: Commit) -> None:
-        report = seller_report(commit.base.read("payroll"), source.read("employees"), rules)
-        commit.replace("seller_report", report)
-
-    def put_changes(commit: Commit) -> None:
-        catalog.put_feed_results(commit, source, run.as_of, rules, None if whole_feed else run)
-
     if payroll.has_steps_left(warehouse.snapshot(), [run]):
         opening = payroll.opening_snapshot(warehouse, run)
         payroll.pay(catalog.current_tables(opening, source), warehouse, [run], rules)
-    for step, stage in [("seller_report", put_report), ("product_changes", put_changes)]:
-        snapshot = warehouse.snapshot()
-        if payroll.pending(snapshot, step, [run]):
-            with warehouse.commit(snapshot) as commit:
-                stage(commit)
-                commit.mark(*payroll.step_mark(run, step))
+
+    if payroll.pending(stored := warehouse.snapshot(), "seller_report", [run]):
+        with warehouse.commit(stored) as commit:
+            report = seller_report(stored.read("payroll"), source.read("employees"), rules)
+            commit.replace("seller_report", report)
+            commit.mark(*payroll.step_mark(run, "seller_report"))
+
+    if payroll.pending(stored := warehouse.snapshot(), "product_changes", [run]):
+        carried = CarriedLedger(source.read("receipts"), run.as_of)
+        until, known = None if whole_feed else run, partial(carried.read, stored)
+        with warehouse.commit(stored) as commit:
+            outcome = catalog.put_feed_results(commit, source, run.as_of, rules, until, known)
+            commit.mark(*payroll.step_mark(run, "product_changes"))
+        if outcome:
+            carried.store(warehouse, stored.version + 1, outcome.ledger_after())
     return control_totals(warehouse.snapshot())
 
 

@@ -15,6 +15,7 @@ from tillbook.operators.slicing import Slicing, plan_slices, slices_from_sizes
 from tillbook.settings import BROADCAST_ROWS
 
 _FINE_RANGES = 32
+_HASHED_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,15 @@ def fits_broadcast(df: DataFrame, rows: int | None) -> bool:
     return rows is not None and rows <= BROADCAST_ROWS.of(df.sparkSession)
 
 
+def hashed(lookup: DataFrame, key: str, rows: int) -> DataFrame:
+    """Deal out a narrow lookup with a unique key, so that a join need not sort its other side.
+
+    Each task builds a hash table of bounded size, given that there are at most ``rows`` rows.
+    """
+    least = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lookup.repartition(max(rows // _HASHED_ROWS + 1, least), key).hint("shuffle_hash")
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

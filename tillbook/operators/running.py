@@ -117,6 +117,21 @@ def running(
     return _across_slices(grouped if rereadable else materialize(grouped), slicing, folds)
 
 
+def sorted_and_numbered(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Sort a whole table and add each row's place in it, from 1, in one shuffle.
+
+    The sorted ranges are stored, and each goes on counting from the sizes of those before it.
+    """
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    stored = materialize(df.orderBy(*order).withColumns(places))
+    sizes = sorted(stored.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts, place = [0] * (sizes[-1][0] + 1 if sizes else 1), 1
+    for number, first, rows in sizes:
+        shifts[number], place = place - first, place + rows
+    listed = ", ".join(f"{shift}L" for shift in shifts)
+    return stored.withColumn(name, F.expr(f"{name} + array({listed})[_range]")).drop("_range")
+
+
 def _across_slices(grouped: DataFrame, slicing: Slicing, folds: Mapping[str, Fold]) -> DataFrame:
     sliced = slicing.number_slices(grouped, "_slice")
     local = sliced.selectExpr("*", *_windows(folds, "_group, _slice", slicing.order))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.operators.joins import KeyRange, fits_broadcast, join_lookup
+from tillbook.operators.joins import KeyRange, fits_broadcast, hashed, join_lookup
 from tillbook.operators.running import last_before, running
 from tillbook.plans import catalog, sales
 from tillbook.plans.feedback import Qualifying, Totals, decide_in_order
@@ -78,13 +78,13 @@ class SalesLedger:
         def per_product() -> DataFrame:
             ids = KeyRange.of(of_year, "receipt_id")
             counted, sizes = lines.selectExpr("product_id", "1L AS lines", "quantity"), None
+            folded = sales.fold_copies(of_year)
             if not fits_broadcast(of_year, ids.rows):
                 counted, sizes = _count_lines(lines)
-            folded = sales.fold_copies(of_year)
+                folded = hashed(folded, "receipt_id", ids.rows)
             sold = join_lookup(ids.prune(lines), folded, "receipt_id", "inner", ids.rows, sizes)
-            pairs = ["quantity * copies AS units", "line_total * copies AS sales"]
             return materialize(
-                sold.selectExpr("product_id", *pairs)
+                _sum_pairs(sold)
                 .unionByName(counted, allowMissingColumns=True)
                 .groupBy("product_id")
                 .agg(
@@ -202,13 +202,19 @@ def decide_updates(
 
 
 def decide_feed(
-    tables: PricingTables, as_of: date, rules: Rules = DEFAULT_RULES
+    tables: PricingTables,
+    as_of: date,
+    rules: Rules = DEFAULT_RULES,
+    known: SalesLedger | None = None,
 ) -> tuple[DataFrame, Repricing]:
-    """Run both rules over a feed: the guarded changes, and the repricing that they cause."""
+    """Run both rules over a feed: the guarded changes, and the repricing that they cause.
+
+    The tables' ledger is built unless it is ``known`` already.
+    """
     guarded, ledger = concurrently(
         tables.products.sparkSession,
         lambda: materialize(catalog.guard_changes(tables.products, tables.product_changes, rules)),
-        lambda: SalesLedger.build(tables.receipts, tables.receipt_lines, as_of),
+        lambda: known or SalesLedger.build(tables.receipts, tables.receipt_lines, as_of),
     )
     decided = decide_updates(catalog.price_updates(guarded), ledger, rules)
     return decided.with_overflows(guarded), decided
@@ -286,6 +292,21 @@ def _count_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _sum_pairs(sold: DataFrame) -> DataFrame:
+    """``units`` and ``sales`` per product and number of ``copies``, multiplied only once summed."""
+    numbers = ["CAST(quantity AS BIGINT) AS units", f"{money.cents('line_total')} AS cents"]
+    return (
+        sold.selectExpr("product_id", "copies", *numbers)
+        .groupBy("product_id", "copies")
+        .agg(*money.part_sums("units", "units"), *money.part_sums("cents", "cents"))
+        .selectExpr(
+            "product_id",
+            f"{money.from_parts('units')} * copies AS units",
+            f"{money.from_parts('cents')} * copies * 0.01 AS sales",
+        )
+    )
+
+
 def _exceeds(average: Column, rules: Rules) -> Column:
     return F.coalesce(F.col("unit_price") > average * rules.price_factor, F.lit(False))
 

@@ -137,8 +137,26 @@ def yearly_employee_sales(
 
     Receipts of nobody are kept under a null id, so that the rows add up to each whole year.
     """
-    amounts = period_amounts(receipts_of_years(receipts, years), lines)
-    return sales_by(amounts, "employee_id", "year(issued_at) AS sales_year")
+    receipts = receipts_of_years(receipts, years).selectExpr(
+        "receipt_id", "employee_id", "year(issued_at) AS sales_year"
+    )
+    per_receipt = (
+        KeyRange.of(receipts, "receipt_id")
+        .prune(lines)
+        .selectExpr("receipt_id", f"{money.cents('line_total')} AS cents")
+        .groupBy("receipt_id")
+        .agg(*money.part_sums("cents", "cents"))
+    )
+    # Receipts with as many copies are added as integers first, which leaves few wide decimals.
+    sums = [F.sum(name).alias(name) for name in per_receipt.columns[1:]]
+    return (
+        fold_copies(receipts)
+        .join(per_receipt, "receipt_id", "left")
+        .groupBy("employee_id", "sales_year", "copies")
+        .agg(F.expr("count(*) AS receipt_count"), *sums)
+        .selectExpr("*", f"{money.from_parts('cents')} * copies * 0.01 AS total_sales")
+        .transform(roll_up, "employee_id", "sales_year")
+    )
 
 
 def employee_sales(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame:

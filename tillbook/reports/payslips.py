@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tillbook.functions import dates, money
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.mutations import union_padded
-from tillbook.operators.running import last_before, row_number, running, sum_so_far
+from tillbook.operators.running import (
+    last_before,
+    row_number,
+    running,
+    sorted_and_numbered,
+    sum_so_far,
+)
 from tillbook.rules import DEFAULT_RULES, Rules
 from tillbook.schemas import PAYSLIP_AMOUNTS, PAYSLIP_KEY, TOTAL, columns
 
@@ -24,9 +30,9 @@ def payroll_for_type(payroll: DataFrame, employees: DataFrame, employee_type: in
 def numbered_seller_payslips(
     payroll: DataFrame, employees: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The sellers' payslips with ``row_no``, their place by year, month and employee."""
+    """The sellers' payslips in order of ``row_no``, their place by year, month and employee."""
     sellers = payroll_for_type(payroll, employees, rules.seller_type)
-    numbered = running(sellers, key=[], order=PAYSLIP_KEY, row_no=row_number())
+    numbered = sorted_and_numbered(sellers, PAYSLIP_KEY, "row_no")
     return numbered.selectExpr("row_no", *columns("payroll"))
 
 
@@ -34,7 +40,7 @@ def seller_report(
     payroll: DataFrame, employees: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The sellers' payslips, numbered and sorted by year, month and employee."""
-    return numbered_seller_payslips(payroll, employees, rules).orderBy("row_no")
+    return numbered_seller_payslips(payroll, employees, rules)
 
 
 def cost_rollup(payroll: DataFrame, employees: DataFrame) -> DataFrame:
