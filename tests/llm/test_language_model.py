@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -12,7 +13,9 @@ import pytest
 from tests.llm import corpus
 from tests.llm.brute_force import unigram_scores
 from tillbook.llm import maxent
+from tillbook.llm.arrays import columns_by_value
 from tillbook.llm.language_model import LanguageModel
+from tillbook.llm.tasks import sum_over_shards
 from tillbook.llm.words import Symbols
 
 
@@ -120,6 +123,28 @@ def test_the_scores_of_all_words_add_up_to_one_across_groups(spark):
     assert sorted(replace(model, group_tokens=10).score(docs).collect()) == rows
 
 
+@pytest.mark.parametrize("large", [9, (1 << 30) - 1, 1 << 30])
+def test_uses_are_grouped_by_row_however_large_its_number(large):
+    found = columns_by_value(np.array([[large, 0, large], [5, large, 0]]))
+    assert [part.tolist() for part in found] == [[0, 5, large], [2, 1, 3], [1, 2, 0, 0, 1, 2]]
+
+
+def test_a_training_step_holds_no_spare_copy_of_the_weights(spark):
+    model = maxent.MaxEnt.unigram(pd.Series([1.0], [np.uint64(7)]), np.ones(512), bits=18)
+    shape, rows = (len(model.weights), model.weights.shape[1] + 1), spark.range(1)
+    tracemalloc.start()
+    try:
+        reports = sum_over_shards(rows, rows.id, 1, lambda _: np.ones(shape, np.float32), shape)
+        _, while_fetching = tracemalloc.get_traced_memory()
+        moved = model.updated(reports)
+        _, while_updating = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (moved.weights == 1).all()
+    assert while_fetching < 1.5 * reports.nbytes
+    assert while_updating < 2.5 * reports.nbytes
+
+
 def test_a_model_of_no_documents_knows_no_word(spark):
     nothing = corpus.numbered(spark, [])
     model = LanguageModel.fit(nothing)

@@ -15,7 +15,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tillbook.llm.arrays import GOLDEN, bounds_of, mix, put_rows, ranges, sum_rows, tally, top_bits
+from tillbook.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    columns_by_value,
+    mix,
+    put_rows,
+    ranges,
+    sum_rows,
+    top_bits,
+)
 from tillbook.llm.softmax_tree import BRANCHES, SoftmaxTree
 from tillbook.llm.words import Symbols, Texts
 
@@ -25,6 +34,8 @@ OWN_OUTPUTS = BRANCHES**2 - SHARED_OUTPUTS
 END = np.uint64(0)
 
 _BATCH_CHOICES = 8192
+# A batch is worked through in pieces of so many rows, which stay in the CPU's cache.
+_CACHED_ROWS = 1024
 _RATE = 0.3
 _ADAGRAD_FLOOR = 2.0
 _MAX_LOGIT = 40
@@ -106,7 +117,7 @@ class MaxEnt:
             Per row, its change times the number of its uses, and then that number. These add up
             over shards to what ``updated`` takes.
         """
-        local = replace(self, weights=self.weights.copy())
+        local = replace(self, weights=_aligned_copy(self.weights))
         squares = np.full(len(self.weights), _ADAGRAD_FLOOR, np.float32)
         uses = np.zeros(len(self.weights))
         rng = np.random.default_rng(0)
@@ -132,8 +143,9 @@ class MaxEnt:
 
     def updated(self, reports: np.ndarray) -> "MaxEnt":
         """Move each row by the mean of the shards' changes, weighted by their uses of it."""
-        mean = reports[:, :BRANCHES] / np.maximum(reports[:, BRANCHES:], 1)
-        return replace(self, weights=self.weights + mean)
+        moved = reports[:, :BRANCHES] / np.maximum(reports[:, BRANCHES:], 1)
+        moved += self.weights
+        return replace(self, weights=moved)
 
     def _choices(self, grams: np.ndarray) -> tuple[np.ndarray, ...]:
         """The trigram, weight rows, softmax and target of every choice on the way to the tokens.
@@ -156,10 +168,12 @@ class MaxEnt:
         return places, rows, softmaxes, targets
 
     def _odds(self, rows: np.ndarray, softmaxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.tree.biases.take(softmaxes, axis=0)
-        for feature in rows:
-            logits += self.weights.take(feature, axis=0)
-        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        odds = self.tree.biases.take(softmaxes, axis=0)
+        for first in range(0, len(odds), _CACHED_ROWS):
+            logits = odds[first : first + _CACHED_ROWS]
+            for feature in rows[:, first : first + _CACHED_ROWS]:
+                logits += self.weights.take(feature, axis=0)
+            np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
     def _gradient(
@@ -169,8 +183,14 @@ class MaxEnt:
         errors, totals = self._odds(rows, softmaxes)
         errors *= (1 / totals)[:, np.newaxis]
         errors[np.arange(len(targets)), targets] -= 1
+        touched, counts, choices = columns_by_value(rows)
+        return touched, counts, sum_rows(errors, choices, counts)
 
-        # Sort the uses by row, with the choice that made each in the low bits.
-        uses = np.sort(rows << 32 | np.arange(len(targets)), axis=None)
-        touched, counts = tally(uses >> 32)
-        return touched, counts, sum_rows(errors, uses & 0xFFFFFFFF, counts)
+
+def _aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy whose rows start on cache lines, so that each lies in two of them and not three."""
+    room = np.empty(weights.size + BRANCHES, weights.dtype)
+    skipped = -room.ctypes.data // room.itemsize % BRANCHES
+    aligned = room[skipped : skipped + weights.size].reshape(weights.shape)
+    aligned[...] = weights
+    return aligned
