@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tests.llm import corpus
 from tillbook.llm import latent
 from tillbook.llm.decontamination import (
@@ -165,6 +166,16 @@ def test_every_document_of_a_large_corpus_shapes_the_space(spark, spaces):
     assert np.linalg.norm(spaces[0][terms], axis=1).min() > 1
 
 
+def test_the_pipeline_fits_its_space_on_every_document(spark, spaces, tmp_path):
+    texts, terms = marked_texts(60, 16_000)
+    item = "an item that is long enough to be found"
+    benchmark(spark, [(1, item, None)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = corpus.numbered(spark, [*texts, item])
+    kept = corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(60))
+    assert np.linalg.norm(spaces[0][terms], axis=1).min() > 1
+
+
 def test_the_sharded_fit_gives_the_exact_singular_values(spark, monkeypatch):
     monkeypatch.setattr(latent, "_SHARD_PASSAGES", 10)
     rng = random.Random(18)
