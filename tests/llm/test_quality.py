@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.brute_force import plain_counts
 from tillbook.llm.arrays import sigmoid
@@ -40,6 +42,14 @@ def test_calibration_recovers_the_true_odds():
     assert platt_line(margins, labels) == pytest.approx((0.2, 1), rel=0.1)
 
 
+def test_counted_margins_calibrate_like_repeated_ones():
+    rng = np.random.default_rng(1)
+    margins, counts = rng.normal(0, 3, 200), rng.integers(1, 9, 200)
+    labels = rng.random(len(margins)) < sigmoid(margins)
+    repeated = platt_line(margins.repeat(counts), labels.repeat(counts))
+    assert platt_line(margins, labels, counts) == pytest.approx(repeated)
+
+
 def test_the_classifier_is_right_on_unlabelled_documents(spark):
     texts, labels = corpus.labelled_texts(500)
     docs = corpus.with_clashing(corpus.numbered(spark, texts + corpus.ODD_TEXTS), "score", "label")
@@ -60,6 +70,57 @@ def test_the_classifier_learns_an_interaction_of_words_and_metadata(spark):
     assert [int(row.score >= 0.7) for row in scored] == labels
 
 
+def test_the_pipeline_learns_from_every_labelled_document(spark, tmp_path, monkeypatch):
+    fitted, score = [], QualityClassifier.score
+
+    def recording(classifier, *args, **options):
+        fitted.append(classifier)
+        return score(classifier, *args, **options)
+
+    monkeypatch.setattr(QualityClassifier, "score", recording)
+    texts = [f"word{number}" for number in range(12_000)]
+    label_frame(spark, [0, 1] * 6_000).write.parquet(f"{tmp_path}/labels.parquet")
+    corpus_pipeline.keep_good(spark, corpus.numbered(spark, texts), str(tmp_path))
+
+    [classifier] = fitted
+    rows = classifier.features(pa.array(texts), pa.array([[0]] * len(texts)))
+    own_words = rows.columns[rows.bounds[:-1]]
+    learners = sum(model.parameters[0, own_words] != 0 for model in classifier.machine.models)
+    assert np.count_nonzero(learners >= 2) == len(texts)
+    lengths = np.log(list(map(len, texts)))
+    assert classifier.centre[1] == pytest.approx(lengths.mean(), rel=1e-9)
+
+
+def test_a_very_long_text_is_learnt_from_too(spark):
+    docs = corpus.numbered(spark, ["$$$ ### " * 600_000, "Some plain words."])
+    scored = QualityClassifier.fit(docs, label_frame(spark, [0, 1])).score(docs)
+    bad, good = (row.score for row in scored.orderBy("doc_id").select("score").collect())
+    assert bad < 0.5 < good
+
+
+def test_shards_learn_an_interaction_however_the_rows_are_partitioned(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.choice(["red", "blue"]), rng.choice(["shop", None])) for i in range(1500)]
+    labels = [int((text == "red") == (site is None)) for _, text, site in rows]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, site string").coalesce(1)
+
+    def scores(training) -> list[float]:
+        known = label_frame(spark, labels[:1200])
+        classifier = QualityClassifier.fit(training, known, metadata=["site"], shard_examples=200)
+        return [row.score for row in classifier.score(docs).orderBy("doc_id").collect()]
+
+    once = scores(docs)
+    assert [int(score >= 0.7) for score in once] == labels
+    assert scores(docs.union(docs).repartition(5)) == pytest.approx(once)
+
+
+def test_shards_may_be_empty_or_hold_one_example(spark):
+    docs = corpus.numbered(spark, ["$$$ ### $$$ ###", "Some plain words."] * 3)
+    classifier = QualityClassifier.fit(docs, label_frame(spark, [0, 1] * 3), shard_examples=1)
+    scored = classifier.score(docs).orderBy("doc_id").collect()
+    assert [round(row.score) for row in scored] == [0, 1] * 3
+
+
 def test_the_rules_are_right_on_unlabelled_documents(spark):
     texts, labels = corpus.labelled_texts(500)
     docs = corpus.numbered(spark, texts)

@@ -4,20 +4,31 @@ Its features are a text's hashed words, statistics of its structure, and any met
 the caller names. Every pair of features interacts through the product of their factors.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillbook.llm.arrays import bounds_of, sums
+from tillbook.llm.arrays import binary_column, bounds_of, sums
 from tillbook.llm.sparse import SparseRows
-from tillbook.llm.tasks import Columns, annotate, text_slices, whole_text
-from tillbook.llm.training import Calibrated, constant_verdict, fit_calibrated, labelled_sample
+from tillbook.llm.tasks import (
+    Batches,
+    Columns,
+    annotate,
+    releasing_shuffles,
+    text_slices,
+    whole_text,
+)
+from tillbook.llm.training import Calibrated, constant_verdict, fit_in_shards, labelled_rows
 from tillbook.llm.words import GAP, Symbols, Texts
+from tillbook.session import materialize
 
 _WORD_BITS = 17
 _METADATA_BITS = 10
@@ -34,6 +45,7 @@ _CHARACTER_GROUPS = (
 _CONSTANT_SPREAD = 0.01
 _MAX_DEVIATIONS = 6
 _WORD_RATE, _OTHER_RATE, _FACTOR_SHARE = 1.0, 0.2, 0.05
+_READINGS = "words binary, weights binary, statistics array<double>"
 
 
 @dataclass(frozen=True)
@@ -84,12 +96,14 @@ class QualityClassifier:
         label: str = "quality",
         metadata: Sequence[str] = (),
         rank: int = 4,
-        max_examples: int = 10_000,
-        max_text_bytes: int = 32 << 20,
+        shard_examples: int = 10_000,
+        shard_bytes: int = 16 << 20,
     ) -> "QualityClassifier":
-        """Learn from the documents that have a 0 or 1 in column ``label`` of ``labels``.
+        """Learn from all documents that have a 0 or 1 in column ``label`` of ``labels``.
+
+        They are dealt into shards of about ``shard_examples``, or ``shard_bytes`` of hashed words
+        if that is less, which train side by side. Scaling and calibration cover all of them too.
 
-        At most ``max_examples`` of them, with ``max_text_bytes`` of text in all, are drawn for it.
         Numeric ``metadata`` counts by its order of magnitude, any other by its value, and null is
         a value of its own. With one kind of label every document gets that label, and with none
         every document passes.
@@ -97,24 +111,24 @@ class QualityClassifier:
         rows = docs.select(
             F.col("doc_id").cast("bigint"), whole_text(), _facts(docs, metadata).alias("facts")
         )
-        sample = labelled_sample(rows, labels, label, max_examples, max_text_bytes)
-        targets = sample["label"].to_numpy()
-        if constant := constant_verdict(targets):
+        read = annotate(labelled_rows(rows, labels, label), _readings, _READINGS, F.col("text"))
+        with releasing_shuffles(docs.sparkSession):
+            examples = materialize(read.drop("text"))
+        count, size, kinds = examples.selectExpr(
+            "count(*)", "sum(octet_length(words) + octet_length(weights))", "collect_set(label)"
+        ).first()
+        if constant := constant_verdict(np.array(kinds)):
             return cls(constant, metadata)
 
-        slices = list(text_slices(sample.to_batches()))
-        statistics = np.concatenate([_read(part["text"])[1] for part in slices])
-        spread = statistics.std(axis=0) + _CONSTANT_SPREAD
-        scaled = cls(None, metadata, statistics.mean(axis=0), spread)
-        features = SparseRows.stacked(
-            [scaled.features(part["text"], part["facts"]) for part in slices]
-        )
-        rates = np.full((1 + rank, features.width), _OTHER_RATE, np.float32)
+        centre, deviation = _moments(examples)
+        scaled = cls(None, metadata, centre, deviation + _CONSTANT_SPREAD)
+        width = (1 << _WORD_BITS) + len(centre) + (1 << _METADATA_BITS) + 1
+        rates = np.full((1 + rank, width), _OTHER_RATE, np.float32)
         rates[:, : 1 << _WORD_BITS] = _WORD_RATE
         rates[1:] *= _FACTOR_SHARE
-        machine = fit_calibrated(
-            lambda: FactorisationMachine.untrained(features.width, rank), features, targets, rates
-        )
+        shards = math.ceil(max(count / shard_examples, size / shard_bytes))
+        untrained = partial(FactorisationMachine.untrained, width, rank)
+        machine = fit_in_shards(untrained, examples, scaled._read_shard, rates, shards)
         return replace(scaled, machine=machine)
 
     def score(self, docs: DataFrame, *, into: str = "score") -> DataFrame:
@@ -132,7 +146,25 @@ class QualityClassifier:
 
     def features(self, texts: pa.Array, facts: pa.Array) -> SparseRows:
         """Hashed words, standardised statistics, hashed metadata and a constant."""
-        words, statistics = _read(texts)
+        return self._assemble(*_read(texts), facts)
+
+    def _read_shard(self, batches: Batches) -> tuple[SparseRows, np.ndarray]:
+        """The features and labels of examples whose texts were stored as ``_readings``."""
+        features, labels = [], []
+        for part in text_slices(batches, column="words"):
+            words, weights = (b"".join(part[name].to_pylist()) for name in ("words", "weights"))
+            bags = SparseRows(
+                np.frombuffer(words, np.int32),
+                np.frombuffer(weights, np.float32),
+                bounds_of(pc.binary_length(part["words"]).to_numpy() // 4),
+                1 << _WORD_BITS,
+            )
+            statistics = part["statistics"].flatten().to_numpy().reshape(len(part), -1)
+            features.append(self._assemble(bags, statistics, part["facts"]))
+            labels += part["label"].to_pylist()
+        return SparseRows.stacked(features), np.array(labels)
+
+    def _assemble(self, bags: SparseRows, statistics: np.ndarray, facts: pa.Array) -> SparseRows:
         deviations = ((statistics - self.centre) / self.spread).clip(
             -_MAX_DEVIATIONS, _MAX_DEVIATIONS
         )
@@ -141,10 +173,10 @@ class QualityClassifier:
         )
         return SparseRows.beside(
             [
-                SparseRows.bag(words, _WORD_BITS),
+                bags,
                 SparseRows.dense(deviations / np.sqrt(deviations.shape[1])),
                 SparseRows.bag(stated, _METADATA_BITS),
-                SparseRows.dense(np.ones((len(texts), 1))),
+                SparseRows.dense(np.ones((len(bags), 1))),
             ]
         )
 
@@ -162,8 +194,29 @@ def _facts(docs: DataFrame, metadata: Sequence[str]) -> Column:
     return F.array(*hashes).cast("array<bigint>")
 
 
-def _read(column: pa.Array) -> tuple[Symbols, np.ndarray]:
-    """Each text's lower-case words, and a row of statistics on its structure."""
+def _moments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the standard deviation of each statistic."""
+    moments = (
+        examples.selectExpr("posexplode(statistics) AS (place, value)")
+        .groupBy("place")
+        .agg(F.avg("value"), F.stddev_pop("value"))
+    )
+    _, means, deviations = np.array(sorted(moments.collect())).T
+    return means, deviations
+
+
+def _readings(texts: pa.Array) -> Columns:
+    """What training needs of each text, so that no pass has to read it again."""
+    bags, statistics = _read(texts)
+    return {
+        "words": binary_column(bags.columns, bags.bounds),
+        "weights": binary_column(bags.values, bags.bounds),
+        "statistics": list(statistics),
+    }
+
+
+def _read(column: pa.Array) -> tuple[SparseRows, np.ndarray]:
+    """Each text's bag of lower-case words, and a row of statistics on its structure."""
     texts = Texts.of(column)
     words = texts.lower().words()
     n_bytes, n_words = np.maximum(np.diff(texts.bounds) - GAP, 1), np.maximum(words.counts, 1)
@@ -183,4 +236,5 @@ def _read(column: pa.Array) -> tuple[Symbols, np.ndarray]:
         words.in_repeated_grams(3) / n_words,
         np.bincount(stutters, minlength=len(texts)) / n_words,
     ]
-    return words, np.column_stack([np.log(n_words), np.log(n_bytes / n_words), *np.sqrt(shares)])
+    statistics = np.column_stack([np.log(n_words), np.log(n_bytes / n_words), *np.sqrt(shares)])
+    return SparseRows.bag(words, _WORD_BITS), statistics

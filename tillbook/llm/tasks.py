@@ -176,7 +176,7 @@ def sum_over_shards(
         .repartitionById(shards, "shard")
         .sortWithinPartitions("place")
     )
-    with _releasing_shuffles(df.sparkSession):
+    with releasing_shuffles(df.sparkSession):
         partial = map_partitions(dealt, blocks, schema)
         while shards > 1:
             siblings = partial.withColumn("parent", F.expr(f"shard DIV {_SUMMED_AT_ONCE}"))
@@ -193,7 +193,7 @@ def sum_over_shards(
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, so that steps do not pile them up."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

@@ -1,7 +1,9 @@
-"""Fit and calibrate binary text classifiers on a bounded sample of labelled documents."""
+"""Fit and calibrate binary text classifiers on labelled documents, in shards or in memory."""
 
 from collections.abc import Callable, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import sigmoid
 from tillbook.llm.selection import bounded_sample
 from tillbook.llm.sparse import SparseRows
+from tillbook.llm.tasks import Batches, Columns, map_groups, sum_over_shards
+from tillbook.operators.joins import fits_broadcast
 from tillbook.session import materialize
 
 _FOLDS = 3
@@ -20,6 +24,10 @@ _EPOCHS = 3
 _FEWEST_STEPS = 150
 _ADAGRAD_FLOOR = 0.01
 _CERTAIN_LOG_ODDS = 20.0
+_MARGIN_STEPS = 4096
+
+# Turns the examples of one shard into their features and their labels.
+Reader = Callable[[Batches], tuple[SparseRows, np.ndarray]]
 
 
 class Model(Protocol):
@@ -48,6 +56,23 @@ class Calibrated:
         return sigmoid(self.slope * total / max(len(self.models), 1) + self.intercept)
 
 
+def labelled_rows(rows: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Every row that has a label, whole, with that ``label``.
+
+    Labels other than 0 and 1 are ignored, and the lower of two for one ``doc_id`` counts. Of rows
+    with the same ``doc_id``, one is used.
+    """
+    known = materialize(_known_labels(labels, label))
+    if fits_broadcast(known, known.count()):
+        known = F.broadcast(known)
+    return (
+        rows.join(known, "doc_id")
+        .groupBy("doc_id")
+        .agg(F.min(F.struct(*rows.columns, "label")).alias("example"))
+        .select("example.*")
+    )
+
+
 def labelled_sample(
     rows: DataFrame, labels: DataFrame, label: str, max_examples: int, max_text_bytes: int
 ) -> pa.Table:
@@ -57,13 +82,7 @@ def labelled_sample(
     with the same ``doc_id``, one is used. A text that alone would fill over an eighth of
     ``max_text_bytes`` is not drawn, so that it cannot crowd out the rest.
     """
-    known = (
-        labels.select(F.col("doc_id").cast("bigint"), F.col(label).cast("int").alias("label"))
-        .where("label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"))
-        .join(rows.select("doc_id").distinct(), "doc_id")
-    )
+    known = _known_labels(labels, label).join(rows.select("doc_id").distinct(), "doc_id")
     drawn = bounded_sample(materialize(known), F.col("doc_id"), max_examples)
     examples = materialize(
         rows.join(F.broadcast(drawn), "doc_id")
@@ -92,8 +111,7 @@ def fit_calibrated(
 
     If a label is too rare to be in every fold, the margins are taken as they are.
     """
-    folds = np.empty(len(labels), np.int64)
-    folds[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _FOLDS
+    folds = _folds(labels)
     models, margins = [], np.empty(len(labels))
     for fold in range(_FOLDS):
         model, unseen = new_model(), np.flatnonzero(folds == fold)
@@ -105,33 +123,148 @@ def fit_calibrated(
     return Calibrated(models, *platt_line(margins, labels))
 
 
-def platt_line(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt scaling, whose targets stop short of 0 and 1."""
-    ones, zeros = labels.sum(), len(labels) - labels.sum()
+def fit_in_shards(
+    new_model: Callable[[], Model],
+    examples: DataFrame,
+    read: Reader,
+    rates: np.ndarray | float,
+    shards: int,
+) -> Calibrated:
+    """``fit_calibrated`` on all of a stored frame, of which a task holds one shard at a time.
+
+    Each ``doc_id`` must occur once. The shards' models are averaged after every epoch, and a lone
+    shard runs all its epochs in one go.
+    """
+    models = [new_model() for _ in range(_FOLDS)]
+    for epochs in [1] * _EPOCHS if shards > 1 else [_EPOCHS]:
+        _descend_in_shards(models, examples, read, rates, shards, epochs)
+    folds, labels, margins, counts = _unseen_margins(models, examples, read, shards)
+    if len(np.unique(2 * folds + labels)) < 2 * _FOLDS:
+        return Calibrated(models, 1.0, 0.0)
+    return Calibrated(models, *platt_line(margins, labels, counts))
+
+
+def platt_line(
+    margins: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1
+) -> tuple[float, float]:
+    """The slope and intercept of Platt scaling, whose targets stop short of 0 and 1.
+
+    ``counts`` says how many examples each margin stands for.
+    """
+    ones, zeros = (counts * labels).sum(), (counts * (1 - labels)).sum()
     targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
     design = np.column_stack([margins, np.ones(len(margins))])
 
     def loss(line: np.ndarray) -> float:
-        return np.logaddexp(0, design @ line).sum() - targets @ design @ line
+        return (counts * np.logaddexp(0, design @ line)).sum() - (counts * targets) @ design @ line
 
     line = np.zeros(2)
     for _ in range(30):
         fitted = sigmoid(design @ line)
-        curvature = (design.T * fitted * (1 - fitted)) @ design + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - fitted))
+        curvature = (design.T * counts * fitted * (1 - fitted)) @ design + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (counts * (targets - fitted)))
         line = min((line + share * step for share in (1, 0.5, 0.1, 0)), key=loss)
     return float(line[0]), float(line[1])
 
 
+def _known_labels(labels: DataFrame, label: str) -> DataFrame:
+    return (
+        labels.select(F.col("doc_id").cast("bigint"), F.col(label).cast("int").alias("label"))
+        .where("label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.min("label").alias("label"))
+    )
+
+
+def _folds(labels: np.ndarray, shard: int = 0) -> np.ndarray:
+    """Deal each label's rows to the folds. Shards start at different ones, for a rare label."""
+    folds = np.empty(len(labels), np.int64)
+    folds[np.argsort(labels, kind="stable")] = (shard + np.arange(len(labels))) % _FOLDS
+    return folds
+
+
+def _descend_in_shards(
+    models: list[Model],
+    examples: DataFrame,
+    read: Reader,
+    rates: np.ndarray | float,
+    shards: int,
+    epochs: int,
+) -> None:
+    """Train each fold's model further on every shard, and average the results.
+
+    A feature is averaged over the shards that changed it, so that a rare word is not diluted.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast((models, rates))
+    layers, width = models[0].parameters.shape
+    shape = (_FOLDS, layers + 1, width)
+
+    def learn(batches: Batches) -> np.ndarray:
+        first = next(batches := iter(batches))
+        rows, labels = read(chain([first], batches))
+        folds = _folds(labels, first["shard"][0].as_py())
+        starts, own_rates = shared.value
+        reports = np.zeros(shape, np.float32)
+        for fold, start in enumerate(starts):
+            if len(used := np.flatnonzero(folds != fold)):
+                model = deepcopy(start)
+                _descend(model, rows, labels, used, own_rates, epochs)
+                is_changed = (model.parameters != start.parameters).any(axis=0)
+                reports[fold, :-1], reports[fold, -1] = model.parameters * is_changed, is_changed
+        return reports
+
+    totals = sum_over_shards(examples, F.xxhash64("doc_id"), shards, learn, shape)
+    shared.destroy()
+    for model, total in zip(models, totals):
+        np.divide(total[:-1], total[-1], out=model.parameters, where=total[-1] > 0)
+
+
+def _unseen_margins(
+    models: list[Model], examples: DataFrame, read: Reader, shards: int
+) -> list[np.ndarray]:
+    """A fine histogram of every example's margin under the model that did not see it.
+
+    Returns:
+        The fold, label, mean margin and number of examples of each bin.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(models)
+
+    def judge(shard: pa.Table) -> Columns:
+        rows, labels = read(shard.to_batches())
+        order = np.argsort(shard["place"].to_numpy())
+        folds, margins = _folds(labels[order], shard["shard"][0].as_py()), np.empty(len(labels))
+        for fold, model in enumerate(shared.value):
+            margins[folds == fold] = model.margins(rows.take(order[folds == fold]))
+        return {"fold": folds, "label": labels[order], "margin": margins}
+
+    place = F.xxhash64("doc_id")
+    dealt = examples.withColumns({"place": place, "shard": F.pmod(place, F.lit(shards))})
+    bins = (
+        map_groups(dealt, ["shard"], judge, "fold int, label int, margin double")
+        .groupBy("fold", "label", F.floor(F.asinh("margin") * _MARGIN_STEPS))
+        .agg(F.avg("margin").alias("margin"), F.count("*").alias("count"))
+        .select("fold", "label", "margin", "count")
+        .toArrow()
+    )
+    shared.destroy()
+    bins = bins.sort_by([(name, "ascending") for name in bins.column_names])
+    return [column.to_numpy() for column in bins.columns]
+
+
 def _descend(
-    model: Model, rows: SparseRows, labels: np.ndarray, used: np.ndarray, rates: np.ndarray | float
+    model: Model,
+    rows: SparseRows,
+    labels: np.ndarray,
+    used: np.ndarray,
+    rates: np.ndarray | float,
+    epochs: int = _EPOCHS,
 ) -> None:
     """Lower the log loss on the ``used`` rows by AdaGrad, with one rate or one per parameter."""
     rng = np.random.default_rng(0)
     rates = np.broadcast_to(rates, model.parameters.shape)
     squares = np.full(model.parameters.shape, _ADAGRAD_FLOOR, np.float32)
     batches = -(-len(used) // _BATCH_ROWS)
-    for _ in range(max(_EPOCHS, _FEWEST_STEPS // batches)):
+    for _ in range(max(epochs, _FEWEST_STEPS // batches)):
         for chosen in np.array_split(rng.permutation(used), batches):
             batch = rows.take(chosen)
             errors = np.repeat(sigmoid(model.margins(batch)) - labels[chosen], batch.lengths)
